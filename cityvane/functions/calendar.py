@@ -8,7 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cityvane.functions.text import as_column, integer
+from cityvane.functions.columns import as_column
+from cityvane.functions.text import integer
 
 # The date in the name of a daily or weekly file.
 FILE_DATE_FORMAT = "yyyy_MM_dd"

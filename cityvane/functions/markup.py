@@ -64,9 +64,12 @@ def raw_text(markup: Column) -> Column:
     return F.regexp_replace(markup, rf"(?is){_HIDDEN}|{_TAG}", "")
 
 
-@F.arrow_udf(StringType())
-def _unescape(texts: pa.Array) -> pa.Array:
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+def _unescape(raw: Column) -> Column:
+    def unescape(texts: pa.Array) -> pa.Array:
+        return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+
+    # Marked so that the optimizer does not run it a second time for a filter on its result.
+    return F.arrow_udf(unescape, StringType()).asNondeterministic()(raw)
 
 
 def decoded_text(raw: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from cityvane.functions.text import as_column
+from cityvane.functions.columns import as_column
 from cityvane.schemas import DAILY_MEAN
 
 

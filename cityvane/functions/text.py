@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from cityvane.functions.columns import as_column
 from cityvane.schemas import CODE, MOMENT, READING, TEXT
 
 _INTEGER = r"^ *+[0-9]{1,9}+ *+\z"
@@ -17,11 +18,6 @@ _NUMBER = r"^ *+-?+[0-9]{1,12}+(?:\.[0-9]{1,6}+)?+ *+\z"
 _ISO_MINUTE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
 
 
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def integer(text: Column | str) -> Column:
     """One to nine digits; outer spaces and leading zeros mean nothing."""
     text = as_column(text)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +38,10 @@ class NewsCollection:
     def upsert(self, articles: DataFrame, batch: str) -> None:
         """Insert new titles and write the non-null fields of known ones. Doing it twice changes nothing."""
         titled = F.col("title").isNotNull()
-        order = [field for field in PRECEDENCE if field in articles.columns]
+        combine = partial(upsert, key="title", order=[field for field in PRECEDENCE if field in articles.columns])
         aside = articles.where(~titled).select(F.lit(batch).alias("batch"), F.to_json(F.struct("*")).alias("article"))
         run_together(
             self.spark,
             lambda: self._untitled.append(aside, batch),
-            lambda: self._documents.merge(articles.where(titled), lambda stored, new: upsert(stored, new, "title", order)),
+            lambda: self._documents.merge(articles.where(titled), combine),
         )

@@ -23,7 +23,9 @@ def fetch_district_weather(districts: DataFrame, endpoint: str, run_date: date,
     )
 
 
-def fetch_news_pages(front_pages: DataFrame, run_date: date, transport: Transport, rules: LinkRules = JOURNALS) -> DataFrame:
+def fetch_news_pages(
+    front_pages: DataFrame, run_date: date, transport: Transport, rules: LinkRules = JOURNALS
+) -> DataFrame:
     """Fetch front pages, given by ``journal`` and ``url``, and then only the articles of ``run_date`` on them."""
 
     def fetched(wanted: DataFrame, kind: str) -> DataFrame:

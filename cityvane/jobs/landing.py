@@ -89,11 +89,16 @@ def land_news(pages: DataFrame, raw_dir: str, run_date: date | None = None, rule
     """Land the day's articles from fetched pages, and report lost front pages in ``failed_front_pages``."""
     if run_date:
         pages = pages.where(F.col("run_date") == run_date)
-    outputs = {"news": headlines.daily_articles(pages, rules), "failed_front_pages": headlines.failed_front_pages(pages)}
+    outputs = {
+        "news": headlines.daily_articles(pages, rules),
+        "failed_front_pages": headlines.failed_front_pages(pages),
+    }
     return _land_with_report(pages.sparkSession, outputs, raw_dir, run_date)
 
 
-def _land_with_report(spark: SparkSession, outputs: dict[str, DataFrame], raw_dir: str, run_date: date | None) -> Landed:
+def _land_with_report(
+    spark: SparkSession, outputs: dict[str, DataFrame], raw_dir: str, run_date: date | None
+) -> Landed:
     writes = [partial(raw_files(spark, raw_dir, name).write, rows, run_date) for name, rows in outputs.items()]
     landed = Landed(*run_together(spark, *writes))
     if landed.failures:

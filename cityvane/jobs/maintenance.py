@@ -16,7 +16,9 @@ from cityvane.schemas import FACT_KEY
 from cityvane.sources.versioned import VersionedTable
 
 
-def backfill_noise(lines: DataFrame, crosswalks: Crosswalks, warehouse: Warehouse, first_day: date = FIRST_DAY) -> Loaded:
+def backfill_noise(
+    lines: DataFrame, crosswalks: Crosswalks, warehouse: Warehouse, first_day: date = FIRST_DAY
+) -> Loaded:
     """Add the noise facts that the warehouse lacks between ``first_day`` and its newest day.
 
     Weekend noise is published after the Monday load and lies outside the next one's window. Each gap is

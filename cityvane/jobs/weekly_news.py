@@ -14,16 +14,22 @@ from cityvane.sources.zones import raw_files, rich_files
 
 
 def score_week(
-    spark: SparkSession, raw_dir: str, rich_dir: str, run_date: date, classifier: Classifier, extra_fields: Sequence[str] = ()
+    spark: SparkSession,
+    raw_dir: str,
+    rich_dir: str,
+    run_date: date,
+    classifier: Classifier,
+    extra_fields: Sequence[str] = (),
 ) -> int:
     """Score the articles of the seven days before ``run_date`` into the week's folder; return their number.
 
     Days may be missing or empty, but a week without any file raises FileNotFoundError.
     ``extra_fields`` names text fields to keep beyond the usual four.
     """
-    articles = raw_files(spark, raw_dir, "news").with_text_fields(extra_fields).read(week_before(run_date), required=True)
-    scored = score_titles(articles.withColumnRenamed("file_date", "news_date"), classifier)
-    return rich_files(spark, rich_dir, "scored_news").with_text_fields(extra_fields).write(scored, last_sunday(run_date))
+    landed = raw_files(spark, raw_dir, "news").with_text_fields(extra_fields)
+    scored = rich_files(spark, rich_dir, "scored_news").with_text_fields(extra_fields)
+    articles = landed.read(week_before(run_date), required=True).withColumnRenamed("file_date", "news_date")
+    return scored.write(score_titles(articles, classifier), last_sunday(run_date))
 
 
 def load_week(rich_dir: str, collection: NewsCollection, run_date: date, extra_fields: Sequence[str] = ()) -> None:

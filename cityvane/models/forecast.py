@@ -49,7 +49,8 @@ def examples(facts: DataFrame) -> DataFrame:
         "after_weekend_day": F.weekday("measure_date").isin(6, 0).cast("double"),
         "departure": _departure("measure"),
     }
-    values = daily_values(facts).withColumns({"day_no": F.unix_date("measure_date"), "log_level": _log_level(F.col("measure"))})
+    scales = {"day_no": F.unix_date("measure_date"), "log_level": _log_level(F.col("measure"))}
+    values = daily_values(facts).withColumns(scales)
     return values.withColumns(history).where(F.col("previous").isNotNull()).withColumns(features)
 
 

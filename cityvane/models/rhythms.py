@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +21,31 @@ def daily_curves(lines: DataFrame) -> DataFrame:
 
     A station that lacks an hour, or whose average is not positive, has no curve.
     """
-    valid = by_hour(lines, "estacion").where(F.col("is_valid") & F.col("reading").isNotNull())
-    hours = valid.groupBy("estacion", "hour").agg(F.count("*").alias("readings"), float_mean("reading").alias("mean"))
+    hours = (
+        by_hour(lines, "estacion")
+        .where("is_valid")
+        .groupBy("estacion", "hour")
+        .agg(F.count("reading").alias("readings"), float_mean("reading").alias("mean"))
+        .where(F.col("readings") > 0)
+    )
     stations = hours.groupBy("estacion").agg(
         F.sum("readings").alias("readings"),
         F.avg("mean").alias("average"),
         F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"].alias("means"),
     )
     complete = stations.where(F.col("estacion").isNotNull() & (F.size("means") == len(HOURS)) & (F.col("average") > 0))
-    return complete.select("estacion", "readings", F.transform("means", lambda mean: mean / F.col("average")).alias("curve"))
+    curve = F.transform("means", lambda mean: mean / F.col("average"))
+    return complete.select("estacion", "readings", curve.alias("curve"))
 
 
-def _best_of_starts(points: DataFrame, types: int, starts: int) -> KMeansModel:
+def _with_found_type(curves: DataFrame, types: int, starts: int) -> DataFrame:
+    # Spark's k-means fails unless there are two different points.
+    if not curves.agg(F.min("curve") < F.max("curve")).first()[0]:
+        return materialize(curves.withColumn("found", F.lit(0)))
+    points = curves.withColumn("features", array_to_vector(F.col("curve")))
     fits = [partial(KMeans(k=types, seed=seed, predictionCol="found").fit, points) for seed in range(starts)]
-    return min(run_together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    best = min(run_together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    return best.transform(points)
 
 
 def cluster_stations(curves: DataFrame, types: int = 4, starts: int = 3) -> DataFrame:
@@ -42,17 +53,13 @@ def cluster_stations(curves: DataFrame, types: int = 4, starts: int = 3) -> Data
 
     K-means can settle in a poor optimum, so the best of several ``starts`` is taken.
     """
-    curves = materialize(curves)
-    points = curves.withColumn("features", array_to_vector(F.col("curve")))
-    members = curves.withColumn("found", F.lit(0)) if curves.isEmpty() else _best_of_starts(points, types, starts).transform(points)
-
+    members = _with_found_type(materialize(curves), types, starts)
     mean_curve = F.array(*(F.avg(F.col("curve")[hour]) for hour in range(len(HOURS))))
     clusters = members.groupBy("found").agg(F.min("estacion").alias("lowest"), mean_curve.alias("mean_curve"))
-    numbered = clusters.agg(F.sort_array(F.collect_list(F.struct("lowest", "found", "mean_curve"))).alias("types")).select(
-        F.posexplode("types").alias("position", "type")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("lowest", "found", "mean_curve")))
+    numbered = clusters.agg(in_order.alias("types")).select(F.posexplode("types").alias("position", "type"))
     squares = F.zip_with("curve", "mean_curve", lambda own, mean: F.pow(own - mean, 2))
-    return join_summary(members, numbered.select("position", "type.*"), ["found"], "inner").select(
+    return join_summary(members, numbered.select("position", "type.*"), ["found"]).select(
         "estacion",
         "readings",
         (F.col("position") + 1).alias("cluster"),

@@ -35,7 +35,8 @@ def arrival_delays(lines: DataFrame) -> DataFrame:
     """Lines per feed and days between observation and delivery, and how many of them missed their own week."""
     delay = F.datediff("file_date", "measure_date").alias("delay_days")
     delays = lines.groupBy("feed", delay).agg(
-        F.count("*").alias("row_count"), F.count_if(F.col("file_date") > week_end("measure_date")).alias("later_week_rows")
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("file_date") > week_end("measure_date")).alias("later_week_rows"),
     )
     return delays.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("feed")))
 
@@ -74,7 +75,8 @@ def crosswalk_status(crosswalks: Crosswalks, stations: DataFrame, facts: DataFra
     last_dates = in_feeds.groupBy("feed", "station_id").agg(F.max("last_date").alias("last_date"))
     marks = last_dates.groupBy("feed").agg(F.max("last_date").alias("feed_mark"))
 
-    entries = crosswalks.station_codes.join(stations.select("station_id", F.lit(True).alias("known")), "station_id", "left")
+    known = stations.select("station_id", F.lit(True).alias("known"))
+    entries = crosswalks.station_codes.join(known, "station_id", "left")
     dated = join_summary(join_summary(entries, last_dates, ["feed", "station_id"]), marks, ["feed"])
     status = (
         F.when(F.col("known").isNull(), "orphan")

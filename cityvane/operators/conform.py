@@ -46,7 +46,8 @@ class Crosswalks:
     def identify(self, coded: DataFrame, how: str = "left") -> DataFrame:
         """Add ``station_id`` and ``metric_id`` by ``feed``, ``station_code`` and ``metric_code``."""
         stations = self.station_codes.select("feed", "station_code", "station_id")
-        return coded.join(stations, ["feed", "station_code"], how).join(self.metric_codes(), ["feed", "metric_code"], how)
+        with_station = coded.join(stations, ["feed", "station_code"], how)
+        return with_station.join(self.metric_codes(), ["feed", "metric_code"], how)
 
     def facts(self, coded: DataFrame) -> DataFrame:
         """Coded measures as facts. An unknown code gives a null id, which the load then reports."""
@@ -55,7 +56,9 @@ class Crosswalks:
 
 def with_codes(lines: DataFrame) -> DataFrame:
     """Add ``station_code`` and ``metric_code``, as the crosswalks write them, to typed air or weather lines."""
-    return lines.withColumns({"station_code": F.col("estacion").cast("string"), "metric_code": F.col("magnitud").cast("string")})
+    return lines.withColumns(
+        {"station_code": F.col("estacion").cast("string"), "metric_code": F.col("magnitud").cast("string")}
+    )
 
 
 def mean_of_hours() -> Column:

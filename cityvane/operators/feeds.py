@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cityvane.functions import text
 from cityvane.functions.calendar import day_from_parts, day_from_text, exact_date
+from cityvane.functions.columns import once
 from cityvane.schemas import DISTRICT_VARIABLES, HOURS, NOISE_LEVELS
 
 # The weather service has a day ready this many days after it.
@@ -26,7 +27,12 @@ def hourly_keys(published: DataFrame) -> DataFrame:
 
 def hourly_lines(published: DataFrame) -> DataFrame:
     """`hourly_keys` with the hours as exact numbers too."""
-    return hourly_keys(published).withColumns({hour: text.number(hour) for hour in HOURS})
+    return with_numeric_hours(hourly_keys(published))
+
+
+def with_numeric_hours(lines: DataFrame) -> DataFrame:
+    """Read the 24 hours of air or weather lines as exact numbers."""
+    return lines.withColumns({hour: text.number(hour) for hour in HOURS})
 
 
 def with_measure_date(landed: DataFrame) -> DataFrame:
@@ -63,18 +69,13 @@ def _hourly_object(body: Column) -> Column:
 
 def district_hours(responses: DataFrame) -> DataFrame:
     """One row per entry of each response's time array, with the variables found at the same position."""
-    series = responses.select("file_date", "district", F.inline(F.array(_hourly_object(_parsed_body()))))
-    hours = series.select("file_date", "district", F.inline(F.slice(F.arrays_zip(*_padded_series()), 1, F.array_size("time"))))
-    return hours.select(
-        "file_date",
-        "district",
-        text.iso_minute("time").alias("obs_time"),
-        *(text.number(name).alias(name) for name in DISTRICT_VARIABLES),
-    )
-
-
-def _padded_series() -> list[Column]:
-    return [F.coalesce(name, F.array().cast("array<string>")).alias(name) for name in _SERIES]
+    origin = ["file_date", "district"]
+    # Unpacked by a generator, the body is parsed once and not once for each array.
+    series = responses.select(*origin, F.inline(F.array(_hourly_object(_parsed_body()))))
+    zipped = F.arrays_zip(*(F.coalesce(name, F.array().cast("array<string>")).alias(name) for name in _SERIES))
+    hours = series.select(*origin, F.inline(F.slice(zipped, 1, F.array_size("time"))))
+    values = [text.number(name).alias(name) for name in DISTRICT_VARIABLES]
+    return hours.select(*origin, text.iso_minute("time").alias("obs_time"), *values)
 
 
 def failed_districts(responses: DataFrame) -> DataFrame:
@@ -84,8 +85,8 @@ def failed_districts(responses: DataFrame) -> DataFrame:
         .when(F.col("parsed").isNull(), "invalid_json")
         .when(F.try_variant_get("parsed", "$[0].hourly.time[0]", "variant").isNull(), "no_hours")
     )
-    judged = responses.withColumn("parsed", _parsed_body()).select("file_date", "response_id", "district", reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    parsed = responses.withColumn("parsed", once(_parsed_body()))
+    return parsed.select("file_date", "response_id", "district", reason.alias("reason")).dropna(subset="reason")
 
 
 def request_url(endpoint: str, run_date: Column) -> Column:

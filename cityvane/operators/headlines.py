@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityvane.functions import markup
+from cityvane.functions.columns import once
 from cityvane.functions.links import JOURNALS, LinkRules, link_date
 from cityvane.operators.joins import join_summary
 
@@ -59,8 +60,8 @@ def _description(raw: Column) -> Column:
 def _one_per_headline(fronts: DataFrame, rules: LinkRules) -> DataFrame:
     """Turn the column ``headlines`` of front pages into rows, decoded and dated."""
     page = fronts.drop("headlines").columns
-    rows = fronts.select(*page, F.posexplode_outer("headlines").alias("position", "raw")).where(F.col("position").isNotNull())
-    decoded = rows.select(
+    rows = fronts.select(*page, F.posexplode_outer("headlines").alias("position", "raw"))
+    decoded = rows.where(F.col("position").isNotNull()).select(
         *page,
         (F.col("position") + 1).alias("headline_no"),
         markup.decoded_text(F.col("raw.title")).alias("title"),
@@ -71,8 +72,8 @@ def _one_per_headline(fronts: DataFrame, rules: LinkRules) -> DataFrame:
 
 def extract(pages: DataFrame, rules: LinkRules = JOURNALS) -> DataFrame:
     """Every linked heading of every front page that was fetched successfully, numbered within its page."""
-    fronts = _of_kind(pages, "front").where(_succeeded())
-    return _one_per_headline(fronts.select("fetch_id", "journal", "run_date", "url", _raw_headlines().alias("headlines")), rules)
+    fronts = _of_kind(pages, "front").where(_succeeded()).withColumn("headlines", _raw_headlines())
+    return _one_per_headline(fronts.select("fetch_id", "journal", "run_date", "url", "headlines"), rules)
 
 
 def of_the_day(headlines: DataFrame) -> DataFrame:
@@ -83,16 +84,20 @@ def of_the_day(headlines: DataFrame) -> DataFrame:
 def descriptions(pages: DataFrame) -> DataFrame:
     """The first heading of every article page that was fetched successfully."""
     articles = _of_kind(pages, "article").where(_succeeded())
-    return articles.select("fetch_id", "run_date", F.col("url").alias("link"), _description(_raw_description()).alias("description"))
+    raw = articles.select("fetch_id", "run_date", F.col("url").alias("link"), once(_raw_description()).alias("raw"))
+    return raw.withColumn("description", _description(F.col("raw"))).drop("raw")
 
 
 def daily_articles(pages: DataFrame, rules: LinkRules = JOURNALS) -> DataFrame:
     """Each run's new headlines with the description from the page they link to. Only last attempts count."""
-    fronts = _last_fetches(_of_kind(pages, "front"), "journal", F.when(_succeeded(), _raw_headlines()).alias("headlines"))
+    raw_headlines = F.when(_succeeded(), _raw_headlines()).alias("headlines")
+    fronts = _last_fetches(_of_kind(pages, "front"), "journal", raw_headlines)
     headlines = of_the_day(_one_per_headline(fronts.drop("url"), rules))
 
-    fetched = _last_fetches(_of_kind(pages, "article"), "http_status", F.when(_succeeded(), _raw_description()).alias("raw"))
-    description = F.when(_succeeded(), _description(F.col("raw"))).otherwise(F.concat(F.lit(FETCH_ERROR), "http_status"))
+    raw_description = F.when(_succeeded(), _raw_description()).alias("raw")
+    fetched = _last_fetches(_of_kind(pages, "article"), "http_status", raw_description)
+    error = F.concat(F.lit(FETCH_ERROR), "http_status")
+    description = F.when(_succeeded(), _description(F.col("raw"))).otherwise(error)
     articles = fetched.select("run_date", F.col("url").alias("link"), description.alias("description"), "http_status")
     return join_summary(headlines, articles, ["run_date", "link"]).select(
         F.col("run_date").alias("file_date"), "title", "link", "description", "journal", "http_status"

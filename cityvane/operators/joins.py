@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to an aggregate that has one row per key.
+    """Left-join or semi-join ``rows``, in which a key may be hot, to an aggregate that has one row per key.
 
     Adaptive execution broadcasts the summary if it turns out small and otherwise splits the hot key
     over several tasks. It can only do the latter when both sides come straight from a shuffle, which
     an aggregate grouped by the join's own keys does not. Rebalancing the summary restores that.
+    An inner join is avoided because it would also allow ``rows`` to be broadcast on a mere estimate.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
 

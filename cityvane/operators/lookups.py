@@ -46,7 +46,7 @@ def locate(lookups: DataFrame, facts: DataFrame, stations: DataFrame) -> DataFra
         low, high = (F.col("box")[axis + side].cast("decimal(10,7)") for side in "01")
         return F.least(*(F.abs(F.col(axis) - edge.cast("double")) for edge in (low - PADDING, high + PADDING)))
 
-    closest = join_summary(index.nearest(_usable(lookups), "lookup_id"), boxes, MAP_KEY, "inner")
+    closest = join_summary(index.nearest(_usable(lookups), "lookup_id"), boxes, MAP_KEY)
     covered = closest.where(F.col("squared_distance") <= squared_length(to_corner("x"), to_corner("y")))
     named = covered.join(stations, "station_id").select("lookup_id", "station_id", "station_name", "measure")
     return _for_every_lookup(lookups, named)
@@ -57,7 +57,8 @@ def interpolate(lookups: DataFrame, facts: DataFrame, stations: DataFrame, neigh
     closest = _station_index(facts, stations, neighbours).nearest(_usable(lookups), "lookup_id")
     weight = 1 / F.greatest("squared_distance", F.lit(SHORTEST_DISTANCE**2))
     estimates = closest.groupBy("lookup_id").agg(
-        F.count("*").cast("int").alias("neighbours"), (F.sum(weight * F.col("measure")) / F.sum(weight)).alias("estimate")
+        F.count("*").cast("int").alias("neighbours"),
+        (F.sum(weight * F.col("measure")) / F.sum(weight)).alias("estimate"),
     )
     return _for_every_lookup(lookups, estimates).fillna({"neighbours": 0})
 

@@ -45,7 +45,10 @@ def with_colour(rows: DataFrame, metrics: DataFrame) -> DataFrame:
     """Add the display range and the ``scale_position`` and ``colour`` of each row's ``measure``."""
     fraction = colour.scale_fraction(F.col("measure"), F.col("vmin"), F.col("vmax"))
     placed = with_display_range(rows, metrics).withColumn("fraction", fraction)
-    shown = {"scale_position": colour.scale_position(F.col("fraction")), "colour": colour.scale_colour(F.col("fraction"))}
+    shown = {
+        "scale_position": colour.scale_position(F.col("fraction")),
+        "colour": colour.scale_colour(F.col("fraction")),
+    }
     return placed.withColumns(shown).drop("fraction")
 
 
@@ -65,7 +68,9 @@ def cells(facts: DataFrame, stations: DataFrame) -> DataFrame:
     return diagram.sites_with_cells().select(*MAP_KEY, "station_id", "area", "perimeter", "vertices")
 
 
-def metric_map(facts: DataFrame, stations: DataFrame, metrics: DataFrame, metric_id: int | None, day: date) -> DataFrame:
+def metric_map(
+    facts: DataFrame, stations: DataFrame, metrics: DataFrame, metric_id: int | None, day: date
+) -> DataFrame:
     """One map, ready to draw: each reporting station's place, value, colour and polygon."""
     shown = Diagram(reporting_stations(on_day(facts, metric_id, day), stations, "station_name")).sites_with_cells()
     place = [F.col(axis).cast("double") for axis in ("lat", "lon")]
@@ -130,14 +135,20 @@ def hotspots(facts: DataFrame, stations: DataFrame, metrics: DataFrame, metric_i
     red = diagram.sites.where(F.col("measure") >= F.col("vmax")).select(*diagram.spot_key, "station_id", "measure")
     spots = red.groupBy(diagram.spot_key).agg(F.min("station_id").alias("node"))
     links = diagram.borders(spots).select("measure_date", F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    regions = label_groups(join_summary(red, spots, diagram.spot_key, "inner"), links, ["measure_date"])
+    regions = label_groups(join_summary(red, spots, diagram.spot_key), links, ["measure_date"])
     return regions.select(
-        "measure_date", "station_id", "measure", F.col("group_id").alias("region_id"), F.col("group_size").alias("region_size")
+        "measure_date",
+        "station_id",
+        "measure",
+        F.col("group_id").alias("region_id"),
+        F.col("group_size").alias("region_size"),
     )
 
 
 def site_groups(stations: DataFrame, radius: Decimal = Decimal("0.001")) -> DataFrame:
     """Stations grouped into sites by chains of distances of at most ``radius`` degrees."""
-    points = stations.select("station_id", in_units(F.col("longitude")).alias("x"), in_units(F.col("latitude")).alias("y"))
+    points = stations.select(
+        "station_id", in_units(F.col("longitude")).alias("x"), in_units(F.col("latitude")).alias("y")
+    )
     groups = chained_groups(points, "station_id", float(radius * UNITS_PER_DEGREE))
     return groups.withColumnsRenamed({"group_id": "site_id", "group_size": "site_size"})

@@ -27,7 +27,11 @@ def preview_upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """What an upsert of ``batch`` would do to each of its titles. Nothing is written."""
     incoming = batch.where(F.col("title").isNotNull()).groupBy("title").agg(F.count("*").alias("incoming_rows"))
     known = stored.select("title", F.lit("update").alias("action"), F.col("news_date").alias("stored_date"))
-    return incoming.join(known, "title", "left").fillna({"action": "insert"}).select("title", "action", "incoming_rows", "stored_date")
+    return (
+        incoming.join(known, "title", "left")
+        .fillna({"action": "insert"})
+        .select("title", "action", "incoming_rows", "stored_date")
+    )
 
 
 def title_collisions(stored: DataFrame, batch: DataFrame) -> DataFrame:

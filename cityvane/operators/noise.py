@@ -25,7 +25,9 @@ def first_readings(lines: DataFrame, day: date, period: str, level: str) -> Data
 
 def peaks(lines: DataFrame, level: str = "las01") -> DataFrame:
     """The highest value of a level and the first line that reaches it, per station and over all lines."""
-    record = F.struct(F.col(level).alias("peak"), F.bitwise_not("line_no").alias("earliness"), "line_no", "measure_date")
+    record = F.struct(
+        F.col(level).alias("peak"), F.bitwise_not("line_no").alias("earliness"), "line_no", "measure_date"
+    )
     by_station = lines.groupBy("nmt").agg(F.max(F.when(F.col(level).isNotNull(), record)).alias("record"))
     scope = F.when(F.grouping("nmt") == 1, "all").otherwise("station")
     records = by_station.rollup("nmt").agg(scope.alias("scope"), F.max("record").alias("record"))
@@ -48,5 +50,7 @@ def monthly_levels(lines: DataFrame) -> DataFrame:
     )
     energy = F.pow(F.lit(10.0), F.col("laeq").cast("double") / 10)
     return corrected.groupBy("nmt", F.trunc("measure_date", "month").alias("month_start"), "tipo").agg(
-        F.count("*").cast("int").alias("days"), (10 * F.log10(F.avg(energy))).alias("level"), F.max("laeq").alias("loudest")
+        F.count("*").cast("int").alias("days"),
+        (10 * F.log10(F.avg(energy))).alias("level"),
+        F.max("laeq").alias("loudest"),
     )

@@ -1,6 +1,7 @@
 """Single hours of the air and weather feeds, and what the validity flags say about them.
 
-The daily facts ignore the flags. These operators take typed lines that still have them.
+The daily facts ignore the flags. These operators take the lines of `feeds.hourly_keys`, whose hours are
+still text: parsed after they are turned into rows, they need one small piece of generated code, not 24.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cityvane.functions.calendar import is_weekend
 from cityvane.functions.numeric import exact_mean, float_mean
+from cityvane.functions.text import number
 from cityvane.operators.conform import Crosswalks, with_codes
 from cityvane.schemas import DAILY_MEAN, FLAGS, HOURS, MOMENT
 
@@ -20,8 +22,8 @@ COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
 
 def valid_hours() -> list[Column]:
-    """A line's 24 hours, each null unless it is flagged valid."""
-    return [F.when(F.col(flag) == VALID_FLAG, F.col(hour)) for hour, flag in zip(HOURS, FLAGS)]
+    """A line's 24 hours as numbers, each null unless it is flagged valid."""
+    return [F.when(F.col(flag) == VALID_FLAG, number(hour)) for hour, flag in zip(HOURS, FLAGS)]
 
 
 def hour_start(day: str, hours_after_midnight: Column) -> Column:
@@ -30,14 +32,12 @@ def hour_start(day: str, hours_after_midnight: Column) -> Column:
 
 
 def by_hour(lines: DataFrame, *columns: str | Column) -> DataFrame:
-    """24 rows per line: ``columns``, ``hour`` from 0, ``reading`` and ``is_valid``."""
-    pairs = [
-        F.struct(F.col(hour).alias("reading"), F.col(flag).eqNullSafe(VALID_FLAG).alias("is_valid"))
-        for hour, flag in zip(HOURS, FLAGS)
-    ]
-    narrow = lines.select(*columns, F.array(*pairs).alias("pairs"))
-    kept = narrow.columns[:-1]
-    return narrow.select(*kept, F.posexplode_outer("pairs").alias("hour", "pair")).select(*kept, "hour", "pair.*")
+    """24 rows per line: ``columns``, ``hour`` from 0, ``reading`` (null if no number) and ``is_valid``."""
+    packed = lines.select(*columns, F.array(*HOURS).alias("texts"), F.array(*FLAGS).alias("flags"))
+    kept = packed.columns[:-2]
+    return packed.select(*kept, "flags", F.posexplode_outer("texts").alias("hour", "text")).select(
+        *kept, "hour", number("text").alias("reading"), F.get("flags", "hour").eqNullSafe(VALID_FLAG).alias("is_valid")
+    )
 
 
 def long_readings(lines: DataFrame, crosswalks: Crosswalks) -> DataFrame:
@@ -77,9 +77,14 @@ def daily_course(lines: DataFrame, crosswalks: Crosswalks) -> DataFrame:
     known = with_codes(lines).join(crosswalks.metric_codes(), ["feed", "metric_code"])
     hours = by_hour(known.dropna(subset="measure_date"), "metric_id", is_weekend("measure_date").alias("is_weekend"))
     return (
-        hours.where(F.col("is_valid") & F.col("reading").isNotNull())
+        hours.where("is_valid")
         .groupBy("metric_id", "is_weekend", (F.col("hour") + 1).alias("hour_no"))
-        .agg(F.count("*").alias("readings"), float_mean("reading").alias("mean_reading"), F.max("reading").alias("max_reading"))
+        .agg(
+            F.count("reading").alias("readings"),
+            float_mean("reading").alias("mean_reading"),
+            F.max("reading").alias("max_reading"),
+        )
+        .where(F.col("readings") > 0)
     )
 
 

@@ -50,7 +50,11 @@ def rolling_means(facts: DataFrame, days: int = 7) -> DataFrame:
 
 def exceedance_episodes(facts: DataFrame, metrics: DataFrame) -> DataFrame:
     """The runs of consecutive days on which a series is above its metric's ``vmax``, with their peaks."""
-    above = daily_values(facts).join(metrics.select("metric_id", "vmax"), "metric_id").where(F.col("measure") > F.col("vmax"))
+    above = (
+        daily_values(facts)
+        .join(metrics.select("metric_id", "vmax"), "metric_id")
+        .where(F.col("measure") > F.col("vmax"))
+    )
     # A day minus its position in the series stays the same for as long as the days are consecutive.
     run = F.unix_date("measure_date") - F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy("measure_date"))
     return (
@@ -81,5 +85,8 @@ def outliers(facts: DataFrame, deviations: int = 6) -> DataFrame:
         *SERIES_KEY,
         "measure",
         "measure_date",
-        *((F.col(name).cast("decimal(14,2)") / 100).cast("decimal(14,4)").alias(name) for name in ("series_median", "series_mad")),
+        *(
+            (F.col(name).cast("decimal(14,2)") / 100).cast("decimal(14,4)").alias(name)
+            for name in ("series_median", "series_mad")
+        ),
     )

@@ -19,7 +19,8 @@ def display_scales(facts: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Percentiles of each metric's measures, as a proposal for its display range."""
     quantiles = F.percentile_approx("measure", list(_SCALE_QUANTILES.values()), math.ceil(1 / rank_error))
     return facts.groupBy("metric_id").agg(
-        F.count("*").alias("facts"), *(quantiles[position].alias(name) for position, name in enumerate(_SCALE_QUANTILES))
+        F.count("*").alias("facts"),
+        *(quantiles[position].alias(name) for position, name in enumerate(_SCALE_QUANTILES)),
     )
 
 

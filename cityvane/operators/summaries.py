@@ -24,7 +24,12 @@ def district_rollup(facts: DataFrame, stations: DataFrame) -> DataFrame:
     station_weeks = (
         daily_values(facts)
         .groupBy("metric_id", "station_id", week_end("measure_date").alias("week_end"))
-        .agg(F.count("*").alias("days"), F.sum("measure").alias("total"), F.min("measure").alias("low"), F.max("measure").alias("high"))
+        .agg(
+            F.count("*").alias("days"),
+            F.sum("measure").alias("total"),
+            F.min("measure").alias("low"),
+            F.max("measure").alias("high"),
+        )
         .join(stations.select("station_id", "district_name"), "station_id")
     )
     levels = {
@@ -102,6 +107,5 @@ def feed_correlations(facts: DataFrame, metrics: DataFrame, first: str = "air",
     )
     varies = (F.min("a.value") < F.max("a.value")) & (F.min("b.value") < F.max("b.value"))
     pearson = F.try_divide(F.covar_pop("a.value", "b.value"), F.stddev_pop("a.value") * F.stddev_pop("b.value"))
-    return pairs.groupBy(F.col("a.metric_id").alias(f"{first}_metric_id"), F.col("b.metric_id").alias(f"{second}_metric_id")).agg(
-        F.count("*").alias("pairs"), F.when(varies, pearson).alias("correlation")
-    )
+    ids = [F.col("a.metric_id").alias(f"{first}_metric_id"), F.col("b.metric_id").alias(f"{second}_metric_id")]
+    return pairs.groupBy(ids).agg(F.count("*").alias("pairs"), F.when(varies, pearson).alias("correlation"))

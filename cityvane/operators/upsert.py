@@ -39,6 +39,6 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[str] =
 
 def changes(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Every key after an `upsert`, with its ``change``: inserted, updated or kept."""
-    sides = stored.select(key, F.lit(True).alias("is_stored")).unionByName(batch.select(key, F.lit(False).alias("is_stored")))
+    sides = stored.select(key, F.lit(True).alias("is_stored")).union(batch.select(key, F.lit(False)))
     change = F.when(F.bool_and("is_stored"), "kept").when(F.bool_or("is_stored"), "updated").otherwise("inserted")
     return sides.groupBy(key).agg(change.alias("change"))

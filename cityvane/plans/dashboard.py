@@ -12,17 +12,23 @@ from cityvane.plans.defaults import DASHBOARD_DAY, DASHBOARD_STATION, NO2, NOISE
 from cityvane.sources.tables import Tables
 
 
-def _selection(spark: SparkSession, data_dir: str, metric: tuple[str, str]) -> tuple[DataFrame, DataFrame, DataFrame, int | None]:
+def _selection(
+    spark: SparkSession, data_dir: str, metric: tuple[str, str]
+) -> tuple[DataFrame, DataFrame, DataFrame, int | None]:
     tables = Tables(spark, data_dir)
     return tables["fact_measure"], tables["dim_station"], tables["dim_metric"], metric_id_of(tables, metric)
 
 
-def metric_map(spark: SparkSession, data_dir: str, metric: tuple[str, str] = NO2, day: date = DASHBOARD_DAY) -> DataFrame:
+def metric_map(
+    spark: SparkSession, data_dir: str, metric: tuple[str, str] = NO2, day: date = DASHBOARD_DAY
+) -> DataFrame:
     """The map of one metric on one day: each reporting station's cell, value and colour."""
     return maps.metric_map(*_selection(spark, data_dir, metric), day)
 
 
-def fact_snapshot(spark: SparkSession, data_dir: str, metric: tuple[str, str] = NO2, day: date = DASHBOARD_DAY) -> DataFrame:
+def fact_snapshot(
+    spark: SparkSession, data_dir: str, metric: tuple[str, str] = NO2, day: date = DASHBOARD_DAY
+) -> DataFrame:
     """What every station measured for one metric on one day."""
     return dashboard.snapshot(*_selection(spark, data_dir, metric), day)
 
@@ -35,7 +41,11 @@ WHERE metric_id = {sql.metric_id(NO2)} AND measure_date = DATE '{DASHBOARD_DAY}'
 
 
 def station_history(
-    spark: SparkSession, data_dir: str, metric: tuple[str, str] = NO2, map_day: date = DASHBOARD_DAY, name: str = DASHBOARD_STATION
+    spark: SparkSession,
+    data_dir: str,
+    metric: tuple[str, str] = NO2,
+    map_day: date = DASHBOARD_DAY,
+    name: str = DASHBOARD_STATION,
 ) -> DataFrame:
     """The whole history of one metric at the station picked by name on the map."""
     return dashboard.station_history(*_selection(spark, data_dir, metric), map_day, name)

@@ -16,17 +16,17 @@ from cityvane.plans import defaults, sql
 from cityvane.plans.defaults import crosswalks_of
 from cityvane.schemas import DISTRICT_VARIABLES, FEEDS
 from cityvane.session import scratch_folder
-from cityvane.sources.tables import Tables
+from cityvane.sources.tables import Tables, spread
 from cityvane.sources.zones import raw_files
 
 
 def _facts_of(tables: Tables, *names: str) -> DataFrame:
     def typed(feed: str) -> DataFrame:
         if feed == "noise":
-            return feeds.noise_lines(tables["noise_feed"])
+            return feeds.noise_lines(tables.for_parsing("noise_feed"))
         if feed == "district":
-            return feeds.district_hours(tables["district_responses"])
-        return feeds.hourly_lines(tables["hourly_feed"].where(F.col("feed") == feed))
+            return feeds.district_hours(tables.for_parsing("district_responses"))
+        return feeds.hourly_lines(tables.for_parsing("hourly_feed").where(F.col("feed") == feed))
 
     return conform.daily_facts({feed: typed(feed) for feed in names}, crosswalks_of(tables))
 
@@ -86,7 +86,7 @@ FROM (
 def district_weather_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone after all of the weather service's responses were landed: one row per district and hour."""
     raw_dir = scratch_folder(spark, "raw")
-    land_district_weather(Tables(spark, data_dir)["district_responses"], raw_dir)
+    land_district_weather(Tables(spark, data_dir).for_parsing("district_responses"), raw_dir)
     return raw_files(spark, raw_dir, "district").read()
 
 
@@ -123,7 +123,7 @@ FROM district_responses
 def latest_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each sampling point's daily mean after all deliveries were merged into it, week by week."""
     delivered = Tables(spark, data_dir)["hourly_feed"]
-    lines, table = feeds.hourly_lines(delivered), LatestDeliveries(spark, scratch_folder(spark, "deliveries"))
+    lines, table = feeds.hourly_lines(spread(delivered)), LatestDeliveries(spark, scratch_folder(spark, "deliveries"))
     weeks = delivered.groupBy(week_end("file_date")).agg(F.min("file_date"), F.max("file_date")).collect()
     for batch in [lines.where(F.col("file_date").between(first, last)) for _, first, last in sorted(weeks)] or [lines]:
         table.merge(batch)

@@ -26,7 +26,8 @@ def title_sentiment_model(spark: SparkSession, data_dir: str, first_day: date =
     TitleModel.fit(documents.where(F.col("news_date") < first_day)).save(folder)
     unseen = documents.where(F.col("news_date") >= first_day).withColumn("text", F.col("title"))
     predicted = polarity(F.col("label"), F.col("score")).alias("predicted")
-    return TitleModel.load(folder)(unseen).select("title", F.col("sentiment").alias("stored_sentiment"), predicted, "label")
+    classify = TitleModel.load(folder)
+    return classify(unseen).select("title", F.col("sentiment").alias("stored_sentiment"), predicted, "label")
 
 
 def pretrained_title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +53,5 @@ def next_day_forecast(
 def station_rhythm_clusters(spark: SparkSession, data_dir: str, metric: tuple[str, str] = NO2) -> DataFrame:
     """The stations of an hourly metric in four types, by the shape of their daily curve."""
     feed, code = metric
-    lines = feeds.hourly_lines(Tables(spark, data_dir)["hourly_feed"].where(F.col("feed") == feed))
+    lines = feeds.hourly_keys(Tables(spark, data_dir)["hourly_feed"].where(F.col("feed") == feed))
     return rhythms.cluster_stations(rhythms.daily_curves(lines.where(F.col("magnitud") == int(code))))

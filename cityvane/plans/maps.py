@@ -44,7 +44,9 @@ def area_weighted_means(spark: SparkSession, data_dir: str, metric: tuple[str, s
 def hotspot_regions(spark: SparkSession, data_dir: str, metric: tuple[str, str] = NO2) -> DataFrame:
     """The connected red areas on each day's map of a metric."""
     tables = Tables(spark, data_dir)
-    return maps.hotspots(tables["fact_measure"], tables["dim_station"], tables["dim_metric"], metric_id_of(tables, metric))
+    return maps.hotspots(
+        tables["fact_measure"], tables["dim_station"], tables["dim_metric"], metric_id_of(tables, metric)
+    )
 
 
 def station_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:

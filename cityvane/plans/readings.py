@@ -14,10 +14,14 @@ from cityvane.sources.tables import Tables
 from cityvane.sources.versioned import VersionedTable
 
 
+def _all_lines(tables: Tables) -> DataFrame:
+    return feeds.hourly_keys(tables.for_parsing("hourly_feed"))
+
+
 def hourly_readings_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The air and weather feeds stored as a table of single hours, with warehouse ids and validity."""
     tables, stored = Tables(spark, data_dir), VersionedTable(spark, scratch_folder(spark, "readings"))
-    stored.replace(readings.long_readings(feeds.hourly_lines(tables["hourly_feed"]), crosswalks_of(tables)))
+    stored.replace(readings.long_readings(_all_lines(tables), crosswalks_of(tables)))
     return stored.read()
 
 
@@ -30,7 +34,7 @@ FROM {sql.identified(sql.HOURLY_READINGS)} WHERE reading IS NOT NULL
 
 def valid_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far ignoring the validity flags shifts each station's daily means."""
-    return readings.validity_shift(feeds.hourly_lines(Tables(spark, data_dir)["hourly_feed"]))
+    return readings.validity_shift(_all_lines(Tables(spark, data_dir)))
 
 
 VALID_HOUR_MEANS_SQL = f"""
@@ -45,7 +49,7 @@ GROUP BY feed, estacion, magnitud, measure_date
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's typical course through the day, on working days and at weekends."""
     tables = Tables(spark, data_dir)
-    return readings.daily_course(feeds.hourly_lines(tables["hourly_feed"]), crosswalks_of(tables))
+    return readings.daily_course(_all_lines(tables), crosswalks_of(tables))
 
 
 HOUR_OF_DAY_PROFILE_SQL = f"""
@@ -59,7 +63,7 @@ WHERE is_valid AND reading IS NOT NULL AND measure_date IS NOT NULL GROUP BY ALL
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hours by wind direction."""
     tables, (_, code) = Tables(spark, data_dir), defaults.METRICS["wind_direction"]
-    return readings.wind_rose(feeds.hourly_lines(tables["hourly_feed"]), crosswalks_of(tables), int(code))
+    return readings.wind_rose(feeds.hourly_keys(tables["hourly_feed"]), crosswalks_of(tables), int(code))
 
 
 WIND_ROSE_SQL = f"""

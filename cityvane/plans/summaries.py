@@ -11,7 +11,9 @@ from cityvane.session import scratch_folder
 from cityvane.sources.tables import Tables
 from cityvane.sources.versioned import VersionedTable
 
-_CONDITIONS = {name: METRICS[name] for name in ("no2", "ozone", "wind_speed", "temperature", "noise_laeq", "cloud_cover")}
+_CONDITIONS = {
+    name: METRICS[name] for name in ("no2", "ozone", "wind_speed", "temperature", "noise_laeq", "cloud_cover")
+}
 _OVERVIEW = {name: METRICS[name] for name in ("no2", "temperature", "noise_laeq")}
 
 

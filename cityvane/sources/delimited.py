@@ -23,6 +23,7 @@ from cityvane.sources.tables import empty_table
 
 SOURCE_FILE = "source_file"
 
+_NONCHARACTER = "\uffff"
 _SPARK_WRITE = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 
 
@@ -36,11 +37,13 @@ class Dialect:
 
     ``headers`` maps header texts to column names where they differ by more than case. With
     ``quoted_breaks`` a quoted value may hold line breaks, but a file can then not be split between tasks.
+    With ``keeps_empty`` a quoted empty value reads as the empty text instead of null.
     """
 
     separator: str = ","
     encoding: str = "UTF-8"
     quoted_breaks: bool = False
+    keeps_empty: bool = False
     headers: Mapping[str, str] = field(default_factory=dict)
 
     def options(self) -> dict[str, str | bool]:
@@ -86,7 +89,8 @@ def read_by_header(spark: SparkSession, paths: Iterable[str], schema: StructType
             schema[name] if name in schema.names else StructField(f"unused_{position}", TEXT)
             for position, name in enumerate(names)
         ]
-        scan = spark.read.schema(StructType(layout)).options(**dialect.options()).csv(group)
+        reader = spark.read.schema(StructType(layout)).options(**dialect.options())
+        scan = reader.csv(group, nullValue=_NONCHARACTER if dialect.keeps_empty else None)
         scans.append(scan.select(*schema.names, F.col("_metadata.file_path").alias(SOURCE_FILE)))
     if not scans:
         return empty_table(spark, StructType([*schema, StructField(SOURCE_FILE, TEXT)]))

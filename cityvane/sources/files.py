@@ -19,6 +19,7 @@ class Files:
     def __init__(self, spark: SparkSession) -> None:
         self._java = spark._jvm.java
         self._hadoop = spark._jvm.org.apache.hadoop
+        self._parquet = spark._jvm.org.apache.parquet.hadoop
         self._path = self._hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -52,6 +53,12 @@ class Files:
         with closing(self._java.io.BufferedReader(self._java.io.InputStreamReader(stream, encoding))) as reader:
             return next((line for line in iter(reader.readLine, None) if line.strip()), None)
 
+    def row_groups(self, path: str) -> int:
+        """The number of row groups in a Parquet file, which is the most tasks that can read it."""
+        opened = self._parquet.ParquetFileReader.open(self._conf, self._path(path))
+        with closing(opened) as reader:
+            return reader.getRowGroups().size()
+
     def publish(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. Raises FileExistsError if it is already there."""
         folder, _, name = path.rpartition("/")

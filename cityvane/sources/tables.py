@@ -9,6 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cityvane.schemas import TABLES
+from cityvane.sources.files import Files
+
+# Bytes of input that justify a task when all their text is parsed, and the least that Spark gives to one.
+_PARSING_SHARE = 128 << 10
+_SCANNING_SHARE = 4 << 20
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a Parquet scan to all cores, if it has so few row groups that most would be idle.
+
+    This pays off ahead of costly parsing. Input of any real size is returned as it is, without a shuffle.
+    """
+    spark = scan.sparkSession
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    wanted = min(spark.sparkContext.defaultParallelism, size // _PARSING_SHARE)
+    files = scan._jdf.inputFiles()
+    if 3 * len(files) >= wanted:
+        return scan
+    busy = min(sum(map(Files(spark).row_groups, files)), len(files) + size // _SCANNING_SHARE)
+    return scan.repartition(wanted) if 3 * busy < wanted else scan
 
 
 @dataclass(frozen=True)
@@ -21,6 +41,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def for_parsing(self, name: str) -> DataFrame:
+        """The same table, `spread` for a query that parses all of its text."""
+        return spread(self[name])
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""

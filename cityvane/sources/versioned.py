@@ -12,12 +12,12 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cityvane.session import materialize
-from cityvane.sources.files import Files, base_name
+from cityvane.sources.files import Files
 from cityvane.sources.tables import empty_table
 
 
@@ -32,6 +32,14 @@ class Manifest:
     notes: dict = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Folders that were written but are not yet part of a table, and the number of rows in them."""
+
+    folders: Sequence[str]
+    rows: int
+
+
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -75,36 +83,32 @@ class VersionedTable:
             return rows
         return rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *order)
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def stage(self, rows: DataFrame) -> Staged:
         """Write ``rows`` to new folders, which no reader sees before a manifest names them."""
-        name = f"write=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
-        if not self.partition_by:
-            return [name]
-        return [f"{name}/{base_name(part)}" for part in self._files.glob(f"{self.path}/{name}/{self.partition_by}=*")]
-
-    def commit(self, base: Manifest, batch: str | None = None, **changes) -> None:
-        """Publish the state that follows ``base``, with ``changes`` to its fields and ``batch`` recorded."""
-        state = replace(base, version=base.version + 1, **changes)
-        if batch is not None:
-            state = replace(state, batches=[*state.batches, batch])
+        name, written = f"write=w{uuid.uuid4().hex}", Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
+        count = written.get["rows"]
+        return Staged(self._folders(name) if count else [], count)
+
+    def commit(self, state: Manifest, batch: str | None = None) -> None:
+        """Publish a changed copy of the manifest in force as its successor, and record ``batch`` as stored."""
+        batches = state.batches if batch is None else [*state.batches, batch]
+        state = replace(state, version=state.version + 1, batches=batches)
         self._files.publish(f"{self.path}/_manifests/{state.version:012d}.json", json.dumps(asdict(state)))
 
     def reset(self, schema: StructType) -> None:
         """Make the table an empty one with the given columns."""
-        self.commit(Manifest(self.manifest().version), schema=schema.jsonValue())
+        self.commit(Manifest(self.manifest().version, schema.jsonValue()))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        base = self.manifest()
-        self.commit(base, schema=rows.schema.jsonValue(), folders=self.stage(self.arrange(rows)))
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table and return their number."""
+        return self._store(Manifest(self.manifest().version), rows)
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add ``rows``, unless a batch of that name is already stored."""
+    def append(self, rows: DataFrame, batch: str) -> int:
+        """Add ``rows``, unless a batch of that name is already stored, and return how many were added."""
         base = self.manifest()
-        if batch not in base.batches:
-            folders = [*base.folders, *self.stage(self.arrange(rows))]
-            self.commit(base, batch, schema=rows.schema.jsonValue(), folders=folders)
+        return 0 if batch in base.batches else self._store(base, rows, batch)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None
@@ -123,11 +127,18 @@ class VersionedTable:
             touched = self.partitions_of(changes)
             kept = [name for name in base.folders if _partition_value(name) not in touched]
         merged = combine(self.read(touched) if base.schema else changes.limit(0), changes)
-        self.commit(base, batch, schema=merged.schema.jsonValue(), folders=kept + self.stage(self.arrange(merged)))
+        self._store(replace(base, folders=kept), merged, batch)
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer uses. A retention job may remove them once no job is running."""
-        depth = 2 if self.partition_by else 1
         in_force = set(self.manifest().folders)
-        written = self._files.glob(f"{self.path}/write=*" + (f"/{self.partition_by}=*" if self.partition_by else ""))
-        return [path for path in written if "/".join(path.split("/")[-depth:]) not in in_force]
+        return [f"{self.path}/{name}" for name in self._folders("write=*") if name not in in_force]
+
+    def _store(self, base: Manifest, rows: DataFrame, batch: str | None = None) -> int:
+        staged = self.stage(self.arrange(rows))
+        self.commit(replace(base, schema=rows.schema.jsonValue(), folders=[*base.folders, *staged.folders]), batch)
+        return staged.rows
+
+    def _folders(self, writes: str) -> list[str]:
+        levels = [writes, f"{self.partition_by}=*"] if self.partition_by else [writes]
+        return ["/".join(path.split("/")[-len(levels) :]) for path in self._files.glob("/".join([self.path, *levels]))]

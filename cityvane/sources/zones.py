@@ -24,7 +24,7 @@ from cityvane.sources.files import Files, base_name
 from cityvane.sources.tables import empty_table
 
 # Written parts are small enough to be read whole, so any text can be stored in them.
-_ZONE_FILE = Dialect(quoted_breaks=True, headers={"time": "obs_time"})
+_ZONE_FILE = Dialect(quoted_breaks=True, keeps_empty=True, headers={"time": "obs_time"})
 
 # Name: the date that labels its folders, the format of its files and their columns.
 _RAW = {

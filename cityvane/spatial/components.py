@@ -46,7 +46,7 @@ def _both_ways(edges: DataFrame, keys: list[str]) -> DataFrame:
 def _with_lowest(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Each edge with the lowest of its ``node`` and all that node's ``root`` ends."""
     lowest = edges.groupBy(*keys, "node").agg(F.least(F.min("root"), "node").alias("lowest"))
-    return join_summary(edges, lowest, [*keys, "node"], "inner")
+    return join_summary(edges, lowest, [*keys, "node"])
 
 
 def _large_star(edges: DataFrame, keys: list[str]) -> DataFrame:
@@ -61,7 +61,8 @@ def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
 
 def _only_stars(edges: DataFrame, keys: list[str]) -> bool:
     """Whether every node that has a lower neighbour has no other edge."""
-    nodes = _both_ways(edges, keys).groupBy(*keys, "node").agg(F.count("*").alias("edges"), F.min("root").alias("lowest"))
+    by_node = _both_ways(edges, keys).groupBy(*keys, "node")
+    nodes = by_node.agg(F.count("*").alias("edges"), F.min("root").alias("lowest"))
     return nodes.where((F.col("lowest") < F.col("node")) & (F.col("edges") > 1)).isEmpty()
 
 
@@ -86,4 +87,4 @@ def label_groups(members: DataFrame, edges: DataFrame, keys: Sequence[str] = ())
     rooted = members.join(lowest_connected(edges, keys), [*keys, "node"], "left")
     labelled = rooted.withColumn("group_id", F.coalesce("root", "node")).drop("root")
     sizes = labelled.groupBy(*keys, "group_id").agg(F.count("*").alias("group_size"))
-    return join_summary(labelled, sizes, [*keys, "group_id"], "inner")
+    return join_summary(labelled, sizes, [*keys, "group_id"])

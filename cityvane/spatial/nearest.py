@@ -64,6 +64,8 @@ class SiteIndex:
         """
         tree = self._tree
         visits = at_root(points)
+        if tree.levels and visits.rdd.getNumPartitions() < tree.tasks:
+            visits = visits.repartition(tree.tasks, point_id)
         for level in tree.levels:
             visits = materialize(self._descend(visits, level, points.columns))
         met = tree.meet(visits, [point_id])
@@ -72,7 +74,9 @@ class SiteIndex:
             [StructField("point", point), StructField("site", site), StructField("squared_distance", DoubleType())]
         )
         matches = met.mapInArrow(partial(_closest_in_tiles, self._count, self._site_id), schema).select(
-            "point.*", *(F.col("site")[name].alias(name) for name in (self._site_id, *self._details)), "squared_distance"
+            "point.*",
+            *(F.col("site")[name].alias(name) for name in (self._site_id, *self._details)),
+            "squared_distance",
         )
         if not tree.levels:
             return matches
@@ -86,20 +90,13 @@ class SiteIndex:
         is applied within each parent before the shuffle, and across a point's parents after it.
         """
         x, y = F.col("x"), F.col("y")
-        options = F.transform(
-            "children",
-            lambda child: F.struct(
-                child["tile"].alias("tile"),
-                squared_gap(x, y, child["box"]).alias("at_least"),
-                squared_length(child["x"] - x, child["y"] - y).alias("shown"),
-            ),
-        )
+        shown = F.transform("children", lambda child: squared_length(child["x"] - x, child["y"] - y))
+        bound = F.coalesce(F.get(F.sort_array(shown), self._count - 1), F.lit(float("inf")))
 
         def within_bound(offered: DataFrame) -> DataFrame:
-            bound = F.coalesce(F.get(F.sort_array("options.shown"), self._count - 1), F.lit(float("inf")))
-            bounded = offered.withColumn("bound", bound).select(*point_columns, "bound", F.inline_outer("options"))
-            return bounded.where(F.col("at_least") <= F.col("bound"))
+            options = offered.withColumn("bound", bound).withColumn("child", F.explode_outer("children"))
+            return options.where(F.col("child").isNotNull() & (squared_gap(x, y, F.col("child.box")) <= F.col("bound")))
 
-        by_parent = within_bound(join_summary(visits, level, self._tree.tile_key, "inner").withColumn("options", options))
-        pooled = by_parent.groupBy(point_columns).agg(F.collect_list(F.struct("tile", "at_least", "shown")).alias("options"))
-        return within_bound(pooled).select(*point_columns, "tile")
+        by_parent = within_bound(join_summary(visits, level, self._tree.tile_key))
+        pooled = by_parent.groupBy(point_columns).agg(F.collect_list("child").alias("children"))
+        return within_bound(pooled).select(*point_columns, "child.tile")

@@ -28,7 +28,7 @@ def chained_groups(points: DataFrame, point_id: str, radius: float, capacity: in
     side = 0.99 * radius / math.sqrt(2)
     squared = points.select(point_id, "x", "y", *(F.floor(F.col(axis) / side).alias(f"square_{axis}") for axis in "xy"))
     squares = squared.groupBy(_SQUARE).agg(F.min(point_id).alias("node"))
-    index = SiteIndex(join_summary(squared, squares, _SQUARE, "inner"), _SQUARE, point_id, capacity=capacity)
+    index = SiteIndex(join_summary(squared, squares, _SQUARE), _SQUARE, point_id, capacity=capacity)
 
     later = F.array(
         *(

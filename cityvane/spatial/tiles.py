@@ -21,6 +21,8 @@ TILE_CAPACITY = 2048
 ROOT_TILE = "/"
 
 _MOST_STRIPS = 8
+# A task should have at least the first and at most the second number of points to work on.
+_POINTS_PER_TASK = (5_000, 500_000)
 
 
 def at_root(points: DataFrame) -> DataFrame:
@@ -90,6 +92,7 @@ class TileTree:
     sites: DataFrame
     levels: Sequence[DataFrame]
     capacity: int
+    size: int
 
     @classmethod
     def build(cls, sites: DataFrame, keys: Sequence[str], capacity: int, per_spot: int = 1) -> TileTree:
@@ -102,19 +105,28 @@ class TileTree:
             raise ValueError(f"A tile of {capacity} sites cannot hold the {per_spot} sites of one spot")
         tile_key = [*keys, "tile"]
 
-        def fits(tiled: DataFrame) -> bool:
-            return tiled.groupBy(tile_key).count().where(F.col("count") > capacity).isEmpty()
-
-        if fits(sites):
-            return cls(keys, sites, [], capacity)
-        place = F.row_number().over(Window.partitionBy(*keys, "x", "y").orderBy(*sites.columns))
-        sites = materialize(sites.withColumn("place", place).where(F.col("place") <= per_spot).drop("place"))
-        levels = []
-        while not fits(sites):
-            sites = _cut(sites, tile_key, capacity)
-            levels.append(_level(sites, keys))
-            sites = sites.drop("parent")
-        return cls(keys, sites, levels, capacity)
+        def measured(tiled: DataFrame) -> tuple[int, int]:
+            largest, total = tiled.groupBy(tile_key).count().agg(F.max("count"), F.sum("count")).first()
+            return largest or 0, total or 0
+
+        levels, (largest, total) = [], measured(sites)
+        if largest > capacity:
+            place = F.row_number().over(Window.partitionBy(*keys, "x", "y").orderBy(*sites.columns))
+            sites = materialize(sites.withColumn("place", place).where(F.col("place") <= per_spot).drop("place"))
+            largest, total = measured(sites)
+        while largest > capacity:
+            moved = _cut(sites, tile_key, capacity)
+            levels.append(_level(moved, keys))
+            sites = moved.drop("parent")
+            largest, total = measured(sites)
+        return cls(keys, sites, levels, capacity, total)
+
+    @property
+    def tasks(self) -> int:
+        """How many tasks share the tiles. Spark would go by bytes, and these rows are small for their cost."""
+        fewest, most = _POINTS_PER_TASK
+        cores = self.sites.sparkSession.sparkContext.defaultParallelism
+        return max(1, min(cores, self.size // fewest), self.size // most)
 
     @property
     def tile_key(self) -> list[str]:

@@ -20,10 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from cityvane.functions.columns import once
 from cityvane.operators.joins import join_summary
 from cityvane.session import materialize
 from cityvane.spatial.outline import RING_FIELDS, clip_by_tiles, retrace
-from cityvane.spatial.tiles import ROOT_TILE, TILE_CAPACITY, TileTree, at_root, bounding_box, squared_gap, squared_length
+from cityvane.spatial.tiles import (
+    ROOT_TILE,
+    TILE_CAPACITY,
+    TileTree,
+    at_root,
+    bounding_box,
+    squared_gap,
+    squared_length,
+)
 
 # Degrees by which a map's bounding box is widened on each side.
 PADDING = Decimal("0.2")
@@ -60,6 +69,11 @@ def _reach() -> Column:
     return F.struct(*(edge.alias(name) for name, edge in edges.items()))
 
 
+def _is_home(box: Column) -> Column:
+    """Whether a tile's box holds the cell's own site."""
+    return squared_gap(F.col("x"), F.col("y"), box) == 0
+
+
 def _reached_children(cells: DataFrame) -> DataFrame:
     """Keep those of each cell's ``children`` that its circles reach. Its own tile is always among them."""
 
@@ -68,13 +82,14 @@ def _reached_children(cells: DataFrame) -> DataFrame:
         return across & (box["y0"] <= reach["y1"]) & (reach["y0"] <= box["y1"])
 
     def in_a_circle(box: Column) -> Column:
-        x, y = F.col("x"), F.col("y")
-        return (squared_gap(x, y, box) == 0) | F.exists(
-            "ring", lambda edge: squared_gap(x + edge["dx"], y + edge["dy"], box) <= squared_length(edge["dx"], edge["dy"])
-        )
+        def touched_from(edge: Column) -> Column:
+            dx, dy = edge["dx"], edge["dy"]
+            return squared_gap(F.col("x") + dx, F.col("y") + dy, box) <= squared_length(dx, dy)
+
+        return _is_home(box) | F.exists("ring", touched_from)
 
     reached = F.filter("children", lambda child: overlaps(child["box"], F.col("reach")) & in_a_circle(child["box"]))
-    return cells.withColumn("reach", F.explode(F.array(_reach()))).withColumn("children", reached)
+    return cells.withColumn("reach", once(_reach())).withColumn("children", reached)
 
 
 class Diagram:
@@ -88,7 +103,8 @@ class Diagram:
         self.spot_key = [*keys, "x", "y"]
         self.sites = at_root(sites.withColumns({"x": in_units(F.col("lon")), "y": in_units(F.col("lat"))}))
         self._tree = TileTree.build(self.sites.select(*self.spot_key, "tile"), keys, capacity)
-        self._cell_schema = StructType([*self.sites.select(self.spot_key).schema, StructField("ring", _RING)]).toNullable()
+        spot = self.sites.select(self.spot_key).schema
+        self._cell_schema = StructType([*spot, StructField("ring", _RING)]).toNullable()
         self._rings = self._rings_across_tiles() if self._tree.levels else self._rings_of_whole_maps()
 
     def cells(self) -> DataFrame:
@@ -124,7 +140,8 @@ class Diagram:
         """
         edges = self._rings.select(*self.spot_key, F.explode("ring").alias("edge"))
         across = _point(F.col("edge.x"), F.col("edge.y"))
-        shared = edges.where((F.col("edge.length") > SHORTEST_BORDER * UNITS_PER_DEGREE) & (F.struct("x", "y") < across))
+        is_border = F.col("edge.length") > SHORTEST_BORDER * UNITS_PER_DEGREE
+        shared = edges.where(is_border & (F.struct("x", "y") < across))
 
         def side(name: str) -> DataFrame:
             return members.select(*self.spot_key, F.struct(*members.columns).alias(name))
@@ -133,7 +150,8 @@ class Diagram:
         return near.join(side("b"), self.spot_key).select(*self.keys, "a", "b")
 
     def _tiles(self) -> DataFrame:
-        spots = self._tree.sites.groupBy(self._tree.tile_key)
+        tree = self._tree
+        spots = tree.sites.repartition(tree.tasks, *tree.tile_key).groupBy(tree.tile_key)
         return spots.agg(F.collect_set(F.struct("x", "y")).alias("sites"), bounding_box().alias("box"))
 
     def _own_rings(self, tiles: DataFrame, extent: Column, *carried: str) -> DataFrame:
@@ -143,7 +161,9 @@ class Diagram:
         corners = F.array(*(_point(x, y) for x in sides["x"] for y in sides["y"]))
         visitors = F.transform(
             "sites",
-            lambda site: F.struct(*carried, *self.keys, site["x"].alias("x"), site["y"].alias("y"), corners.alias("ring")),
+            lambda site: F.struct(
+                *carried, *self.keys, site["x"].alias("x"), site["y"].alias("y"), corners.alias("ring")
+            ),
         )
         schema = StructType([*(tiles.schema[name] for name in carried), *self._cell_schema]).toNullable()
         return tiles.select(visitors.alias("visitors"), "sites").mapInArrow(clip_by_tiles, schema)
@@ -157,22 +177,30 @@ class Diagram:
         own = self._own_rings(join_summary(under_root, extents, self._tree.tile_key), F.col("extent"), "box")
 
         box, reach = F.col("box"), _reach()
-        inside = (box["x0"] < reach["x0"]) & (reach["x1"] < box["x1"]) & (box["y0"] < reach["y0"]) & (reach["y1"] < box["y1"])
+        inside = (
+            (box["x0"] < reach["x0"])
+            & (reach["x1"] < box["x1"])
+            & (box["y0"] < reach["y0"])
+            & (reach["y1"] < box["y1"])
+        )
         own = materialize(own.select(*self.spot_key, "ring", F.when(~inside, ROOT_TILE).alias("tile")))
 
         visits = own.where(F.col("tile").isNotNull())
         for level in self._tree.levels:
             visits = materialize(self._descend(visits, level))
-        parts = self._tree.meet(visits, ["x", "y"]).mapInArrow(clip_by_tiles, self._cell_schema)
+        away = self._tree.meet(visits.where(~F.col("at_home")).drop("at_home"), ["x", "y"])
+        at_home = visits.where("at_home").select(self._cell_schema.names)
+        parts = at_home.unionByName(away.mapInArrow(clip_by_tiles, self._cell_schema))
         pooled = parts.groupBy(self.spot_key).agg(F.flatten(F.collect_list(_points("ring"))).alias("ring"))
         final = own.where(F.col("tile").isNull()).drop("tile")
         return final.unionByName(pooled.mapInArrow(retrace, self._cell_schema))
 
     def _descend(self, visits: DataFrame, level: DataFrame) -> DataFrame:
-        offered = _reached_children(join_summary(visits, level, self._tree.tile_key, "inner"))
+        offered = _reached_children(join_summary(visits, level, self._tree.tile_key))
         pooled = offered.groupBy(self.spot_key).agg(
             F.flatten(F.collect_list("children")).alias("children"), F.first("ring").alias("ring")
         )
         loose = pooled.select("children", *self.spot_key, F.concat(_points("ring"), _points("children")).alias("ring"))
         shrunk = loose.mapInArrow(retrace, StructType([loose.schema["children"], *self._cell_schema]).toNullable())
-        return _reached_children(shrunk).select(*self.spot_key, "ring", F.explode_outer("children.tile").alias("tile"))
+        onward = _reached_children(shrunk).select(*self.spot_key, "ring", F.explode_outer("children").alias("child"))
+        return onward.select(*self.spot_key, "ring", "child.tile", _is_home(F.col("child.box")).alias("at_home"))

@@ -17,7 +17,8 @@ _KEY = ["district", "measure_date", "week_end"]
 
 
 def _totals(hours: DataFrame) -> DataFrame:
-    days = hours.withColumn("measure_date", F.col("obs_time").cast("date")).withColumn("week_end", week_end("measure_date"))
+    day = F.col("obs_time").cast("date")
+    days = hours.withColumns({"measure_date": day, "week_end": week_end(day)})
     return days.groupBy(_KEY).agg(
         F.count("*").alias("hours"),
         *(F.sum(name).cast("decimal(28,6)").alias(f"{name}_total") for name in DISTRICT_VARIABLES),
@@ -43,5 +44,8 @@ class DistrictMeans:
 
     def read(self) -> DataFrame:
         """Per district and day, the number of hours and each variable's mean; 0 if it never had a value."""
-        means = (F.coalesce(rounded_ratio(f"{name}_total", f"{name}_hours"), F.lit(0)).alias(name) for name in DISTRICT_VARIABLES)
+        means = (
+            F.coalesce(rounded_ratio(f"{name}_total", f"{name}_hours"), F.lit(0)).alias(name)
+            for name in DISTRICT_VARIABLES
+        )
         return self._table.read().select("district", "measure_date", "hours", *means)

@@ -23,11 +23,19 @@ def upsert_articles(raw_dir: str, collection: NewsCollection, classifier: Classi
     reader = collection.spark.readStream.schema(LANDED_NEWS).options(**FILE_OPTIONS)
     landed = reader.json(f"{raw_dir}/news", pathGlobFilter="*.json", mode="FAILFAST")
     articles = landed.select(*ARTICLE_FIELDS, date_in_path("_metadata.file_path").alias("news_date"))
-    return run.start(articles, lambda batch, name: collection.upsert(materialize(score_titles(batch, classifier)), name))
+
+    def store(batch: DataFrame, name: str) -> None:
+        collection.upsert(materialize(score_titles(batch, classifier)), name)
+
+    return run.start(articles, store)
 
 
 def _best_halves(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return stored.unionByName(arrived).groupBy("run_date", "link").agg(F.min("headline").alias("headline"), F.max("article").alias("article"))
+    return (
+        stored.unionByName(arrived)
+        .groupBy("run_date", "link")
+        .agg(F.min("headline").alias("headline"), F.max("article").alias("article"))
+    )
 
 
 class Stories:
@@ -50,7 +58,8 @@ class Stories:
             headlines.of_the_day(headlines.extract(pages, rules)).select("run_date", "link", headline),
             headlines.descriptions(pages).select("run_date", "link", article),
         ]
-        return run.start(union_all(halves, ragged=True), lambda batch, name: self._table.merge(batch, _best_halves, name))
+        arriving = union_all(halves, ragged=True)
+        return run.start(arriving, lambda batch, name: self._table.merge(batch, _best_halves, name))
 
     def read(self) -> DataFrame:
         """The stories that have a headline; the description is null until the article arrives."""

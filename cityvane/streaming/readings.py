@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cityvane.functions.calendar import week_end
+from cityvane.functions.columns import once
 from cityvane.operators.conform import Crosswalks, mean_of_hours, with_codes
-from cityvane.operators.feeds import hourly_lines
+from cityvane.operators.feeds import hourly_keys, with_numeric_hours
 from cityvane.operators.readings import hour_start, valid_hours
 from cityvane.schemas import FACT_KEY
 from cityvane.session import materialize
@@ -17,7 +18,7 @@ from cityvane.streaming.runner import Run, arrivals
 
 
 def _arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    return hourly_lines(arrivals(spark, inbox, "hourly_feed")).where(F.col("measure_date").isNotNull())
+    return hourly_keys(arrivals(spark, inbox, "hourly_feed")).where(F.col("measure_date").isNotNull())
 
 
 class LatestReadings:
@@ -29,7 +30,10 @@ class LatestReadings:
     def follow(self, inbox: str, crosswalks: Crosswalks, run: Run) -> StreamingQuery:
         """Keep the table current. The state is one row per series, and a late line never replaces a newer one."""
         series = ["metric_id", "station_id"]
-        hours = [F.when(value.isNotNull(), F.struct(F.lit(hour).alias("hour"), value.alias("reading"))) for hour, value in enumerate(valid_hours())]
+        hours = [
+            F.when(value.isNotNull(), F.struct(F.lit(hour).alias("hour"), value.alias("reading")))
+            for hour, value in enumerate(valid_hours())
+        ]
         lines = crosswalks.identify(with_codes(_arriving_lines(self._table.spark, inbox)), "inner")
         last_hours = lines.select(*series, "measure_date", "file_date", F.inline(F.array(F.coalesce(*reversed(hours)))))
         recency = F.struct(hour_start("measure_date", F.col("hour")).alias("obs_time"), "file_date", "reading")
@@ -50,7 +54,7 @@ class WeeklyCompleteness:
 
     def follow(self, inbox: str, run: Run) -> StreamingQuery:
         """Keep the table current. The state is one row per feed and week."""
-        lines = _arriving_lines(self._table.spark, inbox).select(
+        lines = with_numeric_hours(_arriving_lines(self._table.spark, inbox)).select(
             "feed", "file_date", week_end("measure_date").alias("week_end"), mean_of_hours().alias("mean")
         )
         weeks = lines.groupBy("feed", "week_end").agg(
@@ -75,8 +79,9 @@ class AlertLog:
     def follow(self, inbox: str, crosswalks: Crosswalks, run: Run, factor: int = 2) -> StreamingQuery:
         """Append an alert for the first delivery that shows an exceedance. Later ones never add or change one."""
         air = _arriving_lines(self._table.spark, inbox).where(F.col("feed") == "air")
-        limited = crosswalks.identify(with_codes(air), "inner").join(crosswalks.metrics.select("metric_id", "vmax"), "metric_id")
-        peaks = limited.select(*FACT_KEY, "file_date", "vmax", F.explode(F.array(F.greatest(*valid_hours()))).alias("peak"))
+        limits = crosswalks.metrics.select("metric_id", "vmax")
+        limited = crosswalks.identify(with_codes(air), "inner").join(limits, "metric_id")
+        peaks = limited.select(*FACT_KEY, "file_date", "vmax", once(F.greatest(*valid_hours())).alias("peak"))
         return run.start(peaks.where(F.col("peak") > factor * F.col("vmax")), self._append_new)
 
     def read(self) -> DataFrame:
