@@ -85,6 +85,12 @@ def land_news(spark, tables, raw, run_date=None):
     return landing.land_news(Tables(spark, tables)["news_pages"], raw, run_date)
 
 
+def land_history(spark, tables, raw):
+    """Fill the raw zone from the tables of past deliveries."""
+    given = Tables(spark, tables)
+    return landing.land_history(given["hourly_feed"], given["noise_feed"], given["district_responses"], raw)
+
+
 def create_warehouse(spark, tables, warehouse, adopt_facts=False):
     """Set up the star schema, replacing all its tables."""
     given = Tables(spark, tables)
@@ -169,7 +175,7 @@ def query(spark, name, tables, output=None):
 
 
 COMMANDS: Sequence[Callable] = (
-    *(land_hourly, land_noise, land_districts, land_news),
+    *(land_hourly, land_noise, land_districts, land_news, land_history),
     *(create_warehouse, transform_week, load_week, catch_up, backfill_noise, compact_warehouse, copy_warehouse),
     *(create_collection, train_sentiment, score_news, load_news),
     *(stream_facts, stream_news, query),

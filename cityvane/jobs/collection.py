@@ -1,31 +1,50 @@
-"""The stored news collection, with one document per exact title."""
+"""The stored news collection, with one document per exact title.
 
-from __future__ import annotations
+Titles recur at random across the whole history, so no partitioning confines a merge. Instead the collection
+has two tables: a large base, and a patch that holds the complete current form of the documents changed since.
+A batch rewrites only the patch, and the two are folded into a new base once the patch has grown.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityvane.operators.joins import union_all
 from cityvane.operators.upsert import upsert
+from cityvane.schemas import text_schema
 from cityvane.session import run_together
 from cityvane.sources.versioned import VersionedTable
 
 # Among a batch's rows for one title, later ones in this order win.
 PRECEDENCE = ("news_date", "journal", "link", "description")
 
+_UNTITLED = text_schema("batch", "article")
+
+
+def _patched(base: DataFrame, patch: VersionedTable) -> DataFrame:
+    if patch.manifest().schema is None:
+        return base
+    changed = patch.read()
+    return union_all([base.join(changed, "title", "left_anti"), changed], ragged=True)
+
 
 class NewsCollection:
-    """The collection in the folder ``path``. It stays readable throughout a merge, also one that fails."""
+    """The collection in the folder ``path``. It stays readable throughout a merge, also one that fails.
+
+    ``patch_share`` is how large the patch may become relative to the base.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, patch_share: float = 0.1) -> None:
         self.spark = spark
-        self._documents = VersionedTable(spark, f"{path}/documents")
+        self._path = path
+        self._patch_share = patch_share
+        self._base = VersionedTable(spark, f"{path}/base")
         self._untitled = VersionedTable(spark, f"{path}/untitled")
 
     def documents(self) -> DataFrame:
-        """All documents, with every field that a batch has ever brought."""
-        return self._documents.read()
+        """All documents, with every field that a batch has ever brought. Filters reach the files of both tables."""
+        return _patched(*self._layers())
 
     def untitled(self) -> DataFrame:
         """The articles that could not be stored for want of a title, as JSON, with their ``batch``."""
@@ -33,15 +52,32 @@ class NewsCollection:
 
     def create(self, documents: DataFrame) -> None:
         """Start from existing documents. Without this, the first upsert starts the collection."""
-        self._documents.replace(documents)
+        self._base.replace(documents)
+        self._untitled.reset(_UNTITLED)
 
     def upsert(self, articles: DataFrame, batch: str) -> None:
         """Insert new titles and write the non-null fields of known ones. Doing it twice changes nothing."""
-        titled = F.col("title").isNotNull()
-        combine = partial(upsert, key="title", order=[field for field in PRECEDENCE if field in articles.columns])
-        aside = articles.where(~titled).select(F.lit(batch).alias("batch"), F.to_json(F.struct("*")).alias("article"))
-        run_together(
-            self.spark,
-            lambda: self._untitled.append(aside, batch),
-            lambda: self._documents.merge(articles.where(titled), combine),
-        )
+        self._base.ensure(articles.schema)
+        self._untitled.ensure(_UNTITLED)
+        has_title = F.col("title").isNotNull()
+        titled, untitled = articles.agg(F.count_if(has_title), F.count_if(~has_title)).first()
+        aside = articles.where(~has_title).select(F.lit(batch), F.to_json(F.struct("*"))).toDF(*_UNTITLED.names)
+        steps = [lambda: self._merge(articles.where(has_title), titled)]
+        if untitled:
+            steps.append(lambda: self._untitled.append(aside, batch))
+        run_together(self.spark, *steps)
+
+    def _layers(self) -> tuple[DataFrame, VersionedTable]:
+        """The base and its patch. A patch belongs to one version of the base, so folding is a single commit."""
+        state = self._base.manifest()
+        return self._base.read(state=state), VersionedTable(self.spark, f"{self._path}/patches/{state.version}")
+
+    def _merge(self, articles: DataFrame, count: int) -> None:
+        base, patch = self._layers()
+        target = self._base
+        if patch.manifest().last_write + count <= self._patch_share * self._base.manifest().last_write:
+            # Hashes keep this side small enough to broadcast; a chance match only copies a document unchanged.
+            wanted = articles.select(F.xxhash64("title").alias("wanted")).distinct()
+            base, target = base.join(wanted, F.xxhash64("title") == F.col("wanted"), "left_semi"), patch
+        order = [field for field in PRECEDENCE if field in articles.columns]
+        target.replace(upsert(_patched(base, patch), articles, "title", order))

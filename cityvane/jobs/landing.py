@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cityvane.functions.calendar import date_in_path
 from cityvane.functions.links import JOURNALS, LinkRules
 from cityvane.operators import feeds, headlines
+from cityvane.schemas import HOURLY_FEEDS
 from cityvane.session import run_together
 from cityvane.sources import published
 from cityvane.sources.delimited import SOURCE_FILE, Dialect
@@ -96,6 +97,17 @@ def land_news(pages: DataFrame, raw_dir: str, run_date: date | None = None, rule
     return _land_with_report(pages.sparkSession, outputs, raw_dir, run_date)
 
 
+def land_history(hourly: DataFrame, noise: DataFrame, responses: DataFrame, raw_dir: str) -> dict[str, int]:
+    """Fill the raw zone from tables of past deliveries of all four feeds, and return the rows landed per feed."""
+    spark, lines = hourly.sparkSession, feeds.hourly_lines(hourly)
+    typed = {feed: lines.where(F.col("feed") == feed) for feed in HOURLY_FEEDS}
+    dated_noise = feeds.noise_lines(noise).dropna(subset="measure_date")
+    typed["noise"] = dated_noise.withColumn("landed_on", F.lit(None).cast("date"))
+    typed["district"] = feeds.district_hours(responses)
+    writes = [partial(raw_files(spark, raw_dir, feed).write, rows) for feed, rows in typed.items()]
+    return dict(zip(typed, run_together(spark, *writes)))
+
+
 def _land_with_report(
     spark: SparkSession, outputs: dict[str, DataFrame], raw_dir: str, run_date: date | None
 ) -> Landed:

@@ -68,7 +68,9 @@ class Forecaster:
             return cls()
         vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(training)
         model = LinearRegression(labelCol="departure", solver="normal", regParam=1e-4).fit(vectors)
-        return cls(tuple(map(float, model.coefficients)), model.intercept)
+        # The last digits depend on the order in which tasks finish; without them a rerun gives the same forecasts.
+        *weights, intercept = (round(float(term), 6) for term in (*model.coefficients, model.intercept))
+        return cls(tuple(weights), intercept)
 
     def forecast(self) -> Column:
         """The forecast for a row of `examples`."""

@@ -21,9 +21,11 @@ def _plane() -> list[Column]:
     return [F.col("lon").cast("double").alias("x"), F.col("lat").cast("double").alias("y")]
 
 
-def _station_index(facts: DataFrame, stations: DataFrame, count: int = 1) -> SiteIndex:
-    sites = reporting_stations(facts, stations).select(*MAP_KEY, *_plane(), "station_id", "measure")
-    return SiteIndex(sites, MAP_KEY, "station_id", count)
+def _station_index(points: DataFrame, facts: DataFrame, stations: DataFrame, count: int = 1) -> SiteIndex:
+    """The maps of the span of days that ``points`` ask about; the rest of the history is not read."""
+    first, last = points.agg(F.min("measure_date"), F.max("measure_date")).first()
+    sites = reporting_stations(facts.where(F.col("measure_date").between(first, last)), stations)
+    return SiteIndex(sites.select(*MAP_KEY, *_plane(), "station_id", "measure"), MAP_KEY, "station_id", count)
 
 
 def _usable(lookups: DataFrame) -> DataFrame:
@@ -39,14 +41,15 @@ def locate(lookups: DataFrame, facts: DataFrame, stations: DataFrame) -> DataFra
 
     The map shows nothing where one of its padded corners is nearer than every station.
     """
-    index = _station_index(facts, stations)
+    points = _usable(lookups)
+    index = _station_index(points, facts, stations)
     boxes = index.sites.groupBy(*MAP_KEY).agg(bounding_box().alias("box"))
 
     def to_corner(axis: str) -> Column:
         low, high = (F.col("box")[axis + side].cast("decimal(10,7)") for side in "01")
         return F.least(*(F.abs(F.col(axis) - edge.cast("double")) for edge in (low - PADDING, high + PADDING)))
 
-    closest = join_summary(index.nearest(_usable(lookups), "lookup_id"), boxes, MAP_KEY)
+    closest = join_summary(index.nearest(points, "lookup_id"), boxes, MAP_KEY)
     covered = closest.where(F.col("squared_distance") <= squared_length(to_corner("x"), to_corner("y")))
     named = covered.join(stations, "station_id").select("lookup_id", "station_id", "station_name", "measure")
     return _for_every_lookup(lookups, named)
@@ -54,7 +57,8 @@ def locate(lookups: DataFrame, facts: DataFrame, stations: DataFrame) -> DataFra
 
 def interpolate(lookups: DataFrame, facts: DataFrame, stations: DataFrame, neighbours: int = 4) -> DataFrame:
     """The inverse-square-distance mean of the stations nearest to each picked point."""
-    closest = _station_index(facts, stations, neighbours).nearest(_usable(lookups), "lookup_id")
+    points = _usable(lookups)
+    closest = _station_index(points, facts, stations, neighbours).nearest(points, "lookup_id")
     weight = 1 / F.greatest("squared_distance", F.lit(SHORTEST_DISTANCE**2))
     estimates = closest.groupBy("lookup_id").agg(
         F.count("*").cast("int").alias("neighbours"),
@@ -67,7 +71,7 @@ def week_exposure(lookups: DataFrame, facts: DataFrame, stations: DataFrame) ->
     """The seven days up to each pick, each taken from whichever reporting station was nearest that day."""
     days = _usable(lookups).withColumn("measure_date", F.explode(days_ending("measure_date")))
     weeks = (
-        _station_index(facts, stations)
+        _station_index(days, facts, stations)
         .nearest(days, "lookup_id")
         .groupBy("lookup_id")
         .agg(

@@ -7,14 +7,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cityvane.plans import dashboard, feeds, history, learning, maps, news, quality, readings, summaries, warehouse
+from cityvane.plans import (
+    dashboard,
+    feeds,
+    history,
+    learning,
+    maps,
+    news,
+    quality,
+    readings,
+    summaries,
+    warehouse,
+    weekly,
+)
+
+MODULES = (dashboard, feeds, history, learning, maps, news, quality, readings, summaries, warehouse, weekly)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (dashboard, feeds, history, learning, maps, news, quality, readings, summaries, warehouse)
+        for module in MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

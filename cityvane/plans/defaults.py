@@ -25,6 +25,7 @@ DASHBOARD_STATION = "Plaza del Albor"
 NOISE_MAP_DAY = date(2024, 3, 1)
 # Models learn from the days before this one and are judged on the rest.
 HOLDOUT_START = date(2024, 5, 13)
+WEEKLY_RUN_DATE = date(2024, 6, 3)
 REQUEST_RUN_DATE = date(2024, 6, 17)
 WEATHER_ENDPOINT = "https://weather.example/v1/archive"
 

@@ -83,6 +83,25 @@ FROM (
 """
 
 
+def rejected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of all feeds that a load would set aside, each with the rules it breaks."""
+    tables = Tables(spark, data_dir)
+    bad = CheckedFacts.of(_facts_of(tables, *FEEDS), tables["dim_station"]).bad()
+    return bad.withColumn("reasons", F.array_join("reasons", ","))
+
+
+REJECTED_FACTS_SQL = f"""
+SELECT feed, metric_id, station_id, measure, measure_date,
+       concat_ws(',', CASE WHEN metric_id IS NULL THEN 'metric_null' END,
+                 CASE WHEN station_id IS NULL THEN 'station_null' END,
+                 CASE WHEN measure IS NULL THEN 'measure_null' END,
+                 CASE WHEN measure_date IS NULL THEN 'date_null' END,
+                 CASE WHEN abs(measure) >= 100000000 THEN 'measure_overflow' END,
+                 CASE WHEN station_id NOT IN (SELECT station_id FROM dim_station) THEN 'station_orphan' END) AS reasons
+FROM {sql.conformed()} WHERE NOT {sql.IS_GOOD_FACT}
+"""
+
+
 def district_weather_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone after all of the weather service's responses were landed: one row per district and hour."""
     raw_dir = scratch_folder(spark, "raw")

@@ -54,6 +54,17 @@ GROUP BY run_date, journal, page_kind
 """
 
 
+def failed_front_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The front pages that a night's scrape lost even after its retries, and with them that town's headlines."""
+    return headlines.failed_front_pages(Tables(spark, data_dir)["news_pages"])
+
+
+FAILED_FRONT_PAGES_SQL = """
+SELECT run_date AS file_date, url, fetch_id, journal, http_status FROM news_pages WHERE page_kind = 'front'
+QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY run_date, url) AND http_status IS DISTINCT FROM 200
+"""
+
+
 def news_find(
     spark: SparkSession,
     data_dir: str,

@@ -59,6 +59,11 @@ class Files:
         with closing(opened) as reader:
             return reader.getRowGroups().size()
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder unless it exists."""
+        system, located = self._locate(path)
+        system.mkdirs(located)
+
     def publish(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. Raises FileExistsError if it is already there."""
         folder, _, name = path.rpartition("/")

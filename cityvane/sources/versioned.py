@@ -23,12 +23,13 @@ from cityvane.sources.tables import empty_table
 
 @dataclass(frozen=True)
 class Manifest:
-    """One state of a table. Version 0 is the table that was never written."""
+    """One state of a table. Version 0 was never written; ``last_write`` counts the rows written most recently."""
 
     version: int = 0
     schema: dict | None = None
     folders: Sequence[str] = ()
     batches: Sequence[str] = ()
+    last_write: int = 0
     notes: dict = field(default_factory=dict)
 
 
@@ -61,9 +62,9 @@ class VersionedTable:
         published = self._files.glob(f"{self.path}/_manifests/[0-9]*.json")
         return Manifest(**json.loads(self._files.first_line(published[-1]))) if published else Manifest()
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows in force, or those of some partitions, given as ISO dates."""
-        state = self.manifest()
+    def read(self, partitions: Collection[str] | None = None, state: Manifest | None = None) -> DataFrame:
+        """The rows in force, or in an earlier ``state``; optionally only some partitions, given as ISO dates."""
+        state = state or self.manifest()
         if state.schema is None:
             raise FileNotFoundError(f"No table at {self.path}")
         schema = StructType.fromJson(state.schema).toNullable()
@@ -101,6 +102,11 @@ class VersionedTable:
         """Make the table an empty one with the given columns."""
         self.commit(Manifest(self.manifest().version, schema.jsonValue()))
 
+    def ensure(self, schema: StructType) -> None:
+        """Start the table as an empty one if it was never written."""
+        if self.manifest().schema is None:
+            self.reset(schema)
+
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
         return self._store(Manifest(self.manifest().version), rows)
@@ -136,7 +142,8 @@ class VersionedTable:
 
     def _store(self, base: Manifest, rows: DataFrame, batch: str | None = None) -> int:
         staged = self.stage(self.arrange(rows))
-        self.commit(replace(base, schema=rows.schema.jsonValue(), folders=[*base.folders, *staged.folders]), batch)
+        folders = [*base.folders, *staged.folders]
+        self.commit(replace(base, schema=rows.schema.jsonValue(), folders=folders, last_write=staged.rows), batch)
         return staged.rows
 
     def _folders(self, writes: str) -> list[str]:

@@ -40,6 +40,7 @@ class DistrictMeans:
     def follow(self, inbox: str, run: Run) -> StreamingQuery:
         """Add arriving ``district_responses`` to the table. A repeated batch is recognised and not added again."""
         hours = district_hours(arrivals(self._table.spark, inbox, "district_responses")).dropna(subset="obs_time")
+        self._table.ensure(_totals(hours).schema)
         return run.start(hours, lambda batch, name: self._table.merge(_totals(batch), _add_up, name))
 
     def read(self) -> DataFrame:

@@ -15,13 +15,12 @@ from cityvane.operators.sentiment import Classifier, score_titles
 from cityvane.schemas import ARTICLE_FIELDS, LANDED_NEWS
 from cityvane.session import materialize
 from cityvane.sources.versioned import VersionedTable
-from cityvane.streaming.runner import FILE_OPTIONS, Run, arrivals
+from cityvane.streaming.runner import Run, arrivals, watch
 
 
 def upsert_articles(raw_dir: str, collection: NewsCollection, classifier: Classifier, run: Run) -> StreamingQuery:
     """Score the days of articles that land in the raw zone, in date order, and merge them into the collection."""
-    reader = collection.spark.readStream.schema(LANDED_NEWS).options(**FILE_OPTIONS)
-    landed = reader.json(f"{raw_dir}/news", pathGlobFilter="*.json", mode="FAILFAST")
+    landed = watch(collection.spark, f"{raw_dir}/news", LANDED_NEWS, "json", pathGlobFilter="*.json", mode="FAILFAST")
     articles = landed.select(*ARTICLE_FIELDS, date_in_path("_metadata.file_path").alias("news_date"))
 
     def store(batch: DataFrame, name: str) -> None:
@@ -59,6 +58,7 @@ class Stories:
             headlines.descriptions(pages).select("run_date", "link", article),
         ]
         arriving = union_all(halves, ragged=True)
+        self._table.ensure(arriving.schema)
         return run.start(arriving, lambda batch, name: self._table.merge(batch, _best_halves, name))
 
     def read(self) -> DataFrame:

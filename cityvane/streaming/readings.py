@@ -11,11 +11,13 @@ from cityvane.functions.columns import once
 from cityvane.operators.conform import Crosswalks, mean_of_hours, with_codes
 from cityvane.operators.feeds import hourly_keys, with_numeric_hours
 from cityvane.operators.readings import hour_start, valid_hours
-from cityvane.schemas import FACT_KEY
+from cityvane.schemas import FACT_KEY, HOURLY_FEEDS
 from cityvane.session import materialize
 from cityvane.sources.versioned import VersionedTable
 from cityvane.streaming.runner import Run, arrivals
 
+_WEEKS_IN_A_CENTURY = 5218
+
 
 def _arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
     return hourly_keys(arrivals(spark, inbox, "hourly_feed")).where(F.col("measure_date").isNotNull())
@@ -39,7 +41,7 @@ class LatestReadings:
         recency = F.struct(hour_start("measure_date", F.col("hour")).alias("obs_time"), "file_date", "reading")
         newest = last_hours.dropna(subset="hour").groupBy(series).agg(F.max(recency).alias("newest"))
         rows = newest.select(*series, "newest.obs_time", "newest.reading", "newest.file_date")
-        return run.start(rows, lambda current, _: self._table.replace(current), "complete")
+        return run.publish(rows, self._table, most_keys=crosswalks.station_codes.count() * crosswalks.metrics.count())
 
     def read(self) -> DataFrame:
         """The readings as of the last finished batch."""
@@ -63,13 +65,19 @@ class WeeklyCompleteness:
             F.count_if(F.col("file_date") > F.col("week_end")).alias("late_rows"),
             F.max("file_date").alias("last_file_date"),
         )
-        return run.start(weeks, lambda current, _: self._table.replace(current), "complete")
+        return run.publish(weeks, self._table, most_keys=len(HOURLY_FEEDS) * _WEEKS_IN_A_CENTURY)
 
     def read(self) -> DataFrame:
         """The weeks as of the last finished batch."""
         return self._table.read()
 
 
+def _first_alerts(exceeding: DataFrame) -> DataFrame:
+    first = F.min(F.struct(F.col("file_date").alias("alert_date"), -F.col("peak"), "peak"))
+    alerts = exceeding.groupBy(*FACT_KEY).agg(first.alias("first"))
+    return alerts.select(*FACT_KEY, "first.alert_date", "first.peak", week_end("measure_date").alias("week_end"))
+
+
 class AlertLog:
     """One alert per station, pollutant and day on which a valid hour passed a multiple of the display range."""
 
@@ -82,16 +90,16 @@ class AlertLog:
         limits = crosswalks.metrics.select("metric_id", "vmax")
         limited = crosswalks.identify(with_codes(air), "inner").join(limits, "metric_id")
         peaks = limited.select(*FACT_KEY, "file_date", "vmax", once(F.greatest(*valid_hours())).alias("peak"))
-        return run.start(peaks.where(F.col("peak") > factor * F.col("vmax")), self._append_new)
+        exceeding = peaks.where(F.col("peak") > factor * F.col("vmax"))
+        self._table.ensure(_first_alerts(exceeding).schema)
+        return run.start(exceeding, self._append_new)
 
     def read(self) -> DataFrame:
         """All alerts raised so far."""
         return self._table.read().drop("week_end")
 
     def _append_new(self, exceeding: DataFrame, batch: str) -> None:
-        first = F.min(F.struct(F.col("file_date").alias("alert_date"), -F.col("peak"), "peak")).alias("first")
-        alerts = exceeding.groupBy(*FACT_KEY).agg(first)
-        alerts = alerts.select(*FACT_KEY, "first.alert_date", "first.peak", week_end("measure_date").alias("week_end"))
+        alerts = _first_alerts(exceeding)
         if self._table.manifest().folders:
             alerts = materialize(alerts)
             alerts = alerts.join(self._table.read(self._table.partitions_of(alerts)), list(FACT_KEY), "left_anti")

@@ -11,20 +11,33 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from cityvane.schemas import TABLES
+from cityvane.sources.files import Files
+from cityvane.sources.versioned import VersionedTable
 
 # Spark would otherwise ignore a file that is copied in with a modification time over a week old.
-FILE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+_FILE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_FEWEST_STATE_PARTITIONS = 8
+_KEYS_PER_STATE_PARTITION = 250_000
 
-def arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The rows of Parquet files that appear anywhere below ``<inbox>/<table>``, with that table's schema.
+
+def watch(spark: SparkSession, folder: str, schema: StructType, file_format: str, **options: str) -> DataFrame:
+    """The rows of the files that appear anywhere below ``folder``, which need not exist yet.
 
     Files must never change once they are there, and the files of one day must appear together.
     """
-    return spark.readStream.schema(TABLES[table]).options(**FILE_OPTIONS).parquet(f"{inbox}/{table}")
+    Files(spark).make_folder(folder)
+    return spark.readStream.options(**_FILE_OPTIONS, **options).load(folder, file_format, schema)
+
+
+def arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """`watch` ``<inbox>/<table>`` for Parquet files with the schema of that delivered table."""
+    return watch(spark, f"{inbox}/{table}", TABLES[table], "parquet")
 
 
 @dataclass(frozen=True)
@@ -38,13 +51,34 @@ class Run:
     checkpoint: str
     every: str | None = None
 
-    def start(self, rows: DataFrame, store: Callable[[DataFrame, str], object], mode: str = "append") -> StreamingQuery:
+    def start(self, rows: DataFrame, store: Callable[[DataFrame, str], object]) -> StreamingQuery:
         """Hand each batch to ``store`` with a name that stays the same if the batch is repeated after a failure."""
 
         def store_named(batch: DataFrame, number: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             store(batch, f"stream-{query_id}-{number}")
 
+        return self._writer(rows).foreachBatch(store_named).start()
+
+    def publish(self, aggregate: DataFrame, table: VersionedTable, most_keys: int) -> StreamingQuery:
+        """Keep ``table`` equal to a streaming aggregate that is expected to have up to ``most_keys`` rows.
+
+        Every partition of the state writes files in every batch, and the first start fixes their number for
+        good. It is therefore chosen for the size of the state and not taken from the session.
+        """
+
+        def store(current: DataFrame, _: int) -> None:
+            table.replace(current)
+
+        spark = aggregate.sparkSession
+        table.ensure(aggregate.schema)
+        usual = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, max(_FEWEST_STATE_PARTITIONS, most_keys // _KEYS_PER_STATE_PARTITION))
+        try:
+            return self._writer(aggregate).outputMode("complete").foreachBatch(store).start()
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**trigger).foreachBatch(store_named).start()
+        return rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)

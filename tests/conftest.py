@@ -15,7 +15,7 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -22,9 +22,9 @@ STORED = [("A", FIRST, "old", 0.25), ("B", FIRST, "kept", 0.0)]
 BATCH = [("A", SECOND, "new", 0.5), ("A", THIRD, None, -0.5), ("C", THIRD, "fresh", 1.0), (None, THIRD, "lost", None)]
 
 
-@pytest.fixture
-def collection(spark, tmp_path) -> NewsCollection:
-    created = NewsCollection(spark, str(tmp_path / "collection"))
+@pytest.fixture(params=[0, 10], ids=["folded", "patched"])
+def collection(spark, tmp_path, request) -> NewsCollection:
+    created = NewsCollection(spark, str(tmp_path / "collection"), patch_share=request.param)
     created.create(spark.createDataFrame(STORED, SCHEMA))
     return created
 
@@ -39,6 +39,21 @@ def test_each_field_takes_its_last_value_and_a_null_erases_nothing(spark, collec
     assert [json.loads(row.article)["description"] for row in collection.untitled().collect()] == ["lost"]
 
 
+def test_small_batches_leave_the_base_alone_until_the_patch_has_grown(spark, tmp_path):
+    collection = NewsCollection(spark, str(tmp_path))
+    collection.create(spark.createDataFrame([(str(n), "old") for n in range(40)], "title string, description string"))
+    expected = {str(n): {"title": str(n), "description": "old", "autor": None} for n in range(40)}
+    batches = [[("1", None, "a"), ("new", "x", None)], [("1", "edited", None)], [(n, None, "b") for n in "123"]]
+    for number, (rows, base_writes) in enumerate(zip([*batches, batches[0]], [1, 1, 2, 2])):
+        batch = spark.createDataFrame(rows, "title string, description string, autor string")
+        collection.upsert(batch, str(number))
+        for row in batch.collect():
+            given = {field: value for field, value in row.asDict().items() if value}
+            expected[row.title] = expected.get(row.title, row.asDict()) | given
+        assert_rows(collection.documents(), [document.values() for document in expected.values()])
+        assert len(list(tmp_path.glob("base/write=*"))) == base_writes
+
+
 def test_a_failed_merge_leaves_the_collection_readable(spark, collection):
     broken = spark.createDataFrame(BATCH[:3], SCHEMA).withColumn("description", F.raise_error("broken").cast("string"))
     with pytest.raises(PySparkException):

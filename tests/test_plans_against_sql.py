@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from cityvane.plans import dashboard, feeds, history, maps, news, quality, readings, summaries, warehouse
+from cityvane.plans import catalog, dashboard, maps, warehouse, weekly
 from tests.support import assert_matches_sql, query
 
 DEFINED = [
     pytest.param(plan, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (dashboard, feeds, history, maps, news, quality, readings, summaries, warehouse)
+    for module in catalog.MODULES
     for name, plan in vars(module).items()
     if hasattr(module, f"{name.upper()}_SQL")
 ]
@@ -20,14 +20,25 @@ def test_query_matches_its_definition(spark, data_dir, plan, statement):
     assert_matches_sql(plan(spark, data_dir), data_dir, statement)
 
 
-def test_backfill_adds_the_missing_noise_under_new_ids(spark, data_dir):
-    added = warehouse.noise_gap_backfill(spark, data_dir)
-    assert_matches_sql(added.drop("measure_id"), data_dir, warehouse.MISSING_NOISE_FACTS_SQL)
+def _assert_new_ids(added, data_dir):
     ids = [row.measure_id for row in added.collect()]
     assert len(set(ids)) == len(ids)
     assert min(ids) > query(data_dir, "SELECT max(measure_id) FROM fact_measure").fetchone()[0]
 
 
+def test_backfill_adds_the_missing_noise_under_new_ids(spark, data_dir):
+    added = warehouse.noise_gap_backfill(spark, data_dir)
+    assert_matches_sql(added.drop("measure_id"), data_dir, warehouse.MISSING_NOISE_FACTS_SQL)
+    _assert_new_ids(added, data_dir)
+
+
+def test_the_weekly_load_keeps_stored_facts_and_adds_the_good_ones_under_new_ids(spark, data_dir):
+    facts = weekly.weekly_warehouse_load(spark, data_dir)
+    assert_matches_sql(facts.drop("measure_id"), data_dir, weekly.LOADED_FACTS_SQL)
+    assert_matches_sql(facts.where("NOT is_new").drop("is_new"), data_dir, "FROM fact_measure")
+    _assert_new_ids(facts.where("is_new"), data_dir)
+
+
 def test_station_history_comes_in_date_and_load_order(spark, data_dir):
     found = [tuple(row) for row in dashboard.station_history(spark, data_dir).collect()]
     assert found == query(data_dir, dashboard.STATION_HISTORY_SQL).fetchall()
