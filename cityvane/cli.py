@@ -10,7 +10,9 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from cityvane.jobs import landing, maintenance, weekly_facts, weekly_news
+from cityvane import schemas
+from cityvane.functions import links
+from cityvane.jobs import fetching, landing, maintenance, weekly_facts, weekly_news
 from cityvane.jobs.collection import NewsCollection
 from cityvane.jobs.warehouse import Mode, Warehouse
 from cityvane.models.pretrained import onnx_classifier, transformers_classifier
@@ -19,20 +21,45 @@ from cityvane.operators import feeds
 from cityvane.operators.sentiment import Classifier
 from cityvane.plans.catalog import named_queries
 from cityvane.plans.defaults import crosswalks_of
-from cityvane.schemas import HOURLY_FEEDS
 from cityvane.session import build_session
 from cityvane.sources.database import Database, copy_tables
+from cityvane.sources.delimited import Dialect, read_by_header
 from cityvane.sources.tables import Tables
+from cityvane.sources.web import http_transport
+from cityvane.streaming.districts import DistrictMeans
 from cityvane.streaming.facts import ingest_facts
-from cityvane.streaming.news import upsert_articles
+from cityvane.streaming.news import Stories, upsert_articles
+from cityvane.streaming.readings import AlertLog, LatestReadings, WeeklyCompleteness
 from cityvane.streaming.runner import Run
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_LINK_STYLES = {"folder": links.date_in_folder, "slug": links.date_in_slug}
+_LIVE_TABLES = {
+    "alerts": AlertLog,
+    "completeness": WeeklyCompleteness,
+    "district-means": DistrictMeans,
+    "latest-readings": LatestReadings,
+    "stories": Stories,
+}
+
+
+def _link_rules(text: str) -> links.LinkRules:
+    styles = dict(entry.split("=") for entry in text.split(","))
+    if unknown := set(styles.values()) - set(_LINK_STYLES):
+        raise argparse.ArgumentTypeError(f"unknown link style {', '.join(sorted(unknown))}")
+    return {journal: _LINK_STYLES[style] for journal, style in styles.items()}
+
 
 # A command's options are its function's parameters; this is what each of them means.
 _OPTIONS = {
-    "feed": {"choices": HOURLY_FEEDS},
+    "feed": {"choices": schemas.HOURLY_FEEDS},
     "source": {"help": "the published file, a folder of them or a pattern"},
+    "districts": {"help": "a CSV file of district, latitude and longitude (degrees west)"},
+    "endpoint": {"help": "the address of the weather service"},
+    "front_pages": {"help": "a CSV file of journal and url"},
+    "journals": {"type": _link_rules, "help": "where each newspaper's links hold the date, as in A=folder,B=slug"},
+    "kind": {"choices": list(_LIVE_TABLES)},
+    "table": {"help": "the live table's folder"},
     "tables": {"help": "the folder of the Parquet tables"},
     "raw": {"help": "the raw zone"},
     "rich": {"help": "the rich zone"},
@@ -80,9 +107,24 @@ def land_districts(spark, tables, raw, run_date=None):
     return landing.land_district_weather(Tables(spark, tables)["district_responses"], raw, run_date)
 
 
-def land_news(spark, tables, raw, run_date=None):
+def land_news(spark, tables, raw, run_date=None, journals=links.JOURNALS):
     """Land the new headlines on the fetched front pages, with their descriptions."""
-    return landing.land_news(Tables(spark, tables)["news_pages"], raw, run_date)
+    return landing.land_news(Tables(spark, tables)["news_pages"], raw, run_date, journals)
+
+
+def fetch_districts(spark, districts, endpoint, raw, run_date):
+    """Ask the weather service about every district and land the answers."""
+    declared = schemas.schema(district=schemas.TEXT, latitude=schemas.DEGREES, longitude=schemas.DEGREES)
+    centres = read_by_header(spark, [districts], declared, Dialect())
+    responses = fetching.fetch_district_weather(centres, endpoint, run_date, http_transport())
+    return landing.land_district_weather(responses, raw, run_date)
+
+
+def fetch_news(spark, front_pages, raw, run_date, journals=links.JOURNALS):
+    """Fetch the front pages and the day's articles, and land them."""
+    wanted = read_by_header(spark, [front_pages], schemas.text_schema("journal", "url"), Dialect())
+    pages = fetching.fetch_news_pages(wanted, run_date, http_transport(), journals)
+    return landing.land_news(pages, raw, run_date, journals)
 
 
 def land_history(spark, tables, raw):
@@ -165,6 +207,13 @@ def stream_news(spark, raw, collection, model, checkpoint, every=None):
     upsert_articles(raw, stored, classifier, Run(checkpoint, every)).awaitTermination()
 
 
+def stream_table(spark, kind, tables, inbox, table, checkpoint, every=None):
+    """Keep one of the live tables current."""
+    live = _LIVE_TABLES[kind](spark, table)
+    lookups = [crosswalks_of(Tables(spark, tables))] if isinstance(live, (AlertLog, LatestReadings)) else []
+    live.follow(inbox, *lookups, Run(checkpoint, every)).awaitTermination()
+
+
 def query(spark, name, tables, output=None):
     """Run a named query, and show its first rows or write all of them as Parquet."""
     rows = named_queries()[name](spark, tables)
@@ -175,10 +224,10 @@ def query(spark, name, tables, output=None):
 
 
 COMMANDS: Sequence[Callable] = (
-    *(land_hourly, land_noise, land_districts, land_news, land_history),
+    *(land_hourly, land_noise, land_districts, land_news, fetch_districts, fetch_news, land_history),
     *(create_warehouse, transform_week, load_week, catch_up, backfill_noise, compact_warehouse, copy_warehouse),
     *(create_collection, train_sentiment, score_news, load_news),
-    *(stream_facts, stream_news, query),
+    *(stream_facts, stream_news, stream_table, query),
 )
 
 

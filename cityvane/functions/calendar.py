@@ -9,30 +9,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cityvane.functions.columns import as_column
-from cityvane.functions.text import integer
+from cityvane.functions.text import INTEGER, all_fit, fits
 
 # The date in the name of a daily or weekly file.
 FILE_DATE_FORMAT = "yyyy_MM_dd"
 _LAST_FILE_DATE = r"^.*([0-9]{4}_[0-9]{2}_[0-9]{2})"
 
+_YEAR_FROM_1900 = r" *+0{0,5}+(?:19|[2-9][0-9])[0-9]{2} *+"
+
+
+def _real_day(year: Column | str, month: Column | str, day: Column | str) -> Column:
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
+
 
 def day_from_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """The date named by three integers, or null if it is impossible or outside the years 1900 to 9999."""
-    zero = F.lit(0)
-    named = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
-    return F.when(as_column(year).between(1900, 9999), named)
+    return F.when(as_column(year).between(1900, 9999), _real_day(year, month, day))
 
 
-def day_from_text(year: Column | str, month: Column | str, day: Column | str) -> Column:
-    """`day_from_parts` for parts that are still text."""
-    return day_from_parts(integer(year), integer(month), integer(day))
+def day_from_text(year: str, month: str, day: str) -> Column:
+    """`day_from_parts` for columns that are still text."""
+    parts = [year, month, day]
+    named = _real_day(*(F.col(part).try_cast("int") for part in parts))
+    return F.when(all_fit(parts, [_YEAR_FROM_1900, INTEGER, INTEGER]), named)
 
 
 def exact_date(text: Column | str, pattern: str) -> Column:
     """A real date written exactly in a numeric ``pattern`` such as ``dd/MM/yyyy``, else null."""
-    text = as_column(text)
     shape = re.sub("[yMd]", "[0-9]", pattern.replace("yyyy", "(?!0000)yyyy"))
-    return F.when(text.rlike(rf"^{shape}\z"), F.try_to_date(text, pattern))
+    return F.when(fits(text, shape), F.try_to_date(text, pattern))
 
 
 def week_end(day: Column | str) -> Column:

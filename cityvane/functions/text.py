@@ -6,6 +6,10 @@ reader turns ``12,5`` into 125.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -13,21 +17,37 @@ from pyspark.sql.types import StructField, StructType
 from cityvane.functions.columns import as_column
 from cityvane.schemas import CODE, MOMENT, READING, TEXT
 
-_INTEGER = r"^ *+[0-9]{1,9}+ *+\z"
-_NUMBER = r"^ *+-?+[0-9]{1,12}+(?:\.[0-9]{1,6}+)?+ *+\z"
-_ISO_MINUTE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
+INTEGER = r" *+[0-9]{1,9}+ *+"
+NUMBER = r" *+-?+[0-9]{1,12}+(?:\.[0-9]{1,6}+)?+ *+"
+_ISO_MINUTE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
+
+
+def fits(text: Column | str, shape: str) -> Column:
+    """Whether all of ``text`` matches the regular expression ``shape``."""
+    return as_column(text).rlike(rf"^{shape}\z")
+
+
+def all_fit(texts: Sequence[Column | str], shapes: Sequence[str]) -> Column:
+    """Whether each text `fits` its shape, none of which may admit a semicolon. One match is faster than many."""
+    return fits(F.concat_ws(";", *texts), ";".join(shapes))
 
 
 def integer(text: Column | str) -> Column:
     """One to nine digits; outer spaces and leading zeros mean nothing."""
     text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast(CODE))
+    return F.when(fits(text, INTEGER), text.try_cast("int"))
 
 
 def number(text: Column | str) -> Column:
     """An optional minus, up to twelve digits and up to six decimals after a point, read exactly."""
     text = as_column(text)
-    return F.when(text.rlike(_NUMBER), text.try_cast(READING.simpleString()))
+    return F.when(fits(text, NUMBER), text.try_cast(READING.simpleString()))
+
+
+def sum_of_numbers(texts: Sequence[str]) -> Column:
+    """The sum of text columns, or null unless every one of them is a `number`."""
+    total = reduce(operator.add, (F.col(text).try_cast(READING.simpleString()) for text in texts))
+    return F.when(all_fit(texts, [NUMBER] * len(texts)), total)
 
 
 def comma_number(text: Column | str) -> Column:
@@ -37,8 +57,7 @@ def comma_number(text: Column | str) -> Column:
 
 def iso_minute(text: Column | str) -> Column:
     """A real ``YYYY-MM-DDTHH:MM`` as a timestamp without time zone."""
-    text = as_column(text)
-    return F.when(text.rlike(_ISO_MINUTE), text.try_cast(MOMENT))
+    return F.when(fits(text, _ISO_MINUTE), as_column(text).try_cast(MOMENT))
 
 
 def prefixed_code(text: Column | str, prefix_length: int = 3) -> Column:

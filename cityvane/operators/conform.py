@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityvane.functions.numeric import exact_mean, rounded_ratio
+from cityvane.functions.text import sum_of_numbers
 from cityvane.operators.joins import union_all
-from cityvane.schemas import DAILY_MEAN, DISTRICT_VARIABLES, HOURS, NOISE_LEVELS, WEEKLY_FACTS
+from cityvane.schemas import DAILY_MEAN, DISTRICT_VARIABLES, HOURS, NOISE_LEVELS, TEXT, WEEKLY_FACTS
 
 # The period code of a noise line that covers the whole day.
 WHOLE_DAY = "T"
@@ -61,9 +62,11 @@ def with_codes(lines: DataFrame) -> DataFrame:
     )
 
 
-def mean_of_hours() -> Column:
-    """The rounded mean of a typed line's 24 hours, whatever their flags; null if one is missing."""
-    return rounded_ratio(reduce(operator.add, map(F.col, HOURS)).cast("decimal(20,6)"), F.lit(len(HOURS)))
+def mean_of_hours(lines: DataFrame) -> Column:
+    """The rounded mean of a line's 24 hours, as text or numbers and whatever their flags; null if one is missing."""
+    is_text = lines.schema[HOURS[0]].dataType == TEXT
+    total = sum_of_numbers(HOURS) if is_text else reduce(operator.add, map(F.col, HOURS))
+    return rounded_ratio(total.cast("decimal(20,6)"), F.lit(len(HOURS)))
 
 
 def _coded(rows: DataFrame, feed: Column, station_code: str, *carry: str) -> DataFrame:
@@ -79,7 +82,7 @@ def _coded(rows: DataFrame, feed: Column, station_code: str, *carry: str) -> Dat
 
 def hourly_measures(lines: DataFrame) -> DataFrame:
     """One coded measure per typed air or weather line, which names its ``feed``."""
-    return _coded(with_codes(lines).withColumn("measure", mean_of_hours()), F.col("feed"), "station_code")
+    return _coded(with_codes(lines).withColumn("measure", mean_of_hours(lines)), F.col("feed"), "station_code")
 
 
 def noise_measures(lines: DataFrame, *carry: str) -> DataFrame:

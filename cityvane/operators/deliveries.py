@@ -16,7 +16,7 @@ def delivered_means(lines: DataFrame) -> DataFrame:
     keyed = lines.fillna({"punto_muestreo": ""}).dropna(subset=DELIVERY_KEY)
     return keyed.select(
         *DELIVERY_KEY,
-        mean_of_hours().alias("measure"),
+        mean_of_hours(lines).alias("measure"),
         "file_date",
         F.col("file_date").alias("first_file_date"),
         week_end("measure_date").alias("week_end"),

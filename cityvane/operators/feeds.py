@@ -22,17 +22,12 @@ _HOURLY_OBJECT = f"struct<{', '.join(f'{name}: array<string>' for name in _SERIE
 def hourly_keys(published: DataFrame) -> DataFrame:
     """Air or weather lines with integer codes and the ``measure_date`` that they describe; hours stay text."""
     integers = {name: text.integer(name) for name in ("estacion", "magnitud", "ano", "mes", "dia")}
-    return with_measure_date(published.withColumns(integers))
+    return published.withColumns({**integers, "measure_date": day_from_text("ano", "mes", "dia")})
 
 
 def hourly_lines(published: DataFrame) -> DataFrame:
     """`hourly_keys` with the hours as exact numbers too."""
-    return with_numeric_hours(hourly_keys(published))
-
-
-def with_numeric_hours(lines: DataFrame) -> DataFrame:
-    """Read the 24 hours of air or weather lines as exact numbers."""
-    return lines.withColumns({hour: text.number(hour) for hour in HOURS})
+    return hourly_keys(published).withColumns({hour: text.number(hour) for hour in HOURS})
 
 
 def with_measure_date(landed: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityvane.functions.calendar import is_weekend
+from cityvane.functions.columns import once
 from cityvane.functions.numeric import exact_mean, float_mean
-from cityvane.functions.text import number
+from cityvane.functions.text import NUMBER, fits, number
 from cityvane.operators.conform import Crosswalks, with_codes
 from cityvane.schemas import DAILY_MEAN, FLAGS, HOURS, MOMENT
 
@@ -21,14 +22,24 @@ VALID_FLAG = "V"
 COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
 
-def valid_hours() -> list[Column]:
-    """A line's 24 hours as numbers, each null unless it is flagged valid."""
-    return [F.when(F.col(flag) == VALID_FLAG, number(hour)) for hour, flag in zip(HOURS, FLAGS)]
+def valid_peak() -> Column:
+    """A line's highest valid reading, or null if it has none."""
+    readings = F.zip_with(F.array(*HOURS), F.array(*FLAGS), lambda text, flag: F.when(flag == VALID_FLAG, number(text)))
+    return F.array_max(readings)
 
 
-def hour_start(day: str, hours_after_midnight: Column) -> Column:
-    """The time, without zone, at which an hour of ``day`` starts."""
-    return F.col(day).cast(MOMENT) + F.make_dt_interval(hours=hours_after_midnight)
+def _obs_time() -> Column:
+    return (F.col("measure_date").cast(MOMENT) + F.make_dt_interval(hours="hour")).alias("obs_time")
+
+
+def last_valid_readings(lines: DataFrame) -> DataFrame:
+    """The lines that have a valid reading, with the ``obs_time`` and ``reading`` of their last one."""
+    if_valid = [
+        F.when((F.col(flag) == VALID_FLAG) & fits(text, NUMBER), hour)
+        for hour, (text, flag) in enumerate(zip(HOURS, FLAGS))
+    ]
+    found = lines.withColumn("hour", once(F.coalesce(*reversed(if_valid)))).dropna(subset="hour")
+    return found.select("*", _obs_time(), number(F.get(F.array(*HOURS), "hour")).alias("reading"))
 
 
 def by_hour(lines: DataFrame, *columns: str | Column) -> DataFrame:
@@ -40,16 +51,20 @@ def by_hour(lines: DataFrame, *columns: str | Column) -> DataFrame:
     )
 
 
-def long_readings(lines: DataFrame, crosswalks: Crosswalks) -> DataFrame:
-    """One row per hour that has a number, for the lines whose day, station and metric are known."""
-    known = crosswalks.identify(with_codes(lines), "inner").where(F.col("measure_date").isNotNull())
+def identified_lines(lines: DataFrame, crosswalks: Crosswalks) -> DataFrame:
+    """The lines whose day, station and metric are known, with both ids."""
+    return crosswalks.identify(with_codes(lines), "inner").where(F.col("measure_date").isNotNull())
+
+
+def long_readings(known: DataFrame) -> DataFrame:
+    """One row per hour of `identified_lines` that has a number."""
     hours = by_hour(known, "metric_id", "station_id", "punto_muestreo", "file_date", "measure_date")
     return hours.where(F.col("reading").isNotNull()).select(
         "metric_id",
         "station_id",
         "punto_muestreo",
         "file_date",
-        hour_start("measure_date", F.col("hour")).alias("obs_time"),
+        _obs_time(),
         "reading",
         "is_valid",
     )

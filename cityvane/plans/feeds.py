@@ -26,7 +26,7 @@ def _facts_of(tables: Tables, *names: str) -> DataFrame:
             return feeds.noise_lines(tables.for_parsing("noise_feed"))
         if feed == "district":
             return feeds.district_hours(tables.for_parsing("district_responses"))
-        return feeds.hourly_lines(tables.for_parsing("hourly_feed").where(F.col("feed") == feed))
+        return feeds.hourly_keys(tables.for_parsing("hourly_feed").where(F.col("feed") == feed))
 
     return conform.daily_facts({feed: typed(feed) for feed in names}, crosswalks_of(tables))
 
@@ -142,7 +142,7 @@ FROM district_responses
 def latest_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each sampling point's daily mean after all deliveries were merged into it, week by week."""
     delivered = Tables(spark, data_dir)["hourly_feed"]
-    lines, table = feeds.hourly_lines(spread(delivered)), LatestDeliveries(spark, scratch_folder(spark, "deliveries"))
+    lines, table = feeds.hourly_keys(spread(delivered)), LatestDeliveries(spark, scratch_folder(spark, "deliveries"))
     weeks = delivered.groupBy(week_end("file_date")).agg(F.min("file_date"), F.max("file_date")).collect()
     for batch in [lines.where(F.col("file_date").between(first, last)) for _, first, last in sorted(weeks)] or [lines]:
         table.merge(batch)

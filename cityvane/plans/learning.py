@@ -38,7 +38,8 @@ def pretrained_title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables, folder = Tables(spark, data_dir), spark.conf.get(SENTIMENT_MODEL_SETTING, None)
     classifier = onnx_classifier(spark, folder) if folder else TitleModel.fit(tables["news_store"])
-    scored = score_titles(tables["news_landed"].select("file_date", "title", "link", "journal"), classifier)
+    articles = tables["news_landed"].select("file_date", "title", "link", "journal")
+    scored = score_titles(articles, classifier)
     return scored.withColumn("model", F.lit("pretrained" if folder else "distilled"))
 
 

@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cityvane.jobs.hourly_readings import store_readings
 from cityvane.operators import feeds, noise, readings
 from cityvane.plans import defaults, sql
 from cityvane.plans.defaults import crosswalks_of
 from cityvane.session import scratch_folder
 from cityvane.sources.tables import Tables
-from cityvane.sources.versioned import VersionedTable
 
 
 def _all_lines(tables: Tables) -> DataFrame:
@@ -20,9 +20,9 @@ def _all_lines(tables: Tables) -> DataFrame:
 
 def hourly_readings_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The air and weather feeds stored as a table of single hours, with warehouse ids and validity."""
-    tables, stored = Tables(spark, data_dir), VersionedTable(spark, scratch_folder(spark, "readings"))
-    stored.replace(readings.long_readings(_all_lines(tables), crosswalks_of(tables)))
-    return stored.read()
+    tables = Tables(spark, data_dir)
+    lines = feeds.hourly_keys(tables["hourly_feed"])
+    return store_readings(lines, crosswalks_of(tables), scratch_folder(spark, "readings"))
 
 
 HOURLY_READINGS_LONG_SQL = f"""

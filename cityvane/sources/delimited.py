@@ -58,11 +58,14 @@ class Dialect:
             "ignoreTrailingWhiteSpace": False,
         }
 
-    def column_names(self, header_line: str) -> list[str]:
-        """The column name for each position of a header line."""
-        renamed = {header.lower(): name for header, name in self.headers.items()}
-        headers = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")], delimiter=self.separator))
-        return [renamed.get(name, name) for name in (header.strip().lower() for header in headers)]
+    def split(self, header_line: str) -> list[str]:
+        """The headers in a header line, as written."""
+        return next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")], delimiter=self.separator))
+
+    def column_name(self, header: str) -> str:
+        """The column that a header stands for."""
+        plain = header.strip().lower()
+        return next((name for known, name in self.headers.items() if known.lower() == plain), plain)
 
 
 def _files_by_header(files: Files, paths: Iterable[str], encoding: str) -> dict[str, list[str]]:
@@ -78,20 +81,26 @@ def _files_by_header(files: Files, paths: Iterable[str], encoding: str) -> dict[
     return by_header
 
 
+def _scan(spark: SparkSession, paths: list[str], headers: list[str], schema: StructType, dialect: Dialect) -> DataFrame:
+    names = [dialect.column_name(header) for header in headers]
+    if missing := [name for name in schema.names if name not in names]:
+        raise MissingColumns(f"{paths[0]} has no column {', '.join(missing)}")
+    layout, wanted = [], {}
+    for position, (header, name) in enumerate(zip(headers, names)):
+        if name in schema.names and name not in wanted:
+            layout.append(StructField(header, schema[name].dataType))
+            wanted[name] = F.col(f"`{header}`").alias(name)
+        else:
+            layout.append(StructField(header if name and names.count(name) == 1 else f"unused_{position}", TEXT))
+    reader = spark.read.schema(StructType(layout)).options(**dialect.options())
+    rows = reader.csv(paths, nullValue=_NONCHARACTER if dialect.keeps_empty else None)
+    return rows.select(*map(wanted.get, schema.names), F.col("_metadata.file_path").alias(SOURCE_FILE))
+
+
 def read_by_header(spark: SparkSession, paths: Iterable[str], schema: StructType, dialect: Dialect) -> DataFrame:
     """The columns of ``schema`` from the files ``paths``, in any order in each, and each row's `SOURCE_FILE`."""
-    scans = []
-    for header, group in _files_by_header(Files(spark), paths, dialect.encoding).items():
-        names = dialect.column_names(header)
-        if missing := [name for name in schema.names if name not in names]:
-            raise MissingColumns(f"{group[0]} has no column {', '.join(missing)}")
-        layout = [
-            schema[name] if name in schema.names else StructField(f"unused_{position}", TEXT)
-            for position, name in enumerate(names)
-        ]
-        reader = spark.read.schema(StructType(layout)).options(**dialect.options())
-        scan = reader.csv(group, nullValue=_NONCHARACTER if dialect.keeps_empty else None)
-        scans.append(scan.select(*schema.names, F.col("_metadata.file_path").alias(SOURCE_FILE)))
-    if not scans:
+    groups = _files_by_header(Files(spark), paths, dialect.encoding)
+    if not groups:
         return empty_table(spark, StructType([*schema, StructField(SOURCE_FILE, TEXT)]))
+    scans = (_scan(spark, group, dialect.split(line), schema, dialect) for line, group in groups.items())
     return reduce(DataFrame.unionByName, scans)

@@ -12,7 +12,7 @@ from cityvane.schemas import TABLES
 from cityvane.sources.files import Files
 
 # Bytes of input that justify a task when all their text is parsed, and the least that Spark gives to one.
-_PARSING_SHARE = 128 << 10
+_PARSING_SHARE = 64 << 10
 _SCANNING_SHARE = 4 << 20
 
 

@@ -89,8 +89,7 @@ class VersionedTable:
         name, written = f"write=w{uuid.uuid4().hex}", Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
-        count = written.get["rows"]
-        return Staged(self._folders(name) if count else [], count)
+        return Staged(self._folders(name), written.get["rows"])
 
     def commit(self, state: Manifest, batch: str | None = None) -> None:
         """Publish a changed copy of the manifest in force as its successor, and record ``batch`` as stored."""

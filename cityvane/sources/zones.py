@@ -23,6 +23,9 @@ from cityvane.sources.delimited import SOURCE_FILE, Dialect, read_by_header
 from cityvane.sources.files import Files, base_name
 from cityvane.sources.tables import empty_table
 
+# Followed by a feed's name, this setting gives the prefix of its dropped files where that is another word.
+PREFIX_SETTING = "spark.cityvane.prefix"
+
 # Written parts are small enough to be read whole, so any text can be stored in them.
 _ZONE_FILE = Dialect(quoted_breaks=True, keeps_empty=True, headers={"time": "obs_time"})
 
@@ -108,7 +111,8 @@ class DatedFiles:
         return self._listing(f"{self.zone}/{self.name}/{self.label}=*")
 
     def _dropped_files(self) -> dict[str, date]:
-        return self._listing(f"{self.zone}/{self.name}_[0-9]*.{self.format}")
+        prefix = self.spark.conf.get(f"{PREFIX_SETTING}.{self.name}", self.name)
+        return self._listing(f"{self.zone}/{prefix}_[0-9]*.{self.format}")
 
     def _scan_csv(self, folders: list[str], dropped: list[str]) -> list[DataFrame]:
         scans = []

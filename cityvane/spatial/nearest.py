@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from cityvane.operators.joins import join_summary
 from cityvane.session import materialize
 from cityvane.spatial.blocks import coordinates, row_blocks, spans
-from cityvane.spatial.tiles import TILE_CAPACITY, TileTree, at_root, squared_gap, squared_length
+from cityvane.spatial.tiles import TILE_CAPACITY, TileTree, at_root, share_out, squared_gap, squared_length
 
 # Squared distances are held below infinity, which marks the sites that were already taken.
 _FARTHEST = 1e300
@@ -64,8 +64,8 @@ class SiteIndex:
         """
         tree = self._tree
         visits = at_root(points)
-        if tree.levels and visits.rdd.getNumPartitions() < tree.tasks:
-            visits = visits.repartition(tree.tasks, point_id)
+        if tree.levels:
+            visits = share_out(visits, visits.count(), point_id)
         for level in tree.levels:
             visits = materialize(self._descend(visits, level, points.columns))
         met = tree.meet(visits, [point_id])

@@ -30,6 +30,13 @@ def at_root(points: DataFrame) -> DataFrame:
     return materialize(points.withColumn("tile", F.lit(ROOT_TILE)))
 
 
+def share_out(points: DataFrame, count: int, *columns: str) -> DataFrame:
+    """Partition ``count`` points by ``columns``. Spark would size tasks by bytes, and these are few for their cost."""
+    fewest, most = _POINTS_PER_TASK
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    return points.repartition(max(1, min(cores, count // fewest), count // most), *columns)
+
+
 def bounding_box() -> Column:
     """Aggregate: ``struct<x0, x1, y0, y1>`` around the columns ``x`` and ``y``."""
     return F.struct(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
@@ -121,13 +128,6 @@ class TileTree:
             largest, total = measured(sites)
         return cls(keys, sites, levels, capacity, total)
 
-    @property
-    def tasks(self) -> int:
-        """How many tasks share the tiles. Spark would go by bytes, and these rows are small for their cost."""
-        fewest, most = _POINTS_PER_TASK
-        cores = self.sites.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(cores, self.size // fewest), self.size // most)
-
     @property
     def tile_key(self) -> list[str]:
         """The columns that identify a tile."""

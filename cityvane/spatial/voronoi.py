@@ -30,6 +30,7 @@ from cityvane.spatial.tiles import (
     TileTree,
     at_root,
     bounding_box,
+    share_out,
     squared_gap,
     squared_length,
 )
@@ -42,12 +43,13 @@ SHORTEST_BORDER = 1e-9
 # Stored coordinates are whole numbers of this unit, so sites on one line or circle are seen exactly.
 UNITS_PER_DEGREE = 10**7
 
+# An edge of at most this many units is a rounding error where several bisectors meet in one corner.
 _SAME_CORNER = 1e-5
 _RING = ArrayType(StructType([StructField(name, DoubleType()) for name in RING_FIELDS]))
 
 
 def in_units(degrees: Column) -> Column:
-    """A coordinate in the unit that the geometry is computed in."""
+    """A coordinate in the unit that the geometry is computed in. Adding zero turns a negative zero into zero."""
     return (degrees * UNITS_PER_DEGREE).cast("double") + 0.0
 
 
@@ -151,7 +153,7 @@ class Diagram:
 
     def _tiles(self) -> DataFrame:
         tree = self._tree
-        spots = tree.sites.repartition(tree.tasks, *tree.tile_key).groupBy(tree.tile_key)
+        spots = share_out(tree.sites, tree.size, *tree.tile_key).groupBy(tree.tile_key)
         return spots.agg(F.collect_set(F.struct("x", "y")).alias("sites"), bounding_box().alias("box"))
 
     def _own_rings(self, tiles: DataFrame, extent: Column, *carried: str) -> DataFrame:

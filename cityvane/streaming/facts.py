@@ -22,7 +22,7 @@ def ingest_facts(inbox: str, warehouse: Warehouse, crosswalks: conform.Crosswalk
     All feeds share one query, so the warehouse has one writer. Bad facts go to its quarantine.
     """
     spark = warehouse.spark
-    hourly = conform.hourly_measures(feeds.hourly_lines(arrivals(spark, inbox, "hourly_feed")))
+    hourly = conform.hourly_measures(feeds.hourly_keys(arrivals(spark, inbox, "hourly_feed")))
     noise = conform.noise_measures(feeds.noise_lines(arrivals(spark, inbox, "noise_feed")))
     hours = feeds.district_hours(arrivals(spark, inbox, "district_responses")).withColumn("feed", F.lit("district"))
 

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cityvane.functions.calendar import week_end
 from cityvane.functions.columns import once
-from cityvane.operators.conform import Crosswalks, mean_of_hours, with_codes
-from cityvane.operators.feeds import hourly_keys, with_numeric_hours
-from cityvane.operators.readings import hour_start, valid_hours
-from cityvane.schemas import FACT_KEY, HOURLY_FEEDS
+from cityvane.functions.text import NUMBER, all_fit
+from cityvane.operators.conform import Crosswalks, with_codes
+from cityvane.operators.feeds import hourly_keys
+from cityvane.operators.readings import last_valid_readings, valid_peak
+from cityvane.schemas import FACT_KEY, HOURLY_FEEDS, HOURS
 from cityvane.session import materialize
 from cityvane.sources.versioned import VersionedTable
 from cityvane.streaming.runner import Run, arrivals
@@ -30,18 +31,23 @@ class LatestReadings:
         self._table = VersionedTable(spark, path)
 
     def follow(self, inbox: str, crosswalks: Crosswalks, run: Run) -> StreamingQuery:
-        """Keep the table current. The state is one row per series, and a late line never replaces a newer one."""
-        series = ["metric_id", "station_id"]
-        hours = [
-            F.when(value.isNotNull(), F.struct(F.lit(hour).alias("hour"), value.alias("reading")))
-            for hour, value in enumerate(valid_hours())
-        ]
-        lines = crosswalks.identify(with_codes(_arriving_lines(self._table.spark, inbox)), "inner")
-        last_hours = lines.select(*series, "measure_date", "file_date", F.inline(F.array(F.coalesce(*reversed(hours)))))
-        recency = F.struct(hour_start("measure_date", F.col("hour")).alias("obs_time"), "file_date", "reading")
-        newest = last_hours.dropna(subset="hour").groupBy(series).agg(F.max(recency).alias("newest"))
-        rows = newest.select(*series, "newest.obs_time", "newest.reading", "newest.file_date")
-        return run.publish(rows, self._table, most_keys=crosswalks.station_codes.count() * crosswalks.metrics.count())
+        """Keep the table current. A late line never replaces a newer one.
+
+        The state is one row per series, under the feed's own codes. Those are translated afterwards, when a
+        busy station is down to one row per metric, and a corrected crosswalk applies to earlier lines too.
+        """
+        lines = last_valid_readings(with_codes(_arriving_lines(self._table.spark, inbox)))
+        recency = F.struct("obs_time", "file_date", "reading")
+        by_code = lines.groupBy("feed", "station_code", "metric_code").agg(F.max(recency).alias("newest"))
+
+        def by_id(coded: DataFrame) -> DataFrame:
+            series = ["metric_id", "station_id"]
+            newest = crosswalks.identify(coded, "inner").groupBy(series).agg(F.max("newest").alias("newest"))
+            return newest.select(*series, "newest.obs_time", "newest.reading", "newest.file_date")
+
+        self._table.ensure(by_id(by_code).schema)
+        keys = crosswalks.station_codes.count() * crosswalks.metrics.count()
+        return run.start_stateful(by_code, lambda current: self._table.replace(by_id(current)), keys)
 
     def read(self) -> DataFrame:
         """The readings as of the last finished batch."""
@@ -56,25 +62,30 @@ class WeeklyCompleteness:
 
     def follow(self, inbox: str, run: Run) -> StreamingQuery:
         """Keep the table current. The state is one row per feed and week."""
-        lines = with_numeric_hours(_arriving_lines(self._table.spark, inbox)).select(
-            "feed", "file_date", week_end("measure_date").alias("week_end"), mean_of_hours().alias("mean")
+        is_complete = all_fit(HOURS, [NUMBER] * len(HOURS))
+        lines = _arriving_lines(self._table.spark, inbox).select(
+            "feed", "file_date", week_end("measure_date").alias("week_end"), is_complete.alias("is_complete")
         )
         weeks = lines.groupBy("feed", "week_end").agg(
             F.count("*").alias("row_count"),
-            F.count("mean").alias("complete_rows"),
+            F.count_if("is_complete").alias("complete_rows"),
             F.count_if(F.col("file_date") > F.col("week_end")).alias("late_rows"),
             F.max("file_date").alias("last_file_date"),
         )
-        return run.publish(weeks, self._table, most_keys=len(HOURLY_FEEDS) * _WEEKS_IN_A_CENTURY)
+        self._table.ensure(weeks.schema)
+        return run.start_stateful(weeks, self._table.replace, keys=len(HOURLY_FEEDS) * _WEEKS_IN_A_CENTURY)
 
     def read(self) -> DataFrame:
         """The weeks as of the last finished batch."""
         return self._table.read()
 
 
-def _first_alerts(exceeding: DataFrame) -> DataFrame:
-    first = F.min(F.struct(F.col("file_date").alias("alert_date"), -F.col("peak"), "peak"))
-    alerts = exceeding.groupBy(*FACT_KEY).agg(first.alias("first"))
+def _first_alerts(exceeding: DataFrame, crosswalks: Crosswalks) -> DataFrame:
+    """Per metric, station and day, the earliest delivery and its highest peak; a busy code is combined first."""
+    order = F.struct(F.col("file_date").alias("alert_date"), -F.col("peak"), "peak")
+    by_code = exceeding.groupBy("feed", "station_code", "metric_id", "measure_date").agg(F.min(order).alias("first"))
+    identified = by_code.join(crosswalks.station_codes, ["feed", "station_code"])
+    alerts = identified.groupBy(*FACT_KEY).agg(F.min("first").alias("first"))
     return alerts.select(*FACT_KEY, "first.alert_date", "first.peak", week_end("measure_date").alias("week_end"))
 
 
@@ -86,20 +97,20 @@ class AlertLog:
 
     def follow(self, inbox: str, crosswalks: Crosswalks, run: Run, factor: int = 2) -> StreamingQuery:
         """Append an alert for the first delivery that shows an exceedance. Later ones never add or change one."""
-        air = _arriving_lines(self._table.spark, inbox).where(F.col("feed") == "air")
-        limits = crosswalks.metrics.select("metric_id", "vmax")
-        limited = crosswalks.identify(with_codes(air), "inner").join(limits, "metric_id")
-        peaks = limited.select(*FACT_KEY, "file_date", "vmax", once(F.greatest(*valid_hours())).alias("peak"))
-        exceeding = peaks.where(F.col("peak") > factor * F.col("vmax"))
-        self._table.ensure(_first_alerts(exceeding).schema)
-        return run.start(exceeding, self._append_new)
+        air = with_codes(_arriving_lines(self._table.spark, inbox).where(F.col("feed") == "air"))
+        limits = crosswalks.metric_codes().join(crosswalks.metrics.select("metric_id", "vmax"), "metric_id")
+        peaks = air.join(limits, ["feed", "metric_code"]).withColumn("peak", once(valid_peak()))
+        exceeding = peaks.where(F.col("peak") > factor * F.col("vmax")).select(
+            "feed", "station_code", "metric_id", "measure_date", "file_date", "peak"
+        )
+        self._table.ensure(_first_alerts(exceeding, crosswalks).schema)
+        return run.start(exceeding, lambda batch, name: self._append_new(_first_alerts(batch, crosswalks), name))
 
     def read(self) -> DataFrame:
         """All alerts raised so far."""
         return self._table.read().drop("week_end")
 
-    def _append_new(self, exceeding: DataFrame, batch: str) -> None:
-        alerts = _first_alerts(exceeding)
+    def _append_new(self, alerts: DataFrame, batch: str) -> None:
         if self._table.manifest().folders:
             alerts = materialize(alerts)
             alerts = alerts.join(self._table.read(self._table.partitions_of(alerts)), list(FACT_KEY), "left_anti")

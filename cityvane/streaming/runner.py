@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from cityvane.schemas import TABLES
 from cityvane.sources.files import Files
-from cityvane.sources.versioned import VersionedTable
 
 # Spark would otherwise ignore a file that is copied in with a modification time over a week old.
 _FILE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
@@ -60,22 +59,18 @@ class Run:
 
         return self._writer(rows).foreachBatch(store_named).start()
 
-    def publish(self, aggregate: DataFrame, table: VersionedTable, most_keys: int) -> StreamingQuery:
-        """Keep ``table`` equal to a streaming aggregate that is expected to have up to ``most_keys`` rows.
+    def start_stateful(self, aggregate: DataFrame, store: Callable[[DataFrame], object], keys: int) -> StreamingQuery:
+        """Hand ``store`` the whole current result of a streaming aggregate of about so many ``keys``, after each batch.
 
         Every partition of the state writes files in every batch, and the first start fixes their number for
         good. It is therefore chosen for the size of the state and not taken from the session.
         """
-
-        def store(current: DataFrame, _: int) -> None:
-            table.replace(current)
-
         spark = aggregate.sparkSession
-        table.ensure(aggregate.schema)
+        writer = self._writer(aggregate).outputMode("complete").foreachBatch(lambda current, _: store(current))
         usual = spark.conf.get(_PARTITIONS_SETTING)
-        spark.conf.set(_PARTITIONS_SETTING, max(_FEWEST_STATE_PARTITIONS, most_keys // _KEYS_PER_STATE_PARTITION))
+        spark.conf.set(_PARTITIONS_SETTING, max(_FEWEST_STATE_PARTITIONS, keys // _KEYS_PER_STATE_PARTITION))
         try:
-            return self._writer(aggregate).outputMode("complete").foreachBatch(store).start()
+            return writer.start()
         finally:
             spark.conf.set(_PARTITIONS_SETTING, usual)
 

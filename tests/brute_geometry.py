@@ -47,12 +47,18 @@ def _squared(a: Point, b: Point) -> Fraction:
     return (a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2
 
 
-def _cell(site: Point, others: Iterable[Point]) -> Cell:
+def _rough(place: Point) -> tuple[float, float]:
+    """Floats serve only to pass over the sites that are clearly too far away to matter."""
+    return float(place[0]), float(place[1])
+
+
+def _cell(site: Point, others: Iterable[tuple[tuple[float, float], Point]]) -> Cell:
     """Cut a huge square down by the half-plane of each other site; each corner notes who made the side after it."""
     outline = [((site[0] + a * 10**6, site[1] + b * 10**6), None) for a, b in ((-1, -1), (1, -1), (1, 1), (-1, 1))]
-    for other in sorted(others, key=lambda other: math.dist(site, other)):
-        if math.dist(site, other) > 2.001 * max(math.dist(site, corner) for corner, _ in outline):
-            break
+    centre, rough = _rough(site), [_rough(corner) for corner, _ in outline]
+    for place, other in sorted(others, key=lambda other: math.dist(centre, other[0])):
+        if all(math.dist(corner, place) > math.dist(corner, centre) + 1e-6 for corner in rough):
+            continue
         excess = [_squared(corner, site) - _squared(corner, other) for corner, _ in outline]
         kept = []
         for position, (start, maker) in enumerate(outline):
@@ -63,7 +69,7 @@ def _cell(site: Point, others: Iterable[Point]) -> Cell:
             if (here <= 0) != (there <= 0):
                 crossing = tuple(a + (b - a) * here / (here - there) for a, b in zip(start, end))
                 kept.append((crossing, other if here <= 0 else maker))
-        outline = kept
+        outline, rough = kept, [_rough(corner) for corner, _ in kept]
     sides = zip(outline, outline[1:] + outline[:1])
     return Cell([corner for corner, _ in outline], {maker for (a, maker), (b, _) in sides if _squared(a, b) > 1e-18})
 
@@ -72,7 +78,8 @@ def _cell(site: Point, others: Iterable[Point]) -> Cell:
 def _cells(spots: frozenset[Point]) -> dict[Point, Cell]:
     lats, lons = ([min(axis) - PADDING, max(axis) + PADDING] for axis in zip(*spots))
     sites = spots | {(lat, lon) for lat in lats for lon in lons}
-    return {spot: _cell(spot, sites - {spot}) for spot in spots}
+    placed = [(_rough(site), site) for site in sites]
+    return {spot: _cell(spot, [other for other in placed if other[1] != spot]) for spot in spots}
 
 
 def cells(spots: Iterable[Point]) -> dict[Point, Cell]:

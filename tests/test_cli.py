@@ -7,7 +7,11 @@ import pytest
 from cityvane import cli
 from cityvane.jobs.collection import NewsCollection
 from cityvane.jobs.warehouse import Warehouse
-from tests.support import assert_matches_sql
+from cityvane.operators.constraints import ConstraintViolation
+from cityvane.sources.zones import raw_files
+from cityvane.streaming.news import Stories
+from cityvane.streaming.readings import AlertLog, LatestReadings
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -36,6 +40,35 @@ def test_an_adopted_warehouse_is_compacted(spark, tmp_path, awkward_dir, run):
     assert_matches_sql(Warehouse(spark, f"{tmp_path}/warehouse").facts().select("measure_id"), awkward_dir, statement)
 
 
+def test_a_week_goes_from_the_tables_to_the_warehouse_once(tmp_path, run, capsys):
+    run("create-warehouse", "tables warehouse")
+    run("land-history", "tables raw")
+    run("transform-week", "tables raw rich", "--run-date=2024-06-03")
+    with pytest.raises(ConstraintViolation):
+        run("load-week", "rich warehouse", "--run-date=2024-06-03")
+    run("load-week", "rich warehouse", "--run-date=2024-06-03", "--mode=quarantine")
+    run("catch-up", "tables raw rich warehouse", "--first-week=2024-05-27", "--last-week=2024-06-02")
+    *_, loaded, caught_up = capsys.readouterr().out.splitlines()
+    assert loaded.startswith("Loaded(batch='2024-06-02'") and caught_up == "[]"
+
+
+def test_another_newspaper_is_fetched_by_its_link_style(spark, tmp_path, run, monkeypatch):
+    # A made-up page that every address answers with.
+    page = '<h2><a href="https://c.example/story-202406230900-nt.html">Headline</a></h2>'
+    monkeypatch.setattr(cli, "http_transport", lambda: lambda request: (200, page))
+    (tmp_path / "front-pages").write_text("journal,url\nNEW,https://c.example/\n")
+    run("fetch-news", "front-pages raw", "--run-date=2024-06-23", "--journals=NEW=slug")
+    assert_rows(raw_files(spark, f"{tmp_path}/raw", "news").read().select("journal", "title"), [("NEW", "Headline")])
+
+
+@pytest.mark.parametrize(
+    ("kind", "live"), [("alerts", AlertLog), ("latest-readings", LatestReadings), ("stories", Stories)]
+)
+def test_a_live_table_is_empty_before_anything_arrives(spark, tmp_path, run, kind, live):
+    run("stream-table", "tables inbox table checkpoint", f"--kind={kind}")
+    assert live(spark, f"{tmp_path}/table").read().count() == 0
+
+
 def test_a_named_query_is_shown_or_written(spark, tmp_path, run, capsys):
     run("query", "tables", "--name=news_digest")
     assert "gauge" in capsys.readouterr().out

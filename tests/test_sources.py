@@ -20,7 +20,7 @@ from cityvane.sources.delimited import Dialect, MissingColumns, read_by_header
 from cityvane.sources.tables import spread
 from cityvane.sources.versioned import VersionedTable
 from cityvane.sources.web import fetch_urls, http_transport
-from cityvane.sources.zones import raw_files
+from cityvane.sources.zones import PREFIX_SETTING, raw_files
 from tests.support import assert_rows, table
 
 MONDAY, TUESDAY, WEDNESDAY = date(2024, 5, 27), date(2024, 5, 28), date(2024, 5, 29)
@@ -90,10 +90,12 @@ def test_a_zone_reads_dropped_files_beside_its_own_folders(spark, tmp_path):
         articles.read([date(2024, 6, 1)], required=True)
 
 
-def test_dropped_csv_files_are_parsed_strictly(spark, tmp_path):
-    landed = raw_files(spark, str(tmp_path), "district")
+def test_dropped_csv_files_may_have_their_own_prefix_and_are_parsed_strictly(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(f"{PREFIX_SETTING}.district", "by_district")
+    landed = raw_files(session, str(tmp_path), "district")
     header = ",".join(["time", "district", *landed.schema.names[2:]])
-    _files(tmp_path, {"district_2024_05_29.csv": f'{header}\n2024-05-27 03:00:00,Alto,1.5,"12,5",,,,\n'.encode()})
+    _files(tmp_path, {"by_district_2024_05_29.csv": f'{header}\n2024-05-27 03:00:00,Alto,1.5,"12,5",,,,\n'.encode()})
     row = landed.read().first()
     assert (row.file_date, row.district, row.obs_time.hour) == (WEDNESDAY, "Alto", 3)
     assert (row.snowfall, row.snow_depth) == (Decimal("1.5"), None)
