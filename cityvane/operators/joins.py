@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -13,10 +14,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
     Adaptive execution broadcasts the summary if it turns out small and otherwise splits the hot key
     over several tasks. It can only do the latter when both sides come straight from a shuffle, which
-    an aggregate grouped by the join's own keys does not. Rebalancing the summary restores that.
+    an aggregate grouped by the join's own keys does not. Moving the summary by another hash restores that;
+    unlike dealing rows out in turn, it sends each to the same place when a lost task is repeated.
     An inner join is avoided because it would also allow ``rows`` to be broadcast on a mere estimate.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def union_all(parts: Iterable[DataFrame], ragged: bool = False) -> DataFrame:

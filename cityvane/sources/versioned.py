@@ -59,8 +59,8 @@ class VersionedTable:
 
     def manifest(self) -> Manifest:
         """The state in force."""
-        published = self._files.glob(f"{self.path}/_manifests/[0-9]*.json")
-        return Manifest(**json.loads(self._files.first_line(published[-1]))) if published else Manifest()
+        newest = self._files.last(f"{self.path}/_manifests/[0-9]*.json")
+        return Manifest(**json.loads(self._files.first_line(newest))) if newest else Manifest()
 
     def read(self, partitions: Collection[str] | None = None, state: Manifest | None = None) -> DataFrame:
         """The rows in force, or in an earlier ``state``; optionally only some partitions, given as ISO dates."""
