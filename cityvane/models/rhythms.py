@@ -59,7 +59,7 @@ def cluster_stations(curves: DataFrame, types: int = 4, starts: int = 3) -> Data
     in_order = F.sort_array(F.collect_list(F.struct("lowest", "found", "mean_curve")))
     numbered = clusters.agg(in_order.alias("types")).select(F.posexplode("types").alias("position", "type"))
     squares = F.zip_with("curve", "mean_curve", lambda own, mean: F.pow(own - mean, 2))
-    return join_summary(members, numbered.select("position", "type.*"), ["found"]).select(
+    return join_summary(members, numbered.select("position", "type.*"), ["found"], at_most=types).select(
         "estacion",
         "readings",
         (F.col("position") + 1).alias("cluster"),

@@ -77,7 +77,8 @@ def crosswalk_status(crosswalks: Crosswalks, stations: DataFrame, facts: DataFra
 
     known = stations.select("station_id", F.lit(True).alias("known"))
     entries = crosswalks.station_codes.join(known, "station_id", "left")
-    dated = join_summary(join_summary(entries, last_dates, ["feed", "station_id"]), marks, ["feed"])
+    reported = join_summary(entries, last_dates, ["feed", "station_id"])
+    dated = join_summary(reported, marks, ["feed"], at_most=crosswalks.metrics.count())
     status = (
         F.when(F.col("known").isNull(), "orphan")
         .when(F.col("last_date").isNull(), "silent")

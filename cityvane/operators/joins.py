@@ -1,24 +1,45 @@
-"""Joins and unions that the other operators share."""
+"""Joins and unions that the other operators share, made for keys that may hold most of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Entries of about a hundred bytes that may be broadcast.
+BROADCAST_LIMIT = 200_000
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+_SALTS = 1024
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left", at_most: int | None = None
+) -> DataFrame:
     """Left-join or semi-join ``rows``, in which a key may be hot, to an aggregate that has one row per key.
 
-    Adaptive execution broadcasts the summary if it turns out small and otherwise splits the hot key
-    over several tasks. It can only do the latter when both sides come straight from a shuffle, which
-    an aggregate grouped by the join's own keys does not. Moving the summary by another hash restores that;
-    unlike dealing rows out in turn, it sends each to the same place when a lost task is repeated.
-    An inner join is avoided because it would also allow ``rows`` to be broadcast on a mere estimate.
+    If the summary is known to have ``at_most`` a small number of entries, it is broadcast and ``rows`` stay
+    where they are. Otherwise adaptive execution splits the hot key over several tasks. It can only do so
+    when both sides come straight from a shuffle, which an aggregate grouped by the join's own keys does
+    not. Moving the summary by another hash restores that, and does the same thing again on a retry.
+    """
+    is_small = at_most is not None and at_most <= BROADCAST_LIMIT
+    return rows.join(F.broadcast(summary) if is_small else summary.repartition(F.xxhash64(*keys)), list(keys), how)
+
+
+def with_group_value(
+    rows: DataFrame, keys: Sequence[str], name: str, combine: Callable[[Column | str], Column], value: Column | str
+) -> DataFrame:
+    """Add to every row, as ``name``, the sum, minimum or maximum of ``value`` over its group.
+
+    A window would put the whole group into one task. Here it is salted into parts by the rows' contents;
+    the window sees one result per part, and the rows meet those results part by part.
     """
-    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
+    salted, part = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), _SALTS)), [*keys, "salt"]
+    parts = salted.groupBy(part).agg(combine(value).alias(name))
+    totals = parts.withColumn(name, combine(name).over(Window.partitionBy(*keys)))
+    return salted.join(totals, part, "left").drop("salt")
 
 
 def union_all(parts: Iterable[DataFrame], ragged: bool = False) -> DataFrame:

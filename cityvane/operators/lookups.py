@@ -49,7 +49,7 @@ def locate(lookups: DataFrame, facts: DataFrame, stations: DataFrame) -> DataFra
         low, high = (F.col("box")[axis + side].cast("decimal(10,7)") for side in "01")
         return F.least(*(F.abs(F.col(axis) - edge.cast("double")) for edge in (low - PADDING, high + PADDING)))
 
-    closest = join_summary(index.nearest(points, "lookup_id"), boxes, MAP_KEY)
+    closest = join_summary(index.nearest(points, "lookup_id"), boxes, MAP_KEY, at_most=index.maps)
     covered = closest.where(F.col("squared_distance") <= squared_length(to_corner("x"), to_corner("y")))
     named = covered.join(stations, "station_id").select("lookup_id", "station_id", "station_name", "measure")
     return _for_every_lookup(lookups, named)

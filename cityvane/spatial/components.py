@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityvane.operators.joins import join_summary
+from cityvane.operators.joins import with_group_value
 from cityvane.session import materialize
 
 _BATCHES_AT_ONCE = 64
@@ -45,8 +45,7 @@ def _both_ways(edges: DataFrame, keys: list[str]) -> DataFrame:
 
 def _with_lowest(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Each edge with the lowest of its ``node`` and all that node's ``root`` ends."""
-    lowest = edges.groupBy(*keys, "node").agg(F.least(F.min("root"), "node").alias("lowest"))
-    return join_summary(edges, lowest, [*keys, "node"])
+    return with_group_value(edges, [*keys, "node"], "lowest", F.min, F.least("root", "node"))
 
 
 def _large_star(edges: DataFrame, keys: list[str]) -> DataFrame:
@@ -86,5 +85,4 @@ def label_groups(members: DataFrame, edges: DataFrame, keys: Sequence[str] = ())
     """Add ``group_id``, the lowest node connected to a member's ``node``, and ``group_size``, the group's rows."""
     rooted = members.join(lowest_connected(edges, keys), [*keys, "node"], "left")
     labelled = rooted.withColumn("group_id", F.coalesce("root", "node")).drop("root")
-    sizes = labelled.groupBy(*keys, "group_id").agg(F.count("*").alias("group_size"))
-    return join_summary(labelled, sizes, [*keys, "group_id"])
+    return with_group_value(labelled, [*keys, "group_id"], "group_size", F.sum, F.lit(1))

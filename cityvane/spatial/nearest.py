@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cityvane.operators.joins import join_summary
 from cityvane.session import materialize
 from cityvane.spatial.blocks import coordinates, row_blocks, spans
-from cityvane.spatial.tiles import TILE_CAPACITY, TileTree, at_root, share_out, squared_gap, squared_length
+from cityvane.spatial.tiles import TILE_CAPACITY, Level, TileTree, at_root, share_out, squared_gap, squared_length
 
 # Squared distances are held below infinity, which marks the sites that were already taken.
 _FARTHEST = 1e300
@@ -55,6 +54,7 @@ class SiteIndex:
         self._details = [name for name in sites.columns if name not in (*keys, "x", "y", site_id)]
         self.sites = at_root(sites.select(*keys, "x", "y", site_id, *self._details))
         self._tree = TileTree.build(self.sites, keys, capacity, per_spot=count)
+        self.maps = self._tree.maps
 
     def nearest(self, points: DataFrame, point_id: str) -> DataFrame:
         """Each point's row once per match, with the site's id, its further columns and ``squared_distance``.
@@ -83,7 +83,7 @@ class SiteIndex:
         order = Window.partitionBy(*tree.keys, point_id).orderBy("squared_distance", self._site_id)
         return matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= self._count).drop("rank")
 
-    def _descend(self, visits: DataFrame, level: DataFrame, point_columns: list[str]) -> DataFrame:
+    def _descend(self, visits: DataFrame, level: Level, point_columns: list[str]) -> DataFrame:
         """Replace each point's tiles by those of their children that can hold one of its nearest sites.
 
         Every child shows one real site, so the ``count``-th closest of those bounds the search. The bound
@@ -97,6 +97,6 @@ class SiteIndex:
             options = offered.withColumn("bound", bound).withColumn("child", F.explode_outer("children"))
             return options.where(F.col("child").isNotNull() & (squared_gap(x, y, F.col("child.box")) <= F.col("bound")))
 
-        by_parent = within_bound(join_summary(visits, level, self._tree.tile_key))
+        by_parent = within_bound(level.offer(visits))
         pooled = by_parent.groupBy(point_columns).agg(F.collect_list("child").alias("children"))
         return within_bound(pooled).select(*point_columns, "child.tile")

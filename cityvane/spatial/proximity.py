@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityvane.operators.joins import join_summary
+from cityvane.operators.joins import with_group_value
 from cityvane.spatial.components import label_groups
 from cityvane.spatial.nearest import SiteIndex
 from cityvane.spatial.tiles import TILE_CAPACITY
@@ -27,8 +27,8 @@ def chained_groups(points: DataFrame, point_id: str, radius: float, capacity: in
     """
     side = 0.99 * radius / math.sqrt(2)
     squared = points.select(point_id, "x", "y", *(F.floor(F.col(axis) / side).alias(f"square_{axis}") for axis in "xy"))
-    squares = squared.groupBy(_SQUARE).agg(F.min(point_id).alias("node"))
-    index = SiteIndex(join_summary(squared, squares, _SQUARE), _SQUARE, point_id, capacity=capacity)
+    index = SiteIndex(with_group_value(squared, _SQUARE, "node", F.min, point_id), _SQUARE, point_id, capacity=capacity)
+    squares = index.sites.where(F.col(point_id) == F.col("node")).select(_SQUARE)
 
     later = F.array(
         *(
@@ -37,6 +37,6 @@ def chained_groups(points: DataFrame, point_id: str, radius: float, capacity: in
         )
     )
     probes = index.sites.select(F.col(point_id).alias("probe_id"), F.col("node").alias("a"), "x", "y", F.inline(later))
-    closest = index.nearest(join_summary(probes, squares, _SQUARE, "left_semi"), "probe_id")
+    closest = index.nearest(probes.join(squares, _SQUARE, "left_semi"), "probe_id")
     links = closest.where(F.col("squared_distance") <= radius**2).select("a", F.col("node").alias("b")).distinct()
     return label_groups(index.sites.select(point_id, "node"), links).select(point_id, "group_id", "group_size")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityvane.operators.joins import join_summary
+from cityvane.operators.joins import join_summary, union_all
 from cityvane.session import materialize
 
 TILE_CAPACITY = 2048
@@ -55,7 +55,7 @@ def squared_gap(x: Column, y: Column, box: Column) -> Column:
     )
 
 
-def _cut(sites: DataFrame, tile_key: list[str], capacity: int) -> DataFrame:
+def _cut(sites: DataFrame, tile_key: list[str], capacity: int, tiles: int) -> DataFrame:
     """Move the sites of every overfull tile into its children; each site keeps its old tile as ``parent``."""
     quantiles = [strip / _MOST_STRIPS for strip in range(1, _MOST_STRIPS)]
     size = F.count("*")
@@ -72,12 +72,13 @@ def _cut(sites: DataFrame, tile_key: list[str], capacity: int) -> DataFrame:
         passed = sum((F.col(axis) > F.col(f"{axis}_cuts")[cut]).cast("int") for cut in range(len(quantiles)))
         return F.floor(F.when(F.col(axis) == F.col(f"{axis}_max"), len(quantiles)).otherwise(passed) / F.col("stride"))
 
+    # Approximate quantiles can differ when computed again, so the cuts are fixed before any site uses them.
     child = F.coalesce(F.concat("tile", strip("x"), strip("y"), F.lit("/")), "tile")
-    placed = sites.join(materialize(cuts.where("overfull")), tile_key, "left")
+    placed = join_summary(sites, materialize(cuts.where("overfull")), tile_key, at_most=tiles)
     return materialize(placed.withColumns({"parent": F.col("tile"), "tile": child}).select(*sites.columns, "parent"))
 
 
-def _level(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _parents(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per parent tile with its ``children``: the name, box and one arbitrary site of each."""
     draw = F.xxhash64("x", "y")
     tiles = sites.groupBy(*keys, "parent", "tile").agg(
@@ -87,9 +88,21 @@ def _level(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tiles.groupBy(*keys, "parent").agg(children).withColumnRenamed("parent", "tile")
 
 
+@dataclass(frozen=True)
+class Level:
+    """One level of a tree: its parent tiles with their ``children``, of which there are ``size`` in all."""
+
+    parents: DataFrame
+    size: int
+
+    def offer(self, visits: DataFrame) -> DataFrame:
+        """Add to each visit the ``children`` of its tile. Near the root all visits share a few tiles."""
+        return join_summary(visits, self.parents, self.parents.drop("children").columns, at_most=self.size)
+
+
 @dataclass(frozen=True)
 class TileTree:
-    """The sites of many maps, each with its ``tile``, and the tree's ``levels`` from the root down.
+    """The ``size`` sites of so many ``maps``, each with its ``tile``, and the tree's ``levels`` from the root down.
 
     There are no levels when every map fits one tile. A tile that needed no cut is its own only child.
     The boxes of one map's tiles never overlap.
@@ -97,9 +110,10 @@ class TileTree:
 
     keys: Sequence[str]
     sites: DataFrame
-    levels: Sequence[DataFrame]
+    levels: Sequence[Level]
     capacity: int
     size: int
+    maps: int
 
     @classmethod
     def build(cls, sites: DataFrame, keys: Sequence[str], capacity: int, per_spot: int = 1) -> TileTree:
@@ -112,21 +126,23 @@ class TileTree:
             raise ValueError(f"A tile of {capacity} sites cannot hold the {per_spot} sites of one spot")
         tile_key = [*keys, "tile"]
 
-        def measured(tiled: DataFrame) -> tuple[int, int]:
-            largest, total = tiled.groupBy(tile_key).count().agg(F.max("count"), F.sum("count")).first()
-            return largest or 0, total or 0
+        def measured(tiled: DataFrame) -> tuple[int, int, int]:
+            sizes = tiled.groupBy(tile_key).count()
+            tiles, largest, total = sizes.agg(F.count("*"), F.max("count"), F.sum("count")).first()
+            return tiles, largest or 0, total or 0
 
-        levels, (largest, total) = [], measured(sites)
+        tiles, largest, total = measured(sites)
+        maps, levels = tiles, []
         if largest > capacity:
             place = F.row_number().over(Window.partitionBy(*keys, "x", "y").orderBy(*sites.columns))
             sites = materialize(sites.withColumn("place", place).where(F.col("place") <= per_spot).drop("place"))
-            largest, total = measured(sites)
+            tiles, largest, total = measured(sites)
         while largest > capacity:
-            moved = _cut(sites, tile_key, capacity)
-            levels.append(_level(moved, keys))
+            moved = _cut(sites, tile_key, capacity, tiles)
             sites = moved.drop("parent")
-            largest, total = measured(sites)
-        return cls(keys, sites, levels, capacity, total)
+            tiles, largest, total = measured(sites)
+            levels.append(Level(_parents(moved, keys), tiles))
+        return cls(keys, sites, levels, capacity, total, maps)
 
     @property
     def tile_key(self) -> list[str]:
@@ -139,18 +155,21 @@ class TileTree:
         The visitors of a popular tile are dealt by their ``identity`` into batches of about a tile's
         capacity, and each batch gets its own copy of the sites. So every row is a bounded piece of work.
         """
-        batch_key = [*self.tile_key, "batch"]
+        batch_key, count = [*self.tile_key, "batch"], visits.count()
         demand = visits.groupBy(self.tile_key).agg(F.ceil(F.count("*") / self.capacity).alias("batches"))
-        popular = demand.where(F.col("batches") > 1)
-        batches = F.coalesce("batches", F.lit(1))
 
-        dealt = join_summary(visits, popular, self.tile_key).withColumn("batch", F.pmod(F.xxhash64(*identity), batches))
-        visitor = F.struct(*(name for name in visits.columns if name != "tile"))
-        visitors = dealt.groupBy(batch_key).agg(F.collect_list(visitor).alias("visitors"))
+        def with_batches(rows: DataFrame) -> DataFrame:
+            popular = demand.where(F.col("batches") > 1)
+            return join_summary(rows, popular, self.tile_key, at_most=count // self.capacity).fillna({"batches": 1})
 
+        dealt = with_batches(visits).withColumn("batch", F.pmod(F.xxhash64(*identity), "batches"))
+        visitor = F.struct(*(name for name in visits.columns if name != "tile"))
+        # Copying costs about as much as there are visits, which the few tasks of a small network could not bear.
+        sites = share_out(self.sites, count, "x", "y") if count > self.size else self.sites
+        copied = with_batches(sites).withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)))
         site = F.struct(*(name for name in self.sites.columns if name not in self.tile_key))
-        tiles = self.sites.groupBy(self.tile_key).agg(F.collect_list(site).alias("sites"))
-        copies = join_summary(tiles, popular, self.tile_key).withColumn(
-            "batch", F.explode(F.sequence(F.lit(0), batches - 1))
-        )
-        return visitors.join(copies, batch_key).select("visitors", "sites")
+
+        both = [dealt.select(*batch_key, visitor.alias("visitor")), copied.select(*batch_key, site.alias("site"))]
+        met = share_out(union_all(both, ragged=True), count + self.size, *batch_key).groupBy(batch_key)
+        paired = met.agg(F.collect_list("visitor").alias("visitors"), F.collect_list("site").alias("sites"))
+        return paired.where((F.size("visitors") > 0) & (F.size("sites") > 0)).select("visitors", "sites")

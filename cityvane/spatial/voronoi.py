@@ -27,6 +27,7 @@ from cityvane.spatial.outline import RING_FIELDS, clip_by_tiles, retrace
 from cityvane.spatial.tiles import (
     ROOT_TILE,
     TILE_CAPACITY,
+    Level,
     TileTree,
     at_root,
     bounding_box,
@@ -77,21 +78,18 @@ def _is_home(box: Column) -> Column:
 
 
 def _reached_children(cells: DataFrame) -> DataFrame:
-    """Keep those of each cell's ``children`` that its circles reach. Its own tile is always among them."""
+    """A cell's row for each ``child`` of its ``children`` that its circles reach. Its own tile is always one."""
+    box, reach = F.col("child.box"), F.col("reach")
+    across = (box["x0"] <= reach["x1"]) & (reach["x0"] <= box["x1"])
+    overlaps = across & (box["y0"] <= reach["y1"]) & (reach["y0"] <= box["y1"])
 
-    def overlaps(box: Column, reach: Column) -> Column:
-        across = (box["x0"] <= reach["x1"]) & (reach["x0"] <= box["x1"])
-        return across & (box["y0"] <= reach["y1"]) & (reach["y0"] <= box["y1"])
+    def touched_from(edge: Column) -> Column:
+        dx, dy = edge["dx"], edge["dy"]
+        return squared_gap(F.col("x") + dx, F.col("y") + dy, box) <= squared_length(dx, dy)
 
-    def in_a_circle(box: Column) -> Column:
-        def touched_from(edge: Column) -> Column:
-            dx, dy = edge["dx"], edge["dy"]
-            return squared_gap(F.col("x") + dx, F.col("y") + dy, box) <= squared_length(dx, dy)
-
-        return _is_home(box) | F.exists("ring", touched_from)
-
-    reached = F.filter("children", lambda child: overlaps(child["box"], F.col("reach")) & in_a_circle(child["box"]))
-    return cells.withColumn("reach", once(_reach())).withColumn("children", reached)
+    offered = cells.withColumn("reach", once(_reach())).withColumn("child", F.explode_outer("children"))
+    nearby = offered.drop("children").where(_is_home(box) | overlaps)
+    return nearby.withColumn("reached", once(_is_home(box) | F.exists("ring", touched_from))).where("reached")
 
 
 class Diagram:
@@ -176,7 +174,8 @@ class Diagram:
     def _rings_across_tiles(self) -> DataFrame:
         extents = self.sites.groupBy(self._tree.tile_key).agg(bounding_box().alias("extent"))
         under_root = self._tiles().withColumn("tile", F.substring("tile", 1, len(ROOT_TILE)))
-        own = self._own_rings(join_summary(under_root, extents, self._tree.tile_key), F.col("extent"), "box")
+        framed = join_summary(under_root, extents, self._tree.tile_key, at_most=self._tree.maps)
+        own = self._own_rings(framed, F.col("extent"), "box")
 
         box, reach = F.col("box"), _reach()
         inside = (
@@ -197,12 +196,10 @@ class Diagram:
         final = own.where(F.col("tile").isNull()).drop("tile")
         return final.unionByName(pooled.mapInArrow(retrace, self._cell_schema))
 
-    def _descend(self, visits: DataFrame, level: DataFrame) -> DataFrame:
-        offered = _reached_children(join_summary(visits, level, self._tree.tile_key))
-        pooled = offered.groupBy(self.spot_key).agg(
-            F.flatten(F.collect_list("children")).alias("children"), F.first("ring").alias("ring")
-        )
+    def _descend(self, visits: DataFrame, level: Level) -> DataFrame:
+        by_cell = _reached_children(level.offer(visits)).groupBy(self.spot_key)
+        pooled = by_cell.agg(F.collect_list("child").alias("children"), F.first("ring").alias("ring"))
         loose = pooled.select("children", *self.spot_key, F.concat(_points("ring"), _points("children")).alias("ring"))
         shrunk = loose.mapInArrow(retrace, StructType([loose.schema["children"], *self._cell_schema]).toNullable())
-        onward = _reached_children(shrunk).select(*self.spot_key, "ring", F.explode_outer("children").alias("child"))
-        return onward.select(*self.spot_key, "ring", "child.tile", _is_home(F.col("child.box")).alias("at_home"))
+        at_home = _is_home(F.col("child.box")).alias("at_home")
+        return _reached_children(shrunk).select(*self.spot_key, "ring", "child.tile", at_home)

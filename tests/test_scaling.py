@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cityvane import session
-from cityvane.operators.joins import join_summary
+from cityvane.operators.joins import BROADCAST_LIMIT, join_summary, with_group_value
 from cityvane.plans import dashboard, feeds, history, maps, news, quality, summaries
+from cityvane.spatial.tiles import TileTree, at_root
 from tests.support import final_plan
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.shuffle.partitions": "64",
 }
 
@@ -43,6 +45,31 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(without_broadcasts)
     assert "skew=true" in final_plan(join_summary(rows, rows.groupBy("key").count(), ["key"]))
 
 
+def test_a_summary_is_broadcast_only_within_its_limit(without_broadcasts):
+    rows = _hot_rows(without_broadcasts).limit(10)
+    for at_most, expected in ((BROADCAST_LIMIT, True), (BROADCAST_LIMIT + 1, False), (None, False)):
+        joined = join_summary(rows, rows.groupBy("key").count(), ["key"], at_most=at_most)
+        assert ("Broadcast" in final_plan(joined)) == expected
+
+
+def _largest_task_share(rows) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_group_of_all_rows_is_counted_without_gathering_it(without_broadcasts):
+    rows = without_broadcasts.range(0, 50_000, 1, 8).withColumn("group", F.col("id") < 0)
+    sized = with_group_value(rows, ["group"], "size", F.sum, F.lit(1))
+    assert _largest_task_share(sized.where("size = 50000")) < 0.25
+
+
+def test_the_search_of_a_single_large_map_is_shared_by_many_tasks(spark):
+    x, y = ((F.xxhash64("id", F.lit(axis)) % 10**6).cast("double").alias(axis) for axis in "xy")
+    sites = at_root(spark.range(0, 30_000, 1, 8).select("id", x, y))
+    (level,) = TileTree.build(sites, [], capacity=1000).levels
+    assert _largest_task_share(level.offer(sites).where(F.size("children") > 1)) < 0.25
+
+
 def test_a_hot_station_code_is_split_when_the_crosswalk_cannot_be_broadcast(without_broadcasts, crosswalks):
     coded = _hot_rows(without_broadcasts).selectExpr(
         "'air' AS feed", "key AS station_code", "key AS metric_code", "payload"
