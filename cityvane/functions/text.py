@@ -29,7 +29,7 @@ def fits(text: Column | str, shape: str) -> Column:
 
 def all_fit(texts: Sequence[Column | str], shapes: Sequence[str]) -> Column:
     """Whether each text `fits` its shape, none of which may admit a semicolon. One match is faster than many."""
-    return fits(F.concat_ws(";", *texts), ";".join(shapes))
+    return fits(F.array_join(F.array(*texts), ";", null_replacement=""), ";".join(shapes))
 
 
 def integer(text: Column | str) -> Column:

@@ -14,6 +14,7 @@ from cityvane.operators.joins import union_all
 from cityvane.operators.upsert import upsert
 from cityvane.schemas import text_schema
 from cityvane.session import run_together
+from cityvane.sources.files import Files, base_name
 from cityvane.sources.versioned import VersionedTable
 
 # Among a batch's rows for one title, later ones in this order win.
@@ -50,6 +51,13 @@ class NewsCollection:
         """The articles that could not be stored for want of a title, as JSON, with their ``batch``."""
         return self._untitled.read()
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier bases and patches, for a retention job."""
+        _, patch = self._layers()
+        patches = Files(self.spark).glob(f"{self._path}/patches/*")
+        folded = [folder for folder in patches if base_name(folder) != base_name(patch.path)]
+        return [*self._base.superseded(), *folded, *patch.superseded(), *self._untitled.superseded()]
+
     def create(self, documents: DataFrame) -> None:
         """Start from existing documents. Without this, the first upsert starts the collection."""
         self._base.replace(documents)

@@ -17,6 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from cityvane.schemas import FLAGS, HOURS, NOISE_LEVELS, TABLES
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of the same application whose other settings do not leak into further tests."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a delivered table; columns that a row does not name are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))

@@ -52,6 +52,7 @@ def test_small_batches_leave_the_base_alone_until_the_patch_has_grown(spark, tmp
             expected[row.title] = expected.get(row.title, row.asDict()) | given
         assert_rows(collection.documents(), [document.values() for document in expected.values()])
         assert len(list(tmp_path.glob("base/write=*"))) == base_writes
+    assert sorted(folder.split("/")[-2] for folder in collection.superseded()) == ["base", "patches"]
 
 
 def test_a_failed_merge_leaves_the_collection_readable(spark, collection):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cityvane.functions import calendar, colour, numeric, text
 from cityvane.functions.links import link_date
 from cityvane.operators.sentiment import polarity
+from tests.support import session_with
 
 
 def _assert_cases(spark, schema: str, expression, cases: dict) -> None:
@@ -39,11 +40,12 @@ def test_numbers(spark):
 def test_times_do_not_depend_on_the_session_zone(spark, zone):
     cases = {"2024-03-31T01:30": datetime(2024, 3, 31, 1, 30)}
     cases |= dict.fromkeys(["2024-03-31T24:00", "2024-02-30T01:00", "2024-03-31T01:30Z", "2024-03-31"])
-    spark.conf.set("spark.sql.session.timeZone", zone)
-    try:
-        _assert_cases(spark, "t string", text.iso_minute("t"), cases)
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    _assert_cases(session_with(spark, {"spark.sql.session.timeZone": zone}), "t string", text.iso_minute("t"), cases)
+
+
+def test_a_sum_needs_every_part_to_be_a_number(spark):
+    cases = {(" 1.5", "-2 "): Decimal("-0.5")} | dict.fromkeys([("1", None), ("1", "1e1"), ("1;2", None), ("1", "")])
+    _assert_cases(spark, "a string, b string", text.sum_of_numbers(["a", "b"]), cases)
 
 
 def test_days_from_parts(spark):

@@ -13,10 +13,9 @@ from cityvane import session
 from cityvane.operators.joins import BROADCAST_LIMIT, join_summary, with_group_value
 from cityvane.plans import dashboard, feeds, history, maps, news, quality, summaries
 from cityvane.spatial.tiles import TileTree, at_root
-from tests.support import final_plan
+from tests.support import final_plan, session_with
 
 SPLIT_SMALL_PARTITIONS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -27,12 +26,7 @@ SPLIT_SMALL_PARTITIONS = {
 @pytest.fixture
 def without_broadcasts(spark):
     """A session that treats every table as too large to broadcast and a few kilobytes as a large partition."""
-    before = {name: spark.conf.get(name) for name in SPLIT_SMALL_PARTITIONS}
-    for name, value in SPLIT_SMALL_PARTITIONS.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    return session_with(spark, {**SPLIT_SMALL_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 def _hot_rows(spark):
@@ -65,7 +59,7 @@ def test_a_group_of_all_rows_is_counted_without_gathering_it(without_broadcasts)
 
 def test_the_search_of_a_single_large_map_is_shared_by_many_tasks(spark):
     x, y = ((F.xxhash64("id", F.lit(axis)) % 10**6).cast("double").alias(axis) for axis in "xy")
-    sites = at_root(spark.range(0, 30_000, 1, 8).select("id", x, y))
+    sites = at_root(session_with(spark, SPLIT_SMALL_PARTITIONS).range(0, 30_000, 1, 8).select("id", x, y))
     (level,) = TileTree.build(sites, [], capacity=1000).levels
     assert _largest_task_share(level.offer(sites).where(F.size("children") > 1)) < 0.25
 

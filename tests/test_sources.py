@@ -21,7 +21,7 @@ from cityvane.sources.tables import spread
 from cityvane.sources.versioned import VersionedTable
 from cityvane.sources.web import fetch_urls, http_transport
 from cityvane.sources.zones import PREFIX_SETTING, raw_files
-from tests.support import assert_rows, table
+from tests.support import assert_rows, session_with, table
 
 MONDAY, TUESDAY, WEDNESDAY = date(2024, 5, 27), date(2024, 5, 28), date(2024, 5, 29)
 
@@ -91,8 +91,7 @@ def test_a_zone_reads_dropped_files_beside_its_own_folders(spark, tmp_path):
 
 
 def test_dropped_csv_files_may_have_their_own_prefix_and_are_parsed_strictly(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set(f"{PREFIX_SETTING}.district", "by_district")
+    session = session_with(spark, {f"{PREFIX_SETTING}.district": "by_district"})
     landed = raw_files(session, str(tmp_path), "district")
     header = ",".join(["time", "district", *landed.schema.names[2:]])
     _files(tmp_path, {"by_district_2024_05_29.csv": f'{header}\n2024-05-27 03:00:00,Alto,1.5,"12,5",,,,\n'.encode()})

@@ -16,7 +16,7 @@ from cityvane.spatial.proximity import chained_groups
 from cityvane.spatial.tiles import TileTree, at_root
 from cityvane.spatial.voronoi import Diagram
 from tests import brute_geometry as brute
-from tests.support import assert_rows
+from tests.support import assert_rows, session_with
 
 
 def _layouts() -> dict[str, list[tuple[int, int]]]:
@@ -146,11 +146,7 @@ def test_components_of_long_chains_and_hubs_spread_over_many_tasks(spark):
     for name, links in graphs.items():
         groups = brute.groups({node for link in links for node in link}, links)
         expected += [(name, node, min(group)) for node, group in groups.items() if node != min(group)]
-    edges = spark.createDataFrame(
-        [(name, *link) for name in graphs for link in graphs[name]], "graph string, a long, b long"
-    )
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        assert_rows(lowest_connected(edges.repartition(8), ["graph"]), expected)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(name, *link) for name in graphs for link in graphs[name]]
+    edges = session.createDataFrame(rows, "graph string, a long, b long")
+    assert_rows(lowest_connected(edges.repartition(8), ["graph"]), expected)

@@ -100,7 +100,12 @@ def test_a_late_line_never_replaces_a_newer_reading(spark, tmp_path, crosswalks)
 def test_a_week_still_counts_lines_that_come_a_month_late(spark, tmp_path):
     weeks = WeeklyCompleteness(spark, str(tmp_path / "weeks"))
     waves = [
-        [hourly_line(MONDAY), hourly_line(SUNDAY, h05=""), hourly_line(LATE), hourly_line(MONDAY, dia="32")],
+        [
+            hourly_line(MONDAY),
+            hourly_line(SUNDAY, h05=None, h06="1;2"),
+            hourly_line(LATE),
+            hourly_line(MONDAY, dia="32"),
+        ],
         [hourly_line(TUESDAY, file_date=LATE, v01="N")],
     ]
     _deliver(tmp_path, ({"hourly_feed": lines} for lines in waves), weeks.follow)

@@ -102,7 +102,9 @@ def test_compaction_keeps_the_first_fact_and_the_record_of_loads(spark, warehous
     for number in (1, 2):
         warehouse.load(_batch(spark, [("air", 1, 1, Decimal(number), MONDAY)] * 2), str(number))
     highest = warehouse.facts().agg(F.max("measure_id")).first()[0]
+    assert warehouse.superseded() == []
     assert [warehouse.compact(), warehouse.compact()] == [1, 1]
+    assert len(warehouse.superseded()) == 3
     assert (warehouse.facts().first().measure, warehouse.batches()) == (1, ["1", "2"])
     warehouse.load(_batch(spark, [("air", 1, 1, Decimal(3), NEXT_MONDAY)]), "3")
     one_day = warehouse.facts().where(F.col("measure_date") == NEXT_MONDAY)
