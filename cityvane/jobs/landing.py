@@ -49,7 +49,7 @@ def land_hourly_feed(
     undated = F.raise_error(F.concat(F.lit("No YYYY_MM_DD in the path "), SOURCE_FILE))
     lines = feeds.hourly_lines(published.read_hourly(spark, source, dialect))
     dated = lines.withColumn("file_date", F.coalesce(date_in_path(SOURCE_FILE), undated))
-    return Landed(raw_files(spark, raw_dir, feed).write(dated, run_date))
+    return Landed(raw_files(spark, raw_dir, feed).write(dated, run_date, in_day_order=True))
 
 
 def land_noise_feed(

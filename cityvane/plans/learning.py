@@ -13,6 +13,7 @@ from cityvane.models.title_sentiment import TitleModel
 from cityvane.operators import feeds
 from cityvane.operators.facts import of_metric
 from cityvane.operators.sentiment import polarity, score_titles
+from cityvane.plans import sql
 from cityvane.plans.defaults import HOLDOUT_START, NO2, metric_id_of
 from cityvane.session import scratch_folder
 from cityvane.sources.tables import Tables
@@ -30,6 +31,11 @@ def title_sentiment_model(spark: SparkSession, data_dir: str, first_day: date =
     return classify(unseen).select("title", F.col("sentiment").alias("stored_sentiment"), predicted, "label")
 
 
+HELD_OUT_TITLES_SQL = f"""
+SELECT title, sentiment AS stored_sentiment FROM news_store WHERE news_date >= DATE '{HOLDOUT_START}'
+"""
+
+
 def pretrained_title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed article's title with its sentiment, and the ``model`` that gave it.
 
@@ -51,8 +57,27 @@ def next_day_forecast(
     return forecast.backtest(of_metric(tables["fact_measure"], metric_id_of(tables, metric)), first_day)
 
 
+FORECAST_DAYS_SQL = f"""
+SELECT station_id, a.measure_date, a.measure AS actual, b.measure AS previous
+FROM {sql.DAILY_VALUES} a JOIN {sql.DAILY_VALUES} b USING (metric_id, station_id)
+WHERE metric_id = {sql.metric_id(NO2)} AND b.measure_date = a.measure_date - 1
+  AND a.measure_date >= DATE '{HOLDOUT_START}'
+"""
+
+
 def station_rhythm_clusters(spark: SparkSession, data_dir: str, metric: tuple[str, str] = NO2) -> DataFrame:
     """The stations of an hourly metric in four types, by the shape of their daily curve."""
     feed, code = metric
     lines = feeds.hourly_keys(Tables(spark, data_dir)["hourly_feed"].where(F.col("feed") == feed))
     return rhythms.cluster_stations(rhythms.daily_curves(lines.where(F.col("magnitud") == int(code))))
+
+
+# The stations that are clustered, with their hourly means.
+HOURLY_MEANS_SQL = f"""
+SELECT estacion, sum(readings) AS readings, list(mean ORDER BY hour_no) AS means
+FROM (
+    SELECT estacion, hour_no, count(*) AS readings, avg(reading) AS mean FROM {sql.HOURLY_READINGS}
+    WHERE feed = 'air' AND magnitud = 3 AND estacion IS NOT NULL AND is_valid AND reading IS NOT NULL GROUP BY ALL
+)
+GROUP BY estacion HAVING count(*) = 24 AND avg(mean) > 0
+"""

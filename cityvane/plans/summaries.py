@@ -101,8 +101,18 @@ def approx_display_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.display_scales(Tables(spark, data_dir)["fact_measure"])
 
 
+# The measures among which the percentiles are estimated.
+SORTED_MEASURES_SQL = "SELECT metric_id, list(measure ORDER BY measure) FROM fact_measure GROUP BY metric_id"
+
+
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many stations reported each metric, per week and over all time, from stored weekly sketches."""
     stored = VersionedTable(spark, scratch_folder(spark, "station-sketches"))
     stored.replace(sketches.weekly_station_sketches(Tables(spark, data_dir)["fact_measure"]))
     return sketches.active_stations(stored.read())
+
+
+EXACT_ACTIVE_STATIONS_SQL = f"""
+SELECT metric_id, {sql.week_end("measure_date")} AS week_end, count(*) AS facts, count(DISTINCT station_id) AS stations
+FROM fact_measure GROUP BY metric_id, ROLLUP (week_end)
+"""

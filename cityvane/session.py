@@ -25,6 +25,8 @@ SETTINGS = {
     # The hourly feeds have some fifty columns, which makes their plans costly to build and to compile.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM only interprets methods longer than this, which is slower than not fusing the stage at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -68,15 +68,19 @@ class DatedFiles:
         """The days that have a folder or a file, oldest first."""
         return sorted({*self._folders().values(), *self._dropped_files().values()})
 
-    def write(self, rows: DataFrame, day: date | None = None) -> int:
+    def write(self, rows: DataFrame, day: date | None = None, in_day_order: bool = False) -> int:
         """Replace the days that occur in ``rows``, leave all others alone and return the number of rows.
 
-        With ``day`` all rows go under that date, and it is replaced even if there are none. A large day
-        is written by many tasks, and a day's folder is swapped only once the job has succeeded.
+        With ``day`` all rows go under that date, and it is replaced even if there are none. Otherwise they
+        are first gathered by day, unless they already come ``in_day_order``. A large day is written by many
+        tasks, and a day's folder is swapped only once the job has succeeded.
         """
-        dated = rows.withColumn(self.label, F.lit(day)) if day else rows.hint("rebalance", self.label)
+        if day:
+            rows = rows.withColumn(self.label, F.lit(day))
+        elif not in_day_order:
+            rows = rows.hint("rebalance", self.label)
         written = Observation()
-        stamped = dated.select(calendar.file_stamp(self.label).alias(self.label), *self.schema.names)
+        stamped = rows.select(calendar.file_stamp(self.label).alias(self.label), *self.schema.names)
         writer = self._writer(stamped.observe(written, F.count("*").alias("rows")))
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.label).save(f"{self.zone}/{self.name}")
         count = written.get["rows"]

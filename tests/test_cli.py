@@ -8,10 +8,11 @@ from cityvane import cli
 from cityvane.jobs.collection import NewsCollection
 from cityvane.jobs.warehouse import Warehouse
 from cityvane.operators.constraints import ConstraintViolation
+from cityvane.plans.warehouse import FACT_COMPACTION_SQL
 from cityvane.sources.zones import raw_files
 from cityvane.streaming.news import Stories
 from cityvane.streaming.readings import AlertLog, LatestReadings
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_rows, query
 
 
 @pytest.fixture
@@ -36,8 +37,8 @@ def test_pages_reach_the_collection_through_a_saved_model(spark, tmp_path, run):
 def test_an_adopted_warehouse_is_compacted(spark, tmp_path, awkward_dir, run):
     run("create-warehouse", "tables warehouse", "--adopt-facts")
     run("compact-warehouse", "warehouse")
-    statement = "SELECT min(measure_id) AS measure_id FROM fact_measure GROUP BY metric_id, station_id, measure_date"
-    assert_matches_sql(Warehouse(spark, f"{tmp_path}/warehouse").facts().select("measure_id"), awkward_dir, statement)
+    expected = [row[:5] for row in query(awkward_dir, FACT_COMPACTION_SQL).fetchall()]
+    assert_rows(Warehouse(spark, f"{tmp_path}/warehouse").facts(), expected)
 
 
 def test_a_week_goes_from_the_tables_to_the_warehouse_once(tmp_path, run, capsys):

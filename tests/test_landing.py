@@ -35,13 +35,15 @@ def test_a_rerun_replaces_its_run_date_only(spark, tmp_path):
         assert landed.rows == len(lines)
         return raw_files(spark, raw, "weather").read().select("file_date", "dia", "h01", "h24").collect()
 
-    land(MONDAY, [hourly_line(MONDAY, 1)])
+    land(MONDAY, [hourly_line(MONDAY, 1, h02="100", h03="0.0", h04="0.000001", h05="-2.50")])
     assert_rows(land(TUESDAY, [hourly_line(TUESDAY, 2, h24="")]), [(MONDAY, 27, 1, 1), (TUESDAY, 28, 2, None)])
     evening = land(TUESDAY, [hourly_line(TUESDAY, 2, h24="-3", v24="N")], HOURLY_TEXT[::-1])
     assert_rows(evening, [(MONDAY, 27, 1, 1), (TUESDAY, 28, 2, -3)])
     assert_rows(land(TUESDAY, []), [(MONDAY, 27, 1, 1)])
     (part,) = Path(raw).glob("weather/file_date=2024_05_27/*.csv")
-    assert part.read_text().startswith("estacion,magnitud,punto_muestreo,ano,mes,dia,h01,h02,")
+    header, line = part.read_text().splitlines()
+    assert header.startswith("estacion,magnitud,punto_muestreo,ano,mes,dia,h01,h02,")
+    assert line.startswith("1,3,p,2024,5,27,1.000000,100.000000,0.000000,0.000001,-2.500000,")
 
 
 def test_a_file_without_a_kept_column_lands_nothing(spark, tmp_path):

@@ -11,7 +11,7 @@ from itertools import combinations
 
 import pytest
 
-from cityvane.plans import dashboard, maps, sql
+from cityvane.plans import dashboard, maps
 from cityvane.plans.defaults import DASHBOARD_DAY, NO2
 from cityvane.plans.readings import NOISE_PERIOD_READINGS_SQL
 from tests import brute_geometry as brute
@@ -30,21 +30,28 @@ def _places(data_dir: str) -> dict[int, brute.Point]:
     }
 
 
-def _maps(data_dir: str, condition: str = "true") -> dict[tuple, dict[int, Decimal]]:
-    """The daily value of each station on each map."""
-    values = defaultdict(dict)
-    statement = f"FROM {sql.DAILY_VALUES} SEMI JOIN dim_station USING (station_id) WHERE {condition}"
-    for metric, station, day, measure in query(data_dir, statement).fetchall():
-        values[metric, day][station] = measure
+def _maps(data_dir: str) -> dict[tuple, dict[int, Decimal]]:
+    """The daily value of each known station on each map."""
+    values, known = defaultdict(dict), _places(data_dir)
+    for fact in sorted(read_rows(data_dir, "fact_measure"), key=lambda fact: fact["measure_id"]):
+        if fact["station_id"] in known:
+            values[fact["metric_id"], fact["measure_date"]].setdefault(fact["station_id"], fact["measure"])
     return values
 
 
+def _no2(data_dir: str) -> dict:
+    return next(
+        metric for metric in read_rows(data_dir, "dim_metric") if (metric["feed"], metric["metric_code"]) == NO2
+    )
+
+
 def _no2_days(data_dir: str) -> dict:
-    return {day: values for (_, day), values in _maps(data_dir, f"metric_id = {sql.metric_id(NO2)}").items()}
+    no2 = _no2(data_dir)["metric_id"]
+    return {day: values for (metric, day), values in _maps(data_dir).items() if metric == no2}
 
 
 def _no2_range(data_dir: str) -> tuple[Decimal, Decimal]:
-    return query(data_dir, f"SELECT vmin, vmax FROM dim_metric WHERE metric_id = {sql.metric_id(NO2)}").fetchone()
+    return _no2(data_dir)["vmin"], _no2(data_dir)["vmax"]
 
 
 def test_metric_map(spark, data_dir):

@@ -15,8 +15,8 @@ from cityvane.models.pretrained import onnx_classifier
 from cityvane.models.title_sentiment import TitleModel
 from cityvane.operators import feeds
 from cityvane.operators.sentiment import score_titles
-from cityvane.plans import learning, sql
-from cityvane.plans.defaults import HOLDOUT_START, NO2
+from cityvane.plans import learning
+from cityvane.plans.defaults import HOLDOUT_START
 from tests import tiny_onnx
 from tests.support import assert_matches_sql, assert_rows, hourly_line, query, table
 
@@ -27,8 +27,7 @@ def _titles(spark, *titles):
 
 def test_the_title_model_agrees_with_scores_it_has_not_seen(spark, sample_dir):
     found = learning.title_sentiment_model(spark, sample_dir)
-    statement = f"SELECT title, sentiment AS stored_sentiment FROM news_store WHERE news_date >= '{HOLDOUT_START}'"
-    assert_matches_sql(found.select("title", "stored_sentiment"), sample_dir, statement)
+    assert_matches_sql(found.select("title", "stored_sentiment"), sample_dir, learning.HELD_OUT_TITLES_SQL)
     rows = found.collect()
     assert all(-1 <= row.predicted <= 1 and (row.predicted < 0) == (row.label == "LABEL_0") for row in rows)
     assert np.mean([(row.predicted < 0) == (row.stored_sentiment < 0) for row in rows if row.stored_sentiment]) >= 0.8
@@ -66,13 +65,7 @@ def test_landed_titles_are_scored_by_the_configured_model_or_else_a_distilled_on
 
 def test_every_value_that_follows_another_gets_a_finite_forecast(spark, data_dir):
     found = learning.next_day_forecast(spark, data_dir)
-    statement = f"""
-        SELECT station_id, a.measure_date, a.measure AS actual, b.measure AS previous
-        FROM {sql.DAILY_VALUES} a JOIN {sql.DAILY_VALUES} b USING (metric_id, station_id)
-        WHERE metric_id = {sql.metric_id(NO2)} AND b.measure_date = a.measure_date - 1
-          AND a.measure_date >= '{HOLDOUT_START}'
-    """
-    assert_matches_sql(found.drop("forecast"), data_dir, statement)
+    assert_matches_sql(found.drop("forecast"), data_dir, learning.FORECAST_DAYS_SQL)
     assert all(math.isfinite(row.forecast) for row in found.collect())
 
 
@@ -100,17 +93,8 @@ def test_without_history_the_forecast_is_still_finite(awkward):
 
 
 def _curves(data_dir: str) -> dict[int, tuple[int, np.ndarray]]:
-    statement = f"""
-        SELECT estacion, sum(readings), list(mean ORDER BY hour_no) FROM (
-            SELECT estacion, hour_no, count(*) AS readings, avg(reading) AS mean FROM {sql.HOURLY_READINGS}
-            WHERE feed = 'air' AND magnitud = 3 AND estacion IS NOT NULL AND is_valid AND reading IS NOT NULL
-            GROUP BY ALL
-        ) GROUP BY estacion HAVING count(*) = 24 AND avg(mean) > 0
-    """
-    return {
-        station: (count, np.array(means) / np.mean(means))
-        for station, count, means in query(data_dir, statement).fetchall()
-    }
+    stations = query(data_dir, learning.HOURLY_MEANS_SQL).fetchall()
+    return {station: (count, np.array(means) / np.mean(means)) for station, count, means in stations}
 
 
 def test_clusters_are_numbered_by_lowest_member_and_measured_from_their_mean(spark, data_dir):

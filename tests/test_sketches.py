@@ -9,14 +9,12 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from cityvane.operators import sketches
-from cityvane.plans import news, sql, summaries
+from cityvane.plans import news, summaries
 from tests.support import query, read_rows
 
 
 def test_display_scales_are_measures_of_nearly_the_right_rank(spark, data_dir):
-    measures = dict(
-        query(data_dir, "SELECT metric_id, list(measure ORDER BY measure) FROM fact_measure GROUP BY 1").fetchall()
-    )
+    measures = dict(query(data_dir, summaries.SORTED_MEASURES_SQL).fetchall())
     found = summaries.approx_display_scales(spark, data_dir).collect()
     assert {row.metric_id: row.facts for row in found} == {metric: len(measures[metric]) for metric in measures}
     for row in found:
@@ -27,11 +25,7 @@ def test_display_scales_are_measures_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_active_stations(spark, data_dir):
-    statement = f"""
-        SELECT metric_id, {sql.week_end("measure_date")} AS week, count(*), count(DISTINCT station_id)
-        FROM fact_measure GROUP BY metric_id, ROLLUP (week)
-    """
-    exact = {row[:2]: row[2:] for row in query(data_dir, statement).fetchall()}
+    exact = {row[:2]: row[2:] for row in query(data_dir, summaries.EXACT_ACTIVE_STATIONS_SQL).fetchall()}
     found = summaries.approx_active_stations(spark, data_dir).collect()
     assert len(found) == len(exact)
     for row in found:

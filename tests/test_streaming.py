@@ -9,8 +9,13 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from cityvane.jobs.collection import NewsCollection
-from cityvane.plans import sql
+from cityvane.functions.numeric import exact_mean
+from cityvane.jobs.collection import PRECEDENCE, NewsCollection
+from cityvane.operators import conform, feeds
+from cityvane.operators.constraints import CheckedFacts
+from cityvane.operators.joins import union_all
+from cityvane.operators.sentiment import score_titles
+from cityvane.operators.upsert import upsert
 from cityvane.schemas import DISTRICT_VARIABLES
 from cityvane.sources.zones import raw_files
 from cityvane.streaming.districts import DistrictMeans
@@ -19,7 +24,7 @@ from cityvane.streaming.news import Stories, upsert_articles
 from cityvane.streaming.readings import AlertLog, LatestReadings, WeeklyCompleteness
 from cityvane.streaming.runner import Run
 from tests import brute_news
-from tests.support import assert_matches_sql, assert_rows, hourly_line, query, read_rows, write_table
+from tests.support import assert_rows, hourly_line, read_rows, write_table
 
 MONDAY = date(2024, 5, 27)
 TUESDAY, SUNDAY, LATE = (MONDAY + timedelta(days=days) for days in (1, 6, 40))
@@ -52,26 +57,30 @@ def _two_waves(data_dir: str, wave_of: dict[str, Callable[[dict], int]]) -> list
     return waves
 
 
-def test_facts_are_ingested_exactly_once(tmp_path, awkward_dir, warehouse, crosswalks):
+def test_facts_are_ingested_exactly_once(tmp_path, awkward, awkward_dir, warehouse, crosswalks):
     by_day = dict.fromkeys(("hourly_feed", "district_responses"), lambda row: row["file_date"].day)
     waves = _two_waves(awkward_dir, by_day | {"noise_feed": lambda row: row["line_no"]})
     _deliver(tmp_path, waves, lambda inbox, run: ingest_facts(inbox, warehouse, crosswalks, run))
 
-    facts = f"SELECT metric_id, station_id, measure, measure_date FROM {sql.conformed(batch='file_date')}"
-    assert_matches_sql(warehouse.facts().drop("measure_id"), awkward_dir, f"{facts} WHERE {sql.IS_GOOD_FACT}")
-    rejected = warehouse.quarantine().drop("feed", "reasons", "batch")
-    assert_matches_sql(rejected, awkward_dir, f"{facts} WHERE NOT {sql.IS_GOOD_FACT}")
+    coded = [
+        conform.hourly_measures(feeds.hourly_lines(awkward["hourly_feed"])),
+        conform.noise_measures(feeds.noise_lines(awkward["noise_feed"])),
+        conform.district_measures(feeds.district_hours(awkward["district_responses"]), per_file=True),
+    ]
+    at_once = CheckedFacts.of(crosswalks.facts(union_all(coded)), warehouse.stations())
+    assert_rows(warehouse.facts().drop("measure_id"), at_once.good().drop("feed").collect())
+    assert_rows(warehouse.quarantine().drop("reasons", "batch"), at_once.bad().drop("reasons").collect())
     assert warehouse.facts().select("measure_id").distinct().count() == warehouse.facts().count()
 
 
-def test_district_means_count_every_hour_once(spark, tmp_path, awkward_dir):
+def test_district_means_count_every_hour_once(spark, tmp_path, awkward, awkward_dir):
     means = DistrictMeans(spark, str(tmp_path / "means"))
     _deliver(tmp_path, _two_waves(awkward_dir, {"district_responses": lambda row: row["response_id"]}), means.follow)
-    statement = f"""
-        SELECT district, obs_time::DATE, count(*), {sql.each(DISTRICT_VARIABLES, sql.mean_or_zero)}
-        FROM {sql.DISTRICT_HOURS} WHERE obs_time IS NOT NULL GROUP BY 1, 2
-    """
-    assert_rows(means.read(), query(awkward_dir, statement).fetchall())
+    hours = feeds.district_hours(awkward["district_responses"]).dropna(subset="obs_time")
+    at_once = hours.groupBy("district", F.col("obs_time").cast("date")).agg(
+        F.count("*"), *(F.coalesce(exact_mean(name), F.lit(0)) for name in DISTRICT_VARIABLES)
+    )
+    assert_rows(means.read(), at_once.collect())
 
 
 def test_stories_are_assembled_whichever_half_comes_first(spark, tmp_path, awkward_dir):
@@ -138,10 +147,7 @@ def test_streamed_articles_end_as_one_upsert_would(spark, tmp_path, awkward, awk
     for days in ("file_date < '2024-06-02'", "file_date >= '2024-06-02'"):
         raw_files(spark, raw, "news").without("http_status").write(awkward["news_landed"].where(days))
         _run_and_repeat_last_batch(tmp_path, lambda run: upsert_articles(raw, collection, always_positive, run))
-    statement = sql.upserted(
-        "(SELECT *, file_date AS news_date, 1::FLOAT AS sentiment FROM news_landed)",
-        ["link", "description", "journal", "news_date", "sentiment"],
-        order="news_date, journal, link, description",
-    )
-    assert_matches_sql(collection.documents(), awkward_dir, statement)
+    articles = awkward["news_landed"].withColumnRenamed("file_date", "news_date").drop("autor").dropna(subset="title")
+    at_once = upsert(awkward["news_store"], score_titles(articles, always_positive), "title", PRECEDENCE)
+    assert_rows(collection.documents(), at_once.collect())
     assert collection.untitled().count() == awkward["news_landed"].where("title IS NULL").count()
