@@ -16,8 +16,8 @@ from cityvane.spatial.blocks import coordinates, row_blocks, spans
 
 RING_FIELDS = ("x", "y", "dx", "dy", "length")
 
-# Most cells are decided by this many of the closest sites; the others are traced against all.
-_CLOSE_SITES = 32
+# Most cells are decided by their few closest sites and most others by some more; the rest are traced against all.
+_CLOSE_SITES = (32, 160)
 
 
 def _trace(cells: np.ndarray, x: np.ndarray, y: np.ndarray, other_x: np.ndarray, other_y: np.ndarray) -> np.ndarray:
@@ -70,27 +70,32 @@ class _Cells:
             edges.append(_trace(cells[block], self._x, self._y, *others))
         return np.concatenate(edges)
 
+    def _closest(self, cells: np.ndarray, site_x: np.ndarray, site_y: np.ndarray, count: int) -> np.ndarray:
+        """For each cell the positions of its ``count`` closest sites, the farthest of them last."""
+        found = []
+        for block in row_blocks(slice(0, len(cells)), len(site_x)):
+            squares = (self._x[cells[block], None] - site_x) ** 2 + (self._y[cells[block], None] - site_y) ** 2
+            found.append(squares.argpartition(count - 1)[:, :count])
+        return np.vstack(found)
+
+    def _decide(self, cells: np.ndarray, site_x: np.ndarray, site_y: np.ndarray, count: int) -> np.ndarray:
+        """Keep the edges of the cells that their ``count`` closest sites decide, and return the other cells."""
+        close = self._closest(cells, site_x, site_y, count)
+        edges = self._edges_against(cells, site_x[close], site_y[close])
+        # A site can only cut a cell if it is nearer than twice the cell's farthest corner.
+        clearance = np.hypot(site_x[close[:, -1]] - self._x[cells], site_y[close[:, -1]] - self._y[cells])
+        owner = np.searchsorted(cells, edges[:, 0])
+        undecided = np.zeros(len(cells), bool)
+        undecided[owner[2 * np.hypot(edges[:, 3], edges[:, 4]) > clearance[owner]]] = True
+        self._edges.append(edges[~undecided[owner]])
+        return cells[undecided]
+
     def clip(self, rows: slice, site_x: np.ndarray, site_y: np.ndarray) -> None:
         """Trace the cells in ``rows`` against their rings and the sites of one tile."""
         cells = np.arange(rows.start, rows.stop)
-        if len(site_x) > 2 * _CLOSE_SITES:
-            order = np.vstack(
-                [
-                    ((self._x[block, None] - site_x) ** 2 + (self._y[block, None] - site_y) ** 2).argpartition(
-                        _CLOSE_SITES
-                    )[:, : _CLOSE_SITES + 1]
-                    for block in row_blocks(rows, len(site_x))
-                ]
-            )
-            close, next_site = order[:, :-1], order[:, -1]
-            edges = self._edges_against(cells, site_x[close], site_y[close])
-            # A site can only cut a cell if it is nearer than twice the cell's farthest corner.
-            clearance = np.hypot(site_x[next_site] - self._x[rows], site_y[next_site] - self._y[rows])
-            owner = edges[:, 0].astype(int) - rows.start
-            undecided = np.zeros(len(cells), bool)
-            undecided[owner[2 * np.hypot(edges[:, 3], edges[:, 4]) > clearance[owner]]] = True
-            self._edges.append(edges[~undecided[owner]])
-            cells = cells[undecided]
+        for count in _CLOSE_SITES:
+            if cells.size and len(site_x) > 3 * count:
+                cells = self._decide(cells, site_x, site_y, count)
         self._edges.append(self._edges_against(cells, site_x, site_y))
 
     def with_new_rings(self) -> pa.RecordBatch:

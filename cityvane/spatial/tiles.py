@@ -72,8 +72,9 @@ def _cut(sites: DataFrame, tile_key: list[str], capacity: int, tiles: int) -> Da
         passed = sum((F.col(axis) > F.col(f"{axis}_cuts")[cut]).cast("int") for cut in range(len(quantiles)))
         return F.floor(F.when(F.col(axis) == F.col(f"{axis}_max"), len(quantiles)).otherwise(passed) / F.col("stride"))
 
-    # Approximate quantiles can differ when computed again, so the cuts are fixed before any site uses them.
+    # A tile that is not overfull has no cuts, hence no strips, and keeps its name.
     child = F.coalesce(F.concat("tile", strip("x"), strip("y"), F.lit("/")), "tile")
+    # Approximate quantiles can differ when computed again, so the cuts are fixed before any site uses them.
     placed = join_summary(sites, materialize(cuts.where("overfull")), tile_key, at_most=tiles)
     return materialize(placed.withColumns({"parent": F.col("tile"), "tile": child}).select(*sites.columns, "parent"))
 

@@ -36,9 +36,8 @@ def test_the_title_model_agrees_with_scores_it_has_not_seen(spark, sample_dir):
 @pytest.mark.parametrize(("scores", "sign"), [([], 0), ([None, math.nan, 0.0], 0), ([0.5, 0.1], 1), ([-0.5], -1)])
 def test_the_title_model_copes_with_missing_classes(spark, scores, sign):
     model = TitleModel.fit(table(spark, "news_store", [dict(title="a word", sentiment=score) for score in scores]))
-    assert {
-        np.sign(row.sentiment) for row in score_titles(_titles(spark, "word", "other", ""), model).collect()
-    } == {sign}
+    scored = score_titles(_titles(spark, "word", "other", ""), model).collect()
+    assert {np.sign(row.sentiment) for row in scored} == {sign}
 
 
 def test_a_pretrained_model_reads_long_titles_to_their_end(spark, tmp_path):

@@ -143,9 +143,8 @@ def test_only_inputs_that_would_leave_cores_idle_are_spread(spark, tmp_path):
 
 def test_a_database_copy_replaces_its_tables_and_repairs_doubled_rows(spark, tmp_path, monkeypatch):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "database.log"))
-    database, write, attempts = Database(
-        f"jdbc:derby:{tmp_path}/database;create=true", connections=2
-    ), Database.write, []
+    database = Database(f"jdbc:derby:{tmp_path}/database;create=true", connections=2)
+    write, attempts = Database.write, []
     metrics = table(
         spark, "dim_metric", [dict(metric_id=2**63 - 1, metric_name="Ñ "), dict(metric_id=-5, metric_name="")]
     )

@@ -25,7 +25,7 @@ def _layouts() -> dict[str, list[tuple[int, int]]]:
     towns = [(draw.randrange(10**7), draw.randrange(10**7), 10 ** draw.randint(2, 5)) for _ in range(6)]
     on_circle = [(x, y) for x in range(-65, 66) for y in range(-65, 66) if x * x + y * y == 65 * 65]
     return {
-        "even": [(draw.randrange(10**7), draw.randrange(10**7)) for _ in range(250)],
+        "even": [(draw.randrange(10**7), draw.randrange(10**7)) for _ in range(500)],
         "towns": [(round(draw.gauss(x, spread)), round(draw.gauss(y, spread))) for x, y, spread in towns * 40],
         "grid": [(1000 * column, 1000 * row) for column in range(12) for row in range(12)],
         "meridian": [(0, 500 * step) for step in range(70)],
