@@ -22,6 +22,16 @@ from cityvane.session import materialize
 _BATCHES_AT_ONCE = 64
 
 
+def lowest_roots(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+    """For the nodes from 0 to ``nodes - 1``, the lowest that the edges between ``one`` and ``other`` lead to."""
+    root = np.arange(nodes)
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _contract(keys: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace the edges of a bounded number of batches by edges to the lowest node that they connect."""
     while held := list(islice(batches, _BATCHES_AT_ONCE)):
@@ -29,12 +39,7 @@ def _contract(keys: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
         ends = pd.concat([edges[[*keys, end]].rename(columns={end: "node"}) for end in ("node", "root")])
         by_node = ends.groupby([*keys, "node"], sort=True)
         nodes = by_node.size().index.to_frame(index=False)
-        one, other = by_node.ngroup().to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = lowest_roots(*by_node.ngroup().to_numpy().reshape(2, -1), len(nodes))
         yield nodes.assign(root=nodes["node"].to_numpy()[root])[root != np.arange(len(nodes))]
 
 
