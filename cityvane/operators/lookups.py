@@ -9,6 +9,7 @@ from cityvane.functions.calendar import days_ending
 from cityvane.functions.numeric import float_mean, is_finite
 from cityvane.operators.joins import join_summary
 from cityvane.operators.maps import MAP_KEY, reporting_stations
+from cityvane.session import materialize
 from cityvane.spatial.nearest import SiteIndex
 from cityvane.spatial.tiles import bounding_box, squared_length
 from cityvane.spatial.voronoi import PADDING, UNITS_PER_DEGREE, in_units
@@ -21,10 +22,12 @@ def _plane() -> list[Column]:
     return [F.col("lon").cast("double").alias("x"), F.col("lat").cast("double").alias("y")]
 
 
-def _station_index(points: DataFrame, facts: DataFrame, stations: DataFrame, count: int = 1) -> SiteIndex:
-    """The maps of the span of days that ``points`` ask about; the rest of the history is not read."""
-    first, last = points.agg(F.min("measure_date"), F.max("measure_date")).first()
-    sites = reporting_stations(facts.where(F.col("measure_date").between(first, last)), stations)
+def station_index(points: DataFrame, facts: DataFrame, stations: DataFrame, count: int = 1) -> SiteIndex:
+    """The maps that ``points`` ask about. Other days are not read; the calendar bounds the list of the wanted ones."""
+    asked = materialize(points.select(*MAP_KEY).distinct())
+    maps_of = dict(asked.groupBy("measure_date").count().collect())
+    on_days = facts.where(F.col("measure_date").isin(list(maps_of)))
+    sites = reporting_stations(join_summary(on_days, asked, MAP_KEY, "left_semi", sum(maps_of.values())), stations)
     return SiteIndex(sites.select(*MAP_KEY, *_plane(), "station_id", "measure"), MAP_KEY, "station_id", count)
 
 
@@ -42,7 +45,7 @@ def locate(lookups: DataFrame, facts: DataFrame, stations: DataFrame) -> DataFra
     The map shows nothing where one of its padded corners is nearer than every station.
     """
     points = _usable(lookups)
-    index = _station_index(points, facts, stations)
+    index = station_index(points, facts, stations)
     boxes = index.sites.groupBy(*MAP_KEY).agg(bounding_box().alias("box"))
 
     def to_corner(axis: str) -> Column:
@@ -58,7 +61,7 @@ def locate(lookups: DataFrame, facts: DataFrame, stations: DataFrame) -> DataFra
 def interpolate(lookups: DataFrame, facts: DataFrame, stations: DataFrame, neighbours: int = 4) -> DataFrame:
     """The inverse-square-distance mean of the stations nearest to each picked point."""
     points = _usable(lookups)
-    closest = _station_index(points, facts, stations, neighbours).nearest(points, "lookup_id")
+    closest = station_index(points, facts, stations, neighbours).nearest(points, "lookup_id")
     weight = 1 / F.greatest("squared_distance", F.lit(SHORTEST_DISTANCE**2))
     estimates = closest.groupBy("lookup_id").agg(
         F.count("*").cast("int").alias("neighbours"),
@@ -71,7 +74,7 @@ def week_exposure(lookups: DataFrame, facts: DataFrame, stations: DataFrame) ->
     """The seven days up to each pick, each taken from whichever reporting station was nearest that day."""
     days = _usable(lookups).withColumn("measure_date", F.explode(days_ending("measure_date")))
     weeks = (
-        _station_index(days, facts, stations)
+        station_index(days, facts, stations)
         .nearest(days, "lookup_id")
         .groupBy("lookup_id")
         .agg(

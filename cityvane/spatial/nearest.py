@@ -11,9 +11,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from cityvane.operators.joins import union_all
 from cityvane.session import materialize
 from cityvane.spatial.blocks import coordinates, row_blocks, spans
-from cityvane.spatial.tiles import TILE_CAPACITY, Level, TileTree, at_root, share_out, squared_gap, squared_length
+from cityvane.spatial.tiles import (
+    MOST_POOLED,
+    TILE_CAPACITY,
+    Level,
+    TileTree,
+    at_root,
+    in_bounded_groups,
+    share_out,
+    squared_gap,
+    squared_length,
+)
 
 # Squared distances are held below infinity, which marks the sites that were already taken.
 _FARTHEST = 1e300
@@ -65,9 +76,13 @@ class SiteIndex:
         tree = self._tree
         visits = at_root(points)
         if tree.levels:
+            arrivals = [tree.levels[0].offer(visits).where(F.isnull("children")).drop("children")]
             visits = share_out(visits, visits.count(), point_id)
-        for level in tree.levels:
-            visits = materialize(self._descend(visits, level, points.columns))
+            for level in tree.levels:
+                reached = materialize(self._descend(visits, level, points.columns))
+                visits = reached.where(~F.col("leaf"))
+                arrivals.append(reached.where("leaf").drop("leaf"))
+            visits = union_all(arrivals).select(*points.columns, "tile")
         met = tree.meet(visits, [point_id])
         point, site = (field.dataType.elementType for field in met.schema)
         schema = StructType(
@@ -98,5 +113,6 @@ class SiteIndex:
             return options.where(F.col("child").isNotNull() & (squared_gap(x, y, F.col("child.box")) <= F.col("bound")))
 
         by_parent = within_bound(level.offer(visits))
-        pooled = by_parent.groupBy(point_columns).agg(F.collect_list("child").alias("children"))
-        return within_bound(pooled).select(*point_columns, "child.tile")
+        by_point = in_bounded_groups(by_parent, point_columns, [F.xxhash64("child.tile")], MOST_POOLED)
+        pooled = by_point.agg(F.collect_list("child").alias("children"))
+        return within_bound(pooled).select(*point_columns, "child.tile", "child.leaf")

@@ -11,15 +11,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from cityvane.functions.columns import once
 from cityvane.operators.joins import join_summary, union_all
 from cityvane.session import materialize
 
 TILE_CAPACITY = 2048
 ROOT_TILE = "/"
 
+# The most tiles or parts of one cell or point that are ever gathered in a row.
+MOST_POOLED = 128
+
 _MOST_STRIPS = 8
 # A task should have at least the first and at most the second number of points to work on.
 _POINTS_PER_TASK = (5_000, 500_000)
@@ -55,49 +59,59 @@ def squared_gap(x: Column, y: Column, box: Column) -> Column:
     )
 
 
-def _cut(sites: DataFrame, tile_key: list[str], capacity: int, tiles: int) -> DataFrame:
-    """Move the sites of every overfull tile into its children; each site keeps its old tile as ``parent``."""
+def in_bounded_groups(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], most: int) -> GroupedData:
+    """``rows`` grouped by ``key``, ``most`` at a time in the given ``order``, so that no collected list is longer."""
+    turn = F.row_number().over(Window.partitionBy(*key).orderBy(*order)) - 1
+    return rows.withColumn("group", F.floor(turn / most)).groupBy(*key, "group")
+
+
+def _survey(sites: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
+    """One row per tile with its ``parent``, ``size``, ``box``, one arbitrary site and, if overfull, its ``cuts``.
+
+    Approximate quantiles can differ when computed again, so the result is fixed before any site uses it.
+    """
     quantiles = [strip / _MOST_STRIPS for strip in range(1, _MOST_STRIPS)]
-    size = F.count("*")
-    cuts = sites.groupBy(tile_key).agg(
+    size, draw = F.count("*"), F.xxhash64("x", "y")
+    cuts = F.struct(
         # A tile that is only a little too full is cut at every fourth or second quantile.
         F.when(size <= 3 * capacity, 4).when(size <= 12 * capacity, 2).otherwise(1).alias("stride"),
-        (size > capacity).alias("overfull"),
-        *(F.percentile_approx(axis, quantiles, 200).alias(f"{axis}_cuts") for axis in "xy"),
-        *(F.max(axis).alias(f"{axis}_max") for axis in "xy"),
+        *(F.percentile_approx(axis, quantiles, 200).alias(axis) for axis in "xy"),
     )
+    shown = (F.min_by(axis, draw).alias(axis) for axis in "xy")
+    summary = size.alias("size"), bounding_box().alias("box"), *shown, F.when(size > capacity, cuts).alias("cuts")
+    return materialize(sites.groupBy(*keys, "parent", "tile").agg(*summary))
 
-    def strip(axis: str) -> Column:
-        # The highest value always goes to the last strip, so even a run of equal values gets cut.
-        passed = sum((F.col(axis) > F.col(f"{axis}_cuts")[cut]).cast("int") for cut in range(len(quantiles)))
-        return F.floor(F.when(F.col(axis) == F.col(f"{axis}_max"), len(quantiles)).otherwise(passed) / F.col("stride"))
 
-    # A tile that is not overfull has no cuts, hence no strips, and keeps its name.
-    child = F.coalesce(F.concat("tile", strip("x"), strip("y"), F.lit("/")), "tile")
-    # Approximate quantiles can differ when computed again, so the cuts are fixed before any site uses them.
-    placed = join_summary(sites, materialize(cuts.where("overfull")), tile_key, at_most=tiles)
-    return materialize(placed.withColumns({"parent": F.col("tile"), "tile": child}).select(*sites.columns, "parent"))
+def _child_tile() -> Column:
+    """The child that a site falls in, given the ``cuts`` and ``box`` of its tile."""
 
+    def strip(axis: str) -> Column:
+        # The highest value always goes to the last strip, so even a run of equal values gets cut.
+        last, value = _MOST_STRIPS - 1, F.col(axis)
+        passed = sum((value > F.col("cuts")[axis][cut]).cast("int") for cut in range(last))
+        return F.floor(F.when(value == F.col("box")[f"{axis}1"], last).otherwise(passed) / F.col("cuts.stride"))
 
-def _parents(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per parent tile with its ``children``: the name, box and one arbitrary site of each."""
-    draw = F.xxhash64("x", "y")
-    tiles = sites.groupBy(*keys, "parent", "tile").agg(
-        bounding_box().alias("box"), F.min_by("x", draw).alias("x"), F.min_by("y", draw).alias("y")
-    )
-    children = F.collect_list(F.struct("tile", "box", "x", "y")).alias("children")
-    return tiles.groupBy(*keys, "parent").agg(children).withColumnRenamed("parent", "tile")
+    return F.concat("tile", strip("x"), strip("y"), F.lit("/"))
 
 
 @dataclass(frozen=True)
 class Level:
-    """One level of a tree: its parent tiles with their ``children``, of which there are ``size`` in all."""
+    """One level of a tree: the tiles that were cut with their ``children``, of which there are ``size`` in all.
+
+    A child has its ``tile``, its ``box``, one arbitrary site, and tells whether it is a ``leaf``.
+    """
 
     parents: DataFrame
     size: int
 
+    @classmethod
+    def of(cls, survey: DataFrame, keys: Sequence[str], size: int) -> Level:
+        child = F.struct("tile", "box", "x", "y", F.isnull("cuts").alias("leaf"))
+        parents = survey.groupBy(*keys, "parent").agg(F.collect_list(child).alias("children"))
+        return cls(parents.withColumnRenamed("parent", "tile"), size)
+
     def offer(self, visits: DataFrame) -> DataFrame:
-        """Add to each visit the ``children`` of its tile. Near the root all visits share a few tiles."""
+        """Add to each visit the ``children`` of its tile, if it has any. Near the root all visits share a few tiles."""
         return join_summary(visits, self.parents, self.parents.drop("children").columns, at_most=self.size)
 
 
@@ -105,8 +119,7 @@ class Level:
 class TileTree:
     """The ``size`` sites of so many ``maps``, each with its ``tile``, and the tree's ``levels`` from the root down.
 
-    There are no levels when every map fits one tile. A tile that needed no cut is its own only child.
-    The boxes of one map's tiles never overlap.
+    A map that fits one tile keeps the `ROOT_TILE` and is on no level. The boxes of one map's tiles never overlap.
     """
 
     keys: Sequence[str]
@@ -118,32 +131,40 @@ class TileTree:
 
     @classmethod
     def build(cls, sites: DataFrame, keys: Sequence[str], capacity: int, per_spot: int = 1) -> TileTree:
-        """Tile sites that are `at_root`.
+        """Tile sites that are `at_root`. Each level surveys only the tiles that were just made.
 
         No cut can part sites on one spot, so before cutting, a spot is reduced to its first ``per_spot``
         sites in column order. Callers ask for as many as can ever matter to their result.
         """
         if capacity < per_spot:
             raise ValueError(f"A tile of {capacity} sites cannot hold the {per_spot} sites of one spot")
-        tile_key = [*keys, "tile"]
-
-        def measured(tiled: DataFrame) -> tuple[int, int, int]:
-            sizes = tiled.groupBy(tile_key).count()
-            tiles, largest, total = sizes.agg(F.count("*"), F.max("count"), F.sum("count")).first()
-            return tiles, largest or 0, total or 0
-
-        tiles, largest, total = measured(sites)
-        maps, levels = tiles, []
-        if largest > capacity:
-            place = F.row_number().over(Window.partitionBy(*keys, "x", "y").orderBy(*sites.columns))
-            sites = materialize(sites.withColumn("place", place).where(F.col("place") <= per_spot).drop("place"))
-            tiles, largest, total = measured(sites)
-        while largest > capacity:
-            moved = _cut(sites, tile_key, capacity, tiles)
-            sites = moved.drop("parent")
-            tiles, largest, total = measured(sites)
-            levels.append(Level(_parents(moved, keys), tiles))
-        return cls(keys, sites, levels, capacity, total, maps)
+        tile_key, columns = [*keys, "tile"], sites.columns
+
+        def measured(tiles: DataFrame) -> tuple[int, int, int]:
+            return tiles.agg(F.count("*"), F.count_if(F.col("size") > capacity), F.sum("size")).first()
+
+        sizes = sites.groupBy(tile_key).agg(F.count("*").alias("size"))
+        maps, overfull, total = measured(sizes)
+        if not overfull:
+            return cls(keys, sites, [], capacity, total or 0, maps)
+
+        marked = join_summary(sites, sizes.where(F.col("size") > capacity), tile_key, at_most=overfull)
+        place = F.row_number().over(Window.partitionBy(*keys, "x", "y").orderBy(*columns))
+        large = marked.where(F.isnotnull("size")).withColumn("place", place).where(F.col("place") <= per_spot)
+        large = materialize(large.select(*columns, F.lit("").alias("parent")))
+        survey, levels = _survey(large, keys, capacity), []
+        while overfull:
+            cuts = survey.where(F.isnotnull("cuts")).select(*tile_key, "cuts", "box")
+            large = join_summary(large, cuts, tile_key, at_most=overfull).select(
+                *sites.drop("tile").columns,
+                F.when(F.isnotnull("cuts"), F.col("tile")).alias("parent"),
+                once(F.coalesce(_child_tile(), "tile")).alias("tile"),
+            )
+            survey = _survey(large.where(F.isnotnull("parent")), keys, capacity)
+            tiles, overfull, _ = measured(survey)
+            levels.append(Level.of(survey, keys, tiles))
+        small = marked.where(F.isnull("size")).select(columns)
+        return cls(keys, materialize(small.unionByName(large.drop("parent"))), levels, capacity, total, maps)
 
     @property
     def tile_key(self) -> list[str]:

@@ -3,12 +3,13 @@
 A site's cell holds the points that are no nearer to another site of its map. The four corners of the
 map's widened bounding box act as further sites, which makes every cell bounded without clipping it.
 
-1. Each tile traces its own cells against its own sites and the map's corners.
+1. Each tile traces its own cells against its own sites and the map's corners. That finishes a small map.
 2. Another site can change such a cell only if it lies in one of the circles that are centred on the
    cell's corners and pass through its site. A cell whose circles stay inside its tile is final.
 3. The other cells descend the tile tree. On each level they shrink against the site that every child
    shows, and go on only to the children that their circles still reach.
-4. They are clipped by the tiles they arrive at, and the parts of each cell are intersected.
+4. They are clipped by the tiles they arrive at, and the parts of each cell are intersected, a bounded
+   number at a time.
 """
 
 from __future__ import annotations
@@ -21,16 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from cityvane.functions.columns import once
-from cityvane.operators.joins import join_summary
+from cityvane.operators.joins import join_summary, union_all
 from cityvane.session import materialize
 from cityvane.spatial.outline import RING_FIELDS, clip_by_tiles, retrace
 from cityvane.spatial.tiles import (
+    MOST_POOLED,
     ROOT_TILE,
     TILE_CAPACITY,
     Level,
     TileTree,
     at_root,
     bounding_box,
+    in_bounded_groups,
     share_out,
     squared_gap,
     squared_length,
@@ -62,12 +65,17 @@ def _points(entries: Column | str) -> Column:
     return F.transform(entries, lambda entry: _point(entry["x"], entry["y"]))
 
 
+def _radius(edge: Column) -> Column:
+    """The radius of the circle around an edge's corner, widened so that rounding cannot drop a site on its rim."""
+    return F.hypot(edge["dx"], edge["dy"]) * (1 + 1e-9) + 1e-3
+
+
 def _reach() -> Column:
     """The box around the circles in which another site would change a cell."""
     edges = {}
     for axis in "xy":
         for side, extreme, sign in (("0", F.array_min, -1), ("1", F.array_max, 1)):
-            rims = F.transform("ring", lambda edge: edge[f"d{axis}"] + sign * F.hypot(edge["dx"], edge["dy"]))
+            rims = F.transform("ring", lambda edge: edge[f"d{axis}"] + sign * _radius(edge))
             edges[axis + side] = F.col(axis) + extreme(rims)
     return F.struct(*(edge.alias(name) for name, edge in edges.items()))
 
@@ -84,8 +92,7 @@ def _reached_children(cells: DataFrame) -> DataFrame:
     overlaps = across & (box["y0"] <= reach["y1"]) & (reach["y0"] <= box["y1"])
 
     def touched_from(edge: Column) -> Column:
-        dx, dy = edge["dx"], edge["dy"]
-        return squared_gap(F.col("x") + dx, F.col("y") + dy, box) <= squared_length(dx, dy)
+        return F.sqrt(squared_gap(F.col("x") + edge["dx"], F.col("y") + edge["dy"], box)) <= _radius(edge)
 
     offered = cells.withColumn("reach", once(_reach())).withColumn("child", F.explode_outer("children"))
     nearby = offered.drop("children").where(_is_home(box) | overlaps)
@@ -105,7 +112,10 @@ class Diagram:
         self._tree = TileTree.build(self.sites.select(*self.spot_key, "tile"), keys, capacity)
         spot = self.sites.select(self.spot_key).schema
         self._cell_schema = StructType([*spot, StructField("ring", _RING)]).toNullable()
-        self._rings = self._rings_across_tiles() if self._tree.levels else self._rings_of_whole_maps()
+        self._most_pooled = max(2, min(MOST_POOLED, capacity))
+        self._rings = self._own_rings(self._tiles(F.col("tile") == ROOT_TILE), F.col("box"))
+        if self._tree.levels:
+            self._rings = self._rings.unionByName(self._rings_across_tiles())
 
     def cells(self) -> DataFrame:
         """One row per spot with its cell's ``area``, ``perimeter`` and counter-clockwise ``vertices``, in degrees."""
@@ -149,9 +159,9 @@ class Diagram:
         near = shared.join(side("a"), self.spot_key).select(*self.keys, "a", "edge.x", "edge.y")
         return near.join(side("b"), self.spot_key).select(*self.keys, "a", "b")
 
-    def _tiles(self) -> DataFrame:
+    def _tiles(self, chosen: Column) -> DataFrame:
         tree = self._tree
-        spots = share_out(tree.sites, tree.size, *tree.tile_key).groupBy(tree.tile_key)
+        spots = share_out(tree.sites.where(chosen), tree.size, *tree.tile_key).groupBy(tree.tile_key)
         return spots.agg(F.collect_set(F.struct("x", "y")).alias("sites"), bounding_box().alias("box"))
 
     def _own_rings(self, tiles: DataFrame, extent: Column, *carried: str) -> DataFrame:
@@ -168,12 +178,9 @@ class Diagram:
         schema = StructType([*(tiles.schema[name] for name in carried), *self._cell_schema]).toNullable()
         return tiles.select(visitors.alias("visitors"), "sites").mapInArrow(clip_by_tiles, schema)
 
-    def _rings_of_whole_maps(self) -> DataFrame:
-        return self._own_rings(self._tiles(), F.col("box"))
-
     def _rings_across_tiles(self) -> DataFrame:
         extents = self.sites.groupBy(self._tree.tile_key).agg(bounding_box().alias("extent"))
-        under_root = self._tiles().withColumn("tile", F.substring("tile", 1, len(ROOT_TILE)))
+        under_root = self._tiles(F.col("tile") != ROOT_TILE).withColumn("tile", F.substring("tile", 1, len(ROOT_TILE)))
         framed = join_summary(under_root, extents, self._tree.tile_key, at_most=self._tree.maps)
         own = self._own_rings(framed, F.col("extent"), "box")
 
@@ -186,20 +193,30 @@ class Diagram:
         )
         own = materialize(own.select(*self.spot_key, "ring", F.when(~inside, ROOT_TILE).alias("tile")))
 
-        visits = own.where(F.col("tile").isNotNull())
+        visits, arrivals = own.where(F.col("tile").isNotNull()), []
         for level in self._tree.levels:
-            visits = materialize(self._descend(visits, level))
-        away = self._tree.meet(visits.where(~F.col("at_home")).drop("at_home"), ["x", "y"])
-        at_home = visits.where("at_home").select(self._cell_schema.names)
+            reached = materialize(self._descend(visits, level))
+            visits = reached.where(~F.col("leaf"))
+            arrivals.append(reached.where("leaf").drop("leaf"))
+        arrived = union_all(arrivals)
+        away = self._tree.meet(arrived.where(~F.col("at_home")).drop("at_home"), ["x", "y"])
+        at_home = arrived.where("at_home").select(self._cell_schema.names)
         parts = at_home.unionByName(away.mapInArrow(clip_by_tiles, self._cell_schema))
-        pooled = parts.groupBy(self.spot_key).agg(F.flatten(F.collect_list(_points("ring"))).alias("ring"))
-        final = own.where(F.col("tile").isNull()).drop("tile")
-        return final.unionByName(pooled.mapInArrow(retrace, self._cell_schema))
+        most_parts = sum(level.size for level in self._tree.levels)
+        if most_parts > self._most_pooled:
+            most_parts = arrived.groupBy(self.spot_key).count().agg(F.max("count")).first()[0] or 0
+        while most_parts > 1:
+            groups = in_bounded_groups(parts, self.spot_key, [F.xxhash64("ring")], self._most_pooled)
+            pooled = groups.agg(F.flatten(F.collect_list(_points("ring"))).alias("ring")).drop("group")
+            parts, most_parts = pooled.mapInArrow(retrace, self._cell_schema), most_parts / self._most_pooled
+        return own.where(F.col("tile").isNull()).drop("tile").unionByName(parts)
 
     def _descend(self, visits: DataFrame, level: Level) -> DataFrame:
-        by_cell = _reached_children(level.offer(visits)).groupBy(self.spot_key)
+        nearest_first = [squared_gap(F.col("x"), F.col("y"), F.col("child.box")), "child.tile"]
+        reached = _reached_children(level.offer(visits))
+        by_cell = in_bounded_groups(reached, self.spot_key, nearest_first, self._most_pooled)
         pooled = by_cell.agg(F.collect_list("child").alias("children"), F.first("ring").alias("ring"))
         loose = pooled.select("children", *self.spot_key, F.concat(_points("ring"), _points("children")).alias("ring"))
         shrunk = loose.mapInArrow(retrace, StructType([loose.schema["children"], *self._cell_schema]).toNullable())
         at_home = _is_home(F.col("child.box")).alias("at_home")
-        return _reached_children(shrunk).select(*self.spot_key, "ring", "child.tile", at_home)
+        return _reached_children(shrunk).select(*self.spot_key, "ring", "child.tile", "child.leaf", at_home)
