@@ -8,6 +8,9 @@ the end of the page in place of any closing mark, so broken markup costs linear
 from __future__ import annotations
 
 import html
+import re
+from collections.abc import Callable
+from html.entities import html5
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -29,6 +32,10 @@ _ANCHOR = rf"<a{_NAME_END}"
 _HREF = r"href(?=[\s/>=])"
 _OTHER_ATTRIBUTES = rf"(?:[\s/]++|(?!{_HREF})[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+)*+"
 
+# Stands where markup was, so that no entity forms across it. It is markup itself and thus never part of a text.
+_SEAM = "<!>"
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z0-9]+[;=]?))")
+
 
 def _until(stop: str) -> str:
     """Text and markup up to the first place where ``stop`` matches outside tags, comments and scripts."""
@@ -48,6 +55,11 @@ def headings(page: Column, tag: str = "h2") -> Column:
     return F.regexp_extract_all(page, F.lit(_next_heading(tag)), 1)
 
 
+def first_heading(page: Column, tag: str = "h2") -> Column:
+    """The first of `headings`, or null if there is none. The rest of the page is not scanned."""
+    return F.when(page.rlike(_next_heading(tag)), F.regexp_extract(page, _next_heading(tag), 1))
+
+
 def first_anchor(markup: Column) -> Column:
     """The start tag of the first anchor in ``markup``, or the empty text if there is none."""
     return F.regexp_extract(markup, rf"(?is)^{_until(_ANCHOR)}({_ANCHOR}{_TAG_REST})", 1)
@@ -60,23 +72,28 @@ def raw_href(anchor: Column) -> Column:
 
 
 def raw_text(markup: Column) -> Column:
-    """``markup`` without tags, comments, scripts and styles; entities are left as written."""
-    return F.regexp_replace(markup, rf"(?is){_HIDDEN}|{_TAG}", "")
+    """The runs of text between the tags, comments, scripts and styles of ``markup``, for `decoded_text`."""
+    return F.regexp_replace(markup, rf"(?is){_HIDDEN}|{_TAG}", _SEAM)
 
 
-def _unescape(raw: Column) -> Column:
-    def unescape(texts: pa.Array) -> pa.Array:
-        return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+def _decoded(raw: Column, decode: Callable[[str], str]) -> Column:
+    def decode_all(texts: pa.Array) -> pa.Array:
+        return pa.array([text and decode(text) for text in texts.to_pylist()], pa.string())
 
     # Marked so that the optimizer does not run it a second time for a filter on its result.
-    return F.arrow_udf(unescape, StringType()).asNondeterministic()(raw)
+    return F.arrow_udf(decode_all, StringType()).asNondeterministic()(raw)
 
 
 def decoded_text(raw: Column) -> Column:
     """A `raw_text` with its entities decoded and outer white space, no-break spaces included, stripped."""
-    return F.regexp_replace(_unescape(raw), r"(?U)^\s++|(?<!\s)\s++\z", "")
+    joined = _decoded(raw, lambda runs: "".join(map(html.unescape, runs.split(_SEAM))))
+    return F.regexp_replace(joined, r"(?U)^\s++|(?<!\s)\s++\z", "")
 
 
 def decoded_link(raw: Column) -> Column:
-    """A `raw_href` with its entities decoded. A parameter such as ``&copy=1`` is not an entity."""
-    return _unescape(F.regexp_replace(raw, r"&(?=[A-Za-z0-9]++(?!;))", "&amp;"))
+    """A `raw_href` with its entities decoded. A parameter such as ``&copy=1`` or ``&notes`` is not an entity."""
+
+    def character(reference: re.Match) -> str:
+        return html5.get(reference[1], reference[0]) if reference[1] else html.unescape(reference[0])
+
+    return _decoded(raw, lambda link: _REFERENCE.sub(character, link))

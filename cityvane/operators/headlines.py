@@ -50,7 +50,7 @@ def _raw_headlines() -> Column:
 
 
 def _raw_description() -> Column:
-    return markup.raw_text(F.get(markup.headings(F.col("html")), 0))
+    return markup.raw_text(markup.first_heading(F.col("html")))
 
 
 def _description(raw: Column) -> Column:

@@ -89,3 +89,15 @@ def test_headline_lifetimes(spark, data_dir):
         last = max(sightings, key=lambda seen: (seen["run_date"], seen["fetch_id"], -seen["headline_no"]))
         expected.append((*story, len(sightings), min(days), max(days), len(urls), len(titles), last["title"]))
     assert_rows(news.headline_lifetimes(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("href", "inner", "link", "title"),
+    [
+        ("caf&eacute-x", "&not<i>in;</i>", "café-x", "¬in;"),
+        ("?a&copy=1&notes&copy;&#241&#xF1;&eacute", "&am<!-- -->p; <<b>!>", "?a&copy=1&notes©ññé", "&amp; <!>"),
+    ],
+)
+def test_entities_end_where_a_browser_ends_them(spark, href, inner, link, title):
+    found = headlines.extract(_fronts(spark, [f'<h2><a href="{href}">{inner}</a></h2>']))
+    assert_rows(found.select("link", "title"), [(link, title)])
