@@ -12,6 +12,14 @@ from cityvane.operators.sentiment import NEGATIVE_LABEL, POSITIVE_LABEL, Classif
 from cityvane.sources.files import base_name
 
 
+def _verdicts(logits: np.ndarray, windows_per_text: np.ndarray) -> list[tuple[str, float]]:
+    """A label and its probability for each text, from the mean of the logits of its windows."""
+    starts = np.cumsum(windows_per_text) - windows_per_text
+    margins = np.add.reduceat(np.diff(logits.astype(float))[:, 0], starts) / windows_per_text
+    scores = 1 / (1 + np.exp(-np.abs(margins)))
+    return [(NEGATIVE_LABEL if margin < 0 else POSITIVE_LABEL, score) for margin, score in zip(margins, scores)]
+
+
 def onnx_predictor(folder: str, window: int = 512) -> Predictor:
     """A sequence classifier from a local folder with ``model.onnx`` and ``tokenizer.json``.
 
@@ -37,11 +45,7 @@ def onnx_predictor(folder: str, window: int = 512) -> Predictor:
             given.name: np.array([getattr(one, fields[given.name]) + [0] * (width - len(one)) for one in windows])
             for given in model.get_inputs()
         }
-        logits = model.run(None, inputs)[0].astype(float)
-        counts = np.array([len(of_text) for of_text in pieces])
-        margins = np.add.reduceat(logits[:, 1] - logits[:, 0], np.cumsum(counts) - counts) / counts
-        scores = 1 / (1 + np.exp(-np.abs(margins)))
-        return [(NEGATIVE_LABEL if margin < 0 else POSITIVE_LABEL, score) for margin, score in zip(margins, scores)]
+        return _verdicts(model.run(None, inputs)[0], np.array([len(of_text) for of_text in pieces]))
 
     return predict
 
@@ -53,15 +57,25 @@ def onnx_classifier(spark: SparkSession, folder: str, window: int = 512) -> Clas
     return python_classifier(lambda: onnx_predictor(SparkFiles.get(name), window))
 
 
-def transformers_classifier(checkpoint: str) -> Classifier:
-    """A checkpoint run by the optional ``transformers`` package, which the executors must have installed."""
+def transformers_predictor(checkpoint: str, window: int = 512) -> Predictor:
+    """A checkpoint run by the optional ``transformers`` package. Long texts are read as by `onnx_predictor`."""
+    try:
+        from transformers import AutoModelForSequenceClassification, AutoTokenizer
+    except ImportError as error:
+        raise ImportError("Install cityvane[transformers] on the executors, or export the model to ONNX") from error
+    tokenizer = AutoTokenizer.from_pretrained(checkpoint)
+    model = AutoModelForSequenceClassification.from_pretrained(checkpoint).requires_grad_(False)
+
+    def predict(texts: list[str]) -> list[tuple[str, float]]:
+        windows = tokenizer(
+            texts, max_length=window, truncation=True, return_overflowing_tokens=True, padding=True, return_tensors="pt"
+        )
+        owners = np.asarray(windows.pop("overflow_to_sample_mapping"))
+        return _verdicts(np.asarray(model(**windows).logits), np.bincount(owners))
+
+    return predict
 
-    def load() -> Predictor:
-        try:
-            from transformers import pipeline
-        except ImportError as error:
-            raise ImportError("Install cityvane[transformers] on the executors, or export the model to ONNX") from error
-        classify = pipeline("text-classification", model=checkpoint)
-        return lambda texts: [(found["label"], found["score"]) for found in classify(texts, batch_size=len(texts))]
 
-    return python_classifier(load)
+def transformers_classifier(checkpoint: str, window: int = 512) -> Classifier:
+    """A `transformers_predictor`. The executors must have the package installed."""
+    return python_classifier(lambda: transformers_predictor(checkpoint, window))

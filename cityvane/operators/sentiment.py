@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,25 +34,27 @@ def score_titles(articles: DataFrame, classifier: Classifier) -> DataFrame:
 
 
 def python_classifier(load: Callable[[], Predictor], batch_size: int = 64) -> Classifier:
-    """A `Classifier` around a Python model. ``load`` runs in each task, so the model itself is never shipped.
+    """A `Classifier` around a Python model. ``load`` runs once per Python worker; the model is never shipped.
 
     The model sees each distinct text of an Arrow batch once, in groups of similar length, which keeps
     recurring titles cheap and padding short.
     """
 
-    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        predict = None
-        for batch in batches:
-            predict = predict or load()
+    def classify(rows: DataFrame) -> DataFrame:
+        # A worker keeps its copy of a broadcast value from task to task.
+        per_worker = rows.sparkSession.sparkContext.broadcast({})
+
+        def judge(batch: pa.Array) -> pa.Array:
+            if "model" not in per_worker.value:
+                per_worker.value["model"] = load()
             texts = batch.to_pylist()
             distinct = sorted(dict.fromkeys(texts), key=len)
             verdicts = {}
             for start in range(0, len(distinct), batch_size):
                 group = distinct[start : start + batch_size]
-                verdicts.update(zip(group, predict(group), strict=True))
-            yield pa.array([tuple(verdicts[text]) for text in texts], _VERDICT)
+                verdicts.update(zip(group, per_worker.value["model"](group), strict=True))
+            return pa.array([tuple(verdicts[text]) for text in texts], _VERDICT)
 
-    def classify(rows: DataFrame) -> DataFrame:
         verdict = F.arrow_udf(judge, "label string, score double").asNondeterministic()
         return rows.withColumn("verdict", verdict("text")).select(*rows.columns, "verdict.*")
 

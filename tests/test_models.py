@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import math
+import os
+import sys
+import uuid
 from collections import defaultdict
 from datetime import date
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cityvane.models import forecast, rhythms
-from cityvane.models.pretrained import onnx_classifier
+from cityvane.models.pretrained import onnx_classifier, transformers_predictor
 from cityvane.models.title_sentiment import TitleModel
 from cityvane.operators import feeds
-from cityvane.operators.sentiment import score_titles
+from cityvane.operators.sentiment import python_classifier, score_titles
 from cityvane.plans import learning
 from cityvane.plans.defaults import HOLDOUT_START
 from tests import tiny_onnx
@@ -121,3 +125,36 @@ def test_fewer_distinct_curves_than_types(spark, stations):
     lines = [hourly_line(date(2024, 6, 1), estacion=str(station)) for station in range(stations)]
     curves = rhythms.daily_curves(feeds.hourly_keys(table(spark, "hourly_feed", lines)))
     assert_rows(rhythms.cluster_stations(curves), [(station, 24, 1, 0.0) for station in range(stations)])
+
+
+def test_a_transformers_checkpoint_reads_all_windows_of_a_long_title(monkeypatch):
+    """The package is made up for this test: a token is a number, and a window's positive logit is their sum."""
+
+    def tokenize(texts, max_length, return_overflowing_tokens, **_):
+        tokens = [list(map(int, text.split())) for text in texts]
+        cut = [(n, own[at : at + max_length]) for n, own in enumerate(tokens) for at in range(0, len(own), max_length)]
+        return dict(zip(("overflow_to_sample_mapping", "input_ids"), zip(*cut)))
+
+    def model(input_ids):
+        return SimpleNamespace(logits=[(0, sum(window)) for window in input_ids])
+
+    package = SimpleNamespace(
+        AutoTokenizer=SimpleNamespace(from_pretrained=lambda _: tokenize),
+        AutoModelForSequenceClassification=SimpleNamespace(
+            from_pretrained=lambda _: SimpleNamespace(requires_grad_=lambda _: model)
+        ),
+    )
+    monkeypatch.setitem(sys.modules, "transformers", package)
+    found = transformers_predictor("any", window=2)(["1 1 -8", "1"])
+    assert_rows(found, [("LABEL_0", 1 / (1 + math.exp(-3))), ("LABEL_1", 1 / (1 + math.exp(-1)))])
+
+
+def test_a_worker_loads_a_model_once_for_all_its_tasks(spark, tmp_path):
+    def load():
+        (tmp_path / uuid.uuid4().hex).write_text(str(os.getpid()))
+        return lambda texts: [("LABEL_1", 1.0)] * len(texts)
+
+    titles = spark.range(0, 48, 1, 48).select(F.col("id").cast("string").alias("title"))
+    assert len(score_titles(titles, python_classifier(load)).collect()) == 48
+    workers = [path.read_text() for path in tmp_path.iterdir()]
+    assert len(workers) == len(set(workers)) < 48
