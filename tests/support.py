@@ -68,11 +68,15 @@ def _same(found: object, expected: object) -> bool:
     return found == expected
 
 
+def _hashable(value: object) -> object:
+    return tuple(value) if isinstance(value, list) else value
+
+
 def assert_rows(found: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order; floats may differ by rounding, everything else must be equal."""
     if isinstance(found, DataFrame):
         found = zip(*(column.to_pylist() for column in found.toArrow().columns))
-    found, expected = list(map(tuple, found)), list(map(tuple, expected))
+    found, expected = ([tuple(map(_hashable, row)) for row in rows] for rows in (found, expected))
     unmatched = Counter(found)
     unmatched.subtract(expected)
     extra, missing = (sorted(side.elements(), key=_order) for side in (+unmatched, -unmatched))
