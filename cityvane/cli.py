@@ -8,12 +8,13 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cityvane import schemas
 from cityvane.functions import links
-from cityvane.jobs import fetching, landing, maintenance, weekly_facts, weekly_news
+from cityvane.jobs import fetching, landing, maintenance, serving, weekly_facts, weekly_news
 from cityvane.jobs.collection import NewsCollection
+from cityvane.jobs.relational import RelationalWarehouse
 from cityvane.jobs.warehouse import Mode, Warehouse
 from cityvane.models.pretrained import onnx_classifier, transformers_classifier
 from cityvane.models.title_sentiment import TitleModel
@@ -25,9 +26,10 @@ from cityvane.session import build_session
 from cityvane.sources.database import Database, copy_tables
 from cityvane.sources.delimited import Dialect, read_by_header
 from cityvane.sources.tables import Tables
-from cityvane.sources.web import http_transport
+from cityvane.sources.web import http_file_transport, http_transport
+from cityvane.sources.zones import raw_files
 from cityvane.streaming.districts import DistrictMeans
-from cityvane.streaming.facts import ingest_facts
+from cityvane.streaming.facts import follow_raw_zone, ingest_facts
 from cityvane.streaming.news import Stories, upsert_articles
 from cityvane.streaming.readings import AlertLog, LatestReadings, WeeklyCompleteness
 from cityvane.streaming.runner import Run
@@ -50,6 +52,11 @@ def _link_rules(text: str) -> links.LinkRules:
     return {journal: _LINK_STYLES[style] for journal, style in styles.items()}
 
 
+def _metric(text: str) -> tuple[str, str]:
+    feed, code = text.split(":", 1)
+    return feed, code
+
+
 # A command's options are its function's parameters; this is what each of them means.
 _OPTIONS = {
     "feed": {"choices": schemas.HOURLY_FEEDS},
@@ -68,6 +75,11 @@ _OPTIONS = {
     "run_date": {**_DAY, "help": "the day of the run"},
     "first_week": {**_DAY, "help": "a day of the first week"},
     "last_week": {**_DAY, "help": "a day of the last week"},
+    "as_of": {**_DAY, "help": "today; a week that has not ended before it is left for later"},
+    "day": {**_DAY, "help": "the day to show"},
+    "metric": {"type": _metric, "metavar": "FEED:CODE", "help": "the metric, as in air:3"},
+    "station": {"help": "the exact name of a station on that day's map"},
+    **{feed: {"metavar": "URL", "help": f"the address of the {feed} file"} for feed in fetching.PUBLISHED_FILES},
     "mode": {"choices": [mode.value for mode in Mode], "help": "what to do about bad rows"},
     "adopt_facts": {"action": "store_true", "help": "start from the fact_measure among the tables"},
     "model": {"help": "saved:FOLDER, onnx:FOLDER or transformers:CHECKPOINT"},
@@ -92,6 +104,13 @@ def _classifier(spark: SparkSession, model: str) -> Classifier:
     return loaders[kind](location)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show()
+
+
 def land_hourly(spark, feed, source, raw, run_date=None):
     """Land a published air or weather file; without a run date, files are dated by their paths."""
     return landing.land_hourly_feed(spark, feed, source, raw, run_date)
@@ -107,9 +126,19 @@ def land_districts(spark, tables, raw, run_date=None):
     return landing.land_district_weather(Tables(spark, tables)["district_responses"], raw, run_date)
 
 
-def land_news(spark, tables, raw, run_date=None, journals=links.JOURNALS):
-    """Land the new headlines on the fetched front pages, with their descriptions."""
-    return landing.land_news(Tables(spark, tables)["news_pages"], raw, run_date, journals)
+def land_news(spark, raw, tables=None, run_date=None, journals=links.JOURNALS):
+    """Land the new headlines, with their descriptions, from the pages in the raw zone or among the tables."""
+    if tables:
+        pages = Tables(spark, tables)["news_pages"]
+    else:
+        pages = raw_files(spark, raw, "pages").read(run_date and [run_date], required=True)
+    return landing.land_news(pages, raw, run_date, journals)
+
+
+def fetch_feeds(spark, raw, run_date, air=None, weather=None, noise=None):
+    """Download the published air, weather and noise files and land those that arrive."""
+    urls = {feed: url for feed, url in (("air", air), ("weather", weather), ("noise", noise)) if url}
+    return fetching.fetch_published_feeds(spark, urls, http_file_transport(), raw, run_date)
 
 
 def fetch_districts(spark, districts, endpoint, raw, run_date):
@@ -121,10 +150,10 @@ def fetch_districts(spark, districts, endpoint, raw, run_date):
 
 
 def fetch_news(spark, front_pages, raw, run_date, journals=links.JOURNALS):
-    """Fetch the front pages and the day's articles, and land them."""
+    """Fetch the front pages and the day's articles, store them and land their headlines."""
     wanted = read_by_header(spark, [front_pages], schemas.text_schema("journal", "url"), Dialect())
-    pages = fetching.fetch_news_pages(wanted, run_date, http_transport(), journals)
-    return landing.land_news(pages, raw, run_date, journals)
+    landing.land_pages(fetching.fetch_news_pages(wanted, run_date, http_transport(), journals), raw, run_date)
+    return landing.land_news(raw_files(spark, raw, "pages").read([run_date]), raw, run_date, journals)
 
 
 def land_history(spark, tables, raw):
@@ -150,10 +179,16 @@ def load_week(spark, rich, warehouse, run_date, mode=Mode.STRICT.value):
     return weekly_facts.load_week(rich, Warehouse(spark, warehouse), run_date, mode)
 
 
-def catch_up(spark, tables, raw, rich, warehouse, first_week, last_week):
-    """Transform and load the weeks of a range that the warehouse lacks."""
+def catch_up(spark, tables, raw, rich, warehouse, first_week, last_week, as_of):
+    """Transform and load the finished weeks of a range that the warehouse lacks."""
     crosswalks = crosswalks_of(Tables(spark, tables))
-    return weekly_facts.catch_up(raw, rich, Warehouse(spark, warehouse), crosswalks, first_week, last_week)
+    return weekly_facts.catch_up(raw, rich, Warehouse(spark, warehouse), crosswalks, first_week, last_week, as_of)
+
+
+def restate_weeks(spark, tables, raw, warehouse, first_week, last_week):
+    """Rebuild loaded weeks from their raw files with the crosswalks as they are now."""
+    crosswalks = crosswalks_of(Tables(spark, tables))
+    return weekly_facts.restate_weeks(raw, Warehouse(spark, warehouse), crosswalks, first_week, last_week)
 
 
 def backfill_noise(spark, tables, warehouse):
@@ -169,10 +204,21 @@ def compact_warehouse(spark, warehouse):
 
 
 def copy_warehouse(spark, warehouse, url):
-    """Copy the star schema to a relational database, replacing its three tables there."""
+    """Copy the star schema to a relational database, replacing the rows of its three tables there."""
     stored = Warehouse(spark, warehouse)
     star = {"dim_metric": stored.metrics(), "dim_station": stored.stations(), "fact_measure": stored.facts()}
-    copy_tables(Database(url), star)
+    copy_tables(Database(spark, url), star)
+
+
+def create_database(spark, tables, url):
+    """Set up the star schema with its keys and rules in a relational database, or add new stations and metrics."""
+    given = Tables(spark, tables)
+    RelationalWarehouse(Database(spark, url)).create(given["dim_metric"], given["dim_station"])
+
+
+def append_week(spark, rich, url, run_date, mode=Mode.STRICT.value):
+    """Check a transformed week and append it to the relational database, once."""
+    return RelationalWarehouse(Database(spark, url)).append_week(rich, run_date, mode)
 
 
 def train_sentiment(spark, collection, output):
@@ -195,8 +241,14 @@ def load_news(spark, rich, collection, run_date):
     weekly_news.load_week(rich, NewsCollection(spark, collection), run_date)
 
 
-def stream_facts(spark, tables, inbox, warehouse, checkpoint, every=None):
-    """Load arriving deliveries into the warehouse."""
+def stream_facts(spark, tables, raw, warehouse, checkpoint, every=None):
+    """Keep the warehouse in step with the raw zone; a day that is landed again replaces its facts."""
+    crosswalks = crosswalks_of(Tables(spark, tables))
+    follow_raw_zone(raw, Warehouse(spark, warehouse), crosswalks, Run(checkpoint, every)).awaitTermination()
+
+
+def stream_deliveries(spark, tables, inbox, warehouse, checkpoint, every=None):
+    """Load deliveries that arrive as Parquet files into the warehouse."""
     crosswalks = crosswalks_of(Tables(spark, tables))
     ingest_facts(inbox, Warehouse(spark, warehouse), crosswalks, Run(checkpoint, every)).awaitTermination()
 
@@ -214,20 +266,38 @@ def stream_table(spark, kind, tables, inbox, table, checkpoint, every=None):
     live.follow(inbox, *lookups, Run(checkpoint, every)).awaitTermination()
 
 
+def show_map(spark, warehouse, metric, day, output=None):
+    """Each reporting station's cell, value and colour for one metric and day of the warehouse."""
+    _deliver(serving.metric_map(Warehouse(spark, warehouse), metric, day), output)
+
+
+def show_history(spark, warehouse, metric, day, station, output=None):
+    """The whole history of a metric at a station picked on the map, oldest first."""
+    _deliver(serving.station_history(Warehouse(spark, warehouse), metric, day, station), output)
+
+
+def show_news(spark, collection, day, output=None):
+    """One day's articles of the collection."""
+    _deliver(serving.news_page(NewsCollection(spark, collection), day), output)
+
+
+def show_quarantine(spark, warehouse, first_week, last_week, output=None):
+    """The rows that the loads of a range of weeks set aside, with their reasons."""
+    _deliver(weekly_facts.quarantined(Warehouse(spark, warehouse), first_week, last_week), output)
+
+
 def query(spark, name, tables, output=None):
     """Run a named query, and show its first rows or write all of them as Parquet."""
-    rows = named_queries()[name](spark, tables)
-    if output:
-        rows.write.parquet(output)
-    else:
-        rows.show()
+    _deliver(named_queries()[name](spark, tables), output)
 
 
 COMMANDS: Sequence[Callable] = (
-    *(land_hourly, land_noise, land_districts, land_news, fetch_districts, fetch_news, land_history),
-    *(create_warehouse, transform_week, load_week, catch_up, backfill_noise, compact_warehouse, copy_warehouse),
+    *(land_hourly, land_noise, land_districts, land_news, fetch_feeds, fetch_districts, fetch_news, land_history),
+    *(create_warehouse, transform_week, load_week, catch_up, restate_weeks, backfill_noise, compact_warehouse),
+    *(copy_warehouse, create_database, append_week),
     *(create_collection, train_sentiment, score_news, load_news),
-    *(stream_facts, stream_news, stream_table, query),
+    *(stream_facts, stream_deliveries, stream_news, stream_table),
+    *(show_map, show_history, show_news, show_quarantine, query),
 )
 
 

@@ -44,6 +44,13 @@ def number(text: Column | str) -> Column:
     return F.when(fits(text, NUMBER), text.try_cast(READING.simpleString()))
 
 
+def json_number(entry: Column) -> Column:
+    """A JSON number by its value, rounded to six decimals, or a JSON string that is a `number`."""
+    written = entry.cast("string")
+    is_readable = fits(written, NUMBER) | (F.schema_of_variant(entry) != "STRING")
+    return F.when(is_readable, written.try_cast(READING.simpleString()))
+
+
 def sum_of_numbers(texts: Sequence[str]) -> Column:
     """The sum of text columns, or null unless every one of them is a `number`."""
     total = reduce(operator.add, (F.col(text).try_cast(READING.simpleString()) for text in texts))

@@ -1,21 +1,105 @@
-"""The nightly requests. Their results have the shape that the landing jobs take."""
+"""The nightly requests, sent through a transport that the caller supplies and repeated if they fail."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityvane.functions.calendar import date_in_name, stamp_of
 from cityvane.functions.links import JOURNALS, LinkRules
+from cityvane.jobs import landing
 from cityvane.operators import feeds, headlines
-from cityvane.sources.web import Transport, fetch_urls
+from cityvane.session import run_together, scratch_folder
+from cityvane.sources import published
+from cityvane.sources.delimited import Dialect, MissingColumns
+from cityvane.sources.web import FileTransport, Retries, Transport, download_files, fetch_urls
 
+log = logging.getLogger(__name__)
 
-def fetch_district_weather(districts: DataFrame, endpoint: str, run_date: date, transport: Transport) -> DataFrame:
+PUBLISHED_FILES = {"air": published.HOURLY_FILE, "weather": published.HOURLY_FILE, "noise": published.NOISE_FILE}
+
+
+class Download(NamedTuple):
+    """How the request for one feed's file of one run ended. ``error`` tells why it was not landed, if so."""
+
+    feed: str
+    run_date: date
+    attempts: int
+    http_status: int | None
+    error: str | None
+
+
+def _land_downloads(
+    spark: SparkSession, folder: str, raw_dir: str, dialect: Dialect, downloads: list[Download]
+) -> list[Download]:
+    """Land the files of one feed that arrived. A file that is not the feed's at all counts as a failed download."""
+    days = sorted(download.run_date for download in downloads if not download.error)
+    try:
+        if downloads[0].feed == "noise":
+            for day in days:
+                landing.land_noise_feed(spark, f"{folder}/day={stamp_of(day)}", raw_dir, day, dialect=dialect)
+        elif days:
+            only_day = days[0] if len(days) == 1 else None
+            landing.land_hourly_feed(spark, downloads[0].feed, folder, raw_dir, only_day, dialect)
+    except (MissingColumns, FileNotFoundError) as error:
+        return [download._replace(error=download.error or str(error)) for download in downloads]
+    return downloads
+
+
+def fetch_published_archive(
+    spark: SparkSession,
+    urls: Mapping[tuple[str, date], str],
+    transport: FileTransport,
+    raw_dir: str,
+    retries: Retries = Retries(),
+    dialects: Mapping[str, Dialect] = PUBLISHED_FILES,
+) -> list[Download]:
+    """Download and land the ``air``, ``weather`` and ``noise`` files of any run dates, given by feed and date.
+
+    A download that keeps failing lands nothing, leaves the earlier files as they are and stops no other feed.
+    """
+    folder, by_feed = scratch_folder(spark, "downloads"), {feed: [] for feed, _ in urls}
+    wanted = [(feed, stamp_of(day), url) for (feed, day), url in urls.items()]
+    requests = spark.createDataFrame(wanted, "feed string, day string, url string")
+    outcomes = download_files(requests, transport, folder, ["feed", "day"], retries)
+    for feed, day, attempts, status, error in outcomes.collect():
+        refusal = None if status == headlines.HTTP_OK else f"HTTP status {status}"
+        by_feed[feed].append(Download(feed, date_in_name(day), attempts, status, error or refusal))
+    landings = [
+        partial(_land_downloads, spark, f"{folder}/feed={feed}", raw_dir, dialects[feed], downloads)
+        for feed, downloads in by_feed.items()
+    ]
+    report = sorted(download for downloads in run_together(spark, *landings) for download in downloads)
+    for failed in (download for download in report if download.error):
+        log.warning("The %s file of %s was not landed: %s", failed.feed, failed.run_date, failed.error)
+    return report
+
+
+def fetch_published_feeds(
+    spark: SparkSession,
+    urls: Mapping[str, str],
+    transport: FileTransport,
+    raw_dir: str,
+    run_date: date,
+    retries: Retries = Retries(),
+) -> list[Download]:
+    """`fetch_published_archive` for one night, with the URL of each feed."""
+    return fetch_published_archive(spark, {(feed, run_date): urls[feed] for feed in urls}, transport, raw_dir, retries)
+
+
+def fetch_district_weather(
+    districts: DataFrame, endpoint: str, run_date: date, transport: Transport, retries: Retries = Retries()
+) -> DataFrame:
     """Ask the weather service about every district; a failed call has a null ``body``."""
     requests = feeds.district_requests(districts, endpoint, run_date)
-    return requests.join(fetch_urls(requests.select("url"), transport), "url").select(
+    return requests.join(fetch_urls(requests.select("url"), transport, retries), "url").select(
         F.xxhash64("district", "url").alias("response_id"),
         "district",
         F.lit(run_date).alias("file_date"),
@@ -24,22 +108,28 @@ def fetch_district_weather(districts: DataFrame, endpoint: str, run_date: date,
 
 
 def fetch_news_pages(
-    front_pages: DataFrame, run_date: date, transport: Transport, rules: LinkRules = JOURNALS
+    front_pages: DataFrame,
+    run_date: date | None,
+    transport: Transport,
+    rules: LinkRules = JOURNALS,
+    retries: Retries = Retries(),
+    prepare: Callable[[DataFrame], DataFrame] = lambda requests: requests,
 ) -> DataFrame:
-    """Fetch front pages, given by ``journal`` and ``url``, and then only the articles of ``run_date`` on them."""
-
-    def fetched(wanted: DataFrame, kind: str) -> DataFrame:
-        distinct = wanted.groupBy("url").agg(F.min("journal").alias("journal"))
-        return distinct.join(fetch_urls(distinct, transport), "url").select(
-            F.xxhash64(F.lit(kind), "url").alias("fetch_id"),
-            F.lit(run_date).alias("run_date"),
-            F.lit(kind).alias("page_kind"),
-            "journal",
-            "url",
-            "http_status",
-            F.col("body").alias("html"),
-        )
-
-    fronts = fetched(front_pages, "front")
-    links = headlines.of_the_day(headlines.extract(fronts, rules)).select("journal", F.col("link").alias("url"))
-    return fronts.unionByName(fetched(links, "article"))
+    """Fetch front pages, given by ``journal`` and ``url``, and then once each the articles of ``run_date`` on them.
+
+    Without ``run_date`` each front page names its own. A front page is requested again after any failure, an article
+    only if no answer came. ``prepare`` may add columns that the transport needs, such as tokens, to the requests.
+    """
+    if run_date:
+        front_pages = front_pages.withColumn("run_date", F.lit(run_date))
+
+    def fetched(wanted: DataFrame, kind: str, retries: Retries) -> DataFrame:
+        requests = wanted.groupBy("run_date", "url").agg(F.min("journal").alias("journal"))
+        responses = fetch_urls(prepare(requests), transport, retries, requests.columns)
+        html = F.when(F.col("http_status") == headlines.HTTP_OK, F.col("body"))
+        page = {"fetch_id": F.xxhash64(F.lit(kind), "run_date", "url"), "page_kind": F.lit(kind), "html": html}
+        return responses.withColumns(page).drop("body")
+
+    fronts = fetched(front_pages, "front", retries)
+    links = headlines.of_the_day(headlines.extract(fronts, rules)).withColumn("url", F.col("link"))
+    return fronts.unionByName(fetched(links, "article", replace(retries, after_refusal=False)))

@@ -86,6 +86,12 @@ def land_district_weather(responses: DataFrame, raw_dir: str, run_date: date | N
     return _land_with_report(responses.sparkSession, outputs, raw_dir, run_date)
 
 
+def land_pages(pages: DataFrame, raw_dir: str, run_date: date | None = None) -> Landed:
+    """Store fetched pages as ``pages``, which `land_news` can read, and report the lost ones in ``failed_pages``."""
+    lost = pages.where(~F.col("http_status").eqNullSafe(headlines.HTTP_OK))
+    return _land_with_report(pages.sparkSession, {"pages": pages, "failed_pages": lost}, raw_dir, run_date)
+
+
 def land_news(pages: DataFrame, raw_dir: str, run_date: date | None = None, rules: LinkRules = JOURNALS) -> Landed:
     """Land the day's articles from fetched pages, and report lost front pages in ``failed_front_pages``."""
     if run_date:

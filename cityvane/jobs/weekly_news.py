@@ -39,9 +39,13 @@ def load_week(rich_dir: str, collection: NewsCollection, run_date: date, extra_f
     collection.upsert(scored.read([week_end], required=True).drop("week_end"), week_end.isoformat())
 
 
+def due_runs(spark: SparkSession, raw_dir: str) -> list[date]:
+    """The Mondays that load the weeks with landed articles, oldest first."""
+    return sorted({load_day(day) for day in raw_files(spark, raw_dir, "news").days()})
+
+
 def load_all_weeks(raw_dir: str, rich_dir: str, collection: NewsCollection, classifier: Classifier) -> None:
     """Score and upsert every week that has landed articles, oldest first."""
-    spark = collection.spark
-    for run_date in sorted({load_day(day) for day in raw_files(spark, raw_dir, "news").days()}):
-        score_week(spark, raw_dir, rich_dir, run_date, classifier)
+    for run_date in due_runs(collection.spark, raw_dir):
+        score_week(collection.spark, raw_dir, rich_dir, run_date, classifier)
         load_week(rich_dir, collection, run_date)

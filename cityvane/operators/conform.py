@@ -50,9 +50,9 @@ class Crosswalks:
         with_station = coded.join(stations, ["feed", "station_code"], how)
         return with_station.join(self.metric_codes(), ["feed", "metric_code"], how)
 
-    def facts(self, coded: DataFrame) -> DataFrame:
+    def facts(self, coded: DataFrame, *carry: str) -> DataFrame:
         """Coded measures as facts. An unknown code gives a null id, which the load then reports."""
-        return self.identify(coded).select(*WEEKLY_FACTS.names)
+        return self.identify(coded).select(*WEEKLY_FACTS.names, *carry)
 
 
 def with_codes(lines: DataFrame) -> DataFrame:
@@ -80,9 +80,9 @@ def _coded(rows: DataFrame, feed: Column, station_code: str, *carry: str) -> Dat
     )
 
 
-def hourly_measures(lines: DataFrame) -> DataFrame:
+def hourly_measures(lines: DataFrame, *carry: str) -> DataFrame:
     """One coded measure per typed air or weather line, which names its ``feed``."""
-    return _coded(with_codes(lines).withColumn("measure", mean_of_hours(lines)), F.col("feed"), "station_code")
+    return _coded(with_codes(lines).withColumn("measure", mean_of_hours(lines)), F.col("feed"), "station_code", *carry)
 
 
 def noise_measures(lines: DataFrame, *carry: str) -> DataFrame:
@@ -92,24 +92,25 @@ def noise_measures(lines: DataFrame, *carry: str) -> DataFrame:
     return _coded(levels, F.lit("noise"), "nmt", *carry)
 
 
-def district_measures(hours: DataFrame, per_file: bool = False) -> DataFrame:
-    """Six coded measures per district and day, pooled over all deliveries or kept apart ``per_file``."""
+def district_measures(hours: DataFrame, *carry: str) -> DataFrame:
+    """Six coded measures per district and day, pooled over all hours that agree in the columns to ``carry``."""
     day = F.col("obs_time").cast("date").alias("measure_date")
-    means = hours.groupBy("district", day, *(["file_date"] if per_file else [])).agg(
+    means = hours.groupBy("district", day, *carry).agg(
         *(F.coalesce(exact_mean(name), F.lit(0)).alias(name) for name in DISTRICT_VARIABLES)
     )
-    variables = means.unpivot(["district", "measure_date"], list(DISTRICT_VARIABLES), "metric_code", "measure")
-    return _coded(variables, F.lit("district"), "district")
+    variables = means.unpivot(["district", "measure_date", *carry], list(DISTRICT_VARIABLES), "metric_code", "measure")
+    return _coded(variables, F.lit("district"), "district", *carry)
 
 
-def daily_facts(feeds: Mapping[str, DataFrame], crosswalks: Crosswalks) -> DataFrame:
-    """The facts of any of the four feeds, given by name as typed rows. Only district hours are shuffled."""
+def coded_measures(feed: str, rows: DataFrame, *carry: str) -> DataFrame:
+    """The coded measures of one feed's typed rows."""
+    if feed == "noise":
+        return noise_measures(rows, *carry)
+    if feed == "district":
+        return district_measures(rows, *carry)
+    return hourly_measures(rows.withColumn("feed", F.lit(feed)), *carry)
 
-    def measures(feed: str, rows: DataFrame) -> DataFrame:
-        if feed == "noise":
-            return noise_measures(rows)
-        if feed == "district":
-            return district_measures(rows)
-        return hourly_measures(rows.withColumn("feed", F.lit(feed)))
 
-    return crosswalks.facts(union_all(measures(feed, rows) for feed, rows in feeds.items()))
+def daily_facts(feeds: Mapping[str, DataFrame], crosswalks: Crosswalks, *carry: str) -> DataFrame:
+    """The facts of any of the four feeds, given by name as typed rows. Only district hours are shuffled."""
+    return crosswalks.facts(union_all(coded_measures(feed, rows, *carry) for feed, rows in feeds.items()), *carry)

@@ -16,7 +16,8 @@ from cityvane.schemas import DISTRICT_VARIABLES, HOURS, NOISE_LEVELS
 SERVICE_DELAY_DAYS = 2
 
 _SERIES = ("time", *DISTRICT_VARIABLES)
-_HOURLY_OBJECT = f"struct<{', '.join(f'{name}: array<string>' for name in _SERIES)}>"
+_RESPONSE = f"struct<hourly: struct<{', '.join(f'{name}: variant' for name in _SERIES)}>, seal: long>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def hourly_keys(published: DataFrame) -> DataFrame:
@@ -53,35 +54,47 @@ def noise_stations(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_body() -> Column:
-    # Spark stops reading after one JSON value; inside brackets, text that trails it is an error as well.
-    return F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+def _sealed_body(element: str) -> Column:
+    """The body and a seal after it, parsed as a JSON array of ``element``.
 
+    Spark stops reading after one JSON value. Only if the body is exactly one value is the seal the second element.
+    """
+    sealed = F.concat(F.lit("["), "body", F.lit(',{"seal":'), F.xxhash64("body"), F.lit("}]"))
+    return F.from_json(sealed, f"array<{element}>", _STRICT_JSON)
 
-def _hourly_object(body: Column) -> Column:
-    return F.try_variant_get(body, "$[0].hourly", _HOURLY_OBJECT)
+
+def _hourly_arrays() -> Column:
+    """A struct of the entries of each series, or null unless the body is valid JSON with an ``hourly`` object."""
+
+    def arrays(values: Column) -> Column:
+        hourly = F.get(values, 0).hourly
+        entries = (hourly[name].try_cast("array<variant>").alias(name) for name in _SERIES)
+        return F.when(F.get(values, 1).seal == F.xxhash64("body"), F.struct(*entries))
+
+    return F.transform(F.array(_sealed_body(_RESPONSE)), arrays)[0]
 
 
 def district_hours(responses: DataFrame) -> DataFrame:
     """One row per entry of each response's time array, with the variables found at the same position."""
     origin = ["file_date", "district"]
     # Unpacked by a generator, the body is parsed once and not once for each array.
-    series = responses.select(*origin, F.inline(F.array(_hourly_object(_parsed_body()))))
-    zipped = F.arrays_zip(*(F.coalesce(name, F.array().cast("array<string>")).alias(name) for name in _SERIES))
+    series = responses.select(*origin, F.inline(F.array(_hourly_arrays())))
+    zipped = F.arrays_zip(*(F.coalesce(name, F.array().cast("array<variant>")).alias(name) for name in _SERIES))
     hours = series.select(*origin, F.inline(F.slice(zipped, 1, F.array_size("time"))))
-    values = [text.number(name).alias(name) for name in DISTRICT_VARIABLES]
-    return hours.select(*origin, text.iso_minute("time").alias("obs_time"), *values)
+    values = [text.json_number(F.col(name)).alias(name) for name in DISTRICT_VARIABLES]
+    return hours.select(*origin, text.iso_minute(F.col("time").cast("string")).alias("obs_time"), *values)
 
 
 def failed_districts(responses: DataFrame) -> DataFrame:
     """The responses that hold no hours, with the reason."""
+    seal = F.get_json_object(F.get(_sealed_body("string"), 1), "$.seal")
     reason = (
-        F.when(text.blank_to_null(F.trim("body")).isNull(), "no_body")
-        .when(F.col("parsed").isNull(), "invalid_json")
-        .when(F.try_variant_get("parsed", "$[0].hourly.time[0]", "variant").isNull(), "no_hours")
+        F.when(F.array_size(_hourly_arrays().time) > 0, None)
+        .when(text.blank_to_null(F.trim("body")).isNull(), "no_body")
+        .when(seal == F.xxhash64("body").cast("string"), "no_hours")
+        .otherwise("invalid_json")
     )
-    parsed = responses.withColumn("parsed", once(_parsed_body()))
-    return parsed.select("file_date", "response_id", "district", reason.alias("reason")).dropna(subset="reason")
+    return responses.select("file_date", "response_id", "district", once(reason).alias("reason")).dropna(subset="reason")
 
 
 def request_url(endpoint: str, run_date: Column) -> Column:

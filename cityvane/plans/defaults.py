@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from urllib.parse import urlparse
+
+from pyspark.sql import SparkSession
 
 from cityvane.operators.conform import Crosswalks
 from cityvane.operators.facts import find_metric_id
+from cityvane.session import is_local, scratch_folder
+from cityvane.sources.database import Database
 from cityvane.sources.tables import Tables
 
 # Well-known metrics, by feed and code.
@@ -26,9 +31,13 @@ NOISE_MAP_DAY = date(2024, 3, 1)
 # Models learn from the days before this one and are judged on the rest.
 HOLDOUT_START = date(2024, 5, 13)
 WEEKLY_RUN_DATE = date(2024, 6, 3)
+NEWLY_LOADED_DAY = date(2024, 5, 29)
+ALL_WEEKS = (date(1900, 1, 1), date(9998, 12, 31))
 REQUEST_RUN_DATE = date(2024, 6, 17)
 WEATHER_ENDPOINT = "https://weather.example/v1/archive"
 
+DATABASE_SETTING = "spark.cityvane.database.url"
+
 
 def crosswalks_of(tables: Tables) -> Crosswalks:
     """The crosswalks among the tables."""
@@ -38,3 +47,14 @@ def crosswalks_of(tables: Tables) -> Crosswalks:
 def metric_id_of(tables: Tables, metric: tuple[str, str]) -> int | None:
     """The id of a metric given by feed and code."""
     return find_metric_id(tables["dim_metric"], *metric)
+
+
+def configured_database(spark: SparkSession) -> Database:
+    """The database named in the session. A local session on a local folder falls back to Spark's embedded one."""
+    if url := spark.conf.get(DATABASE_SETTING, None):
+        return Database(spark, url)
+    folder = urlparse(scratch_folder(spark, "database"))
+    if not is_local(spark) or folder.scheme not in ("", "file"):
+        raise RuntimeError(f"Set {DATABASE_SETTING} to a database that all executors can reach")
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder.path}.log")
+    return Database(spark, f"jdbc:derby:{folder.path};create=true")

@@ -91,13 +91,7 @@ def rejected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REJECTED_FACTS_SQL = f"""
-SELECT feed, metric_id, station_id, measure, measure_date,
-       concat_ws(',', CASE WHEN metric_id IS NULL THEN 'metric_null' END,
-                 CASE WHEN station_id IS NULL THEN 'station_null' END,
-                 CASE WHEN measure IS NULL THEN 'measure_null' END,
-                 CASE WHEN measure_date IS NULL THEN 'date_null' END,
-                 CASE WHEN abs(measure) >= 100000000 THEN 'measure_overflow' END,
-                 CASE WHEN station_id NOT IN (SELECT station_id FROM dim_station) THEN 'station_orphan' END) AS reasons
+SELECT feed, metric_id, station_id, measure, measure_date, {sql.BROKEN_RULES} AS reasons
 FROM {sql.conformed()} WHERE NOT {sql.IS_GOOD_FACT}
 """
 

@@ -23,6 +23,12 @@ def number(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, {shape}) THEN trim({text})::DECIMAL(18,6) END"
 
 
+def json_number(entry: str) -> str:
+    """An entry of a JSON array as a number."""
+    content = f"({entry} ->> '$')"
+    return f"if(json_type({entry}) = 'VARCHAR', {number(content)}, try_cast({content} AS DECIMAL(18,6)))"
+
+
 def level(text: str) -> str:
     """A number of the noise feed."""
     return number(f"replace({text}, ',', '.')")
@@ -89,14 +95,14 @@ NOISE_LINES = f"""(
 
 _RESPONSE_ARRAYS = each(
     ["time", *DISTRICT_VARIABLES],
-    lambda name: f"json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.hourly.{name}[*]')",
+    lambda name: f"json_extract(CASE WHEN json_valid(body) THEN body END, '$.hourly.{name}[*]')",
 )
 
 DISTRICT_HOURS = f"""(
     SELECT file_date, district,
-           CASE WHEN regexp_full_match(time[i], '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d')
-                THEN try_strptime(time[i], '%Y-%m-%dT%H:%M') END AS obs_time,
-           {each(DISTRICT_VARIABLES, lambda name: number(f"{name}[i]"))}
+           CASE WHEN regexp_full_match(time[i] ->> '$', '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d')
+                THEN try_strptime(time[i] ->> '$', '%Y-%m-%dT%H:%M') END AS obs_time,
+           {each(DISTRICT_VARIABLES, lambda name: json_number(f"{name}[i]"))}
     FROM (SELECT *, unnest(generate_series(1, len(time))) AS i
           FROM (SELECT file_date, district, {_RESPONSE_ARRAYS} FROM district_responses))
 )"""
@@ -138,6 +144,14 @@ IS_GOOD_FACT = """coalesce(
     metric_id IS NOT NULL AND measure_date IS NOT NULL AND abs(measure) < 100000000
     AND station_id IN (SELECT station_id FROM dim_station), false)"""
 
+BROKEN_RULES = """concat_ws(',',
+    CASE WHEN metric_id IS NULL THEN 'metric_null' END,
+    CASE WHEN station_id IS NULL THEN 'station_null' END,
+    CASE WHEN measure IS NULL THEN 'measure_null' END,
+    CASE WHEN measure_date IS NULL THEN 'date_null' END,
+    CASE WHEN station_id NOT IN (SELECT station_id FROM dim_station) THEN 'station_orphan' END,
+    CASE WHEN abs(measure) >= 100000000 THEN 'measure_overflow' END)"""
+
 
 def upserted(batch: str, fields: Iterable[str], order: str) -> str:
     """``news_store`` after an upsert of the ``fields`` of ``batch``, whose later rows by ``order`` win."""

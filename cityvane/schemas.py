@@ -59,6 +59,8 @@ LANDED_HOURLY = schema(
 LANDED_NOISE = schema(landed_on=DAY, nmt=CODE, tipo=TEXT, **dict.fromkeys(NOISE_LEVELS, READING))
 LANDED_DISTRICT = schema(district=TEXT, obs_time=MOMENT, **dict.fromkeys(DISTRICT_VARIABLES, READING))
 LANDED_NEWS = schema(**dict.fromkeys(ARTICLE_FIELDS, TEXT), http_status=CODE)
+FETCHED_PAGES = schema(fetch_id=ID, page_kind=TEXT, url=TEXT, journal=TEXT, attempts=CODE, http_status=CODE, html=TEXT)
+FAILED_PAGES = schema(page_kind=TEXT, url=TEXT, attempts=CODE, http_status=CODE, error=TEXT)
 FAILED_DISTRICTS = schema(response_id=ID, district=TEXT, reason=TEXT)
 FAILED_FRONT_PAGES = schema(fetch_id=ID, journal=TEXT, url=TEXT, http_status=CODE)
 WEEKLY_FACTS = schema(feed=TEXT, metric_id=ID, station_id=ID, measure=DAILY_MEAN, measure_date=DAY)

@@ -58,6 +58,10 @@ class Dialect:
             "ignoreTrailingWhiteSpace": False,
         }
 
+    def reader_options(self) -> dict[str, str | bool]:
+        """`options`, and the one that tells the empty text from null when reading."""
+        return self.options() | ({"nullValue": _NONCHARACTER} if self.keeps_empty else {})
+
     def split(self, header_line: str) -> list[str]:
         """The headers in a header line, as written."""
         return next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")], delimiter=self.separator))
@@ -92,8 +96,7 @@ def _scan(spark: SparkSession, paths: list[str], headers: list[str], schema: Str
             wanted[name] = F.col(f"`{header}`").alias(name)
         else:
             layout.append(StructField(header if name and names.count(name) == 1 else f"unused_{position}", TEXT))
-    reader = spark.read.schema(StructType(layout)).options(**dialect.options())
-    rows = reader.csv(paths, nullValue=_NONCHARACTER if dialect.keeps_empty else None)
+    rows = spark.read.schema(StructType(layout)).options(**dialect.reader_options()).csv(paths)
     return rows.select(*map(wanted.get, schema.names), F.col("_metadata.file_path").alias(SOURCE_FILE))
 
 

@@ -32,11 +32,10 @@ class Files:
         system, located = self._locate(pattern)
         return sorted(entry.getPath().toString() for entry in system.globStatus(located) or ())
 
-    def last(self, pattern: str) -> str | None:
-        """The last of `glob`, without fetching the others."""
-        system, located = self._locate(pattern)
-        entries = system.globStatus(located)
-        return entries[-1].getPath().toString() if entries else None
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        system, located = self._locate(path)
+        return system.exists(located)
 
     def data_files(self, pattern: str) -> list[str]:
         """The files at or below the matches of ``pattern``, without the hidden ones that Spark skips."""

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,21 +58,33 @@ class VersionedTable:
         self._files = Files(spark)
 
     def manifest(self) -> Manifest:
-        """The state in force."""
-        newest = self._files.last(f"{self.path}/_manifests/[0-9]*.json")
-        return Manifest(**json.loads(self._files.first_line(newest))) if newest else Manifest()
+        """The state in force. Versions have no gaps, so it is found in a few probes however many there are."""
+        version, step = 0, 1
+        while step:
+            if self._files.exists(self._manifest_path(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        return Manifest(**json.loads(self._files.first_line(self._manifest_path(version)))) if version else Manifest()
 
     def read(self, partitions: Collection[str] | None = None, state: Manifest | None = None) -> DataFrame:
         """The rows in force, or in an earlier ``state``; optionally only some partitions, given as ISO dates."""
         state = state or self.manifest()
         if state.schema is None:
             raise FileNotFoundError(f"No table at {self.path}")
-        schema = StructType.fromJson(state.schema).toNullable()
         folders = [name for name in state.folders if partitions is None or _partition_value(name) in partitions]
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
+        schema = StructType.fromJson(state.schema).toNullable()
+        return self._scan(schema, folders).select(*schema.names) if folders else empty_table(self.spark, schema)
+
+    def without(self, state: Manifest, unwanted: Column) -> tuple[Manifest, DataFrame]:
+        """``state`` less the folders that hold an ``unwanted`` row, and their other rows, to be stored again."""
+        holding = set()
+        if state.folders:
+            levels = (F.concat(F.lit(f"{level}="), level) for level in ("write", self.partition_by) if level)
+            found = self._scan(StructType.fromJson(state.schema), state.folders).where(unwanted)
+            holding = {row[0] for row in found.select(F.concat_ws("/", *levels)).distinct().collect()}
+        others = self.read(state=replace(state, folders=sorted(holding))).where(~unwanted)
+        return replace(state, folders=[name for name in state.folders if name not in holding]), others
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in. The calendar bounds their number."""
@@ -92,10 +104,15 @@ class VersionedTable:
         return Staged(self._folders(name), written.get["rows"])
 
     def commit(self, state: Manifest, batch: str | None = None) -> None:
-        """Publish a changed copy of the manifest in force as its successor, and record ``batch`` as stored."""
-        batches = state.batches if batch is None else [*state.batches, batch]
+        """Publish a changed copy of the manifest in force as its successor, and record ``batch`` as stored.
+
+        Of batches named ``<stream>#<number>`` only each stream's last is kept, since no other can come again.
+        """
+        batches = state.batches
+        if batch is not None:
+            batches = [*(name for name in batches if name.partition("#")[0] != batch.partition("#")[0]), batch]
         state = replace(state, version=state.version + 1, batches=batches)
-        self._files.publish(f"{self.path}/_manifests/{state.version:012d}.json", json.dumps(asdict(state)))
+        self._files.publish(self._manifest_path(state.version), json.dumps(asdict(state)))
 
     def reset(self, schema: StructType) -> None:
         """Make the table an empty one with the given columns."""
@@ -110,7 +127,7 @@ class VersionedTable:
         """Make ``rows`` the whole table and return their number."""
         return self._store(Manifest(self.manifest().version), rows)
 
-    def append(self, rows: DataFrame, batch: str) -> int:
+    def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add ``rows``, unless a batch of that name is already stored, and return how many were added."""
         base = self.manifest()
         return 0 if batch in base.batches else self._store(base, rows, batch)
@@ -139,6 +156,13 @@ class VersionedTable:
         in_force = set(self.manifest().folders)
         return [f"{self.path}/{name}" for name in self._folders("write=*") if name not in in_force]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:012d}.json"
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+
     def _store(self, base: Manifest, rows: DataFrame, batch: str | None = None) -> int:
         staged = self.stage(self.arrange(rows))
         folders = [*base.folders, *staged.folders]

@@ -2,64 +2,190 @@
 
 from __future__ import annotations
 
+import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from http import HTTPStatus
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cityvane.session import materialize
 
-Transport = Callable[[Mapping[str, Any]], tuple[int, str | None]]
-"""Answers one request, given as its row with at least ``url``, with a status and a body; it may raise."""
+Request = Mapping[str, Any]
+"""A row of the table of requests, which has at least ``url``, and the number of the ``attempt`` from 1."""
 
-_RESPONSE = pa.schema({"url": pa.string(), "http_status": pa.int32(), "body": pa.string(), "error": pa.string()})
+Transport = Callable[[Request], tuple[int, str | None]]
+"""Answers one request with a status and a text; it may raise."""
+
+FileTransport = Callable[[Request], tuple[int, Iterable[bytes]]]
+"""Answers one request with a status and the file's bytes in pieces of any size; it may raise, also halfway."""
+
+_OUTCOME = "attempts int, http_status int, body {}, error string"
 _RESPONSES_IN_MEMORY = 256
+_BLOCK_BYTES = 1 << 20
+
+
+@dataclass(frozen=True)
+class Retries:
+    """Up to ``attempts`` in all, with a ``pause`` in seconds that doubles each time.
+
+    A request that raises is always repeated, one with another status than 200 only if ``after_refusal``.
+    """
+
+    attempts: int = 3
+    pause: float = 1.0
+    after_refusal: bool = True
+
+    def turns(self) -> Iterator[int]:
+        """The numbers of the attempts, with the pauses between them."""
+        for attempt in range(1, self.attempts + 1):
+            time.sleep(self.pause * (2**attempt // 4))
+            yield attempt
+
+
+def _open(request: Request, timeout: float, user_agent: str):
+    """Links come from foreign pages, so only HTTP and HTTPS are followed."""
+    if not request["url"].lower().startswith(("http://", "https://")):
+        raise ValueError("not an HTTP address")
+    call = urllib.request.Request(request["url"], headers={"User-Agent": user_agent})
+    try:
+        return urllib.request.urlopen(call, timeout=timeout)
+    except urllib.error.HTTPError as refusal:
+        return refusal
 
 
 def http_transport(timeout: float = 10.0, user_agent: str = "cityvane") -> Transport:
-    """A transport that sends a plain GET. Links come from foreign pages, so only HTTP and HTTPS are followed."""
-
-    def get(request: Mapping[str, Any]) -> tuple[int, str | None]:
-        if not request["url"].lower().startswith(("http://", "https://")):
-            raise ValueError("not an HTTP address")
-        call = urllib.request.Request(request["url"], headers={"User-Agent": user_agent})
-        try:
-            with urllib.request.urlopen(call, timeout=timeout) as response:
-                charset = response.headers.get_content_charset("utf-8")
-                return response.status, response.read().decode(charset, errors="replace")
-        except urllib.error.HTTPError as refusal:
-            return refusal.code, None
+    """A transport that sends a plain GET and decodes the answer."""
+
+    def get(request: Request) -> tuple[int, str | None]:
+        with _open(request, timeout, user_agent) as response:
+            return response.status, response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
+
+    return get
+
+
+def http_file_transport(timeout: float = 60.0, user_agent: str = "cityvane") -> FileTransport:
+    """A transport that sends a plain GET and passes the bytes on as they come."""
+
+    def pieces(response) -> Iterator[bytes]:
+        with response:
+            yield from iter(lambda: response.read(_BLOCK_BYTES), b"")
+            if response.length:
+                raise ConnectionError(f"the last {response.length} bytes did not arrive")
+
+    def get(request: Request) -> tuple[int, Iterable[bytes]]:
+        response = _open(request, timeout, user_agent)
+        return response.status, pieces(response)
 
     return get
 
 
-def fetch_urls(requests: DataFrame, transport: Transport, tasks: int | None = None, threads: int = 4) -> DataFrame:
-    """Fetch each distinct ``url`` once and return ``url, http_status, body, error``.
+def _failure(error: Exception) -> dict[str, str]:
+    return {"error": f"{type(error).__name__}: {error}"}
+
+
+def _result_type(requests: DataFrame, key: Sequence[str], columns: str) -> StructType:
+    return StructType([*requests.select(*key).schema, *StructType.fromDDL(columns)])
+
+
+def _spread(requests: DataFrame, key: Sequence[str], tasks: int | None) -> DataFrame:
+    distinct = requests.where(F.col("url").isNotNull()).dropDuplicates(list(key))
+    return distinct.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism, *key)
+
+
+def fetch_urls(
+    requests: DataFrame,
+    transport: Transport,
+    retries: Retries = Retries(attempts=1),
+    key: Sequence[str] = ("url",),
+    tasks: int | None = None,
+    threads: int = 4,
+) -> DataFrame:
+    """Fetch the ``url`` of each distinct ``key``; return the key and ``attempts, http_status, body, error``.
 
-    A request that raises gets a null status and the error's text; it never stops the others. At most
-    ``tasks * threads`` requests are open at a time. The responses are checkpointed, so using them
+    A request that still raises on its last attempt gets a null status and the error's text; it never stops the
+    others. At most ``tasks * threads`` requests are open at a time. The responses are checkpointed, so using them
     several times, or losing an executor afterwards, sends nothing again.
     """
-
-    def answer(request: Mapping[str, Any]) -> dict[str, Any]:
-        try:
-            status, body = transport(request)
-        except Exception as error:
-            return {"url": request["url"], "error": f"{type(error).__name__}: {error}"}
-        return {"url": request["url"], "http_status": status, "body": body}
+    result_type = _result_type(requests, key, _OUTCOME.format("string"))
+    schema = to_arrow_schema(result_type)
+
+    def answer(request: dict[str, Any]) -> dict[str, Any]:
+        for attempt in retries.turns():
+            try:
+                status, body = transport(request | {"attempt": attempt})
+            except Exception as error:
+                outcome = _failure(error)
+                continue
+            outcome = {"http_status": status, "body": body}
+            if status == HTTPStatus.OK or not retries.after_refusal:
+                break
+        return {name: request[name] for name in key} | outcome | {"attempts": attempt}
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, _RESPONSES_IN_MEMORY):
                     responses = pool.map(answer, batch.slice(start, _RESPONSES_IN_MEMORY).to_pylist())
-                    yield pa.RecordBatch.from_pylist(list(responses), _RESPONSE)
+                    yield pa.RecordBatch.from_pylist(list(responses), schema)
+
+    return materialize(_spread(requests, key, tasks).mapInArrow(fetch, result_type))
+
+
+def _blocks_of_lines(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The same bytes in blocks of whole lines, each without its last line break."""
+    held = bytearray()
+    for piece in pieces:
+        held += piece
+        if len(held) >= _BLOCK_BYTES and b"\n" in piece:
+            block, _, held = held.rpartition(b"\n")
+            yield bytes(block)
+    if held:
+        yield bytes(held.removesuffix(b"\n"))
 
-    distinct = requests.where(F.col("url").isNotNull()).dropDuplicates(["url"])
-    spread = distinct.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism, "url")
-    return materialize(spread.mapInArrow(fetch, "url string, http_status int, body string, error string"))
+
+def download_files(
+    requests: DataFrame, transport: FileTransport, folder: str, key: Sequence[str], retries: Retries = Retries()
+) -> DataFrame:
+    """Store the text file at each ``url``, undecoded, in a subfolder of the new ``folder`` named by its ``key``.
+
+    A file passes through its task block by block, so it may be of any size, and only a complete one is stored.
+    Returns the key and ``attempts, http_status, error`` of each request.
+    """
+    result_type = _result_type(requests, key, _OUTCOME.format("binary") + ", block long")
+    schema = to_arrow_schema(result_type)
+
+    def events(request: dict[str, Any]) -> Iterator[dict[str, Any]]:
+        for attempt in retries.turns():
+            try:
+                status, pieces = transport(request | {"attempt": attempt})
+                for number, block in enumerate(_blocks_of_lines(pieces if status == HTTPStatus.OK else ())):
+                    yield {"attempts": attempt, "block": number, "body": block}
+            except Exception as error:
+                outcome = _failure(error)
+                continue
+            outcome = {"http_status": status}
+            if status == HTTPStatus.OK or not retries.after_refusal:
+                break
+        yield outcome | {"attempts": attempt}
+
+    def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for request in (row for batch in batches for row in batch.to_pylist()):
+            for event in events(request):
+                yield pa.RecordBatch.from_pylist([{name: request[name] for name in key} | event], schema)
+
+    log = materialize(_spread(requests, key, None).mapInArrow(download, result_type))
+    outcomes = log.where(F.col("block").isNull()).drop("block", "body")
+    complete = outcomes.where(F.col("http_status") == HTTPStatus.OK.value)
+    blocks = log.where(F.col("block").isNotNull()).join(complete, [*key, "attempts"], "left_semi")
+    in_order = blocks.repartition(*key).sortWithinPartitions(*key, "block")
+    in_order.select(*key, F.col("body").cast("string")).write.partitionBy(*key).text(folder)
+    return outcomes

@@ -26,8 +26,12 @@ from cityvane.sources.tables import empty_table
 # Followed by a feed's name, this setting gives the prefix of its dropped files where that is another word.
 PREFIX_SETTING = "spark.cityvane.prefix"
 
-# Written parts are small enough to be read whole, so any text can be stored in them.
-_ZONE_FILE = Dialect(quoted_breaks=True, keeps_empty=True, headers={"time": "obs_time"})
+# Set to true if dropped CSV files hold quoted line breaks. Each is then read by a single task.
+QUOTED_BREAKS_SETTING = "spark.cityvane.quotedBreaks"
+
+# A written part may hold any text, so it cannot be split. It is kept to what one task should read instead.
+ZONE_FILE = Dialect(quoted_breaks=True, keeps_empty=True, headers={"time": "obs_time"})
+ROWS_PER_PART = 250_000
 
 # Name: the date that labels its folders, the format of its files and their columns.
 _RAW = {
@@ -36,6 +40,8 @@ _RAW = {
     "noise": ("measure_date", "csv", schemas.LANDED_NOISE),
     "district": ("file_date", "csv", schemas.LANDED_DISTRICT),
     "news": ("file_date", "json", schemas.LANDED_NEWS),
+    "pages": ("run_date", "json", schemas.FETCHED_PAGES),
+    "failed_pages": ("run_date", "json", schemas.FAILED_PAGES),
     "failed_districts": ("file_date", "json", schemas.FAILED_DISTRICTS),
     "failed_front_pages": ("file_date", "json", schemas.FAILED_FRONT_PAGES),
 }
@@ -55,6 +61,7 @@ class DatedFiles:
     label: str
     format: str
     schema: StructType
+    rows_per_part: int = ROWS_PER_PART
 
     def with_text_fields(self, names: Sequence[str]) -> DatedFiles:
         """The same files, read with further text columns."""
@@ -104,8 +111,8 @@ class DatedFiles:
         return rows.select(calendar.date_in_path(SOURCE_FILE).alias(self.label), *self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        options = _ZONE_FILE.options() if self.format == "csv" else {}
-        return rows.write.mode("overwrite").format(self.format).options(**options)
+        options = ZONE_FILE.options() if self.format == "csv" else {}
+        return rows.write.mode("overwrite").format(self.format).options(**options, maxRecordsPerFile=self.rows_per_part)
 
     def _listing(self, pattern: str) -> dict[str, date]:
         named = {path: calendar.date_in_name(base_name(path)) for path in Files(self.spark).glob(pattern)}
@@ -123,9 +130,10 @@ class DatedFiles:
         if folders:
             wanted = ",".join(map(base_name, folders))
             parts = Files(self.spark).glob(f"{self.zone}/{self.name}/{{{wanted}}}/[!._]*.csv")
-            scans.append(read_by_header(self.spark, parts, self.schema, _ZONE_FILE))
+            scans.append(read_by_header(self.spark, parts, self.schema, ZONE_FILE))
         if dropped:
-            text = read_by_header(self.spark, dropped, schemas.text_schema(*self.schema.names), _ZONE_FILE)
+            dialect = replace(ZONE_FILE, quoted_breaks=self.spark.conf.get(QUOTED_BREAKS_SETTING, "false") == "true")
+            text = read_by_header(self.spark, dropped, schemas.text_schema(*self.schema.names), dialect)
             scans.append(parse_columns(text, self.schema))
         return scans
 

@@ -5,15 +5,28 @@ Unlike the weekly job this goes by arrival and not by a window of dates, so late
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cityvane.functions.calendar import date_in_path
 from cityvane.jobs.warehouse import Mode, Warehouse
 from cityvane.operators import conform, feeds
 from cityvane.operators.joins import union_all
+from cityvane.schemas import FEEDS, HOURLY_FEEDS
 from cityvane.session import materialize
-from cityvane.streaming.runner import Run, arrivals
+from cityvane.sources.zones import ZONE_FILE, DatedFiles, raw_files
+from cityvane.streaming.runner import Run, arrivals, file_names, watch
+
+
+def _measures(batch: DataFrame, file_column: str) -> DataFrame:
+    """The coded measures in a batch. A day's file holds all the hours behind its district means, so they are final."""
+    is_district = F.col("feed") == "district"
+    means = conform.district_measures(batch.where(is_district), file_column)
+    return means.unionByName(batch.where(~is_district).select(means.columns))
 
 
 def ingest_facts(inbox: str, warehouse: Warehouse, crosswalks: conform.Crosswalks, run: Run) -> StreamingQuery:
@@ -27,10 +40,62 @@ def ingest_facts(inbox: str, warehouse: Warehouse, crosswalks: conform.Crosswalk
     hours = feeds.district_hours(arrivals(spark, inbox, "district_responses")).withColumn("feed", F.lit("district"))
 
     def load(batch: DataFrame, name: str) -> None:
-        # A day's file holds all the hours behind its district means, so they are final within the batch.
-        batch, is_district = materialize(batch), F.col("feed") == "district"
-        means = conform.district_measures(batch.where(is_district), per_file=True)
-        coded = means.unionByName(batch.where(~is_district).select(means.columns))
-        warehouse.load(crosswalks.facts(coded), name, Mode.QUARANTINE)
+        warehouse.load(crosswalks.facts(_measures(materialize(batch), "file_date")), name, Mode.QUARANTINE)
 
     return run.start(union_all([hourly, noise, hours], ragged=True), load)
+
+
+def _day_batch(feed: str, day: Column) -> Column:
+    """The batch under which the warehouse holds one landed day of one feed."""
+    return F.concat(F.lit(f"{feed}/"), day)
+
+
+def _reduced(files: DatedFiles, landed: DataFrame) -> DataFrame:
+    """Landed rows as coded measures with their ``batch``. District hours wait for the rest of their day."""
+    rows = landed.withColumns({"feed": F.lit(files.name), "batch": _day_batch(files.name, F.col(files.label))})
+    if files.name in HOURLY_FEEDS:
+        rows = feeds.with_measure_date(rows)
+    return rows if files.name == "district" else conform.coded_measures(files.name, rows, "batch")
+
+
+def _landings(spark: SparkSession, files: DatedFiles) -> list[DataFrame]:
+    """A feed's arriving rows, and a notice without a feed for each file, since one may have no rows."""
+    folder = f"{files.zone}/{files.name}"
+    # A file is gone if its day was landed again meanwhile, and then the next batch replaces that day.
+    options = ZONE_FILE.reader_options() | {"pathGlobFilter": "*.csv", "ignoreMissingFiles": True}
+    rows = watch(spark, folder, files.schema, "csv", **options)
+    dated = rows.withColumn(files.label, date_in_path("_metadata.file_path"))
+    notices = file_names(spark, folder, "*.csv").select(_day_batch(files.name, date_in_path("path")).alias("batch"))
+    return [_reduced(files, dated), notices]
+
+
+def follow_raw_zone(raw_dir: str, warehouse: Warehouse, crosswalks: conform.Crosswalks, run: Run) -> StreamingQuery:
+    """Keep the warehouse in step with the days that the landing jobs write; use it instead of the weekly load.
+
+    A new day adds its facts. A day that is landed again, even empty, replaces the facts and quarantined rows of its
+    earlier file and no others. Stops and repeated batches therefore change nothing.
+    """
+    zone = {feed: raw_files(warehouse.spark, raw_dir, feed) for feed in FEEDS}
+
+    def load(batch: DataFrame, _: str) -> None:
+        batch = materialize(batch.where(F.col("batch").isNotNull()))
+        rows_of, rowless = dict(batch.groupBy("batch").agg(F.count("feed")).collect()), defaultdict(list)
+        for name in (name for name, rows in rows_of.items() if not rows):
+            feed, day = name.split("/")
+            rowless[feed].append(date.fromisoformat(day))
+        # A notice can come a batch apart from its rows, so only the zone itself can tell that a day is empty.
+        confirmed = [_reduced(zone[feed], zone[feed].read(days)) for feed, days in rowless.items()]
+        if rows_of:
+            measures = _measures(union_all([batch, *confirmed], ragged=True), "batch")
+            warehouse.restate(crosswalks.facts(measures, "batch"), rows_of)
+
+    streams = [stream for files in zone.values() for stream in _landings(warehouse.spark, files)]
+    return run.start(union_all(streams, ragged=True), load)
+
+
+def facts_by_file(warehouse: Warehouse) -> DataFrame:
+    """The facts that `follow_raw_zone` stored, each with the ``feed`` and ``file_date`` of its raw file."""
+    feed, day = (F.split_part("batch", F.lit("/"), F.lit(part)) for part in (1, 2))
+    stored = warehouse.facts(with_batch=True).where(feed.isin(*FEEDS))
+    origin = feed.alias("feed"), day.try_cast("date").alias("file_date")
+    return stored.select("measure_id", *origin, "metric_id", "station_id", "measure", "measure_date")

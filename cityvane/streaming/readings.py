@@ -24,34 +24,47 @@ def _arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
     return hourly_keys(arrivals(spark, inbox, "hourly_feed")).where(F.col("measure_date").isNotNull())
 
 
+def _newest_per_series(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("metric_id", "station_id").agg(F.max("newest").alias("newest"))
+
+
 class LatestReadings:
-    """The newest valid hourly reading of every station and metric, for a live map."""
+    """The newest valid hourly reading of every station and metric, for a live map.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A batch appends only the series that it changed. After ``most_writes`` of them, they are folded into one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, most_writes: int = 16) -> None:
         self._table = VersionedTable(spark, path)
+        self._most_writes = most_writes
 
     def follow(self, inbox: str, crosswalks: Crosswalks, run: Run) -> StreamingQuery:
-        """Keep the table current. A late line never replaces a newer one.
+        """Keep the table current. A late line never replaces a newer one, and a repeated batch changes nothing.
 
         The state is one row per series, under the feed's own codes. Those are translated afterwards, when a
-        busy station is down to one row per metric, and a corrected crosswalk applies to earlier lines too.
+        busy station is down to one row per metric.
         """
         lines = last_valid_readings(with_codes(_arriving_lines(self._table.spark, inbox)))
         recency = F.struct("obs_time", "file_date", "reading")
         by_code = lines.groupBy("feed", "station_code", "metric_code").agg(F.max(recency).alias("newest"))
 
         def by_id(coded: DataFrame) -> DataFrame:
-            series = ["metric_id", "station_id"]
-            newest = crosswalks.identify(coded, "inner").groupBy(series).agg(F.max("newest").alias("newest"))
-            return newest.select(*series, "newest.obs_time", "newest.reading", "newest.file_date")
+            return crosswalks.identify(coded, "inner").select("metric_id", "station_id", "newest")
 
         self._table.ensure(by_id(by_code).schema)
         keys = crosswalks.station_codes.count() * crosswalks.metrics.count()
-        return run.start_stateful(by_code, lambda current: self._table.replace(by_id(current)), keys)
+        return run.start_stateful(by_code, lambda changed: self._store(by_id(materialize(changed))), keys)
 
     def read(self) -> DataFrame:
         """The readings as of the last finished batch."""
-        return self._table.read()
+        newest = _newest_per_series(self._table.read())
+        return newest.select("metric_id", "station_id", "newest.obs_time", "newest.reading", "newest.file_date")
+
+    def _store(self, changed: DataFrame) -> None:
+        if len(self._table.manifest().folders) < self._most_writes:
+            self._table.append(changed)
+        else:
+            self._table.replace(_newest_per_series(self._table.read().unionByName(changed)))
 
 
 class WeeklyCompleteness:
@@ -73,12 +86,17 @@ class WeeklyCompleteness:
             F.max("file_date").alias("last_file_date"),
         )
         self._table.ensure(weeks.schema)
-        return run.start_stateful(weeks, self._table.replace, keys=len(HOURLY_FEEDS) * _WEEKS_IN_A_CENTURY)
+        return run.start_stateful(weeks, self._store, keys=len(HOURLY_FEEDS) * _WEEKS_IN_A_CENTURY)
 
     def read(self) -> DataFrame:
         """The weeks as of the last finished batch."""
         return self._table.read()
 
+    def _store(self, changed: DataFrame) -> None:
+        """Every figure of a week only ever grows, so the highest is the current one."""
+        figures = [F.max(name).alias(name) for name in changed.drop("feed", "week_end").columns]
+        self._table.replace(self._table.read().unionByName(changed).groupBy("feed", "week_end").agg(*figures))
+
 
 def _first_alerts(exceeding: DataFrame, crosswalks: Crosswalks) -> DataFrame:
     """Per metric, station and day, the earliest delivery and its highest peak; a busy code is combined first."""

@@ -17,8 +17,11 @@ from pyspark.sql.types import StructType
 from cityvane.schemas import TABLES
 from cityvane.sources.files import Files
 
-# Spark would otherwise ignore a file that is copied in with a modification time over a week old.
-_FILE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+_FILE_OPTIONS = {
+    "recursiveFileLookup": True,
+    # Spark would otherwise ignore a file that is copied in with a modification time over a week old.
+    "maxFileAge": "36500d",
+}
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _FEWEST_STATE_PARTITIONS = 8
@@ -34,6 +37,12 @@ def watch(spark: SparkSession, folder: str, schema: StructType, file_format: str
     return spark.readStream.options(**_FILE_OPTIONS, **options).load(folder, file_format, schema)
 
 
+def file_names(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``path`` of each file matching ``pattern`` that appears below ``folder``. None is opened."""
+    listing = StructType.fromDDL("path string, modificationTime timestamp, length long, content binary")
+    return watch(spark, folder, listing, "binaryFile", pathGlobFilter=pattern, ignoreMissingFiles="true").select("path")
+
+
 def arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """`watch` ``<inbox>/<table>`` for Parquet files with the schema of that delivered table."""
     return watch(spark, f"{inbox}/{table}", TABLES[table], "parquet")
@@ -55,18 +64,18 @@ class Run:
 
         def store_named(batch: DataFrame, number: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            store(batch, f"stream-{query_id}-{number}")
+            store(batch, f"stream-{query_id}#{number}")
 
         return self._writer(rows).foreachBatch(store_named).start()
 
     def start_stateful(self, aggregate: DataFrame, store: Callable[[DataFrame], object], keys: int) -> StreamingQuery:
-        """Hand ``store`` the whole current result of a streaming aggregate of about so many ``keys``, after each batch.
+        """Hand ``store`` the rows that each batch changed in a streaming aggregate of about so many ``keys``.
 
         Every partition of the state writes files in every batch, and the first start fixes their number for
         good. It is therefore chosen for the size of the state and not taken from the session.
         """
         spark = aggregate.sparkSession
-        writer = self._writer(aggregate).outputMode("complete").foreachBatch(lambda current, _: store(current))
+        writer = self._writer(aggregate).outputMode("update").foreachBatch(lambda changed, _: store(changed))
         usual = spark.conf.get(_PARTITIONS_SETTING)
         spark.conf.set(_PARTITIONS_SETTING, max(_FEWEST_STATE_PARTITIONS, keys // _KEYS_PER_STATE_PARTITION))
         try:

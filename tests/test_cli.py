@@ -32,6 +32,8 @@ def test_pages_reach_the_collection_through_a_saved_model(spark, tmp_path, run):
     run("load-news", "rich collection", "--run-date=2024-06-24")
     loaded = NewsCollection(spark, f"{tmp_path}/collection").documents().where("news_date = '2024-06-23'").collect()
     assert loaded and all(-1 <= document.sentiment <= 1 for document in loaded)
+    run("show-news", "collection", "--day=2024-06-23", f"--output={tmp_path}/page")
+    assert spark.read.parquet(f"{tmp_path}/page").count() == len(loaded)
 
 
 def test_an_adopted_warehouse_is_compacted(spark, tmp_path, awkward_dir, run):
@@ -48,10 +50,20 @@ def test_a_week_goes_from_the_tables_to_the_warehouse_once(tmp_path, run, capsys
     with pytest.raises(ConstraintViolation):
         run("load-week", "rich warehouse", "--run-date=2024-06-03")
     run("load-week", "rich warehouse", "--run-date=2024-06-03", "--mode=quarantine")
-    run("catch-up", "tables raw rich warehouse", "--first-week=2024-05-27", "--last-week=2024-06-02")
+    weeks = "--first-week=2024-05-27", "--last-week=2024-06-02"
+    run("catch-up", "tables raw rich warehouse", *weeks, "--as-of=2024-07-01")
     *_, loaded, caught_up = capsys.readouterr().out.splitlines()
     assert loaded.startswith("Loaded(batch='2024-06-02'") and caught_up == "[]"
 
+    selection = "--metric=air:3", "--day=2024-06-01"
+    for command, options, shown in (
+        ("show-map", selection, "#"),
+        ("show-history", (*selection, "--station=plaza del albor"), "2024-06-01"),
+        ("show-quarantine", weeks, "_null"),
+    ):
+        run(command, "warehouse", *options)
+        assert shown in capsys.readouterr().out
+
 
 def test_another_newspaper_is_fetched_by_its_link_style(spark, tmp_path, run, monkeypatch):
     # A made-up page that every address answers with.

@@ -12,12 +12,15 @@ from pyspark.errors import PySparkException
 
 from cityvane.jobs import fetching, landing
 from cityvane.jobs.landing import Landed
+from cityvane.operators import feeds
 from cityvane.schemas import HOURLY_TEXT
 from cityvane.sources.delimited import MissingColumns
+from cityvane.sources.web import Retries
 from cityvane.sources.zones import raw_files
 from tests.support import assert_rows, hourly_line, noise_line, table
 
 MONDAY, TUESDAY = date(2024, 5, 27), date(2024, 5, 28)
+AT_ONCE = Retries(pause=0)
 
 
 def _publish(path: Path, lines: list[dict], columns=HOURLY_TEXT) -> str:
@@ -90,7 +93,7 @@ def test_failed_districts_are_reported_until_a_rerun_succeeds(spark, tmp_path):
             hours = {"hourly": {"time": ["2024-05-25T00:00"], "snowfall": [0.5]}}
             return (503, "busy") if failing in request["url"] else (200, json.dumps(hours))
 
-        responses = fetching.fetch_district_weather(districts, "https://weather.example", MONDAY, service)
+        responses = fetching.fetch_district_weather(districts, "https://weather.example", MONDAY, service, AT_ONCE)
         return landing.land_district_weather(responses, str(tmp_path), MONDAY)
 
     report = raw_files(spark, str(tmp_path), "failed_districts")
@@ -110,9 +113,15 @@ def test_only_the_articles_of_the_day_are_fetched_and_landed(spark, tmp_path):
         [("EL_BRUMAL", "https://a.example/"), ("ZQD", "https://b.example/")], "journal string, url string"
     )
 
-    pages = fetching.fetch_news_pages(
-        fronts, TUESDAY, lambda request: (200, site[request["url"]]) if request["url"] in site else (404, None)
-    )
+    def failing_once(request):
+        if request["attempt"] == 1:
+            raise TimeoutError
+        return (200, site[request["url"]]) if request["url"] in site else (404, None)
+
+    fetched = fetching.fetch_news_pages(fronts, TUESDAY, failing_once, retries=AT_ONCE)
+    assert landing.land_pages(fetched, str(tmp_path), TUESDAY) == Landed(rows=4, failures=2)
+    pages = raw_files(spark, str(tmp_path), "pages").read()
+    assert_rows(pages.where("http_status = 404").select("page_kind", "attempts"), [("front", 3), ("article", 2)])
     assert_rows(pages.where("page_kind = 'article'").select("url"), [(today,), (lost,)])
     assert landing.land_news(pages, str(tmp_path), TUESDAY) == Landed(rows=2, failures=1)
     assert_rows(
@@ -122,3 +131,46 @@ def test_only_the_articles_of_the_day_are_fetched_and_landed(spark, tmp_path):
     assert_rows(
         raw_files(spark, str(tmp_path), "failed_front_pages").read().select("journal", "http_status"), [("ZQD", 404)]
     )
+
+
+def test_a_failed_download_keeps_the_earlier_file_and_stops_no_other_feed(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    files = {str(n): Path(_publish(tmp_path / f"{n}.csv", [hourly_line(MONDAY, n)])).read_bytes() for n in (1, 2)}
+    files["page"] = b"<html>Under maintenance</html>"
+
+    def fetch(**urls: str) -> list[tuple]:
+        def transport(request):
+            return (200, [files[request["url"]]]) if request["url"] in files and request["attempt"] > 1 else (503, [])
+
+        report = fetching.fetch_published_feeds(spark, urls, transport, raw, MONDAY, AT_ONCE)
+        return [(download.feed, download.attempts, download.error is None) for download in report]
+
+    assert fetch(air="1", weather="1") == [("air", 2, True), ("weather", 2, True)]
+    assert fetch(air="gone", weather="2", noise="page") == [("air", 3, False), ("noise", 2, False), ("weather", 2, True)]
+    for feed, value in (("air", 1), ("weather", 2)):
+        assert_rows(raw_files(spark, raw, feed).read().select("file_date", "h01"), [(MONDAY, value)])
+
+
+def _responses(spark, *bodies: str):
+    return table(spark, "district_responses", [dict(district=str(n), body=body) for n, body in enumerate(bodies)])
+
+
+def test_json_numbers_count_by_value_and_strings_by_their_shape(spark):
+    entries = {
+        **{"1e2": "100", "1e-4": "0.0001", "1e7": "10000000", "5e-7": "0.000001", "-0.1234565": "-0.123457"},
+        **{"1e-400": "0", "999999999999.9999994": "999999999999.999999", '"1.5"': "1.5", '" -2 "': "-2"},
+        **dict.fromkeys(["999999999999.9999995", "1e400", '"1e2"', '"0.1234567"', "true", "null", "[1]", "{}"]),
+    }
+    times = [f"2024-05-25T{hour:02d}:00" for hour in range(len(entries))]
+    body = f'{{"hourly": {{"time": {json.dumps(times)}, "snowfall": [{", ".join(entries)}]}}}}'
+    found = [row.snowfall for row in feeds.district_hours(_responses(spark, body)).orderBy("obs_time").collect()]
+    assert found == [value and Decimal(value) for value in entries.values()]
+
+
+def test_a_body_must_be_exactly_one_json_value_but_may_repeat_keys(spark):
+    hourly = '"hourly": {"time": ["2024-05-25T00:00"], "x": 1, "x": 2}'
+    broken = [f'{{{hourly}}},{{"error": true}}', f"{{{hourly}}}] x", f"{{{hourly}, 'a': 1}}", f'{{{hourly}, "a": NaN}}']
+    responses = _responses(spark, f'{{"unit": 1, "unit": 2, "seal": "x", {hourly}}}', '{"hourly": 5}', *broken)
+    assert_rows(feeds.district_hours(responses).select("district"), [("0",)])
+    reasons = [("1", "no_hours"), *((number, "invalid_json") for number in "2345")]
+    assert_rows(feeds.failed_districts(responses).select("district", "reason"), reasons)

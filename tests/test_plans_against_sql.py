@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from cityvane.plans import catalog, dashboard, maps, warehouse, weekly
-from tests.support import assert_matches_sql, query
+from cityvane.plans import catalog, dashboard, defaults, maps, sql, warehouse, weekly
+from tests.support import assert_matches_sql, assert_rows, query
 
 DEFINED = [
     pytest.param(plan, getattr(module, f"{name.upper()}_SQL"), id=name)
@@ -39,6 +39,28 @@ def test_the_weekly_load_keeps_stored_facts_and_adds_the_good_ones_under_new_ids
     _assert_new_ids(facts.where("is_new"), data_dir)
 
 
+def test_the_database_gets_every_good_fact_once_under_rising_ids(spark, awkward_dir):
+    facts = weekly.weekly_database_append(spark, awkward_dir)
+    assert_matches_sql(facts.drop("measure_id"), awkward_dir, weekly.APPENDED_FACTS_SQL)
+    weeks = [fact.week_end for fact in facts.orderBy("measure_id").collect()]
+    assert weeks == sorted(weeks)
+
+
+def test_the_dashboard_shows_old_and_newly_loaded_facts(spark, sample_dir):
+    rows = weekly.warehouse_dashboard(spark, sample_dir).collect()
+    facts = query(
+        sample_dir,
+        f"""SELECT station_id, station_name, measure_date, measure FROM ({weekly.LOADED_FACTS_SQL})
+            JOIN dim_station USING (station_id) WHERE metric_id = {sql.metric_id(defaults.NO2)}""",
+    ).fetchall()
+    of_day = {fact for fact in facts if fact[2] == defaults.NEWLY_LOADED_DAY}
+    mapped = [(*row[1:4], row.map_measure) for row in rows if row.panel == "map"]
+    assert set(mapped) <= of_day and sorted(row[0] for row in mapped) == sorted({fact[0] for fact in of_day})
+    picked = min(fact[0] for fact in of_day if fact[1] == defaults.DASHBOARD_STATION)
+    history = [row[1:5] for row in rows if row.panel == "history"]
+    assert_rows(history, [fact for fact in facts if fact[0] == picked])
+
+
 def test_station_history_comes_in_date_and_load_order(spark, data_dir):
     found = [tuple(row) for row in dashboard.station_history(spark, data_dir).collect()]
     assert found == query(data_dir, dashboard.STATION_HISTORY_SQL).fetchall()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import uuid
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -15,13 +16,12 @@ from pyspark.sql import functions as F
 from cityvane.operators import feeds
 from cityvane.schemas import text_schema
 from cityvane.sources import published
-from cityvane.sources.database import Database, copy_tables
 from cityvane.sources.delimited import Dialect, MissingColumns, read_by_header
 from cityvane.sources.tables import spread
 from cityvane.sources.versioned import VersionedTable
-from cityvane.sources.web import fetch_urls, http_transport
-from cityvane.sources.zones import PREFIX_SETTING, raw_files
-from tests.support import assert_rows, session_with, table
+from cityvane.sources.web import Retries, download_files, fetch_urls, http_transport
+from cityvane.sources.zones import PREFIX_SETTING, QUOTED_BREAKS_SETTING, raw_files
+from tests.support import assert_rows, session_with
 
 MONDAY, TUESDAY, WEDNESDAY = date(2024, 5, 27), date(2024, 5, 28), date(2024, 5, 29)
 
@@ -100,6 +100,23 @@ def test_dropped_csv_files_may_have_their_own_prefix_and_are_parsed_strictly(spa
     assert (row.snowfall, row.snow_depth) == (Decimal("1.5"), None)
 
 
+def test_a_large_dropped_file_is_read_by_several_tasks(spark, tmp_path):
+    landed = raw_files(session_with(spark, {"spark.sql.files.maxPartitionBytes": "64k"}), str(tmp_path), "district")
+    lines = [",".join(landed.schema.names), *(f'"Alto, {n}",2024-05-27T03:00,{n},,,,,' for n in range(10_000))]
+    _files(tmp_path, {"district_2024_05_29.csv": "\n".join(lines).encode()})
+    tasks = landed.read().groupBy(F.spark_partition_id()).sum("snowfall").collect()
+    assert len(tasks) > 4 and sum(total for _, total in tasks) == sum(range(10_000))
+
+
+def test_line_breaks_survive_in_bounded_parts_and_on_request_in_dropped_files(spark, tmp_path):
+    session = session_with(spark, {QUOTED_BREAKS_SETTING: "true"})
+    landed = replace(raw_files(session, str(tmp_path), "district"), rows_per_part=10)
+    landed.write(session.createDataFrame([{"district": "a\nb"}] * 35, landed.schema).coalesce(1), MONDAY)
+    _files(tmp_path, {"district_2024_05_28.csv": f'{",".join(landed.schema.names)}\n"c\nd"\n'.encode()})
+    assert len(list(tmp_path.glob("district/*/*.csv"))) == 4
+    assert_rows(landed.read().select("district"), [("a\nb",)] * 35 + [("c\nd",)])
+
+
 class TestVersionedTable:
     @pytest.fixture
     def stored(self, spark, tmp_path) -> VersionedTable:
@@ -125,6 +142,11 @@ class TestVersionedTable:
         assert [stored.append(added, "batch") for _ in range(2)] == [2, 0]
         assert (before.count(), stored.read().count()) == (2, 4)
 
+    def test_only_the_last_batch_of_a_stream_is_remembered(self, stored):
+        for batch in ("week", *(f"stream#{number}" for number in range(20))):
+            stored.commit(stored.manifest(), batch)
+        assert (stored.manifest().version, stored.manifest().batches) == (22, ["week", "stream#19"])
+
     def test_an_overtaken_writer_fails(self, spark, stored):
         seen = stored.manifest()
         stored.append(self.rows(spark, (MONDAY, 9)), "faster")
@@ -141,25 +163,6 @@ def test_only_inputs_that_would_leave_cores_idle_are_spread(spark, tmp_path):
     assert (spread(spark.read.parquet(str(tmp_path / "one"))).rdd.getNumPartitions() > 1) == (cores > 3)
 
 
-def test_a_database_copy_replaces_its_tables_and_repairs_doubled_rows(spark, tmp_path, monkeypatch):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "database.log"))
-    database = Database(f"jdbc:derby:{tmp_path}/database;create=true", connections=2)
-    write, attempts = Database.write, []
-    metrics = table(
-        spark, "dim_metric", [dict(metric_id=2**63 - 1, metric_name="Ñ "), dict(metric_id=-5, metric_name="")]
-    )
-
-    def write_twice_at_first(self, name, rows):
-        attempts.append(name)
-        write(self, name, rows.union(rows) if len(attempts) == 1 else rows)
-
-    monkeypatch.setattr(Database, "write", write_twice_at_first)
-    copy_tables(database, {"dim_metric": metrics, "fact_measure": table(spark, "fact_measure", [])})
-    assert attempts == ["dim_metric", "dim_metric", "fact_measure"]
-    assert_rows(database.read(spark, "dim_metric"), [(2**63 - 1, "Ñ "), (-5, "")])
-    assert database.read(spark, "fact_measure").count() == 0
-
-
 def test_each_url_is_fetched_once_and_failures_are_recorded(spark, tmp_path):
     def transport(request):
         (tmp_path / uuid.uuid4().hex).write_text(request["url"])
@@ -171,12 +174,41 @@ def test_each_url_is_fetched_once_and_failures_are_recorded(spark, tmp_path):
     responses = fetch_urls(requests, transport, tasks=2)
     for _ in range(2):
         assert_rows(
-            responses,
+            responses.drop("attempts"),
             [("good", 200, "page", None), ("gone", 404, None, None), ("slow", None, None, "TimeoutError: gave up")],
         )
     assert sorted(call.read_text() for call in tmp_path.iterdir()) == ["gone", "good", "slow"]
 
 
+@pytest.mark.parametrize(("after_refusal", "busy"), [(True, (3, 200)), (False, (2, 503))])
+def test_failed_requests_are_repeated_a_bounded_number_of_times(spark, after_refusal, busy):
+    def transport(request):
+        if request["attempt"] == 1 or request["url"] == "dead":
+            raise TimeoutError
+        return 503 if (request["url"], request["attempt"]) == ("busy", 2) else 200, ""
+
+    requests = spark.createDataFrame([("slow",), ("busy",), ("dead",)], "url string")
+    responses = fetch_urls(requests, transport, Retries(3, 0, after_refusal)).drop("body", "error")
+    assert_rows(responses, [("slow", 2, 200), ("busy", *busy), ("dead", 3, None)])
+
+
+def test_a_download_that_breaks_off_is_stored_whole_or_not_at_all(spark, tmp_path):
+    lines = [b"%d;\xf1\r\n" % number for number in range(400_000)]
+
+    def pieces(request):
+        yield from (b"".join(lines[at : at + 1000]) for at in range(0, 300_000, 1000))
+        if request["attempt"] == 1 or request["url"] == "broken":
+            raise ConnectionError("reset")
+        yield b"".join(lines[300_000:])
+
+    requests = spark.createDataFrame([("shaky",), ("broken",)], "url string")
+    folder = tmp_path / "files"
+    outcomes = download_files(requests, lambda request: (200, pieces(request)), str(folder), ["url"], Retries(pause=0))
+    assert_rows(outcomes, [("shaky", 2, 200, None), ("broken", 3, None, "ConnectionError: reset")])
+    (stored,) = folder.glob("*/part-*")
+    assert stored.parent.name == "url=shaky" and stored.read_bytes() == b"".join(lines)
+
+
 def test_the_http_transport_does_not_open_local_files():
     with pytest.raises(ValueError):
         http_transport()({"url": f"file://{__file__}"})

@@ -18,13 +18,14 @@ from cityvane.operators.sentiment import score_titles
 from cityvane.operators.upsert import upsert
 from cityvane.schemas import DISTRICT_VARIABLES
 from cityvane.sources.zones import raw_files
+from cityvane.sources.zones import raw_files
 from cityvane.streaming.districts import DistrictMeans
-from cityvane.streaming.facts import ingest_facts
+from cityvane.streaming.facts import facts_by_file, follow_raw_zone, ingest_facts
 from cityvane.streaming.news import Stories, upsert_articles
 from cityvane.streaming.readings import AlertLog, LatestReadings, WeeklyCompleteness
 from cityvane.streaming.runner import Run
 from tests import brute_news
-from tests.support import assert_rows, hourly_line, read_rows, write_table
+from tests.support import assert_rows, hourly_line, read_rows, table, write_table
 
 MONDAY = date(2024, 5, 27)
 TUESDAY, SUNDAY, LATE = (MONDAY + timedelta(days=days) for days in (1, 6, 40))
@@ -65,7 +66,7 @@ def test_facts_are_ingested_exactly_once(tmp_path, awkward, awkward_dir, warehou
     coded = [
         conform.hourly_measures(feeds.hourly_lines(awkward["hourly_feed"])),
         conform.noise_measures(feeds.noise_lines(awkward["noise_feed"])),
-        conform.district_measures(feeds.district_hours(awkward["district_responses"]), per_file=True),
+        conform.district_measures(feeds.district_hours(awkward["district_responses"]), "file_date").drop("file_date"),
     ]
     at_once = CheckedFacts.of(crosswalks.facts(union_all(coded)), warehouse.stations())
     assert_rows(warehouse.facts().drop("measure_id"), at_once.good().drop("feed").collect())
@@ -90,7 +91,7 @@ def test_stories_are_assembled_whichever_half_comes_first(spark, tmp_path, awkwa
 
 
 def test_a_late_line_never_replaces_a_newer_reading(spark, tmp_path, crosswalks):
-    latest = LatestReadings(spark, str(tmp_path / "latest"))
+    latest = LatestReadings(spark, str(tmp_path / "latest"), most_writes=3)
     waves = [
         [hourly_line(TUESDAY, 5, h22="6", h23="n/d", v24="N"), hourly_line(MONDAY, 1, estacion="2")],
         [
@@ -151,3 +152,37 @@ def test_streamed_articles_end_as_one_upsert_would(spark, tmp_path, awkward, awk
     at_once = upsert(awkward["news_store"], score_titles(articles, always_positive), "title", PRECEDENCE)
     assert_rows(collection.documents(), at_once.collect())
     assert collection.untitled().count() == awkward["news_landed"].where("title IS NULL").count()
+
+
+def test_a_batch_writes_only_the_readings_that_it_changed(spark, tmp_path, crosswalks):
+    latest, written = LatestReadings(spark, str(tmp_path / "latest")), []
+    for day, stations in ((MONDAY, "124"), (TUESDAY, "1")):
+        lines = [hourly_line(day, estacion=code) for code in stations]
+        write_table(tmp_path / "inbox" / "hourly_feed" / f"{day}.parquet", "hourly_feed", lines)
+        latest.follow(str(tmp_path / "inbox"), crosswalks, Run(str(tmp_path / "checkpoint"))).awaitTermination()
+        written.append(spark.read.parquet(str(tmp_path / "latest")).count())
+    assert written == [3, 4] and latest.read().count() == 3
+
+
+def test_a_day_that_is_landed_again_replaces_its_own_facts_only(spark, tmp_path, warehouse, crosswalks):
+    raw = str(tmp_path / "raw")
+
+    def land(day: date, *values: object) -> None:
+        lines = table(spark, "hourly_feed", [hourly_line(MONDAY, value, punto_muestreo="a\nb") for value in values])
+        raw_files(spark, raw, "air").write(feeds.hourly_lines(lines), day)
+
+    def follow(run: Run):
+        return follow_raw_zone(raw, warehouse, crosswalks, run)
+
+    land(MONDAY, 1, 1, "n/d")
+    land(TUESDAY, 2, "n/d")
+    land(SUNDAY, 3)
+    follow(Run(str(tmp_path / "checkpoint"))).awaitTermination()
+    before = facts_by_file(warehouse).collect()
+    land(TUESDAY, 4)
+    land(SUNDAY)
+    _run_and_repeat_last_batch(tmp_path, follow)
+    after = facts_by_file(warehouse).collect()
+    assert_rows([(fact.file_date, fact.measure) for fact in after], [(MONDAY, 1), (MONDAY, 1), (TUESDAY, 4)])
+    assert len(before) == 4 and len(set(before) & set(after)) == 2
+    assert_rows(warehouse.quarantine().select("batch"), [(f"air/{MONDAY}",)])

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cityvane.jobs import landing, weekly_facts
+from cityvane.jobs import landing, serving, weekly_facts
 from cityvane.jobs.maintenance import LatestDeliveries, backfill_noise
 from cityvane.jobs.warehouse import Loaded, Mode, Warehouse
 from cityvane.operators import feeds
@@ -25,7 +28,7 @@ NEXT_MONDAY, THIRD_MONDAY = MONDAY + timedelta(weeks=1), MONDAY + timedelta(week
 GOOD = [("air", 1, 1, Decimal("99999999.99"), MONDAY)] * 2
 BAD = {
     ("air", None, None, None, None): ["metric_null", "station_null", "measure_null", "date_null"],
-    ("air", 1, 777, Decimal(-(10**8)), MONDAY): ["measure_overflow", "station_orphan"],
+    ("air", 1, 777, Decimal(-(10**8)), MONDAY): ["station_orphan", "measure_overflow"],
     ("air", 99, 1, Decimal(1), MONDAY): ["metric_orphan"],
 }
 
@@ -146,15 +149,52 @@ def test_a_week_is_transformed_by_each_feeds_own_rule_for_missing_values(spark,
 
 def test_catching_up_resumes_after_a_stop_between_transform_and_load(spark, tmp_path, raw, warehouse, crosswalks):
     rich = str(tmp_path / "rich")
-    first = weekly_facts.catch_up(raw, rich, warehouse, crosswalks, date(2024, 1, 1), MONDAY)
+    catch_up = partial(weekly_facts.catch_up, raw, rich, warehouse, crosswalks, date(2024, 1, 1), as_of=THIRD_MONDAY)
+    first = catch_up(MONDAY)
     weekly_facts.transform_week(spark, raw, rich, THIRD_MONDAY, crosswalks, require_all_feeds=False)
-    later = [
-        weekly_facts.catch_up(raw, rich, warehouse, crosswalks, date(2024, 1, 1), date(2025, 1, 1)) for _ in range(2)
-    ]
+    later = [catch_up(date(2025, 1, 1)) for _ in range(2)]
     assert [first, *later] == [[Loaded("2024-06-02", 14, 1)], [Loaded("2024-06-09", 1, 0)], []]
     _assert_ids_rise_with_each_batch(warehouse)
 
 
+def test_catching_up_in_the_middle_of_a_week_loses_none_of_it(spark, tmp_path, warehouse, crosswalks):
+    raw, rich = str(tmp_path / "raw"), str(tmp_path / "rich")
+    loads = []
+    for day in (MONDAY, NEXT_MONDAY - timedelta(days=1)):
+        raw_files(spark, raw, "air").write(feeds.hourly_lines(table(spark, "hourly_feed", [hourly_line(day)])))
+        loads.append(weekly_facts.catch_up(raw, rich, warehouse, crosswalks, MONDAY, day, day + timedelta(days=1)))
+    assert loads == [[], [Loaded("2024-06-02", facts=2)]]
+
+
+def test_a_restatement_moves_and_releases_the_facts_of_its_weeks_only(spark, tmp_path, raw, warehouse, crosswalks):
+    def with_station(station_id):
+        return replace(crosswalks, station_codes=crosswalks.station_codes.withColumn("station_id", station_id))
+
+    faulty = with_station(F.when(F.col("feed") == "district", 777).otherwise(2))
+    weekly_facts.catch_up(raw, str(tmp_path / "rich"), warehouse, faulty, MONDAY, NEXT_MONDAY, THIRD_MONDAY)
+    warehouse.compact()
+    before = warehouse.facts(with_batch=True).collect()
+    with pytest.raises(PySparkException):
+        weekly_facts.restate_weeks(raw, warehouse, with_station(F.col("feed").cast("long")), MONDAY, MONDAY)
+    with pytest.raises(FileNotFoundError):
+        weekly_facts.restate_weeks(str(tmp_path / "elsewhere"), warehouse, crosswalks, MONDAY, MONDAY)
+    assert_rows(warehouse.facts(with_batch=True), before)
+
+    assert weekly_facts.restate_weeks(raw, warehouse, crosswalks, MONDAY, MONDAY) == ["2024-06-02"]
+    after = warehouse.facts(with_batch=True).collect()
+    assert_rows([(fact.batch, fact.station_id) for fact in after], [("2024-06-02", 1)] * 14 + [("2024-06-09", 2)])
+    assert len(set(before) & set(after)) == 1 and len({fact.measure_id for fact in after}) == 15
+    assert [row.reasons for row in weekly_facts.quarantined(warehouse, MONDAY, MONDAY).collect()] == [["measure_null"]]
+
+
+def test_the_map_of_a_newly_loaded_day_reads_no_other_day(spark, tmp_path, warehouse):
+    warehouse.load(_batch(spark, [("air", 1, 2, Decimal(36), NEXT_MONDAY), *GOOD]), "week")
+    for part in tmp_path.glob(f"warehouse/fact_measure/*/measure_date={MONDAY}/*.parquet"):
+        part.write_text("deliberately corrupted for this test")
+    shown = serving.metric_map(warehouse, ("air", "3"), NEXT_MONDAY)
+    assert_rows(shown.select("station_id", "measure", "colour"), [(2, 36, "#ff0000")])
+
+
 def test_a_second_backfill_adds_nothing(spark, warehouse, crosswalks):
     published = [noise_line(2, MONDAY, "2"), noise_line(1, MONDAY, "1", las99="n/d"), noise_line(3, NEXT_MONDAY)]
     lines = feeds.noise_lines(table(spark, "noise_feed", published))
