@@ -91,7 +91,7 @@ def kth_largest(rows: DataFrame, name: str, k: int) -> float:
     return low if k > 0 else math.inf
 
 
-def resample(docs: DataFrame, model: ImportanceModel, share: float = 0.8, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
     """``doc_id``, ``n_features``, ``log_importance``, its noisy ``priority``, and whether the row is ``selected``.
 
     The ``share`` of rows with the highest priority are selected, rounded up. The noise depends on ``seed`` and the

@@ -83,10 +83,11 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's likeness to those labelled as good, and whether it is among the four fifths drawn by it."""
-    docs = read_table(spark, data_dir, "documents")
-    good = with_labels(docs, read_table(spark, data_dir, "labels").where(F.col("quality") == 1), "quality")
-    return importance.resample(docs, importance.fit_importance(good, docs), share=0.8)
+    """Each document's likeness to those labelled as good, and whether it is drawn into a share as large as theirs."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    is_good = F.col("quality") == 1
+    model = importance.fit_importance(with_labels(docs, labels.where(is_good), "quality"), docs)
+    return importance.resample(docs, model, labels.select(F.ifnull(F.avg(is_good.cast("int")), F.lit(1))).first()[0])
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

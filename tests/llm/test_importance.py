@@ -50,4 +50,4 @@ def test_odd_rows_with_an_empty_target(spark):
     assert {row.log_importance for row in found} == {0.0}
     cut = sorted(row.priority for row in found)[-6]
     assert all(row.selected == (row.priority >= cut) for row in found)
-    assert resample(docs.limit(0), model).collect() == []
+    assert resample(docs.limit(0), model, share=0.5).collect() == []

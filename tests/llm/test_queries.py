@@ -1,6 +1,7 @@
 """The reports on the sample tables."""
 
 import hashlib
+import math
 from collections import Counter
 
 import duckdb
@@ -67,8 +68,8 @@ def test_repeated_bytes(spark, sample_dir, documents):
 
 def test_quality_selection_prefers_good_documents(spark, sample_dir, labels):
     found = queries.quality_selection(spark, sample_dir).collect()
-    assert sum(row.selected for row in found) == 0.8 * len(found)
     bad, good = ([r.selected for r in found if labels.get(r.doc_id, {}).get("quality") == label] for label in (0, 1))
+    assert sum(row.selected for row in found) == math.ceil(len(found) * len(good) / len(good + bad))
     assert np.mean(good) > 0.95 and np.mean(bad) < np.mean(good)
 
 
