@@ -34,7 +34,7 @@ _OTHER_ATTRIBUTES = rf"(?:[\s/]++|(?!{_HREF})[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALU
 
 # Stands where markup was, so that no entity forms across it. It is markup itself and thus never part of a text.
 _SEAM = "<!>"
-_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z0-9]+[;=]?))")
+_ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z0-9]+[;=]?))")
 
 
 def _until(stop: str) -> str:
@@ -93,7 +93,7 @@ def decoded_text(raw: Column) -> Column:
 def decoded_link(raw: Column) -> Column:
     """A `raw_href` with its entities decoded. A parameter such as ``&copy=1`` or ``&notes`` is not an entity."""
 
-    def character(reference: re.Match) -> str:
-        return html5.get(reference[1], reference[0]) if reference[1] else html.unescape(reference[0])
+    def character(entity: re.Match) -> str:
+        return html5.get(entity[1], entity[0]) if entity[1] else html.unescape(entity[0])
 
-    return _decoded(raw, lambda link: _REFERENCE.sub(character, link))
+    return _decoded(raw, lambda link: _ENTITY.sub(character, link))

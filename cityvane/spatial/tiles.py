@@ -65,7 +65,7 @@ def in_bounded_groups(rows: DataFrame, key: Sequence[str], order: Sequence[Colum
     return rows.withColumn("group", F.floor(turn / most)).groupBy(*key, "group")
 
 
-def _survey(sites: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
+def _summary(sites: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
     """One row per tile with its ``parent``, ``size``, ``box``, one arbitrary site and, if overfull, its ``cuts``.
 
     Approximate quantiles can differ when computed again, so the result is fixed before any site uses it.
@@ -105,9 +105,9 @@ class Level:
     size: int
 
     @classmethod
-    def of(cls, survey: DataFrame, keys: Sequence[str], size: int) -> Level:
+    def of(cls, summary: DataFrame, keys: Sequence[str], size: int) -> Level:
         child = F.struct("tile", "box", "x", "y", F.isnull("cuts").alias("leaf"))
-        parents = survey.groupBy(*keys, "parent").agg(F.collect_list(child).alias("children"))
+        parents = summary.groupBy(*keys, "parent").agg(F.collect_list(child).alias("children"))
         return cls(parents.withColumnRenamed("parent", "tile"), size)
 
     def offer(self, visits: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ class TileTree:
 
     @classmethod
     def build(cls, sites: DataFrame, keys: Sequence[str], capacity: int, per_spot: int = 1) -> TileTree:
-        """Tile sites that are `at_root`. Each level surveys only the tiles that were just made.
+        """Tile sites that are `at_root`. Each level measures only the tiles that were just made.
 
         No cut can part sites on one spot, so before cutting, a spot is reduced to its first ``per_spot``
         sites in column order. Callers ask for as many as can ever matter to their result.
@@ -152,17 +152,17 @@ class TileTree:
         place = F.row_number().over(Window.partitionBy(*keys, "x", "y").orderBy(*columns))
         large = marked.where(F.isnotnull("size")).withColumn("place", place).where(F.col("place") <= per_spot)
         large = materialize(large.select(*columns, F.lit("").alias("parent")))
-        survey, levels = _survey(large, keys, capacity), []
+        summary, levels = _summary(large, keys, capacity), []
         while overfull:
-            cuts = survey.where(F.isnotnull("cuts")).select(*tile_key, "cuts", "box")
+            cuts = summary.where(F.isnotnull("cuts")).select(*tile_key, "cuts", "box")
             large = join_summary(large, cuts, tile_key, at_most=overfull).select(
                 *sites.drop("tile").columns,
                 F.when(F.isnotnull("cuts"), F.col("tile")).alias("parent"),
                 once(F.coalesce(_child_tile(), "tile")).alias("tile"),
             )
-            survey = _survey(large.where(F.isnotnull("parent")), keys, capacity)
-            tiles, overfull, _ = measured(survey)
-            levels.append(Level.of(survey, keys, tiles))
+            summary = _summary(large.where(F.isnotnull("parent")), keys, capacity)
+            tiles, overfull, _ = measured(summary)
+            levels.append(Level.of(summary, keys, tiles))
         small = marked.where(F.isnull("size")).select(columns)
         return cls(keys, materialize(small.unionByName(large.drop("parent"))), levels, capacity, total, maps)
 
