@@ -195,8 +195,8 @@ class ProjectionIndex:
         first = materialize(self._visit(queries.withColumns({"part": home, "floor": F.lit(-math.inf)}), k, quantile))
 
         floor = F.coalesce(F.get("found", k - 1).score, F.lit(-math.inf))
-        bounded = queries.join(first.select(F.col("query_id").alias("vec_id"), floor.alias("floor")), "vec_id")
-        routed = bounded.mapInArrow(
+        answered = queries.join(first.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
+        routed = answered.select("vec_id", "vector", floor.alias("floor")).mapInArrow(
             partial(directory.further_visits, quantile),
             "vec_id long, vector array<double>, floor double, parts array<long>",
         )

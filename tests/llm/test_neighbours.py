@@ -58,5 +58,11 @@ def test_odd_rows(spark):
     assert_rows(found, [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -9.0)])
 
 
+def test_a_query_whose_own_cell_is_empty_searches_the_others(spark):
+    index = build_index(table(spark, [(vec_id, [1.0, 1.0]) for vec_id in range(40)]), part_size=10)
+    queries = table(spark, [(100 + turn, [math.cos(turn), math.sin(turn)]) for turn in range(6)])
+    assert_rows(index.search(queries, k=1).select("query_id", "vec_id"), [(100 + turn, 0) for turn in range(6)])
+
+
 def test_empty_table(spark):
     assert build_index(table(spark, [])).search(table(spark, [(0, [1.0])])).collect() == []
