@@ -14,7 +14,7 @@ from itertools import pairwise, product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityvane.llm.arrays import GOLDEN, octets, runs
@@ -103,18 +103,22 @@ def _training_sample(examples: DataFrame, max_rows: int, max_bytes: int, seed: i
     """Distinct whole texts in a seeded order, each language with an equal share of the rows and bytes allowed."""
     usable = examples.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).select("lang", "text")
     drawn = usable.withColumn("draw", seeded_draw(seed, "text"))
-    languages = usable.select("lang").distinct().count()
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"lang has {languages} values; at most {MAX_LANGUAGES} can be learned")
-
-    in_turn = Window.partitionBy("lang").orderBy("draw")
-    sizes = drawn.select("lang", "draw", F.octet_length("text").alias("size")).distinct()
-    # Spark applies a limit on the row number in every task first, but only up to 1,000 rows.
-    rows, size = min(1000, max(1, max_rows // max(1, languages))), max_bytes / max(1, languages)
-    first = sizes.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= rows)
-    fitting = first.withColumn("before", F.sum("size").over(in_turn) - F.col("size")).where(F.col("before") < size)
-    sample = drawn.join(F.broadcast(fitting.select("lang", "draw")), ["lang", "draw"], "left_semi").distinct()
-    return [(row.lang, row.text) for row in sorted(sample.collect())]
+    counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")).limit(MAX_LANGUAGES + 1).toArrow()
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than the {MAX_LANGUAGES} values that can be learned")
+
+    def matching(small: pa.Table, keys: list[str]) -> DataFrame:
+        return drawn.join(F.broadcast(examples.sparkSession.createDataFrame(small)), keys)
+
+    # A draw times the number of texts is about the text's turn within its language.
+    turn = (F.col("draw") * F.col("texts")).alias("turn")
+    turns = matching(counts, ["lang"]).select(turn, "lang", "draw", F.octet_length("text").alias("size"))
+    first = turns.where(F.col("turn") < max_rows).distinct().orderBy("turn", "lang").limit(max_rows).toArrow()
+    sizes = first.to_pandas().astype({"size": "int64"})
+    before = sizes.groupby("lang")["size"].cumsum() - sizes["size"]
+    fitting = first.filter(before.to_numpy() * len(counts) < max_bytes)
+    sample = matching(fitting, ["lang", "draw"]).select("lang", "text").distinct()
+    return sorted(map(tuple, sample.collect()))
 
 
 def _passages(sample: list[tuple[str, str]], random: np.random.Generator) -> Iterator[tuple[str, str]]:
