@@ -10,10 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityvane.llm.corpus import other_columns, row_key, seeded_draw, spare_name, word_count
+from cityvane.llm.corpus import Columns, annotate, other_columns, row_key, seeded_draw, spare_name
+from cityvane.llm.words import Words
 from cityvane.operators.joins import join_summary
 from cityvane.session import materialize
 
@@ -23,6 +26,12 @@ _LOTS = 1024
 # The plan of one source is about as large as this many ordinary entries of a broadcast.
 _ENTRIES_PER_PLAN = 48
 
+Weights = DataFrame | Mapping[str | None, float]
+
+
+def _sizes(texts: pa.Array) -> Columns:
+    return {"size": np.diff(Words.verbatim(texts).bounds)}
+
 
 def _source_key() -> Column:
     """The source in a form under which null equals null."""
@@ -62,24 +71,7 @@ def _chosen_lots(lots: Column, quota: Column) -> Column:
     return F.aggregate(F.array_sort(lots, lambda one, other: one.lot - other.lot), start, offer, round_off)
 
 
-def plan_mixture(
-    docs: DataFrame,
-    weights: DataFrame | Mapping[str | None, float],
-    budget: float | None = None,
-    max_epochs: float = 3.0,
-    seed: int = 0,
-) -> DataFrame:
-    """Add ``size`` in words, the source's ``source_size`` and ``target``, and ``copies``, the times a row is taken.
-
-    ``weights`` maps each ``source`` to its ``weight``; ``budget`` is the words to take, by default as many as the
-    corpus has. If the sources cannot supply it, each is taken ``max_epochs`` times. Documents are never cut, so a
-    source misses its target by at most half of the smallest lot left out: about a document, or 0.05% of a large
-    source. The draw depends on ``seed`` and the ids alone.
-
-    A null source is a source like any other. One without a positive, finite weight or without words gets nothing.
-    A null or empty text has size 0. Repeated rows count separately and are taken equally often, and a row without
-    an id is drawn by its text. An empty table gives an empty one, and columns named like the added ones are replaced.
-    """
+def _with_copies(docs: DataFrame, weights: Weights, budget: float | None, max_epochs: float, seed: int) -> DataFrame:
     if not 0 < max_epochs < math.inf or (budget or 0) < 0:
         raise ValueError("max_epochs must be positive and finite, and budget must not be negative")
     if not isinstance(weights, DataFrame):
@@ -90,7 +82,8 @@ def plan_mixture(
 
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
     usable = usable.groupBy(_source_key().alias(key)).agg(F.max("weight").cast("double").alias("weight"))
-    lots = docs.groupBy(_source_key().alias(key), lot.alias("lot")).agg(F.sum(word_count()).alias("words"))
+    drawn = docs.select(_source_key().alias(key), lot.alias("lot"), "text")
+    lots = annotate(drawn, _sizes, "size long").groupBy(key, "lot").agg(F.sum("size").alias("words"))
     filled = F.collect_list(F.when(F.col("words") > 0, F.struct("words", "lot")))
     sources = lots.groupBy(key).agg(F.sum("words").alias("source_size"), filled.alias("lots"))
     capacity = F.when(F.col("weight").isNotNull(), F.col("source_size") * float(max_epochs))
@@ -107,18 +100,31 @@ def plan_mixture(
     planned = join_summary(docs.withColumn(key, _source_key()), plans, [key], at_most=count * _ENTRIES_PER_PLAN)
     own = F.col(plan)
     copies = own.epochs + F.array_contains(own.extra, lot).cast("long")
-    added = {"size": word_count(), "source_size": own.source_size, "target": own.target, "copies": copies}
+    added = {"source_size": own.source_size, "target": own.target, "copies": copies}
     return planned.withColumns(added).drop(key, plan)
 
 
+def plan_mixture(
+    docs: DataFrame, weights: Weights, budget: float | None = None, max_epochs: float = 3.0, seed: int = 0
+) -> DataFrame:
+    """Add ``size`` in words, the source's ``source_size`` and ``target``, and ``copies``, the times a row is taken.
+
+    ``weights`` maps each ``source`` to its ``weight``; ``budget`` is the words to take, by default as many as the
+    corpus has. If the sources cannot supply it, each is taken ``max_epochs`` times. Documents are never cut, so a
+    source misses its target by at most half of the smallest lot left out: about a document, or 0.05% of a large
+    source. The draw depends on ``seed`` and the ids alone.
+
+    A null source is a source like any other. One without a positive, finite weight or without words gets nothing.
+    A null or empty text has size 0. Repeated rows count separately and are taken equally often, and a row without
+    an id is drawn by its text. An empty table gives an empty one, and columns named like the added ones are replaced.
+    """
+    return annotate(_with_copies(docs, weights, budget, max_epochs, seed), _sizes, "size long")
+
+
 def mix_sources(
-    docs: DataFrame,
-    weights: DataFrame | Mapping[str | None, float],
-    budget: float | None = None,
-    max_epochs: float = 3.0,
-    seed: int = 0,
+    docs: DataFrame, weights: Weights, budget: float | None = None, max_epochs: float = 3.0, seed: int = 0
 ) -> DataFrame:
     """The mixture itself: each row, unchanged, as often as `plan_mixture` says, with its ``epoch`` from 1."""
     rows = docs.select("doc_id", "text", "source", F.struct(other_columns(docs, "epoch")).alias("row"))
-    taken = plan_mixture(rows, weights, budget, max_epochs, seed).where(F.col("copies") > 0)
+    taken = _with_copies(rows, weights, budget, max_epochs, seed).where(F.col("copies") > 0)
     return taken.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("epoch"))
