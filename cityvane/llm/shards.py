@@ -25,7 +25,10 @@ from cityvane.llm.arrays import groups, owners, runs, united
 from cityvane.llm.corpus import Columns, id_order, other_columns
 from cityvane.llm.words import byte_strings, utf8_bytes
 
-SHARD_BYTES = 4 << 20
+# With more shards than a shard has words, parcels shrink to single records. So beyond half a terabyte shards grow
+# with the square root of the corpus, up to this range's end. A task needs about 30 times its shard in memory.
+_SHARD_BYTES = (4 << 20, 64 << 20)
+_TEXT_PER_PARCEL = 32
 
 # What a row costs beside its text.
 _ROW_BYTES = 32
@@ -131,11 +134,12 @@ def _sent(key: tuple, parts: Iterable[pa.Table]) -> pa.Table:
 
 
 class Shards:
-    """``docs`` dealt by hash into ``count`` shards of about ``shard_bytes`` of text."""
+    """``docs`` dealt by hash into ``count`` shards of about ``shard_bytes`` of text, by default to suit their size."""
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> None:
+    def __init__(self, docs: DataFrame, shard_bytes: int | None = None) -> None:
         text = F.col("text").cast("string")
         size = docs.select(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+        shard_bytes = shard_bytes or int(np.clip((size * _TEXT_PER_PARCEL) ** 0.5, *_SHARD_BYTES))
         self.count = max(size // shard_bytes + 1, 4 * docs.sparkSession.sparkContext.defaultParallelism)
         self._schema = docs.withColumn("text", text).schema
         self._documents = docs.select(

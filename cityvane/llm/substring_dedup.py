@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cityvane.llm import arrays
 from cityvane.llm.arrays import HashIndex, covered, groups, heads
 from cityvane.llm.corpus import Columns, other_columns
-from cityvane.llm.shards import SHARD_BYTES, SPANS, Parcel, Shard, Shards, own_spans, span_lists, without_bytes
+from cityvane.llm.shards import SPANS, Parcel, Shard, Shards, own_spans, span_lists, without_bytes
 from cityvane.llm.words import Words
 
 # An anchor is the address of its part of the index and a 32-bit key there. A chance match only costs a comparison.
@@ -192,7 +192,7 @@ class _AnchorSearch:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, max_places: int = 32, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, window: int = 50, max_places: int = 32, shard_bytes: int | None = None
 ) -> DataFrame:
     """Cut from ``text`` each word in a run of ``window`` words that a document with a smaller id also holds.
 

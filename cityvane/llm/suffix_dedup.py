@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from cityvane.llm import arrays, bwt
 from cityvane.llm.arrays import HashIndex, covered, groups, heads, owners
 from cityvane.llm.corpus import Columns
-from cityvane.llm.shards import SHARD_BYTES, SPANS, Parcel, Shard, Shards, own_spans, span_lists, without_bytes
+from cityvane.llm.shards import SPANS, Parcel, Shard, Shards, own_spans, span_lists, without_bytes
 from cityvane.llm.words import utf8_bytes
 
 _TALLIES = Parcel("tally", anchor="u8", pieces="u4", content="u8")
@@ -187,7 +187,7 @@ class _RepeatSearch:
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 400, max_pieces: int = 512, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, length: int = 400, max_pieces: int = 512, shard_bytes: int | None = None
 ) -> DataFrame:
     """Remove each byte in a string of ``length`` UTF-8 bytes that also starts anywhere else in the corpus.
 
