@@ -94,7 +94,8 @@ def failed_districts(responses: DataFrame) -> DataFrame:
         .when(seal == F.xxhash64("body").cast("string"), "no_hours")
         .otherwise("invalid_json")
     )
-    return responses.select("file_date", "response_id", "district", once(reason).alias("reason")).dropna(subset="reason")
+    explained = responses.select("file_date", "response_id", "district", once(reason).alias("reason"))
+    return explained.dropna(subset="reason")
 
 
 def request_url(endpoint: str, run_date: Column) -> Column:

@@ -146,7 +146,8 @@ def test_a_failed_download_keeps_the_earlier_file_and_stops_no_other_feed(spark,
         return [(download.feed, download.attempts, download.error is None) for download in report]
 
     assert fetch(air="1", weather="1") == [("air", 2, True), ("weather", 2, True)]
-    assert fetch(air="gone", weather="2", noise="page") == [("air", 3, False), ("noise", 2, False), ("weather", 2, True)]
+    rerun = fetch(air="gone", weather="2", noise="page")
+    assert rerun == [("air", 3, False), ("noise", 2, False), ("weather", 2, True)]
     for feed, value in (("air", 1), ("weather", 2)):
         assert_rows(raw_files(spark, raw, feed).read().select("file_date", "h01"), [(MONDAY, value)])
 

@@ -36,7 +36,10 @@ def series(values: dict[int, object], station: int = 1, metric: int = NO2) -> li
 
 
 def picks(*points: tuple) -> list[dict]:
-    return [dict(lookup_id=n, metric_id=NO2, measure_date=may(day), lat=0.0, lon=lon) for n, (day, lon) in enumerate(points)]
+    return [
+        dict(lookup_id=number, metric_id=NO2, measure_date=may(day), lat=0.0, lon=lon)
+        for number, (day, lon) in enumerate(points)
+    ]
 
 
 @pytest.fixture
@@ -105,7 +108,7 @@ def test_the_top_five_are_known_stations_with_ties_to_the_lower_id(spark, given)
 
 
 def test_conditions_count_all_metrics_and_leave_missing_ones_null(spark, given):
-    tables = given(*series({1: 7}), *series({1: 8}), *series({1: 0}, metric=TEMPERATURE), *series({1: 1, 2: 1}, metric=9))
+    tables = given(*series({1: 7}), *series({1: 8}), *series({1: 0}, 1, TEMPERATURE), *series({1: 1, 2: 1}, metric=9))
     assert_rows(
         summaries.station_day_conditions(spark, tables),
         [(1, may(1), 3, 7, None, None, 0, None, None), (1, may(2), 1, *[None] * 6)],
