@@ -170,6 +170,8 @@ def find_leaks(
     return found.withColumns({"leaks": F.sort_array("leaks"), "coverage": coverage, "contaminated": coverage > 0})
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, in which `find_leaks` finds no item."""
     return find_leaks(boxed(docs), benchmark, min_match, min_coverage).where(~F.col("contaminated")).select("row.*")

@@ -73,7 +73,8 @@ class PointIndex:
             frontier = gaps[leaves[0]] if len(leaves) else math.inf
             found = ranges(self._starts[opened], self._sizes[opened])
             offsets = self._points.take(found, axis=0) - query
-            waiting, distances = np.append(waiting, found), np.append(distances, np.einsum("ij,ij->i", offsets, offsets))
+            waiting = np.append(waiting, found)
+            distances = np.append(distances, np.einsum("ij,ij->i", offsets, offsets))
             due = distances < frontier
             order = np.flatnonzero(due)[np.argsort(distances[due])]
             rows, ready = self._rows[waiting[order]], distances[order]

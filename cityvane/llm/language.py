@@ -102,8 +102,9 @@ class LanguageModel:
 def _training_sample(examples: DataFrame, max_rows: int, max_bytes: int, seed: int) -> list[tuple[str, str]]:
     """Distinct whole texts in a seeded order, each language with an equal share of the rows and bytes allowed."""
     usable = examples.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).select("lang", "text")
-    drawn = usable.withColumn("draw", seeded_draw(seed, "text"))
-    counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")).limit(MAX_LANGUAGES + 1).toArrow()
+    drawn = usable.where(F.octet_length("text") <= max_bytes).withColumn("draw", seeded_draw(seed, "text"))
+    per_language = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    counts = per_language.limit(MAX_LANGUAGES + 1).toArrow()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than the {MAX_LANGUAGES} values that can be learned")
 
@@ -184,7 +185,8 @@ def fit_languages(
     """Learn a model from ``text`` and ``lang``. Rows without a language or without a letter are skipped.
 
     It is trained on a seeded sample of whole texts: at most ``max_rows``, and ``max_bytes`` plus one text for each
-    language. Copies count once. With no example at all, the model calls everything `UNDETERMINED`.
+    language. Copies count once, and a text that alone exceeds ``max_bytes`` is not drawn. With no example at all,
+    the model calls everything `UNDETERMINED`.
     """
     random = np.random.default_rng(seed)
     passages = list(_passages(_training_sample(examples, max_rows, max_bytes, seed), random))

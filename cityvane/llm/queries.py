@@ -94,8 +94,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every run of 50 words that an earlier document holds is removed."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    cut = substring_dedup.remove_repeated_passages(docs, window=50)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.ifnull(single_spaced, F.lit("")), 256).alias("kept_sha256"))
+    digest = F.sha2(F.ifnull(single_spaced, F.lit("")), 256).alias("kept_sha256")
+    return substring_dedup.remove_repeated_passages(docs, window=50).select("doc_id", "n_words", "n_removed", digest)
 
 
 REPEATED_PASSAGES_SQL = r"""
@@ -104,7 +104,8 @@ words AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) A
 windows AS (
     SELECT doc_id, place, md5(string_agg(word, ' ') OVER ahead) AS content, count(*) OVER ahead AS length
     FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
-repeats AS (SELECT doc_id, place, length = 50 AND doc_id > min(doc_id) OVER (PARTITION BY content) AS seen FROM windows),
+repeats AS (
+    SELECT doc_id, place, length = 50 AND doc_id > min(doc_id) OVER (PARTITION BY content) AS seen FROM windows),
 marked AS (
     SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
     FROM words JOIN repeats USING (doc_id, place))

@@ -53,7 +53,7 @@ def is_alphanumeric(data: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has the words from ``bounds[t]`` up to ``bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has the words ``bounds[t]:bounds[t + 1]``."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> None:
         self.data, self.offsets = data, offsets

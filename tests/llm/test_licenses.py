@@ -28,7 +28,8 @@ def test_verbatim_phrases_match_brute_force_without_python(spark):
 
 def test_edited_notices_are_found_across_neighbouring_diagonals(spark):
     # The notices are altered for this test.
-    start, end = "Redistribution and use in source and binary forms,", "are permitted provided that the following conditions are met"
+    start = "Redistribution and use in source and binary forms,"
+    end = "are permitted provided that the following conditions are met"
     texts = [
         f"// {start} with or without modification, {end}:",
         f"Note. {start} with or without any further modification, {end}",

@@ -51,7 +51,8 @@ def test_recall_of_nearest_embeddings(spark, sample_dir):
     ids, vectors = (np.array([row[name] for row in rows]) for name in ("vec_id", "embedding"))
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
-    expected = {(ids[row], ids[best]) for row in np.flatnonzero(ids % 20 == 0) for best in np.argsort(-products[row])[:20]}
+    asking = np.flatnonzero(ids % 20 == 0)
+    expected = {(ids[row], ids[best]) for row in asking for best in np.argsort(-products[row])[:20]}
     found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, sample_dir).collect()}
     assert len(found) == len(expected) and len(found & expected) >= 0.9 * len(expected)
 

@@ -53,7 +53,8 @@ def test_bit_sliced_comparison_finds_exactly_the_close_pairs(radius):
     chance = random.Random(radius)
     values = [flipped(chance, 0xFEDCBA9876543210, chance.randint(0, 6)) for _ in range(300)]
     until = np.repeat([1, 70, 128, 300], [1, 69, 58, 172])
-    expected = {(i, j) for i in range(300) for j in range(i + 1, until[i]) if (values[i] ^ values[j]).bit_count() <= radius}
+    pairs = [(i, j) for i in range(300) for j in range(i + 1, until[i])]
+    expected = {(i, j) for i, j in pairs if (values[i] ^ values[j]).bit_count() <= radius}
     assert set(zip(*close_pairs(np.array(values, np.uint64), until, radius))) == expected != set()
 
 

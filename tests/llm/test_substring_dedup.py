@@ -15,7 +15,8 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
             first.setdefault(tuple(tokens[at : at + window]), id_order(doc_id))
     results = []
     for doc_id, tokens in texts:
-        seen = [at for at in range(len(tokens) - window + 1) if first[tuple(tokens[at : at + window])] < id_order(doc_id)]
+        starts = range(len(tokens) - window + 1)
+        seen = [at for at in starts if first[tuple(tokens[at : at + window])] < id_order(doc_id)]
         removed = {place for at in seen for place in range(at, at + window)}
         kept = " ".join(token for place, token in enumerate(tokens) if place not in removed)
         results.append((doc_id, len(tokens), len(removed), kept))

@@ -42,12 +42,16 @@ def test_automaton_finds_the_nearest_term_within_its_edits(terms, probes):
         assert tuple(match) == min((cost for cost in costs if cost[0] <= allowed[cost[1]]), default=(0, NO_TERM))
 
 
-@pytest.mark.parametrize("text", ["What a SNOLLOP!", "you sn0llop", "you grubnik", "you florbag", '"Hi", snollop, "bye"'])
+@pytest.mark.parametrize(
+    "text", ["What a SNOLLOP!", "you sn0llop", "you grubnik", "you florbag", '"Hi", snollop, "bye"']
+)
 def test_abuse_is_caught_even_if_misspelled(text):
     assert scores(HAND_MADE, text)[0] >= THRESHOLD
 
 
-@pytest.mark.parametrize("text", ['The sign read "you snollop".', "«grubnick»", "They called it a snollop", "a scollop"])
+@pytest.mark.parametrize(
+    "text", ['The sign read "you snollop".', "«grubnick»", "They called it a snollop", "a scollop"]
+)
 def test_quotation_and_harmless_lookalikes_are_not(text):
     assert scores(HAND_MADE, text)[0] < 0.2
 
