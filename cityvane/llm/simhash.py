@@ -29,6 +29,7 @@ from cityvane.spatial.components import lowest_connected, lowest_roots
 _SEED = 42
 
 _SHINGLES_AT_ONCE = 1 << 15
+_LINKS_PER_TASK = 500_000
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> Columns:
@@ -116,7 +117,9 @@ def fingerprint_groups(fingerprints: DataFrame, radius: int = 3, capacity: int =
         raise ValueError("radius must lie between 0 and 63, and capacity must be at least 2 ** radius")
     buckets = _buckets(fingerprints.select("fingerprint"), radius, capacity)
     in_order = buckets.repartition("bucket").sortWithinPartitions("bucket")
-    roots = lowest_connected(in_order.mapInArrow(partial(_spanning_links, radius), "a long, b long"))
+    links = materialize(in_order.mapInArrow(partial(_spanning_links, radius), "a long, b long"))
+    # The more links a task contracts on its own, the fewer passes over the whole graph remain.
+    roots = lowest_connected(links.coalesce(links.count() // _LINKS_PER_TASK + 1))
     rooted = fingerprints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return rooted.withColumn("group", F.coalesce("root", "fingerprint")).drop("root")
 
