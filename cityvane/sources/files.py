@@ -37,6 +37,11 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def size(self, path: str) -> int:
+        """The length of a file in bytes."""
+        system, located = self._locate(path)
+        return system.getFileStatus(located).getLen()
+
     def data_files(self, pattern: str) -> list[str]:
         """The files at or below the matches of ``pattern``, without the hidden ones that Spark skips."""
         system, located = self._locate(pattern)

@@ -21,13 +21,13 @@ def spread(scan: DataFrame) -> DataFrame:
 
     This pays off ahead of costly parsing. Input of any real size is returned as it is, without a shuffle.
     """
-    spark = scan.sparkSession
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    wanted = min(spark.sparkContext.defaultParallelism, size // _PARSING_SHARE)
-    files = scan._jdf.inputFiles()
-    if 3 * len(files) >= wanted:
+    cores, paths = scan.sparkSession.sparkContext.defaultParallelism, scan.inputFiles()
+    if 3 * len(paths) >= cores:
         return scan
-    busy = min(sum(map(Files(spark).row_groups, files)), len(files) + size // _SCANNING_SHARE)
+    files = Files(scan.sparkSession)
+    size = sum(map(files.size, paths))
+    wanted = min(cores, size // _PARSING_SHARE)
+    busy = min(sum(map(files.row_groups, paths)), len(paths) + size // _SCANNING_SHARE)
     return scan.repartition(wanted) if 3 * busy < wanted else scan
 
 

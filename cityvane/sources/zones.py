@@ -33,7 +33,7 @@ QUOTED_BREAKS_SETTING = "spark.cityvane.quotedBreaks"
 ZONE_FILE = Dialect(quoted_breaks=True, keeps_empty=True, headers={"time": "obs_time"})
 ROWS_PER_PART = 250_000
 
-# Name: the date that labels its folders, the format of its files and their columns.
+# Name: the date that labels its folders, the format of its files, their columns and any other dialect.
 _RAW = {
     "air": ("file_date", "csv", schemas.LANDED_HOURLY),
     "weather": ("file_date", "csv", schemas.LANDED_HOURLY),
@@ -46,7 +46,7 @@ _RAW = {
     "failed_front_pages": ("file_date", "json", schemas.FAILED_FRONT_PAGES),
 }
 _RICH = {
-    "facts": ("week_end", "csv", schemas.WEEKLY_FACTS),
+    "facts": ("week_end", "csv", schemas.WEEKLY_FACTS, replace(ZONE_FILE, quoted_breaks=False)),
     "scored_news": ("week_end", "json", schemas.SCORED_NEWS),
 }
 
@@ -61,6 +61,7 @@ class DatedFiles:
     label: str
     format: str
     schema: StructType
+    dialect: Dialect = ZONE_FILE
     rows_per_part: int = ROWS_PER_PART
 
     def with_text_fields(self, names: Sequence[str]) -> DatedFiles:
@@ -111,7 +112,7 @@ class DatedFiles:
         return rows.select(calendar.date_in_path(SOURCE_FILE).alias(self.label), *self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        options = ZONE_FILE.options() if self.format == "csv" else {}
+        options = self.dialect.options() if self.format == "csv" else {}
         return rows.write.mode("overwrite").format(self.format).options(**options, maxRecordsPerFile=self.rows_per_part)
 
     def _listing(self, pattern: str) -> dict[str, date]:
@@ -130,9 +131,9 @@ class DatedFiles:
         if folders:
             wanted = ",".join(map(base_name, folders))
             parts = Files(self.spark).glob(f"{self.zone}/{self.name}/{{{wanted}}}/[!._]*.csv")
-            scans.append(read_by_header(self.spark, parts, self.schema, ZONE_FILE))
+            scans.append(read_by_header(self.spark, parts, self.schema, self.dialect))
         if dropped:
-            dialect = replace(ZONE_FILE, quoted_breaks=self.spark.conf.get(QUOTED_BREAKS_SETTING, "false") == "true")
+            dialect = replace(self.dialect, quoted_breaks=self.spark.conf.get(QUOTED_BREAKS_SETTING, None) == "true")
             text = read_by_header(self.spark, dropped, schemas.text_schema(*self.schema.names), dialect)
             scans.append(parse_columns(text, self.schema))
         return scans

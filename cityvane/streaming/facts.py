@@ -18,7 +18,7 @@ from cityvane.operators import conform, feeds
 from cityvane.operators.joins import union_all
 from cityvane.schemas import FEEDS, HOURLY_FEEDS
 from cityvane.session import materialize
-from cityvane.sources.zones import ZONE_FILE, DatedFiles, raw_files
+from cityvane.sources.zones import DatedFiles, raw_files
 from cityvane.streaming.runner import Run, arrivals, file_names, watch
 
 
@@ -62,7 +62,7 @@ def _landings(spark: SparkSession, files: DatedFiles) -> list[DataFrame]:
     """A feed's arriving rows, and a notice without a feed for each file, since one may have no rows."""
     folder = f"{files.zone}/{files.name}"
     # A file is gone if its day was landed again meanwhile, and then the next batch replaces that day.
-    options = ZONE_FILE.reader_options() | {"pathGlobFilter": "*.csv", "ignoreMissingFiles": True}
+    options = files.dialect.reader_options() | {"pathGlobFilter": "*.csv", "ignoreMissingFiles": True}
     rows = watch(spark, folder, files.schema, "csv", **options)
     dated = rows.withColumn(files.label, date_in_path("_metadata.file_path"))
     notices = file_names(spark, folder, "*.csv").select(_day_batch(files.name, date_in_path("path")).alias("batch"))
