@@ -4,6 +4,9 @@
 
 TABLES holds ``documents``, ``labels`` and ``benchmark``. Each stage's result is written to the shared folder and read
 again, so the loss of an executor never repeats an earlier stage.
+
+Every stage reads whole texts however long, takes a null text for an empty one and a null id for the last, keeps
+further columns whatever their names, and makes an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -23,27 +26,42 @@ from cityvane.session import build_session, scratch_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model learned from the folder's labels rejects. Null and empty texts stay."""
+    """Drop the documents that the model learned from the folder's labels rejects.
+
+    Only the text counts, so repeated rows stay or go together. Null and empty texts stay.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near duplicates. Repeated rows are one class, and so are all wordless texts."""
+    """Keep of each class of near duplicates the row with the smallest id, and only one if several tie.
+
+    Repeated rows are one class, and so are all texts without words.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 50 words that an earlier document holds. A document goes only if it loses every word."""
+    """Cut the passages of 50 words that a document with a smaller id holds, and update ``n_chars``.
+
+    A document goes only if it had words and loses them all. Rows that tie on their id cut nothing from each other.
+    """
     return drop_repeated_passages(docs, window=50)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold at least half of a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold at least half of a benchmark item.
+
+    Only the text counts, so repeated rows stay or go together. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document a row for every ``epoch`` in which the mixture takes it. Null is a source of its own."""
+    """Give each document a row for every ``epoch`` in which the mixture takes it; that column is replaced.
+
+    Null is a source of its own, repeated rows are taken equally often, and a text without words weighs nothing.
+    """
     return mix_sources(docs, rotating_weights(docs), max_epochs=3)
 
 
