@@ -53,7 +53,7 @@ def _water_level(sources: DataFrame, budget: float) -> float:
         level = raised
 
 
-def _chosen_lots(lots: Column, quota: Column) -> Column:
+def _fitting_lots(lots: Column, quota: Column) -> Column:
     """Go through the lots in their seeded order and take each that fits the ``quota`` of words.
 
     The smallest of the rest is added if that comes nearer to the quota.
@@ -71,6 +71,12 @@ def _chosen_lots(lots: Column, quota: Column) -> Column:
     return F.aggregate(F.array_sort(lots, lambda one, other: one.lot - other.lot), start, offer, round_off)
 
 
+def _chosen_lots(lots: Column, quota: Column, total: Column) -> Column:
+    """Lots with about ``quota`` of their ``total`` words. The smaller side is drawn, which leaves more to fit from."""
+    others = F.array_except(lots.lot, _fitting_lots(lots, total - quota))
+    return F.when(2 * quota <= total, _fitting_lots(lots, quota)).otherwise(others)
+
+
 def _with_copies(docs: DataFrame, weights: Weights, budget: float | None, max_epochs: float, seed: int) -> DataFrame:
     if not 0 < max_epochs < math.inf or (budget or 0) < 0:
         raise ValueError("max_epochs must be positive and finite, and budget must not be negative")
@@ -93,7 +99,7 @@ def _with_copies(docs: DataFrame, weights: Weights, budget: float | None, max_ep
     level = _water_level(sources, (corpus_size or 0) if budget is None else budget)
     target = F.coalesce(F.least("capacity", level * F.col("weight")), F.lit(0.0))
     epochs = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
-    extra = _chosen_lots(F.col("lots"), target - epochs * F.col("source_size"))
+    extra = _chosen_lots(F.col("lots"), target - epochs * F.col("source_size"), F.col("source_size"))
     fields = F.struct("source_size", target.alias("target"), epochs.alias("epochs"), extra.alias("extra"))
     plans = sources.select(key, fields.alias(plan))
 
