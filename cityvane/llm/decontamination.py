@@ -147,16 +147,16 @@ def find_leaks(
     min_coverage: float = 0.5,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Add ``leaks``, the items of which tiles cover at least ``min_coverage``, their best ``coverage`` or else 0,
-    and whether the document is thus ``contaminated``.
+    """Add each document's ``leaks``, their best ``coverage`` or else 0, and whether it is thus ``contaminated``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are compared without case and punctuation, and a tile has at
-    least ``min_match`` of them, so a shorter, empty or null item never leaks. A leak lists its tiles by word
-    position. A benchmark of up to ``broadcast_bytes`` goes to every task and nothing is shuffled; a larger one is
-    joined as a table, with the same result.
+    ``benchmark`` has ``item_id`` and ``text``. A leak is an item of which tiles cover at least ``min_coverage``, with
+    those tiles by word position. Words are compared without case and punctuation, and a tile has at least
+    ``min_match`` of them, so a shorter, empty or null item never leaks. A benchmark of up to ``broadcast_bytes`` goes
+    to every task and nothing is shuffled; a larger one is joined as a table, with the same result.
 
-    A row's result depends on its text alone, so ids may be null or repeated; a null or empty text is clean. Repeated
-    items count once. An empty table gives an empty one, and columns named like the added ones are replaced.
+    A row's result depends on its whole text, however long, and on nothing else, so ids may be null or repeated. A null
+    or empty text is clean, and repeated items count once. An empty table gives an empty one, and columns named like
+    the added ones are replaced.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive and min_coverage must lie in (0, 1]")

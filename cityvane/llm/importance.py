@@ -96,8 +96,8 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
 
     The ``share`` of rows with the highest priority are selected, rounded up. The noise depends on ``seed`` and the
     id, or on the text of a row without one. Repeated rows therefore tie, and all rows that tie at the cut are
-    selected. A null or empty text has no features and the neutral importance 1. Other columns are ignored, and an
-    empty table gives an empty one.
+    selected. A null or empty text has no features and the neutral importance 1; a long one counts whole. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")

@@ -210,7 +210,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language, its calibrated probability ``score`` and whether it is ``rejected``.
 
     A text that is null or has no letter is `UNDETERMINED` with the score 0, and a tie goes to the first language by
-    code point. The result depends on the text alone, so ids may be null or repeated, and nothing is shuffled. An
-    empty table gives an empty one, and columns named like the added ones are replaced.
+    code point. The result depends on the whole text, however long, and on nothing else, so ids may be null or
+    repeated. An empty table gives an empty one, and columns named like the added ones are replaced.
     """
     return annotate(docs, model.describe, "lang_pred string, score double, rejected boolean")

@@ -134,7 +134,10 @@ def _sent(key: tuple, parts: Iterable[pa.Table]) -> pa.Table:
 
 
 class Shards:
-    """``docs`` dealt by hash into ``count`` shards of about ``shard_bytes`` of text, by default to suit their size."""
+    """``docs`` dealt by hash into ``count`` shards of about ``shard_bytes`` of text, by default to suit their size.
+
+    Copies of a text are spread by their ids. A text is never cut, so one that is longer makes its shard larger.
+    """
 
     def __init__(self, docs: DataFrame, shard_bytes: int | None = None) -> None:
         text = F.col("text").cast("string")

@@ -129,7 +129,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, radius: int
 
     Every row gets a result, repeated rows the same one. Null and empty texts have the fingerprint 0 and are linked
     like any other. A row without an id links others too, and a class without any id has a null ``component_id``.
-    Other columns are ignored, and an empty table gives an empty one.
+    Texts of any length are read whole. Other columns are ignored, and an empty table gives an empty one.
     """
     rows = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))

@@ -201,8 +201,8 @@ def remove_repeated_passages(
     cut, ``n_removed`` and ``removed_spans``, the maximal removed runs as word positions with exclusive ends.
 
     A text that loses nothing is unchanged, null included; one that loses all its words stays as a row. Rows with
-    the same id, or both without one, never remove anything from each other. An empty table gives an empty one,
-    and columns named like the added ones are replaced.
+    the same id, or both without one, never remove anything from each other. Texts of any length are read whole.
+    An empty table gives an empty one, and columns named like the added ones are replaced.
     """
     if window < 1 or max_places < 1:
         raise ValueError("window and max_places must be positive")

@@ -1,8 +1,8 @@
 """Remove every long byte string that occurs twice, by merging the Burrows-Wheeler transforms of shards.
 
 No task could hold the transform of a corpus, so the suffixes are first divided by content. The anchor of a window
-is the substring of a third of its length with the lowest hash; equal windows have equal anchors. The consecutive
-windows around one anchor make a piece, and only pieces with the same anchor can share a window.
+is the substring of about a third of its length with the lowest hash; equal windows have equal anchors. The
+consecutive windows around one anchor make a piece, and only pieces with the same anchor can share a window.
 
 1. Pieces are counted by anchor. A piece alone with its anchor holds no repeat, and copies of one piece are
    repeats from end to end, so neither has to travel.
@@ -196,8 +196,8 @@ def remove_repeated_bytes(
     ends. ``kept`` is binary since a span may end inside a character; ``text`` is left as it is.
 
     A null text keeps no bytes, and a text shorter than ``length`` keeps all. Ids play no part, so they may be null,
-    and a repeated row repeats its text like any copy. An empty table gives an empty one, and columns named like the
-    added ones are replaced.
+    and a repeated row repeats its text like any copy. Texts of any length are read whole. An empty table gives an
+    empty one, and columns named like the added ones are replaced.
     """
     if length < 8:
         raise ValueError("length must be at least 8 bytes")

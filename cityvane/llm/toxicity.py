@@ -240,8 +240,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the text is toxic, its lexicon hits ``n_hits`` and of those ``n_quoted``.
 
-    The score depends on the text alone, so ids may be null or repeated. A null or empty text scores like any other
-    without hits. Nothing is shuffled. An empty table gives an empty one; columns with these names are replaced.
+    The score depends on the whole text, however long, and on nothing else, so ids may be null or repeated. A null or
+    empty text scores like any other without hits. Nothing is shuffled. An empty table gives an empty one, and columns
+    named like the added ones are replaced.
     """
     return annotate(docs, model.describe, "score double, n_hits long, n_quoted long")
 
