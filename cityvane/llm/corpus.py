@@ -24,9 +24,6 @@ SCHEMAS = {
     "embeddings": "vec_id long, embedding array<float>",
 }
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 # Text that is handled at once; small enough for the arrays made from it to stay in the processor's cache.
 _SLICE_BYTES = 1 << 18
 
@@ -50,11 +47,6 @@ def id_order() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
 
 
-def word_count(pattern: str = WORD) -> Column:
-    """The number of words in ``text``; 0 if it is null."""
-    return F.coalesce(F.regexp_count("text", F.lit(pattern)), F.lit(0)).cast("long")
-
-
 def seeded_draw(seed: int, key: Column | str = "doc_id") -> Column:
     """A number between 0 and 1, both excluded, that depends on ``seed`` and ``key`` alone, so retries repeat it."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 12) + 0.5) / 2**52

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityvane.functions.columns import once
-from cityvane.llm.corpus import word_count
 from cityvane.operators.joins import BROADCAST_LIMIT
+from cityvane.session import materialize
 
 # A word is a run of ASCII letters, digits and characters outside ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -97,14 +97,18 @@ def template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFr
 
 
 def _grams(texts: DataFrame, gram_words: int, *keys: Column | str) -> DataFrame:
-    """One row per run of words in ``text``: its ``place``, ``gram`` and ``hash``, and the text's ``length``."""
-    lowered = F.translate(F.col("text").cast("string"), _UPPER, _UPPER.lower())
+    """One row per run of words in ``text``: its ``place``, ``gram`` and ``hash``, and the text's ``length``.
+
+    One more row closes each text, even an empty one. It ``is_end`` and has no hash.
+    """
+    lowered = F.translate(F.ifnull(F.col("text").cast("string"), F.lit("")), _UPPER, _UPPER.lower())
     split = texts.select(*keys, once(F.regexp_extract_all(lowered, F.lit(_WORD), 0)).alias("words"))
     count = F.greatest(F.size("words") - gram_words + 1, F.lit(0))
-    shifted = [F.slice("words", shift + 1, count).alias(f"word{shift}") for shift in range(gram_words)]
-    runs = F.posexplode(F.arrays_zip(*shifted)).alias("place", "gram")
+    shifted = [F.array_append(F.slice("words", at + 1, count), "").alias(f"word{at}") for at in range(gram_words)]
     sized = split.withColumn("length", F.size("words"))
-    return sized.select(*sized.drop("words").columns, runs).withColumn("hash", F.xxhash64("gram"))
+    grams = sized.select(*sized.drop("words").columns, F.posexplode(F.arrays_zip(*shifted)).alias("place", "gram"))
+    is_end = F.col("place") > F.col("length") - gram_words
+    return grams.withColumns({"is_end": is_end, "hash": F.when(~is_end, F.xxhash64("gram"))})
 
 
 def _verified(votes: Column, gram_words: int) -> Column:
@@ -127,15 +131,16 @@ def _verified(votes: Column, gram_words: int) -> Column:
     return F.aggregate(F.sort_array(votes), F.struct(F.lit(None).cast("int").alias("start"), *zeros), follow)
 
 
-def _notices(grams: DataFrame, positions: DataFrame, gram_words: int) -> DataFrame:
-    """The verified ``matches`` of each document ``key`` that has any."""
+def _votes(grams: DataFrame, positions: DataFrame) -> DataFrame:
+    """The ``vote`` of each run that a ``template`` holds, and the row that closes each text, from one scan."""
     same_words = (F.col("gram") == F.col("template_gram")).alias("same_words")
-    votes = grams.drop("length").join(positions, "hash").select(
-        "key",
-        "template",
-        (F.col("place") - F.col("template_place")).alias("diagonal"),
-        F.struct("place", "template_place", same_words).alias("vote"),
-    )
+    kept = grams.join(positions, "hash", "left").where(F.col("is_end") | F.isnotnull("template"))
+    diagonal, vote = F.col("place") - F.col("template_place"), F.struct("place", "template_place", same_words)
+    return kept.select("key", "length", "template", diagonal.alias("diagonal"), vote.alias("vote"))
+
+
+def _notices(votes: DataFrame, gram_words: int) -> DataFrame:
+    """The verified ``matches`` of each document ``key`` that has any."""
     diagonals = votes.groupBy("key", "template", "diagonal").agg(F.collect_set("vote").alias("votes"))
 
     template, along = F.col("template"), Window.partitionBy("key", "template").orderBy("diagonal")
@@ -195,12 +200,13 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, gram_word
     if positions.count() <= BROADCAST_LIMIT:
         positions = F.broadcast(positions)
 
-    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("content")).alias("key"), "text")
-    notices = _notices(_grams(keyed, gram_words, "key"), positions, gram_words)
+    key = F.struct("doc_id", F.xxhash64("text").alias("content")).alias("key")
+    votes = materialize(_votes(_grams(docs.select(key, "text"), gram_words, "key"), positions))
+    notices = _notices(votes.where(F.isnotnull("template")), gram_words)
     matches = F.coalesce("matches", F.array())
-    return keyed.select("key", word_count(_WORD).alias("n_words")).join(notices, "key", "left").select(
+    return votes.where(F.isnull("template")).join(notices, "key", "left").select(
         "key.doc_id",
-        "n_words",
+        F.col("length").cast("long").alias("n_words"),
         F.sort_array(F.array_distinct(matches.label)).alias("labels"),
         F.coalesce(F.array_max(matches.similarity), F.lit(0.0)).alias("score"),
         matches.alias("matches"),
