@@ -17,13 +17,6 @@ from cityvane.functions.columns import once
 from cityvane.llm.arrays import bounded_cuts
 from cityvane.operators.joins import join_summary
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<float>",
-}
-
 # Text that is handled at once; small enough for the arrays made from it to stay in the processor's cache.
 _SLICE_BYTES = 1 << 18
 
@@ -31,8 +24,8 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Scan ``<data_dir>/<name>.parquet`` with all the columns that it has."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:

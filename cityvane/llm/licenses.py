@@ -187,7 +187,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, gram_word
     divided by the length of the template or of the span, whichever is longer. Matches may overlap.
 
     Every row gets a result, also a repeated one or one without an id. A null or empty text has no words, no matches
-    and the score 0. Other columns are ignored, so no text is shuffled, and an empty table gives an empty one.
+    and the score 0; a long one is read whole. Other columns are ignored, and an empty table gives an empty one.
     """
     if templates is None:
         templates = template_table(docs.sparkSession, BASE_PHRASES + NOTICES)

@@ -7,16 +7,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from cityvane.llm.corpus import SCHEMAS
 from tests.llm.corpora import CLASHING, corpus, odd_rows, prose
 
+SCHEMAS = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
+}
 ITEM, PASSAGE = prose(1, 30), prose(2, 60)
 CLEAN = [(doc_id, prose(doc_id)) for doc_id in range(100, 300)]
 TOXIC = [(doc_id, f"{prose(doc_id, 30)} snollop {prose(-doc_id - 1000, 9)} grubnick") for doc_id in range(300, 330)]
 
 
 def write_tables(folder, **tables: list[tuple]) -> str:
-    for name in ("documents", "labels", "benchmark"):
+    for name in SCHEMAS:
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
