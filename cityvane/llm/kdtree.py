@@ -10,7 +10,7 @@ import numpy as np
 from cityvane.llm.arrays import ranges
 
 _LEAF_POINTS = 64
-_FIRST_LEAVES, _FIRST_POINTS, _GROWTH = 8, 128, 4
+_FIRST_LEAVES, _FIRST_POINTS, _GROWTH = 16, 256, 8
 
 
 def depth_for(points: int, per_leaf: int) -> int:
@@ -18,6 +18,10 @@ def depth_for(points: int, per_leaf: int) -> int:
     return (max(points - 1, 0) // per_leaf).bit_length()
 
 
+def _squared_lengths(offsets: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", offsets, offsets)
+
+
 class KdTree:
     """A division of space into ``2 ** depth`` boxes, each cut at the median of its widest coordinate."""
 
@@ -45,7 +49,7 @@ class KdTree:
 
     def gaps(self, point: np.ndarray) -> np.ndarray:
         """The squared distance from ``point`` to each box."""
-        return np.square(np.minimum(np.maximum(point, self._low), self._high) - point).sum(axis=1)
+        return _squared_lengths(np.minimum(np.maximum(point, self._low), self._high) - point)
 
 
 class PointIndex:
@@ -72,13 +76,11 @@ class PointIndex:
             opened, leaves, to_open = leaves[:to_open], leaves[to_open:], to_open * _GROWTH
             frontier = gaps[leaves[0]] if len(leaves) else math.inf
             found = ranges(self._starts[opened], self._sizes[opened])
-            offsets = self._points.take(found, axis=0) - query
-            waiting = np.append(waiting, found)
-            distances = np.append(distances, np.einsum("ij,ij->i", offsets, offsets))
-            due = distances < frontier
-            order = np.flatnonzero(due)[np.argsort(distances[due])]
-            rows, ready = self._rows[waiting[order]], distances[order]
-            waiting, distances = waiting[~due], distances[~due]
+            distances = np.concatenate([distances, _squared_lengths(self._points.take(found, axis=0) - query)])
+            order = distances.argsort()
+            waiting, distances = np.concatenate([waiting, self._rows[found]])[order], distances[order]
+            due = distances.searchsorted(frontier)
+            rows, ready, waiting, distances = waiting[:due], distances[:due], waiting[due:], distances[due:]
             while len(rows) > to_give:
                 yield rows[:to_give], ready[:to_give], ready[to_give]
                 rows, ready, to_give = rows[to_give:], ready[to_give:], to_give * _GROWTH

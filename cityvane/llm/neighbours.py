@@ -123,6 +123,9 @@ class _Part:
         entries = entries.sort_by("vec_id")
         self._projection, self._ids = projection, entries["vec_id"].to_numpy()
         self._vectors = projection.dense(entries["vector"].combine_chunks())
+        # Most candidates are turned down in single precision, with room for the worst rounding error.
+        self._coarse = (self._vectors / projection.radius).astype(np.float32)
+        self._coarse_error = (self._vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
         self._index = PointIndex(projection.of_entries(self._vectors))
 
     def answer(self, queries: pa.RecordBatch, k: int, quantile: float) -> pa.RecordBatch:
@@ -131,11 +134,13 @@ class _Part:
         found = []
         for own_id, vector, floor, point, perfect in zip(ids, vectors, floors, *self._projection.of_queries(vectors)):
             best, scores = np.zeros(0, int), np.zeros(0)
+            direction = (vector * (self._projection.radius / perfect)).astype(np.float32)
             for rows, distances, frontier in self._index.nearest_first(point):
                 rows = rows[: np.searchsorted(distances, _reach(quantile, floor, perfect), "right")]
-                products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), vector)
-                better = np.flatnonzero((products >= floor) & (self._ids[rows] != own_id))
-                if len(better):
+                rows = rows[self._coarse.take(rows, axis=0) @ direction >= floor / perfect - self._coarse_error]
+                if len(rows):
+                    products = np.einsum("ij,j->i", self._vectors[rows], vector)
+                    better = (products >= floor) & (self._ids[rows] != own_id)
                     best, scores = np.append(best, rows[better]), np.append(scores, products[better])
                     order = np.lexsort((best, -scores))[:k]
                     best, scores = best[order], scores[order]
