@@ -16,8 +16,10 @@ from cityvane.spatial.blocks import coordinates, row_blocks, spans
 
 RING_FIELDS = ("x", "y", "dx", "dy", "length")
 
-# Most cells are decided by their few closest sites and most others by some more; the rest are traced against all.
-_CLOSE_SITES = (32, 160)
+# Most cells are decided by a shortlist of close sites, and most others by a second; the rest are traced against all.
+_SHORTLISTS = (24, 24, 48, 96)
+# The factor that puts a site behind all that matter. Equal values would slow the selection down.
+_OUT_OF_REACH = 1e100
 
 
 def _trace(cells: np.ndarray, x: np.ndarray, y: np.ndarray, other_x: np.ndarray, other_y: np.ndarray) -> np.ndarray:
@@ -70,32 +72,46 @@ class _Cells:
             edges.append(_trace(cells[block], self._x, self._y, *others))
         return np.concatenate(edges)
 
-    def _closest(self, cells: np.ndarray, site_x: np.ndarray, site_y: np.ndarray, count: int) -> np.ndarray:
-        """For each cell the positions of its ``count`` closest sites, the farthest of them last."""
-        found = []
+    def _in_circles(self, edges: np.ndarray, site_x: np.ndarray, site_y: np.ndarray) -> np.ndarray:
+        """For each cell of the sorted ``edges``, which sites lie in or within rounding of a circle around a corner."""
+        cell, _, _, dx, dy = edges.T
+        x, y = self._x[cell.astype(int)] - site_x[0], self._y[cell.astype(int)] - site_y[0]
+        site_x, site_y = site_x - site_x[0], site_y - site_y[0]
+        squares = site_x**2 + site_y**2
+        nearness = np.column_stack([x + dx, y + dy, np.ones(len(x))]) @ [2 * site_x, 2 * site_y, -squares]
+        own = x * (x + 2 * dx) + y * (y + 2 * dy) - 1e-13 * (x**2 + y**2 + dx**2 + dy**2 + squares.max())
+        inside = np.packbits(nearness >= own[:, None], axis=1)
+        per_cell = np.bitwise_or.reduceat(inside, np.unique(cell, return_index=True)[1])
+        return np.unpackbits(per_cell, axis=1, count=len(site_x)).view(bool)
+
+    def _shortlists(
+        self, cells: np.ndarray, edges: np.ndarray | None, site_x: np.ndarray, site_y: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each cell's ``count`` closest sites among those that can change its ``edges``, and how far the next is."""
+        chosen, beyond = np.empty((len(cells), count), int), np.empty(len(cells))
         for block in row_blocks(slice(0, len(cells)), len(site_x)):
-            squares = (self._x[cells[block], None] - site_x) ** 2 + (self._y[cells[block], None] - site_y) ** 2
-            found.append(squares.argpartition(count - 1)[:, :count])
-        return np.vstack(found)
-
-    def _decide(self, cells: np.ndarray, site_x: np.ndarray, site_y: np.ndarray, count: int) -> np.ndarray:
-        """Keep the edges of the cells that their ``count`` closest sites decide, and return the other cells."""
-        close = self._closest(cells, site_x, site_y, count)
-        edges = self._edges_against(cells, site_x[close], site_y[close])
-        # A site can only cut a cell if it is nearer than twice the cell's farthest corner.
-        clearance = np.hypot(site_x[close[:, -1]] - self._x[cells], site_y[close[:, -1]] - self._y[cells])
-        owner = np.searchsorted(cells, edges[:, 0])
-        undecided = np.zeros(len(cells), bool)
-        undecided[owner[2 * np.hypot(edges[:, 3], edges[:, 4]) > clearance[owner]]] = True
-        self._edges.append(edges[~undecided[owner]])
-        return cells[undecided]
+            own = cells[block]
+            squares = (self._x[own, None] - site_x) ** 2 + (self._y[own, None] - site_y) ** 2
+            if edges is not None:
+                corners = edges[slice(*np.searchsorted(edges[:, 0], [own[0], own[-1] + 1]))]
+                squares = np.where(self._in_circles(corners, site_x, site_y), squares, _OUT_OF_REACH * (squares + 1))
+            order = squares.argpartition(count)
+            chosen[block], beyond[block] = order[:, :count], squares[np.arange(len(own)), order[:, count]]
+        return chosen, np.sqrt(beyond)
 
     def clip(self, rows: slice, site_x: np.ndarray, site_y: np.ndarray) -> None:
         """Trace the cells in ``rows`` against their rings and the sites of one tile."""
-        cells = np.arange(rows.start, rows.stop)
-        for count in _CLOSE_SITES:
-            if cells.size and len(site_x) > 3 * count:
-                cells = self._decide(cells, site_x, site_y, count)
+        cells, edges = np.arange(rows.start, rows.stop), None
+        for count in _SHORTLISTS:
+            if cells.size and len(site_x) > 8 * count:
+                close, beyond = self._shortlists(cells, edges, site_x, site_y, count)
+                edges = self._edges_against(cells, site_x[close], site_y[close])
+                edges = edges[np.argsort(edges[:, 0], kind="stable")]
+                # A site can only cut a cell if it is nearer than twice the cell's farthest corner.
+                owner, undecided = np.searchsorted(cells, edges[:, 0]), np.zeros(len(cells), bool)
+                undecided[owner[2 * np.hypot(edges[:, 3], edges[:, 4]) > beyond[owner]]] = True
+                self._edges.append(edges[~undecided[owner]])
+                cells, edges = cells[undecided], np.asfortranarray(edges[undecided[owner]])
         self._edges.append(self._edges_against(cells, site_x, site_y))
 
     def with_new_rings(self) -> pa.RecordBatch:

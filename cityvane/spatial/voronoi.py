@@ -67,7 +67,7 @@ def _points(entries: Column | str) -> Column:
 
 def _radius(edge: Column) -> Column:
     """The radius of the circle around an edge's corner, widened so that rounding cannot drop a site on its rim."""
-    return F.hypot(edge["dx"], edge["dy"]) * (1 + 1e-9) + 1e-3
+    return F.sqrt(squared_length(edge["dx"], edge["dy"])) * (1 + 1e-9) + 1e-3
 
 
 def _reach() -> Column:
@@ -206,17 +206,24 @@ class Diagram:
         if most_parts > self._most_pooled:
             most_parts = arrived.groupBy(self.spot_key).count().agg(F.max("count")).first()[0] or 0
         while most_parts > 1:
-            groups = in_bounded_groups(parts, self.spot_key, [F.xxhash64("ring")], self._most_pooled)
-            pooled = groups.agg(F.flatten(F.collect_list(_points("ring"))).alias("ring")).drop("group")
-            parts, most_parts = pooled.mapInArrow(retrace, self._cell_schema), most_parts / self._most_pooled
+            parts, most_parts = self._intersected(parts), most_parts / self._most_pooled
         return own.where(F.col("tile").isNull()).drop("tile").unionByName(parts)
 
+    def _retraced(self, loose: DataFrame) -> DataFrame:
+        schema = StructType([*loose.drop("ring").schema, self._cell_schema["ring"]])
+        return loose.mapInArrow(retrace, schema.toNullable())
+
+    def _intersected(self, parts: DataFrame, *gathered: Column) -> DataFrame:
+        """The intersection of each bounded group of a cell's parts, and what is ``gathered`` from them."""
+        groups = in_bounded_groups(parts, self.spot_key, [F.xxhash64(*parts.columns)], self._most_pooled)
+        ring = F.flatten(F.collect_list(_points("ring"))).alias("ring")
+        return self._retraced(groups.agg(*gathered, ring).drop("group"))
+
     def _descend(self, visits: DataFrame, level: Level) -> DataFrame:
-        nearest_first = [squared_gap(F.col("x"), F.col("y"), F.col("child.box")), "child.tile"]
-        reached = _reached_children(level.offer(visits))
-        by_cell = in_bounded_groups(reached, self.spot_key, nearest_first, self._most_pooled)
-        pooled = by_cell.agg(F.collect_list("child").alias("children"), F.first("ring").alias("ring"))
-        loose = pooled.select("children", *self.spot_key, F.concat(_points("ring"), _points("children")).alias("ring"))
-        shrunk = loose.mapInArrow(retrace, StructType([loose.schema["children"], *self._cell_schema]).toNullable())
-        at_home = _is_home(F.col("child.box")).alias("at_home")
-        return _reached_children(shrunk).select(*self.spot_key, "ring", "child.tile", "child.leaf", at_home)
+        loose = F.concat(_points("ring"), _points("children")).alias("ring")
+        shrunk = self._retraced(level.offer(visits).select("tile", *self.spot_key, loose))
+        if level is not self._tree.levels[0]:
+            shrunk = self._intersected(shrunk, F.collect_list("tile").alias("tiles"))
+            shrunk = shrunk.withColumn("tile", F.explode("tiles")).drop("tiles")
+        reached = _reached_children(level.offer(shrunk)).withColumn("at_home", _is_home(F.col("child.box")))
+        return reached.select(*self.spot_key, "ring", "child.tile", "child.leaf", "at_home")

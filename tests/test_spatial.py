@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cityvane.spatial.components import lowest_connected
 from cityvane.spatial.nearest import SiteIndex
 from cityvane.spatial.proximity import chained_groups
-from cityvane.spatial.tiles import TileTree, at_root
+from cityvane.spatial.tiles import TileTree, at_root, in_bounded_groups
 from cityvane.spatial.voronoi import Diagram
 from tests import brute_geometry as brute
 from tests.support import assert_rows, session_with
@@ -90,9 +90,13 @@ def test_a_cell_may_reach_outside_the_padded_box(spark):
     assert_rows(cell.vertices, [(0.0, -0.2), (0.7, 0.5), (-0.7, 0.5)])
 
 
-def test_no_tile_or_batch_outgrows_the_capacity(spark):
+def test_only_overfull_tiles_are_cut_and_no_tile_or_batch_outgrows_the_capacity(spark):
     tree = TileTree.build(at_root(spark.createDataFrame(SITES, SITE_SCHEMA)), ["layout"], capacity=20, per_spot=2)
     assert tree.sites.groupBy(tree.tile_key).count().agg(F.max("count")).first()[0] <= 20
+    for level in tree.levels:
+        cut = level.parents.select("layout", F.col("tile").alias("parent"))
+        below = cut.join(tree.sites, "layout").where(F.startswith("tile", "parent"))
+        assert below.groupBy(cut.columns).count().agg(F.min("count")).first()[0] > 20
     crowd = tree.sites.where("layout = 'lone'").select(
         *tree.tile_key, F.explode(F.sequence(F.lit(1), F.lit(2000))).alias("n")
     )
@@ -101,6 +105,12 @@ def test_no_tile_or_batch_outgrows_the_capacity(spark):
     assert max(sizes) <= 2 * 20
 
 
+def test_the_parts_of_one_key_are_gathered_a_bounded_number_at_a_time(spark):
+    parts = spark.range(25).select((F.col("id") > 1).alias("key"), "id")
+    groups = in_bounded_groups(parts, ["key"], ["id"], 10).agg(F.size(F.collect_list("id"))).drop("group")
+    assert_rows(groups, [(False, 2), (True, 10), (True, 10), (True, 3)])
+
+
 @pytest.mark.parametrize(("count", "capacity"), [(1, 5), (4, 8), (4, 1000)])
 def test_nearest_sites_are_exact_with_ties_to_the_lowest_id(spark, count, capacity):
     draw, points = random.Random(3), []
