@@ -44,11 +44,13 @@ def number(text: Column | str) -> Column:
     return F.when(fits(text, NUMBER), text.try_cast(READING.simpleString()))
 
 
-def json_number(entry: Column) -> Column:
-    """A JSON number by its value, rounded to six decimals, or a JSON string that is a `number`."""
-    written = entry.cast("string")
-    is_readable = fits(written, NUMBER) | (F.schema_of_variant(entry) != "STRING")
-    return F.when(is_readable, written.try_cast(READING.simpleString()))
+def json_number(written: Column, entry: Column) -> Column:
+    """A JSON number by its value, rounded to six decimals, or a JSON string that is a `number`.
+
+    The variant ``entry`` is costly to look at, so that is done only where its text, ``written``, leaves doubt.
+    """
+    value = written.try_cast(READING.simpleString())
+    return F.when(written.isNull() | fits(written, NUMBER), value).when(F.schema_of_variant(entry) != "STRING", value)
 
 
 def sum_of_numbers(texts: Sequence[str]) -> Column:

@@ -15,8 +15,7 @@ from cityvane.schemas import DISTRICT_VARIABLES, HOURS, NOISE_LEVELS
 # The weather service has a day ready this many days after it.
 SERVICE_DELAY_DAYS = 2
 
-_SERIES = ("time", *DISTRICT_VARIABLES)
-_RESPONSE = f"struct<hourly: struct<{', '.join(f'{name}: variant' for name in _SERIES)}>, seal: long>"
+_TIMES = "time: array<string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -63,33 +62,34 @@ def _sealed_body(element: str) -> Column:
     return F.from_json(sealed, f"array<{element}>", _STRICT_JSON)
 
 
-def _hourly_arrays() -> Column:
-    """A struct of the entries of each series, or null unless the body is valid JSON with an ``hourly`` object."""
-
-    def arrays(values: Column) -> Column:
-        hourly = F.get(values, 0).hourly
-        entries = (hourly[name].try_cast("array<variant>").alias(name) for name in _SERIES)
-        return F.when(F.get(values, 1).seal == F.xxhash64("body"), F.struct(*entries))
-
-    return F.transform(F.array(_sealed_body(_RESPONSE)), arrays)[0]
+def _hourly_object(fields: str) -> Column:
+    """These ``fields`` of the body's ``hourly`` object, or null unless the body is valid JSON."""
+    values = F.array(_sealed_body(f"struct<hourly: struct<{fields}>, seal: long>"))
+    return F.transform(values, lambda both: F.when(F.get(both, 1).seal == F.xxhash64("body"), F.get(both, 0).hourly))[0]
 
 
 def district_hours(responses: DataFrame) -> DataFrame:
     """One row per entry of each response's time array, with the variables found at the same position."""
     origin = ["file_date", "district"]
+    fields = ", ".join([_TIMES, *(f"{name}: variant" for name in DISTRICT_VARIABLES)])
     # Unpacked by a generator, the body is parsed once and not once for each array.
-    series = responses.select(*origin, F.inline(F.array(_hourly_arrays())))
-    zipped = F.arrays_zip(*(F.coalesce(name, F.array().cast("array<variant>")).alias(name) for name in _SERIES))
-    hours = series.select(*origin, F.inline(F.slice(zipped, 1, F.array_size("time"))))
-    values = [text.json_number(F.col(name)).alias(name) for name in DISTRICT_VARIABLES]
-    return hours.select(*origin, text.iso_minute(F.col("time").cast("string")).alias("obs_time"), *values)
+    series = responses.select(*origin, F.inline(F.array(_hourly_object(fields))))
+    written = (F.coalesce(F.col(name).try_cast("array<string>"), F.array()).alias(name) for name in DISTRICT_VARIABLES)
+    entries = F.slice(F.arrays_zip("time", *written), 1, F.array_size("time"))
+    hours = series.select("*", F.posexplode(entries).alias("position", "written"))
+
+    def value(name: str) -> Column:
+        entry = F.try_variant_get(name, F.concat(F.lit("$["), "position", F.lit("]")), "variant")
+        return text.json_number(F.col("written")[name], entry).alias(name)
+
+    return hours.select(*origin, text.iso_minute("written.time").alias("obs_time"), *map(value, DISTRICT_VARIABLES))
 
 
 def failed_districts(responses: DataFrame) -> DataFrame:
     """The responses that hold no hours, with the reason."""
     seal = F.get_json_object(F.get(_sealed_body("string"), 1), "$.seal")
     reason = (
-        F.when(F.array_size(_hourly_arrays().time) > 0, None)
+        F.when(F.array_size(_hourly_object(_TIMES).time) > 0, None)
         .when(text.blank_to_null(F.trim("body")).isNull(), "no_body")
         .when(seal == F.xxhash64("body").cast("string"), "no_hours")
         .otherwise("invalid_json")
