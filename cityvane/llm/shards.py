@@ -16,14 +16,16 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cityvane.llm.arrays import groups, owners, runs, united
-from cityvane.llm.corpus import Columns, id_order, other_columns
+from cityvane.llm.corpus import Columns, id_order, other_columns, spare_name
 from cityvane.llm.words import byte_strings, utf8_bytes
+from cityvane.operators.joins import join_summary
+from cityvane.session import materialize
 
 # With more shards than a shard has words, parcels shrink to single records. So beyond half a terabyte shards grow
 # with the square root of the corpus, up to this range's end. A task needs about 30 times its shard in memory.
@@ -33,6 +35,9 @@ _TEXT_PER_PARCEL = 32
 # What a row costs beside its text.
 _ROW_BYTES = 32
 
+# Two equal rows make their text a repeat, and more of them change no result.
+_STAND_INS = 2
+
 _PARCELS = pa.schema(
     {
         "address": pa.int64(),
@@ -133,22 +138,57 @@ def _sent(key: tuple, parts: Iterable[pa.Table]) -> pa.Table:
     return parcels.append_column("sender", pa.repeat(key[0], len(parcels))).combine_chunks()
 
 
+def _identity() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+class _Crowds:
+    """Takes out of ``docs`` the rows that agree in id and text and are too many for the shard they would share.
+
+    ``thinned`` has a few stand-ins for each such crowd. ``identities`` lists their hashes, ``at_most`` that many.
+    """
+
+    def __init__(self, docs: DataFrame, identities: DataFrame, at_most: int) -> None:
+        key = self._key = spare_name(docs, "crowd")
+        keyed, identities = docs.withColumn(key, _identity()), materialize(identities.toDF(key))
+        ordinary, members = (join_summary(keyed, identities, [key], how, at_most) for how in ("left_anti", "left_semi"))
+        self._members = members.withColumn(key, F.sha2(F.concat_ws(":", id_order(), "text"), 256))
+        stand_ins = self._members.dropDuplicates([key]).withColumn(key, F.explode(F.array_repeat(key, _STAND_INS)))
+        self.thinned = ordinary.withColumn(key, F.lit(None).cast("string")).unionByName(materialize(stand_ins))
+
+    def restore(self, annotated: DataFrame, added: list[str]) -> DataFrame:
+        """Put each crowd in the place of its stand-ins, with the ``added`` columns that they got."""
+        key, annotated = self._key, materialize(annotated)
+        outcomes = annotated.where(F.isnotnull(key)).select(key, *added).dropDuplicates([key])
+        members = join_summary(self._members.drop(*added), outcomes, [key])
+        return annotated.where(F.isnull(key)).unionByName(members).drop(key)
+
+
 class Shards:
     """``docs`` dealt by hash into ``count`` shards of about ``shard_bytes`` of text, by default to suit their size.
 
-    Copies of a text are spread by their ids. A text is never cut, so one that is longer makes its shard larger.
+    Copies of a text are spread by their ids, and those that share their id too are thinned out by `_Crowds` if they
+    would fill a shard. A text is never cut, so one that is longer makes its shard larger.
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int | None = None) -> None:
-        text = F.col("text").cast("string")
-        size = docs.select(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+        docs = docs.withColumn("text", F.col("text").cast("string"))
+        row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+        equal_rows = docs.groupBy(_identity().alias("identity"))
+        sizes = equal_rows.agg(F.sum(row_bytes).alias("size"), F.count("*").alias("rows"))
+        crowd_size = F.when(F.col("rows") > _STAND_INS, F.col("size"))
+        size, largest_crowd = sizes.select(F.sum("size"), F.max(crowd_size).alias("largest")).fillna(0).first()
         shard_bytes = shard_bytes or int(np.clip((size * _TEXT_PER_PARCEL) ** 0.5, *_SHARD_BYTES))
         self.count = max(size // shard_bytes + 1, 4 * docs.sparkSession.sparkContext.defaultParallelism)
-        self._schema = docs.withColumn("text", text).schema
+        self._crowds = None
+        if largest_crowd > shard_bytes:
+            self._crowds = _Crowds(docs, sizes.where(crowd_size > shard_bytes).select("identity"), self.count)
+            docs = self._crowds.thinned
+        self._schema = docs.schema
         self._documents = docs.select(
-            F.pmod(F.xxhash64("doc_id", text), self.count).alias("address"),
+            F.pmod(_identity(), self.count).alias("address"),
             id_order().alias("id"),
-            text.alias("text"),
+            "text",
             F.struct(other_columns(docs, "text")).alias("others"),
         )
 
@@ -179,7 +219,8 @@ class Shards:
 
     def annotate(self, parcels: DataFrame, step: Callable[[Shard], Columns], columns: str) -> DataFrame:
         """The documents with the ``columns`` that ``step`` makes from each shard and the parcels sent to it."""
-        fields = {field.name.lower(): field for field in [*self._schema, *StructType.fromDDL(columns)]}
+        added = StructType.fromDDL(columns)
+        fields = {field.name.lower(): field for field in [*self._schema, *added]}
         result_type = StructType(list(fields.values()))
         schema = to_arrow_schema(result_type)
 
@@ -189,7 +230,8 @@ class Shards:
             result = {**dict(zip(others.type.names, others.flatten())), "text": shard.texts, **step(shard)}
             return pa.table([result[name] for name in schema.names], schema)
 
-        return self._beside(parcels).applyInArrow(apply, result_type)
+        annotated = self._beside(parcels).applyInArrow(apply, result_type)
+        return self._crowds.restore(annotated, added.names) if self._crowds else annotated
 
     def _beside(self, parcels: DataFrame):
         # New column ids, since the parcels descend from the same rows.

@@ -48,6 +48,13 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+def crowded_rows() -> list[tuple]:
+    """Many rows that agree in id and text, from two sources, and a few others that share passages with them."""
+    crowds = [(5, f"{prose(1)} {prose(2)}"), (5, prose(3)), (None, prose(4)), (None, None), (None, "")]
+    others = [(4, prose(1), "a"), (5, prose(2), "a"), (6, f"{prose(2)} {prose(5)}", "a")]
+    return [(*row, source) for row in crowds for source in "ab" * 100] + others
+
+
 def corpus(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id, text and optionally source, in several partitions and with the `CLASHING` columns."""
     table = pa.Table.from_pylist([dict(zip(_COLUMNS.names, row)) for row in rows], _COLUMNS)

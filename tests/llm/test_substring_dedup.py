@@ -3,7 +3,7 @@ import random
 import pytest
 
 from cityvane.llm.substring_dedup import drop_repeated_passages, remove_repeated_passages
-from tests.llm.corpora import CLASHING, corpus, id_order, odd_rows, prose, split, words
+from tests.llm.corpora import CLASHING, corpus, crowded_rows, id_order, odd_rows, prose, split, words
 from tests.support import assert_rows, final_plan
 
 
@@ -58,3 +58,10 @@ def test_the_rest_of_a_text_keeps_its_layout_and_texts_are_shuffled_once(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(corpus(spark, [])).collect() == []
+
+
+def test_rows_too_many_for_a_shard_all_get_their_result(spark):
+    found = remove_repeated_passages(corpus(spark, crowded_rows()), shard_bytes=2000).collect()
+    summary = [(row.doc_id, row.n_words, row.n_removed, " ".join(split(row.text))) for row in found]
+    assert_rows(summary, brute_force([row[:2] for row in crowded_rows()], 50))
+    assert sum(row.text is None for row in found) == 200

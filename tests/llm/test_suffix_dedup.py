@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from cityvane.llm import bwt
 from cityvane.llm.suffix_dedup import remove_repeated_bytes
 from cityvane.llm.words import utf8_bytes
-from tests.llm.corpora import corpus, odd_rows, prose
+from tests.llm.corpora import corpus, crowded_rows, odd_rows, prose
 from tests.support import assert_rows
 
 SHARDS = st.lists(st.lists(st.text("ab\x00", max_size=24), max_size=3), min_size=1, max_size=4)
@@ -71,3 +71,11 @@ def test_matches_brute_force(spark, length, max_pieces):
 
 def test_empty_table(spark):
     assert remove_repeated_bytes(corpus(spark, [])).collect() == []
+
+
+def test_rows_too_many_for_a_shard_still_repeat_each_other(spark):
+    docs = corpus(spark, crowded_rows()).selectExpr("*", "1 AS Kept", "map(1, 2) AS crowd")
+    found = remove_repeated_bytes(docs, shard_bytes=2000).collect()
+    assert all(row.crowd == {1: 2} for row in found)
+    expected = brute_force([row[:2] for row in crowded_rows()], 400)
+    assert_rows([(row.doc_id, bytes(row.kept), len(row.removed_spans)) for row in found], expected)
