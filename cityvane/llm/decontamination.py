@@ -12,9 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cityvane.functions.columns import once
 from cityvane.llm.arrays import HashIndex, groups, rolling
 from cityvane.llm.corpus import Columns, annotate, boxed, spare_name
 from cityvane.llm.words import Words
@@ -23,6 +24,9 @@ from cityvane.operators.joins import join_summary
 # Benchmark text whose index, about ten times as large, may be sent to every task.
 BROADCAST_BYTES = 8 << 20
 
+# A seed with more places than this in the benchmark is stock wording, such as "which of the following".
+_STOCK_PLACES = 16
+
 _LEAKS = """leaks array<struct<
     item_id: long, coverage: double, tiles: array<struct<item_start: long, start: long, length: long>>
 >>"""
@@ -117,6 +121,37 @@ def _seed_lists(min_match: int, texts: pa.Array) -> Columns:
     return {"seeds": lists, "length": np.diff(words.bounds)}
 
 
+def _with_seeds(texts: DataFrame, key: str, min_match: int) -> DataFrame:
+    """The ``seeds`` and the ``length`` in words of one text for each ``key``."""
+    distinct = texts.select(key, "text").dropDuplicates([key])
+    return annotate(distinct, partial(_seed_lists, min_match), "seeds array<long>, length long")
+
+
+def telling_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """For the ``text`` of each ``item``, every ``seed`` worth joining, its ``length`` and the words ``granted``.
+
+    Stock wording would pair every document that uses it with all items that do. So an item's most widespread seeds
+    are left out and their words granted to every document, as long as those stay below ``min_coverage``. A leak
+    therefore always shares one of the remaining seeds.
+    """
+    seeds = _with_seeds(items, "item", min_match).select("item", "length", F.posexplode("seeds").alias("place", "seed"))
+    counted = join_summary(seeds, seeds.groupBy("seed").agg(F.count("*").alias("spread")), ["seed"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "seed", "spread")))
+    listed = counted.groupBy("item", "length").agg(in_order.alias("seeds"))
+
+    def widest_spread(word: Column) -> Column:
+        covering = F.slice("seeds", F.greatest(word - min_match + 1, F.lit(1)), F.least(word, F.lit(min_match)))
+        return F.array_max(covering.spread)
+
+    spreads = F.sort_array(F.transform(F.sequence(F.lit(1), F.col("length").cast("int")), widest_spread), asc=False)
+    most_granted = F.greatest(F.floor(F.col("length") * min_coverage) - 1, F.lit(0)).cast("int")
+    limit = F.greatest(F.get("spreads", most_granted), F.lit(_STOCK_PLACES))
+    limited = listed.withColumn("spreads", once(spreads)).withColumn("limit", limit)
+    granted = limited.withColumn("granted", once(F.size(F.filter("spreads", lambda spread: spread > F.col("limit")))))
+    telling = F.filter("seeds", lambda seed: seed.spread <= F.col("limit"))
+    return granted.select("item", "length", "granted", F.explode(telling.seed).alias("seed"))
+
+
 def _tile_candidates(min_match: int, min_coverage: float, texts: pa.Array, candidates: pa.ListArray) -> Columns:
     leaks = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(candidates.is_valid()):
@@ -129,12 +164,12 @@ def _leaks_by_shuffle(docs: DataFrame, items: DataFrame, min_match: int, min_cov
     """Join the seeds of both sides as tables, and bring each text only the items that it may hold."""
     key, candidates = spare_name(docs, "key"), spare_name(docs, "candidates")
     keyed = docs.withColumn(key, F.unhex(F.md5("text")))
-    with_seeds = partial(annotate, describe=partial(_seed_lists, min_match), columns="seeds array<long>, length long")
-    own = with_seeds(keyed.select(key, "text")).select(key, F.explode(F.array_distinct("seeds")).alias("seed"))
+    own = _with_seeds(keyed, key, min_match).select(key, F.explode(F.array_distinct("seeds")).alias("seed"))
     items = items.withColumn("item", F.unhex(F.md5("text")))
-    theirs = with_seeds(items).select("item", "length", F.posexplode("seeds").alias("place", "seed"))
-    pairs = own.join(theirs, "seed").groupBy(key, "item", "length").agg(F.count_distinct("place").alias("seeds"))
-    likely = pairs.where(F.col("seeds") * min_match / F.col("length") >= min_coverage).join(items, "item")
+    shared = own.join(telling_seeds(items, min_match, min_coverage), "seed")
+    pairs = shared.groupBy(key, "item", "length", "granted").agg(F.count("*").alias("seeds"))
+    most_coverage = (F.col("granted") + F.col("seeds") * min_match) / F.col("length")
+    likely = pairs.where(most_coverage >= min_coverage).join(items, "item")
     lists = likely.groupBy(key).agg(F.collect_list(F.struct("item_id", "text")).alias(candidates))
     tile = partial(_tile_candidates, min_match, min_coverage)
     return annotate(join_summary(keyed, lists, [key]), tile, _LEAKS, candidates).drop(key, candidates)

@@ -1,10 +1,12 @@
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cityvane.llm.arrays import mix
-from cityvane.llm.decontamination import BROADCAST_BYTES, drop_contaminated, find_leaks, greedy_tiles
+from cityvane.llm.decontamination import BROADCAST_BYTES, drop_contaminated, find_leaks, greedy_tiles, telling_seeds
 from tests.llm.corpora import CLASHING, corpus, odd_rows, prose, words
 from tests.support import assert_rows
 
@@ -67,3 +69,27 @@ def test_clean_rows_stay_unchanged(spark, benchmark):
 def test_empty_tables(spark, benchmark):
     assert find_leaks(corpus(spark, []), benchmark).collect() == []
     assert drop_contaminated(corpus(spark, [(1, " ".join(ITEM))]), benchmark.limit(0)).count() == 1
+
+
+def test_stock_wording_is_not_joined(spark):
+    questions = [(number, f"which of the following is true of {number} {prose(number, 12)}") for number in range(40)]
+    seeds = telling_seeds(corpus(spark, questions).withColumnRenamed("doc_id", "item"), 4, 0.5).collect()
+    assert {(row.length, row.granted) for row in seeds} == {(20, 7)}
+    assert len({row.seed for row in seeds}) == len(seeds) == 40 * 13
+
+
+@pytest.mark.parametrize("min_coverage", [0.3, 0.5, 1.0])
+def test_leaving_out_stock_wording_loses_no_leak(spark, min_coverage):
+    chance, stock = random.Random(0), words(0, 14)
+    items = [stock[: chance.randint(0, 14)] + words(number, chance.randint(1, 12)) for number in range(1, 80)]
+    texts = [item[chance.randrange(3) : chance.randint(1, len(item) + 5)] for item in items] + [stock] * 3
+    expected = [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if sum(length for *_, length in slow_tiles(item, text, 4)) / len(item) >= min_coverage
+    ]
+    docs, benchmark = (corpus(spark, enumerate(map(" ".join, rows))) for rows in (texts, items))
+    found = find_leaks(docs, benchmark.withColumnRenamed("doc_id", "item_id"), 4, min_coverage, broadcast_bytes=0)
+    assert expected
+    assert_rows(found.selectExpr("doc_id", "explode(leaks.item_id)"), expected)
