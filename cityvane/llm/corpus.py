@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from cityvane.functions.columns import once
 from cityvane.llm.arrays import bounded_cuts
 from cityvane.operators.joins import join_summary
+from cityvane.session import materialize
 
 # Text that is handled at once; small enough for the arrays made from it to stay in the processor's cache.
 _SLICE_BYTES = 1 << 18
@@ -63,6 +64,20 @@ def other_columns(rows: DataFrame, *names: str) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name.lower() not in names]
 
 
+def numbered(values: DataFrame) -> DataFrame:
+    """The distinct values of a one-column table, each with its ``number`` from 0 in ascending order, null last.
+
+    They are numbered range by range, so only one count per range meets in a single task.
+    """
+    order = F.asc_nulls_last("value")
+    in_ranges = values.toDF("value").distinct().repartitionByRange(order)
+    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    offsets = ranged.groupBy("range").count().select("range", before.alias("before"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    return ranged.join(offsets, "range").select("value", number).toDF(*values.columns, "number")
+
+
 def boxed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and the whole ``row``, from which ``row.*`` restores a table whatever was added to it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))

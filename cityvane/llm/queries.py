@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityvane.llm import (
@@ -17,7 +17,7 @@ from cityvane.llm import (
     suffix_dedup,
     toxicity,
 )
-from cityvane.llm.corpus import read_table, with_labels
+from cityvane.llm.corpus import numbered, read_table, with_labels
 
 
 def _fold(folds: int) -> Column:
@@ -36,8 +36,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1 and so on for the sources in the order of their names, null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    return docs.select("source").distinct().withColumn("weight", (turn - 1) % 3 + 1)
+    return numbered(docs.select("source")).select("source", (F.col("number") % 3 + 1).alias("weight"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
