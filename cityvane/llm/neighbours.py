@@ -34,6 +34,9 @@ _ANSWERS = "query_id long, found array<struct<vec_id: long, score: double>>"
 # Added to squared distances on the unit sphere, so that rounding cannot hide a copy of the k-th neighbour.
 _ROUNDING = 1e-12
 
+# The fewest vectors worth a part, and the most components; a task needs about 50 bytes for each of those.
+_MIN_PART_VECTORS, _MAX_PART_COMPONENTS = 8192, 1 << 22
+
 
 def chi_square_quantile(degrees: int, probability: float) -> float:
     """The value that a chi-square variable stays below with ``probability``, by bisection on its series."""
@@ -211,8 +214,13 @@ class ProjectionIndex:
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def part_size_for(count: int, width: int, cores: int) -> int:
+    """Vectors per part. A query is copied to each part that it visits, so parts grow once every core has two."""
+    return max(1, min(max(count // (2 * cores), _MIN_PART_VECTORS), _MAX_PART_COMPONENTS // width))
+
+
 def build_index(
-    vectors: DataFrame, projections: int = 12, part_size: int = 8192, sample_size: int = 1 << 16, seed: int = 0
+    vectors: DataFrame, projections: int = 12, part_size: int | None = None, sample_size: int = 1 << 16, seed: int = 0
 ) -> ProjectionIndex:
     """Index every ``embedding`` by its ``vec_id``. The top of the tree is fitted on at most ``sample_size`` of them.
 
@@ -222,6 +230,7 @@ def build_index(
     """
     rows = materialize(_usable(vectors))
     count, width, radius = rows.select(F.count("*"), F.max(F.size("vector")), F.max("norm")).first()
+    part_size = part_size or part_size_for(count, width or 1, rows.sparkSession.sparkContext.defaultParallelism)
     projection = _Projection(np.random.default_rng(seed).normal(size=((width or 0) + 1, projections)), radius or 1.0)
 
     @F.arrow_udf("array<double>")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cityvane.llm.kdtree import PointIndex
-from cityvane.llm.neighbours import build_index, chi_square_quantile
+from cityvane.llm.neighbours import build_index, chi_square_quantile, part_size_for
 from tests.support import assert_rows
 
 
@@ -66,3 +66,8 @@ def test_a_query_whose_own_cell_is_empty_searches_the_others(spark):
 
 def test_empty_table(spark):
     assert build_index(table(spark, [])).search(table(spark, [(0, [1.0])])).collect() == []
+
+
+def test_parts_grow_with_the_table_until_memory_bounds_them():
+    assert [part_size_for(count, 64, cores=8) for count in (0, 320_000, 10**9)] == [8192, 20_000, 65_536]
+    assert part_size_for(10**9, 4096, cores=8) == 1024
