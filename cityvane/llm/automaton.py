@@ -10,6 +10,9 @@ from cityvane.llm.words import Words
 
 NO_TERM = -1
 
+# At the end of a term, this stands for one or more characters.
+ANY_ENDING = "*"
+
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 
 # Transitions kept between two batches.
@@ -24,11 +27,11 @@ class LexiconAutomaton:
     """
 
     def __init__(self, terms: Sequence[str], edits: Sequence[int]) -> None:
-        alphabet = sorted({ord(character) for term in terms for character in term})
+        alphabet = sorted({ord(character) for term in (*terms, ANY_ENDING) for character in term})
         # Symbol 0 stands for every character that no term has.
-        self._symbols = np.zeros(max(alphabet, default=0) + 2, np.int32)
+        self._symbols = np.zeros(max(alphabet) + 2, np.int32)
         self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
-        self._width = len(alphabet) + 1
+        self._width, self._any = len(alphabet) + 1, int(self._symbols[ord(ANY_ENDING)])
         self._children: list[dict[int, int]] = [{}]
         self._most_edits = [max(edits, default=0)]
         self._endings: dict[int, tuple[int, int]] = {}
@@ -40,6 +43,8 @@ class LexiconAutomaton:
                     self._children.append({})
                     self._most_edits.append(0)
                 self._most_edits[node] = max(self._most_edits[node], allowed)
+            if term.endswith(ANY_ENDING):
+                self._children[node][self._any] = node
             self._endings.setdefault(node, (number, allowed))
         self._forget()
 
@@ -76,8 +81,7 @@ class LexiconAutomaton:
         reached = []
         for node, edits in self._states[state]:
             children = self._children[node]
-            if symbol in children:
-                reached.append((children[symbol], edits))
+            reached += [(children[taken], edits) for taken in (symbol, self._any) if taken in children]
             if edits < self._most_edits[node]:
                 reached += [(other, edits + 1) for other in (node, *children.values())]
         return self._state(reached)

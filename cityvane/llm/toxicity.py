@@ -1,9 +1,10 @@
 """Score documents for abuse with a learned lexicon that also catches misspellings.
 
-The lexicon holds the words that labelled toxic documents use far more than others. Words are matched to it by
-`LexiconAutomaton`. Common harmless words close to a term are in the same trie, so that they are not taken for
-misspellings. Each hit is then weighed by its context window: one that is quoted or reported counts apart from one
-that is aimed at the reader or stands among further hits. A logistic model turns that evidence into a probability.
+The lexicon holds the words that labelled toxic documents use far more than others, and the stems that several such
+words share, which catch forms that no example showed. Words are matched to it by `LexiconAutomaton`. Common harmless
+words close to a term or under a stem are in the same trie, so that they are not taken for abuse. Each hit is then
+weighed by its context window: one that is quoted or reported counts apart from one that is aimed at the reader or
+stands among further hits. A logistic model turns that evidence into a probability.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityvane.llm.arrays import GOLDEN, groups, heads, owners
-from cityvane.llm.automaton import NO_TERM, LexiconAutomaton
+from cityvane.llm.automaton import ANY_ENDING, NO_TERM, LexiconAutomaton
 from cityvane.llm.corpus import Columns, annotate, boxed, seeded_draw, text_slices
 from cityvane.llm.words import Words
 from cityvane.session import materialize
@@ -52,6 +53,10 @@ _DENSE = 0.02
 _TERM_ODDS, _TERM_PRECISION = 1 / 3000, 0.9
 _MIN_WEIGHT, _MIN_FUZZY_WEIGHT = 0.1, 0.5
 
+_SHORTEST_STEM, _LONGEST_STEM = 3, 10
+# The most that one word adds to or takes from the log odds of its stems, so that it takes several to make one.
+_MOST_PER_FORM = 2.5
+
 _CALIBRATION_SHARE = 0.25
 _PRIOR_STRENGTH = 0.5
 
@@ -72,22 +77,27 @@ def _count(places: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
 class Lexicon:
     """Abusive words in lower case with their ``weights`` from 0 to 1, and ``harmless`` words that resemble them.
 
-    A term of some weight is also found with one edit for every five of its characters, up to ``max_edits``.
+    A term of some weight is also found with one edit for every five of its characters, up to ``max_edits``. A stem,
+    written with a final ``*``, stands for every longer word that begins exactly so and has no entry of its own.
     """
 
     def __init__(self, weights: Mapping[str, float], harmless: Iterable[str] = (), max_edits: int = 1) -> None:
         self.weights = dict(sorted(weights.items(), key=lambda entry: (-entry[1], entry[0])))
-        entries = list(dict.fromkeys([*self.weights, *SECOND_PERSON, *REPORTING, *harmless]))
+        entries = dict.fromkeys([*self.weights, *SECOND_PERSON, *REPORTING, *harmless])
+        entries = sorted(entries, key=lambda entry: entry.endswith(ANY_ENDING))
+        self._stems = np.array([entry.endswith(ANY_ENDING) for entry in entries])
         self._weights = np.array([weights.get(entry, 0.0) for entry in entries])
         self._aims, self._reports = (np.array([e in cues for e in entries]) for cues in (SECOND_PERSON, REPORTING))
         edits = np.minimum([len(entry) // _CHARACTERS_PER_EDIT for entry in entries], max_edits)
-        self._automaton = LexiconAutomaton(entries, (edits * (self._weights >= _MIN_FUZZY_WEIGHT)).tolist())
+        fuzzy = (self._weights >= _MIN_FUZZY_WEIGHT) & ~self._stems
+        self._automaton = LexiconAutomaton(entries, (edits * fuzzy).tolist())
 
     def lookalikes(self, texts: pa.Array) -> Columns:
-        """Whether each text has a word that would be taken for a misspelled term."""
+        """Whether each text has a word that would be taken for a misspelled term or a form of a stem."""
         words = Words.normalized(texts)
-        misspelled = np.flatnonzero(self._automaton.match(words)[1])
-        return {"lookalike": np.bincount(words.text_of(misspelled), minlength=len(texts)) > 0}
+        entry, edits = self._automaton.match(words)
+        alike = np.flatnonzero((edits > 0) | (entry != NO_TERM) & self._stems[entry])
+        return {"lookalike": np.bincount(words.text_of(alike), minlength=len(texts)) > 0}
 
     def evidence(self, texts: pa.Array) -> Columns:
         """The features named in `PRIOR` for each text, and its ``n_hits`` and ``n_quoted``."""
@@ -187,19 +197,56 @@ def _vocabulary(examples: DataFrame) -> DataFrame:
     return counts.groupBy("text").agg(*totals)
 
 
-def _learn_lexicon(vocabulary: DataFrame, uses: Column, max_terms: int, max_edits: int) -> Lexicon:
-    """A word's weight is the probability that it is abusive, given how its ``uses`` divide."""
-    toxic, clean = vocabulary.select(F.sum(uses.toxic), F.sum(uses.clean)).first()
+def _stems() -> Column:
+    """The beginnings of the word in ``text`` that could be its stem."""
+    lengths = range(_SHORTEST_STEM, _LONGEST_STEM + 1)
+    beginnings = F.array(*(F.substring("text", 1, length) for length in lengths))
+    return F.slice(beginnings, 1, F.greatest(F.length("text") - _SHORTEST_STEM, F.lit(0)))
+
+
+def _learn_stems(words: DataFrame, max_stems: int) -> dict[str, float]:
+    """The stems whose forms are abusive by their joint ``evidence``, each with the chance that a new form is too.
+
+    Forms that go on with the same character count as one, so a stem ends where its forms part and no earlier. The
+    chance is judged by the forms seen only once, and falls as more examples make all abusive forms known.
+    """
+    # Decimals add up to the same sum in any order.
+    most = F.lit(_MOST_PER_FORM).cast("decimal(8, 6)")
+    evidence = F.least(F.greatest("evidence", -most), most).cast("decimal(8, 6)")
+    forms = words.withColumns({"evidence": evidence, "single": F.col("toxic") + F.col("clean") == 1})
+    following = F.substring("text", F.length("stem") + 1, 1)
+    branches = forms.withColumn("stem", F.explode(_stems())).groupBy("stem", following).agg(
+        F.least(F.sum("evidence"), most).alias("evidence"),
+        F.count_if("single").alias("singles"),
+        F.count_if(F.col("single") & (F.col("toxic") == 1)).alias("toxic_singles"),
+    )
+    weight = (F.sum("toxic_singles") + _TERM_PRECISION) / (F.sum("singles") + 2)
+    stems = branches.groupBy("stem").agg(F.sum("evidence").alias("evidence"), weight.alias("weight"))
+    likely = stems.where(F.col("evidence") > -math.log(_TERM_ODDS)).orderBy(F.desc("evidence"), "stem")
+    return dict(likely.limit(max_stems).select("stem", "weight").collect())
+
+
+def _learn_lexicon(vocabulary: DataFrame, uses: str, max_terms: int, max_edits: int) -> Lexicon:
+    """A word's weight is the probability that it is abusive, given its stem and how its ``uses`` divide."""
+    words = vocabulary.select("text", f"{uses}.*").where(F.col("toxic") + F.col("clean") > 0)
+    toxic, clean = words.select(F.sum("toxic"), F.sum("clean")).first()
     rate = min(((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 2), _TERM_PRECISION)
     for_term, against = math.log(_TERM_PRECISION / rate), math.log((1 - rate) / (1 - _TERM_PRECISION))
-    log_odds = uses.toxic * for_term - uses.clean * against + math.log(_TERM_ODDS)
-    weighed = vocabulary.withColumn("weight", 0.5 + 0.5 * F.tanh(log_odds / 2))
+    words = words.withColumn("evidence", F.col("toxic") * for_term - F.col("clean") * against)
+    stems = _learn_stems(words, max_terms)
+
+    # A form of an abusive stem starts from even odds, and needs no second use.
+    is_form = F.exists(_stems(), lambda stem: stem.isin(list(stems)))
+    words = words.where((F.col("toxic") + F.col("clean") > 1) | is_form)
+    log_odds = F.col("evidence") + F.when(is_form, 0).otherwise(math.log(_TERM_ODDS))
+    weighed = words.where(F.col("evidence") > 0).withColumn("weight", 0.5 + 0.5 * F.tanh(log_odds / 2))
     terms = weighed.where(F.col("weight") >= _MIN_WEIGHT).orderBy(log_odds.desc(), "text").limit(max_terms)
     weights = dict(terms.select("text", "weight").collect())
+    weights |= {stem + ANY_ENDING: weight for stem, weight in stems.items() if weight >= _MIN_WEIGHT}
 
-    ordinary = vocabulary.where(log_odds < math.log(_TERM_ODDS))
+    ordinary = words.where(F.col("evidence") < 0)
     alike = annotate(ordinary, Lexicon(weights, (), max_edits).lookalikes, "lookalike boolean").where("lookalike")
-    harmless = alike.orderBy(uses.clean.desc(), "text").limit(4 * max_terms).select("text").collect()
+    harmless = alike.orderBy(F.desc("clean"), "text").limit(4 * max_terms).select("text").collect()
     return Lexicon(weights, [row.text for row in harmless], max_edits)
 
 
@@ -220,20 +267,20 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from ``text`` and ``label``, which is 1 for toxic. Rows with a null label are skipped.
 
-    Words are counted over all examples, and the ``max_terms`` most abusive make the lexicon. The coefficients are
-    fitted on at most ``calibration_rows`` examples, scored with a lexicon that was learned without them. With no
-    examples, or only one kind, the lexicon is empty and all texts get the same score.
+    Words are counted over all examples. The ``max_terms`` most abusive make the lexicon, with as many stems at most.
+    The coefficients are fitted on at most ``calibration_rows`` examples, scored with a lexicon that was learned
+    without them. With no examples, or only one kind, the lexicon is empty and all texts get the same score.
     """
     draw = seeded_draw(seed, "text")
     examples = examples.where(F.isnotnull("label")).select(
         "text", (F.col("label") == 1).alias("toxic"), draw.alias("draw"), (draw < _CALIBRATION_SHARE).alias("spared")
     )
-    vocabulary = materialize(_vocabulary(examples).where(F.col("all.toxic") + F.col("all.clean") > 1))
-    trial = _learn_lexicon(vocabulary, F.col("unspared"), max_terms, max_edits)
+    vocabulary = materialize(_vocabulary(examples))
+    trial = _learn_lexicon(vocabulary, "unspared", max_terms, max_edits)
     scored = annotate(examples.where("spared"), trial.evidence, ", ".join(f"{name} double" for name in PRIOR))
     sample = scored.select("draw", "toxic", *PRIOR).orderBy("draw", "toxic").limit(calibration_rows).collect()
     sample = np.array(sample, float).reshape(-1, 2 + len(PRIOR))
-    lexicon = _learn_lexicon(vocabulary, F.col("all"), max_terms, max_edits)
+    lexicon = _learn_lexicon(vocabulary, "all", max_terms, max_edits)
     return ToxicityModel(lexicon, _calibrate(sample[:, 2:], sample[:, 1]))
 
 

@@ -43,7 +43,7 @@ def test_source_mixture(spark, sample_dir, documents):
 def test_toxicity_of_held_out_documents(spark, sample_dir, labels):
     held_out = [row for row in queries.toxicity_scores(spark, sample_dir).collect() if row.held_out]
     outcomes = Counter((row.predicted, labels[row.doc_id]["toxic"]) for row in held_out if row.doc_id in labels)
-    assert outcomes[1, 0] <= 1 and outcomes[1, 1] >= outcomes[0, 1]
+    assert outcomes[1, 0] <= 1 and outcomes[1, 1] >= 4 * outcomes[0, 1]
 
 
 def test_recall_of_nearest_embeddings(spark, sample_dir):

@@ -73,6 +73,33 @@ def test_the_lexicon_is_learned_and_copies_do_not_add_to_it(spark):
     assert clean < 0.1 and toxic >= THRESHOLD
 
 
+def test_a_stem_stands_for_longer_words_that_have_no_entry():
+    model = ToxicityModel(Lexicon({"snoll*": 1.0}, harmless=["snolly"]))
+    found = scores(model, "Snollish", "snollé", "snoll" + "o" * 500, "snoll", "snolly", "snallish", "unsnollish", "*")
+    assert [score >= THRESHOLD for score in found] == [True] * 3 + [False] * 5
+
+
+@settings(deadline=None)
+@given(WORDS, WORDS, WORDS)
+def test_stems_and_misspelled_terms_share_one_trie(terms, stems, probes):
+    automaton = LexiconAutomaton([*terms, *(f"{stem}*" for stem in stems)], [1] * len(terms) + [0] * len(stems))
+    found, edits = automaton.match(Words.normalized(pa.array([" ".join(probes)])))
+    for probe, *match in zip(probes, edits, found, strict=True):
+        costs = [(distance(probe, term), number) for number, term in enumerate(terms)]
+        costs += [(0, number) for number, stem in enumerate(stems, len(terms)) if probe[:-1].startswith(stem)]
+        assert tuple(match) == min((cost for cost in costs if cost[0] <= 1), default=(0, NO_TERM))
+
+
+def test_forms_seen_once_each_teach_their_stem_but_one_frequent_term_does_not(spark):
+    forms = [f"snoll{ending}" for ending in "ard ery ish ock ule ykin wit head brain face ster pate".split()]
+    toxic = [(doc_id, f"{prose(doc_id, 20)} {form} grubnick") for doc_id, form in enumerate(forms)]
+    clean = [(doc_id, prose(doc_id, 20) + " snollet" * (doc_id % 2)) for doc_id in range(100, 400)]
+    model = fit_toxicity(corpus(spark, toxic + clean).withColumn("label", (F.col("doc_id") < 100).cast("int")))
+    assert [term for term in model.lexicon.weights if term.endswith("*")] == ["snoll*"]
+    unseen, *harmless = scores(model, "you snollmonger", "you snollet", "you snoll", "you grubber")
+    assert unseen >= THRESHOLD and max(harmless) < 0.1
+
+
 def test_odd_rows_stay_unchanged(spark):
     kept = drop_toxic(corpus(spark, [(1, "you snollop"), (None, "you snollop"), *odd_rows()]), HAND_MADE)
     assert_rows(kept, [(*row, None, *CLASHING) for row in odd_rows()])
