@@ -4,6 +4,9 @@ This follows Xie et al., "Data selection for language models via importance resa
 each get a generative model: a distribution over hashed word unigrams and bigrams. A document's importance is the
 ratio of its probabilities under the two. Adding Gumbel noise to its logarithm and keeping the top k draws k
 documents without replacement, in proportion to their importance.
+
+The paper draws passages of equal length. Over whole documents the ratio would mostly measure length, and a long, good
+text would rank below short junk. So a text that is longer than a passage counts as the average of its passages.
 """
 
 from __future__ import annotations
@@ -50,15 +53,21 @@ def _bucket_counts(docs: DataFrame, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """For each bucket, the logarithm of its probability in the target divided by that in the raw text."""
+    """For each bucket, the logarithm of its probability in the target divided by that in the raw text.
+
+    No text weighs more than a passage of ``passage_words`` that has its features in the same proportions.
+    """
 
     log_ratios: np.ndarray
+    passage_words: int = 128
 
     def describe(self, texts: pa.Array) -> Columns:
         text, buckets = _features(texts, len(self.log_ratios).bit_length() - 1)
+        counts = np.bincount(text, minlength=len(texts))
+        passages = np.maximum(counts / (2 * self.passage_words - 1), 1)
         return {
-            "n_features": np.bincount(text, minlength=len(texts)),
-            "log_importance": np.bincount(text, self.log_ratios[buckets], len(texts)),
+            "n_features": counts,
+            "log_importance": np.bincount(text, self.log_ratios[buckets], len(texts)) / passages,
         }
 
 
@@ -96,7 +105,7 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
 
     The ``share`` of rows with the highest priority are selected, rounded up. The noise depends on ``seed`` and the
     id, or on the text of a row without one. Repeated rows therefore tie, and all rows that tie at the cut are
-    selected. A null or empty text has no features and the neutral importance 1; a long one counts whole. Other
+    selected. A null or empty text has no features and the neutral importance 1; a long one is read whole. Other
     columns are ignored, and an empty table gives an empty one.
     """
     if not 0 <= share <= 1:

@@ -29,6 +29,12 @@ def test_importance_is_the_ratio_of_both_smoothed_models(spark):
     assert found[0] > 0 > found[2]
 
 
+def test_a_long_text_counts_as_its_average_passage():
+    model = ImportanceModel(np.full(2, -0.5), passage_words=3)
+    found = model.describe(pa.array(["a b", "a b c", "a b c " * 10_000, None]))["log_importance"]
+    assert found.tolist() == pytest.approx([-1.5, -2.5, -2.5, 0])
+
+
 def test_documents_are_drawn_in_proportion_to_their_importance(spark):
     docs = corpus(spark, [(doc_id, "word" if doc_id % 2 else "") for doc_id in range(40_000)])
     drawn = resample(docs, ImportanceModel(np.full(2, math.log(3))), share=0.05).where("selected").collect()

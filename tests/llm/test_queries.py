@@ -8,7 +8,8 @@ import duckdb
 import numpy as np
 import pytest
 
-from cityvane.llm import queries
+from cityvane.llm import importance, queries
+from cityvane.llm.corpus import read_table, with_labels
 from tests.llm import test_licenses, test_simhash, test_suffix_dedup
 from tests.llm.corpora import split
 from tests.support import assert_rows, read_rows
@@ -71,7 +72,16 @@ def test_quality_selection_prefers_good_documents(spark, sample_dir, labels):
     found = queries.quality_selection(spark, sample_dir).collect()
     bad, good = ([r.selected for r in found if labels.get(r.doc_id, {}).get("quality") == label] for label in (0, 1))
     assert sum(row.selected for row in found) == math.ceil(len(found) * len(good) / len(good + bad))
-    assert np.mean(good) > 0.95 and np.mean(bad) < np.mean(good)
+    assert np.mean(good) > 0.95 and np.mean(bad) < 0.1
+
+
+def test_quality_of_held_out_documents_does_not_follow_their_length(spark, sample_dir, labels):
+    docs, known = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    target = with_labels(docs, known.where("quality = 1 AND doc_id % 3 != 1"), "quality")
+    found = importance.resample(docs, importance.fit_importance(target, docs), 0.85).where("doc_id % 3 = 1").collect()
+    bad, good = ([row for row in found if labels.get(row.doc_id, {}).get("quality") == label] for label in (0, 1))
+    assert np.average([row.selected for row in good], weights=[row.n_features for row in good]) > 0.95
+    assert np.mean([row.selected for row in bad]) < 0.1
 
 
 def test_repeated_passages(spark, sample_dir):
