@@ -65,7 +65,7 @@ def extents(facts: DataFrame, stations: DataFrame) -> DataFrame:
 def cells(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """The polygon of every reporting station on every map."""
     diagram = Diagram(reporting_stations(facts, stations).drop("measure"), MAP_KEY)
-    return diagram.sites_with_cells().select(*MAP_KEY, "station_id", "area", "perimeter", "vertices")
+    return diagram.sites_with_cells("station_id")
 
 
 def metric_map(

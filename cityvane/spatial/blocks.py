@@ -23,6 +23,11 @@ def spans(lists: pa.ListArray) -> Iterator[slice]:
     return map(slice, [0, *ends], ends)
 
 
+def owners(lists: pa.ListArray) -> np.ndarray:
+    """The list that each item of ``lists.flatten()`` belongs to."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
 def row_blocks(rows: slice, width: int) -> Iterator[slice]:
     """Split ``rows`` so that a matrix of ``width`` columns has about `BLOCK_ENTRIES` entries."""
     step = max(1, BLOCK_ENTRIES // max(1, width))

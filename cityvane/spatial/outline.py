@@ -7,12 +7,12 @@ the edge's ``length``. Tracing a ring together with further sites can only shrin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from cityvane.spatial.blocks import coordinates, row_blocks, spans
+from cityvane.spatial.blocks import coordinates, owners, row_blocks, spans
 
 RING_FIELDS = ("x", "y", "dx", "dy", "length")
 
@@ -125,6 +125,59 @@ class _Cells:
         return self._cells.drop_columns("ring").append_column("ring", pa.ListArray.from_arrays(offsets, entries))
 
 
+def widened(radius):
+    """A circle's radius, as a column or an array, enlarged so that rounding cannot drop a site on its rim."""
+    return radius * (1 + 1e-9) + 1e-3
+
+
+def _first_cells(tiles: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """A cell for each spot among the tiles' ``members``, ringed by the map's ``corners``, and each cell's tile."""
+    members, tile = tiles["members"].flatten(), owners(tiles["members"])
+    x, y = coordinates(members)
+    order = np.lexsort((y, x, tile))
+    x, y = x[order], y[order]
+    starts = np.flatnonzero(np.append(True, (np.diff(tile) != 0) | (np.diff(x) != 0) | (np.diff(y) != 0)))
+    sites = pa.ListArray.from_arrays(np.append(starts, len(order)), members.field("site").take(order))
+    cells = {"x": x[starts], "y": y[starts], "sites": sites, "ring": tiles["corners"].take(tile[starts])}
+    return pa.record_batch(cells), tile[starts]
+
+
+def _stay_inside(cells: pa.RecordBatch, tile: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether the circles around all corners of a cell lie inside the bounding box of its tile's sites."""
+    edges, cell = cells["ring"].flatten(), owners(cells["ring"])
+    corners = edges.field("dx").to_numpy(), edges.field("dy").to_numpy()
+    radius, inside = widened(np.hypot(*corners)), np.ones(cells.num_rows, bool)
+    for place, corner in zip(coordinates(cells), corners):
+        low, high = (extreme.reduceat(place, starts)[tile[cell]] for extreme in (np.minimum, np.maximum))
+        centre = place[cell] + corner
+        inside[cell[~((low < centre - radius) & (centre + radius < high))]] = False
+    return inside
+
+
+def trace_tiles(keys: Sequence[str], loose: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow`` over tiles: one row per cell of their ``members``, clipped by the other members.
+
+    Members are cells, or plain sites if the tile has ``corners``. A cell is ``final`` if its tile is a ``whole`` map
+    or no site outside the tile can change it. A ``loose`` ring only lists the neighbours, which `retrace` undoes.
+    """
+    for tiles in batches:
+        if "corners" in tiles.column_names:
+            members, tile = _first_cells(tiles)
+        else:
+            members, tile = pa.RecordBatch.from_struct_array(tiles["members"].flatten()), owners(tiles["members"])
+        tracing, (x, y) = _Cells(members), coordinates(members)
+        bounds = np.searchsorted(tile, np.arange(tiles.num_rows + 1))
+        for rows in map(slice, bounds[:-1], bounds[1:]):
+            tracing.clip(rows, x[rows], y[rows])
+        cells = tracing.with_new_rings()
+        final = tiles["whole"].to_numpy(zero_copy_only=False)[tile] | _stay_inside(cells, tile, bounds[:-1])
+        ring = cells["ring"]
+        if loose:
+            ring = pa.ListArray.from_arrays(ring.offsets, pa.StructArray.from_arrays(coordinates(ring.values), "xy"))
+        traced = {"x": x, "y": y, "sites": cells["sites"], "ring": ring, "final": final}
+        yield pa.record_batch({key: tiles[key].take(tile) for key in keys} | traced)
+
+
 def clip_by_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow`` over ``visitors`` and ``sites``: one row per visiting cell, clipped by those sites."""
     for batch in batches:

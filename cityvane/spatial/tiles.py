@@ -25,6 +25,7 @@ ROOT_TILE = "/"
 MOST_POOLED = 128
 
 _MOST_STRIPS = 8
+_DRAWN_FOR_CUTS = 1024
 # A task should have at least the first and at most the second number of points to work on.
 _POINTS_PER_TASK = (5_000, 500_000)
 
@@ -66,20 +67,35 @@ def in_bounded_groups(rows: DataFrame, key: Sequence[str], order: Sequence[Colum
 
 
 def _summary(sites: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
-    """One row per tile with its ``parent``, ``size``, ``box``, one arbitrary site and, if overfull, its ``cuts``.
+    """One row per tile with its ``parent``, ``size``, ``box``, one arbitrary site and whether it is a ``leaf``."""
+    size, draw = F.count("*"), F.xxhash64("x", "y")
+    shown = (F.min_by(axis, draw).alias(axis) for axis in "xy")
+    summary = size.alias("size"), bounding_box().alias("box"), *shown, (size <= capacity).alias("leaf")
+    return materialize(sites.groupBy(*keys, "parent", "tile").agg(*summary))
+
+
+def _may_be_crowded(sized: DataFrame, tile_key: Sequence[str], capacity: int) -> bool:
+    """Whether one spot could overfill a tile. Spots are counted in buckets that would be a quarter full otherwise."""
+    bucket = F.pmod(F.xxhash64("x", "y"), F.ceil(4 * F.col("size") / capacity))
+    return not sized.groupBy(*tile_key, bucket).count().where(F.col("count") > capacity).isEmpty()
+
+
+def _cuts(sized: DataFrame, tiles: DataFrame, tile_key: Sequence[str], capacity: int, shift: float) -> DataFrame:
+    """The ``cuts`` and ``box`` of overfull ``tiles``, from their sites, each of which has its tile's ``size``.
 
+    Cuts only balance the work, so the quantiles of some sites will do, and any value in the box if none is drawn.
     Approximate quantiles can differ when computed again, so the result is fixed before any site uses it.
     """
-    quantiles = [strip / _MOST_STRIPS for strip in range(1, _MOST_STRIPS)]
-    size, draw = F.count("*"), F.xxhash64("x", "y")
+    quantiles, size = [(strip + shift) / _MOST_STRIPS for strip in range(1, _MOST_STRIPS)], F.col("size")
+    drawn = sized.where(F.pmod(F.xxhash64("x", "y"), size) < _DRAWN_FOR_CUTS).groupBy(*tile_key)
+    found = drawn.agg(*(F.percentile_approx(axis, quantiles, 200).alias(axis) for axis in "xy"))
     cuts = F.struct(
         # A tile that is only a little too full is cut at every fourth or second quantile.
         F.when(size <= 3 * capacity, 4).when(size <= 12 * capacity, 2).otherwise(1).alias("stride"),
-        *(F.percentile_approx(axis, quantiles, 200).alias(axis) for axis in "xy"),
+        *(F.coalesce(axis, F.array_repeat(F.col("box")[f"{axis}0"], len(quantiles))).alias(axis) for axis in "xy"),
     )
-    shown = (F.min_by(axis, draw).alias(axis) for axis in "xy")
-    summary = size.alias("size"), bounding_box().alias("box"), *shown, F.when(size > capacity, cuts).alias("cuts")
-    return materialize(sites.groupBy(*keys, "parent", "tile").agg(*summary))
+    measured = tiles.drop("x", "y").join(found, list(tile_key), "left")
+    return materialize(measured.select(*tile_key, cuts.alias("cuts"), "box"))
 
 
 def _child_tile() -> Column:
@@ -106,7 +122,7 @@ class Level:
 
     @classmethod
     def of(cls, summary: DataFrame, keys: Sequence[str], size: int) -> Level:
-        child = F.struct("tile", "box", "x", "y", F.isnull("cuts").alias("leaf"))
+        child = F.struct("tile", "box", "x", "y", "leaf")
         parents = summary.groupBy(*keys, "parent").agg(F.collect_list(child).alias("children"))
         return cls(parents.withColumnRenamed("parent", "tile"), size)
 
@@ -120,6 +136,7 @@ class TileTree:
     """The ``size`` sites of so many ``maps``, each with its ``tile``, and the tree's ``levels`` from the root down.
 
     A map that fits one tile keeps the `ROOT_TILE` and is on no level. The boxes of one map's tiles never overlap.
+    If the tree is ``thinned``, it may lack some of the sites that share a spot.
     """
 
     keys: Sequence[str]
@@ -128,43 +145,52 @@ class TileTree:
     capacity: int
     size: int
     maps: int
+    thinned: bool
 
     @classmethod
-    def build(cls, sites: DataFrame, keys: Sequence[str], capacity: int, per_spot: int = 1) -> TileTree:
+    def build(
+        cls, sites: DataFrame, keys: Sequence[str], capacity: int, per_spot: int = 1, shift: float = 0.0
+    ) -> TileTree:
         """Tile sites that are `at_root`. Each level measures only the tiles that were just made.
 
-        No cut can part sites on one spot, so before cutting, a spot is reduced to its first ``per_spot``
-        sites in column order. Callers ask for as many as can ever matter to their result.
+        No cut can part sites on one spot. If a spot may hold too many, every spot of a large map is reduced to its
+        first ``per_spot`` sites in column order. Callers ask for as many as can ever matter to their result.
+        Otherwise only the cuts are stored, and a site finds its tile whenever it is read.
+
+        A ``shift`` between -0.5 and 0.5 moves all cuts by that share of the narrowest strip.
         """
         if capacity < per_spot:
             raise ValueError(f"A tile of {capacity} sites cannot hold the {per_spot} sites of one spot")
         tile_key, columns = [*keys, "tile"], sites.columns
 
-        def measured(tiles: DataFrame) -> tuple[int, int, int]:
-            return tiles.agg(F.count("*"), F.count_if(F.col("size") > capacity), F.sum("size")).first()
-
-        sizes = sites.groupBy(tile_key).agg(F.count("*").alias("size"))
-        maps, overfull, total = measured(sizes)
-        if not overfull:
-            return cls(keys, sites, [], capacity, total or 0, maps)
-
-        marked = join_summary(sites, sizes.where(F.col("size") > capacity), tile_key, at_most=overfull)
-        place = F.row_number().over(Window.partitionBy(*keys, "x", "y").orderBy(*columns))
-        large = marked.where(F.isnotnull("size")).withColumn("place", place).where(F.col("place") <= per_spot)
-        large = materialize(large.select(*columns, F.lit("").alias("parent")))
-        summary, levels = _summary(large, keys, capacity), []
+        def measured(placed: DataFrame) -> tuple[DataFrame, int, int, int]:
+            tiles = _summary(placed.where(F.isnotnull("parent")), keys, capacity)
+            return tiles, *tiles.agg(F.count("*"), F.count_if(~F.col("leaf")), F.zeroifnull(F.sum("size"))).first()
+
+        def with_excess(placed: DataFrame, tiles: DataFrame, overfull: int) -> DataFrame:
+            sizes = tiles.where(~F.col("leaf")).select(*tile_key, "size")
+            return join_summary(placed, sizes, tile_key, at_most=overfull)
+
+        placed, levels, in_overfull = sites.withColumn("parent", F.lit("")), [], F.isnotnull("size")
+        summary, maps, overfull, total = measured(placed)
+        marked = with_excess(placed, summary, overfull)
+        thinned = overfull > 0 and _may_be_crowded(marked.where(in_overfull), tile_key, capacity)
+        if thinned:
+            place = F.row_number().over(Window.partitionBy(*keys, "x", "y").orderBy(*columns))
+            large = marked.where(in_overfull).withColumn("place", place).where(F.col("place") <= per_spot)
+            placed = materialize(marked.where(~in_overfull).unionByName(large.drop("place")).drop("size"))
+            summary, maps, overfull, total = measured(placed)
         while overfull:
-            cuts = summary.where(F.isnotnull("cuts")).select(*tile_key, "cuts", "box")
-            large = join_summary(large, cuts, tile_key, at_most=overfull).select(
+            sized = with_excess(placed, summary, overfull).where(in_overfull)
+            cuts = _cuts(sized, summary.where(~F.col("leaf")), tile_key, capacity, shift)
+            placed = join_summary(placed, cuts, tile_key, at_most=overfull).select(
                 *sites.drop("tile").columns,
                 F.when(F.isnotnull("cuts"), F.col("tile")).alias("parent"),
                 once(F.coalesce(_child_tile(), "tile")).alias("tile"),
             )
-            summary = _summary(large.where(F.isnotnull("parent")), keys, capacity)
-            tiles, overfull, _ = measured(summary)
+            summary, tiles, overfull, _ = measured(placed)
             levels.append(Level.of(summary, keys, tiles))
-        small = marked.where(F.isnull("size")).select(columns)
-        return cls(keys, materialize(small.unionByName(large.drop("parent"))), levels, capacity, total, maps)
+        return cls(keys, placed.select(columns), levels, capacity, total, maps, thinned)
 
     @property
     def tile_key(self) -> list[str]:

@@ -6,25 +6,31 @@ map's widened bounding box act as further sites, which makes every cell bounded
 1. Each tile traces its own cells against its own sites and the map's corners. That finishes a small map.
 2. Another site can change such a cell only if it lies in one of the circles that are centred on the
    cell's corners and pass through its site. A cell whose circles stay inside its tile is final.
-3. The other cells descend the tile tree. On each level they shrink against the site that every child
+3. Two neighbours in different tiles lie in each other's circles, so neither is final. The open cells thus only
+   need each other: they are tiled anew, with the cuts elsewhere, for as long as that settles a good share of them.
+4. Any that remain descend the last tile tree. On each level they shrink against the site that every child
    shows, and go on only to the children that their circles still reach.
-4. They are clipped by the tiles they arrive at, and the parts of each cell are intersected, a bounded
+5. They are clipped by the tiles they arrive at, and the parts of each cell are intersected, a bounded
    number at a time.
+
+A final cell is stored once, as the list of its neighbours and with its own sites, so it need not be shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructField, StructType
 
 from cityvane.functions.columns import once
 from cityvane.operators.joins import join_summary, union_all
-from cityvane.session import materialize
-from cityvane.spatial.outline import RING_FIELDS, clip_by_tiles, retrace
+from cityvane.session import materialize, materialize_compressed
+from cityvane.spatial.outline import RING_FIELDS, clip_by_tiles, retrace, trace_tiles, widened
 from cityvane.spatial.tiles import (
     MOST_POOLED,
     ROOT_TILE,
@@ -50,6 +56,14 @@ UNITS_PER_DEGREE = 10**7
 # An edge of at most this many units is a rounding error where several bisectors meet in one corner.
 _SAME_CORNER = 1e-5
 _RING = ArrayType(StructType([StructField(name, DoubleType()) for name in RING_FIELDS]))
+_LOOSE_RING = ArrayType(StructType([StructField(name, DoubleType()) for name in "xy"]))
+
+# Open cells are tiled anew while a pass leaves no more than this share of them open.
+_MOST_LEFT_OPEN = 0.75
+# Multiples of the golden ratio keep each pass's cuts away from all earlier ones, along which the open cells lie.
+_SHIFT_PER_PASS = 0.618034
+# A cell with its ring takes the room of so many sites.
+_CELL_WEIGHT = 4
 
 
 def in_units(degrees: Column) -> Column:
@@ -66,8 +80,8 @@ def _points(entries: Column | str) -> Column:
 
 
 def _radius(edge: Column) -> Column:
-    """The radius of the circle around an edge's corner, widened so that rounding cannot drop a site on its rim."""
-    return F.sqrt(squared_length(edge["dx"], edge["dy"])) * (1 + 1e-9) + 1e-3
+    """The radius of the circle around an edge's corner."""
+    return widened(F.sqrt(squared_length(edge["dx"], edge["dy"])))
 
 
 def _reach() -> Column:
@@ -99,6 +113,15 @@ def _reached_children(cells: DataFrame) -> DataFrame:
     return nearby.withColumn("reached", once(_is_home(box) | F.exists("ring", touched_from))).where("reached")
 
 
+def _tiles(tree: TileTree, weight: int, *details: Column | str) -> DataFrame:
+    """One row per tile with its ``members`` and their ``details``, its ``box``, and whether it is a ``whole`` map."""
+    members = tree.sites.select(*tree.tile_key, "x", "y", *details)
+    member = F.struct(*members.drop(*tree.tile_key).columns)
+    by_tile = share_out(members, weight, *tree.tile_key).groupBy(tree.tile_key)
+    tiles = by_tile.agg(F.collect_list(member).alias("members"), bounding_box().alias("box"))
+    return tiles.withColumn("whole", F.col("tile") == ROOT_TILE)
+
+
 class Diagram:
     """The cells of ``sites``, which has the map's ``keys``, finite ``lat`` and ``lon`` and any other columns.
 
@@ -109,16 +132,18 @@ class Diagram:
         self.keys = list(keys)
         self.spot_key = [*keys, "x", "y"]
         self.sites = at_root(sites.withColumns({"x": in_units(F.col("lon")), "y": in_units(F.col("lat"))}))
-        self._tree = TileTree.build(self.sites.select(*self.spot_key, "tile"), keys, capacity)
+        self._tree = TileTree.build(self.sites, keys, max(2, capacity), per_spot=2)
         spot = self.sites.select(self.spot_key).schema
         self._cell_schema = StructType([*spot, StructField("ring", _RING)]).toNullable()
         self._most_pooled = max(2, min(MOST_POOLED, capacity))
-        self._rings = self._own_rings(self._tiles(F.col("tile") == ROOT_TILE), F.col("box"))
-        if self._tree.levels:
-            self._rings = self._rings.unionByName(self._rings_across_tiles())
+        self._traced: dict[tuple[str, ...], DataFrame] = {}
 
     def cells(self) -> DataFrame:
         """One row per spot with its cell's ``area``, ``perimeter`` and counter-clockwise ``vertices``, in degrees."""
+        return self._rings().select(*self.spot_key, *self._shape())
+
+    @staticmethod
+    def _shape() -> list[Column]:
         x, y = F.col("x"), F.col("y")
 
         def total(per_edge) -> Column:
@@ -132,23 +157,27 @@ class Diagram:
                 ((y + edge["dy"]) / UNITS_PER_DEGREE).alias("lat"), ((x + edge["dx"]) / UNITS_PER_DEGREE).alias("lon")
             ),
         )
-        return self._rings.select(
-            *self.spot_key,
+        return [
             (area / UNITS_PER_DEGREE**2).alias("area"),
             (total(lambda edge: edge["length"]) / UNITS_PER_DEGREE).alias("perimeter"),
             vertices.alias("vertices"),
-        )
+        ]
 
-    def sites_with_cells(self) -> DataFrame:
-        """Every site's row with the `cells` columns of its spot."""
-        return self.sites.join(self.cells(), self.spot_key).drop("x", "y", "tile")
+    def sites_with_cells(self, *columns: str) -> DataFrame:
+        """Every site's keys and ``columns``, by default all, with the `cells` columns of its spot."""
+        columns = columns or self.sites.drop(*self.spot_key, "tile").columns
+        cells = self._rings(*columns).select(*self.spot_key, "sites", *self._shape()).dropna(subset=self.spot_key)
+        shape = cells.drop(*self.spot_key, "sites").columns
+        is_complete = F.size("sites") == 1 if self._tree.thinned else F.lit(True)
+        listed = cells.where(is_complete).select(*self.keys, F.inline("sites"), *shape)
+        return listed.unionByName(self.sites.join(cells.where(~is_complete), self.spot_key).select(listed.columns))
 
     def borders(self, members: DataFrame) -> DataFrame:
         """Rows of ``members``, which has the ``spot_key``, paired as structs ``a`` and ``b`` where their cells touch.
 
         Each pair comes once, in no particular orientation.
         """
-        edges = self._rings.select(*self.spot_key, F.explode("ring").alias("edge"))
+        edges = self._rings().select(*self.spot_key, F.explode("ring").alias("edge"))
         across = _point(F.col("edge.x"), F.col("edge.y"))
         is_border = F.col("edge.length") > SHORTEST_BORDER * UNITS_PER_DEGREE
         shared = edges.where(is_border & (F.struct("x", "y") < across))
@@ -159,55 +188,68 @@ class Diagram:
         near = shared.join(side("a"), self.spot_key).select(*self.keys, "a", "edge.x", "edge.y")
         return near.join(side("b"), self.spot_key).select(*self.keys, "a", "b")
 
-    def _tiles(self, chosen: Column) -> DataFrame:
-        tree = self._tree
-        spots = share_out(tree.sites.where(chosen), tree.size, *tree.tile_key).groupBy(tree.tile_key)
-        return spots.agg(F.collect_set(F.struct("x", "y")).alias("sites"), bounding_box().alias("box"))
+    def _rings(self, *carried: str) -> DataFrame:
+        """Each spot with its ``ring`` and, for its ``sites`` in the tree, at least the ``carried`` columns."""
+        if self._traced and not carried:
+            return next(iter(self._traced.values()))
+        if carried not in self._traced:
+            self._traced[carried] = self._trace(F.struct(*carried) if carried else F.lit(True))
+        return self._traced[carried]
 
-    def _own_rings(self, tiles: DataFrame, extent: Column, *carried: str) -> DataFrame:
-        """Trace each tile's spots, starting from the ring of their map's corners."""
-        pad = float(PADDING * UNITS_PER_DEGREE)
+    def _trace(self, site: Column) -> DataFrame:
+        tree = self._tree
+        tiles = self._with_corners(_tiles(tree, tree.size, site.alias("site")))
+        sites = StructField("sites", ArrayType(tiles.schema["members"].dataType.elementType["site"].dataType))
+
+        def traced(tiles: DataFrame, loose: bool) -> DataFrame:
+            outcome = StructField("ring", _LOOSE_RING if loose else _RING), StructField("final", BooleanType())
+            schema = StructType([*self._cell_schema[:-1], sites, *outcome]).toNullable()
+            return tiles.mapInArrow(partial(trace_tiles, self.keys, loose), schema)
+
+        settled = []
+        while tree.levels:
+            cells = materialize_compressed(traced(tiles, loose=True).withColumn("tile", F.lit(ROOT_TILE)), "final")
+            settled.append(cells.where("final").drop("final", "tile"))
+            still_open = cells.where(~F.col("final")).drop("final")
+            if still_open.count() > _MOST_LEFT_OPEN * tree.size:
+                rings = self._across_tiles(self._retraced(still_open.drop("sites")), tree)
+                rest = still_open.drop("ring", "tile").join(rings, self.spot_key)
+                break
+            shift = (len(settled) * _SHIFT_PER_PASS + 0.5) % 1 - 0.5
+            tree = TileTree.build(still_open, self.keys, tree.capacity, shift=shift)
+            tiles = _tiles(tree, _CELL_WEIGHT * tree.size, "sites", "ring")
+        else:
+            rest = traced(tiles, loose=False).drop("final")
+        return rest.unionByName(self._retraced(union_all(settled))) if settled else rest
+
+    def _with_corners(self, tiles: DataFrame) -> DataFrame:
+        """Add the ``corners`` of each tile's map."""
+        tree, extent, pad = self._tree, F.col("box"), float(PADDING * UNITS_PER_DEGREE)
+        if tree.levels:
+            extents = self.sites.groupBy(tree.tile_key).agg(bounding_box().alias("extent"))
+            under_root = tiles.withColumn("tile", F.substring("tile", 1, len(ROOT_TILE)))
+            tiles = join_summary(under_root, extents, tree.tile_key, at_most=tree.maps)
+            extent = F.coalesce("extent", "box")
         sides = {axis: (extent[f"{axis}0"] - pad, extent[f"{axis}1"] + pad) for axis in "xy"}
-        corners = F.array(*(_point(x, y) for x in sides["x"] for y in sides["y"]))
-        visitors = F.transform(
-            "sites",
-            lambda site: F.struct(
-                *carried, *self.keys, site["x"].alias("x"), site["y"].alias("y"), corners.alias("ring")
-            ),
-        )
-        schema = StructType([*(tiles.schema[name] for name in carried), *self._cell_schema]).toNullable()
-        return tiles.select(visitors.alias("visitors"), "sites").mapInArrow(clip_by_tiles, schema)
-
-    def _rings_across_tiles(self) -> DataFrame:
-        extents = self.sites.groupBy(self._tree.tile_key).agg(bounding_box().alias("extent"))
-        under_root = self._tiles(F.col("tile") != ROOT_TILE).withColumn("tile", F.substring("tile", 1, len(ROOT_TILE)))
-        framed = join_summary(under_root, extents, self._tree.tile_key, at_most=self._tree.maps)
-        own = self._own_rings(framed, F.col("extent"), "box")
-
-        box, reach = F.col("box"), _reach()
-        inside = (
-            (box["x0"] < reach["x0"])
-            & (reach["x1"] < box["x1"])
-            & (box["y0"] < reach["y0"])
-            & (reach["y1"] < box["y1"])
-        )
-        own = materialize(own.select(*self.spot_key, "ring", F.when(~inside, ROOT_TILE).alias("tile")))
+        return tiles.withColumn("corners", F.array(*(_point(x, y) for x in sides["x"] for y in sides["y"])))
 
-        visits, arrivals = own.where(F.col("tile").isNotNull()), []
-        for level in self._tree.levels:
-            reached = materialize(self._descend(visits, level))
+    def _across_tiles(self, visits: DataFrame, tree: TileTree) -> DataFrame:
+        """Finish cells that are at the root of ``tree`` and were already clipped by their own tile of it."""
+        tree, arrivals = replace(tree, sites=tree.sites.select(*self.spot_key, "tile")), []
+        for level in tree.levels:
+            reached = materialize(self._descend(visits, level, is_first=not arrivals))
             visits = reached.where(~F.col("leaf"))
             arrivals.append(reached.where("leaf").drop("leaf"))
         arrived = union_all(arrivals)
-        away = self._tree.meet(arrived.where(~F.col("at_home")).drop("at_home"), ["x", "y"])
+        away = tree.meet(arrived.where(~F.col("at_home")).drop("at_home"), ["x", "y"])
         at_home = arrived.where("at_home").select(self._cell_schema.names)
         parts = at_home.unionByName(away.mapInArrow(clip_by_tiles, self._cell_schema))
-        most_parts = sum(level.size for level in self._tree.levels)
+        most_parts = sum(level.size for level in tree.levels)
         if most_parts > self._most_pooled:
             most_parts = arrived.groupBy(self.spot_key).count().agg(F.max("count")).first()[0] or 0
         while most_parts > 1:
             parts, most_parts = self._intersected(parts), most_parts / self._most_pooled
-        return own.where(F.col("tile").isNull()).drop("tile").unionByName(parts)
+        return parts
 
     def _retraced(self, loose: DataFrame) -> DataFrame:
         schema = StructType([*loose.drop("ring").schema, self._cell_schema["ring"]])
@@ -219,10 +261,10 @@ class Diagram:
         ring = F.flatten(F.collect_list(_points("ring"))).alias("ring")
         return self._retraced(groups.agg(*gathered, ring).drop("group"))
 
-    def _descend(self, visits: DataFrame, level: Level) -> DataFrame:
+    def _descend(self, visits: DataFrame, level: Level, is_first: bool) -> DataFrame:
         loose = F.concat(_points("ring"), _points("children")).alias("ring")
         shrunk = self._retraced(level.offer(visits).select("tile", *self.spot_key, loose))
-        if level is not self._tree.levels[0]:
+        if not is_first:
             shrunk = self._intersected(shrunk, F.collect_list("tile").alias("tiles"))
             shrunk = shrunk.withColumn("tile", F.explode("tiles")).drop("tiles")
         reached = _reached_children(level.offer(shrunk)).withColumn("at_home", _is_home(F.col("child.box")))

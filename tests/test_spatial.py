@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from decimal import Decimal
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from cityvane.session import shared_folder
 from cityvane.spatial.components import lowest_connected
 from cityvane.spatial.nearest import SiteIndex
 from cityvane.spatial.proximity import chained_groups
 from cityvane.spatial.tiles import TileTree, at_root, in_bounded_groups
 from cityvane.spatial.voronoi import Diagram
 from tests import brute_geometry as brute
-from tests.support import assert_rows, session_with
+from tests.support import assert_rows, final_plan, session_with
 
 
 def _layouts() -> dict[str, list[tuple[int, int]]]:
@@ -90,6 +94,19 @@ def test_a_cell_may_reach_outside_the_padded_box(spark):
     assert_rows(cell.vertices, [(0.0, -0.2), (0.7, 0.5), (-0.7, 0.5)])
 
 
+def test_a_large_map_is_stored_compactly_and_its_polygons_are_not_shuffled(spark):
+    def stored_files() -> set[Path]:
+        return {Path(folder, name) for folder, _, names in os.walk(shared) for name in names}
+
+    shared = urlparse(shared_folder(spark)).path
+    lat, lon = ((F.pmod(F.xxhash64("id", F.lit(axis)), 10**7) / 10**7).alias(axis) for axis in ("lat", "lon"))
+    sites, earlier = spark.range(0, 20_000, 1, 4).select("id", lat, lon), stored_files()
+    cells = Diagram(sites).sites_with_cells("id").select("id", "area", "perimeter")
+    assert "Join" not in final_plan(cells)
+    assert sum(path.stat().st_size for path in stored_files() - earlier) < 250 * 20_000
+    assert_rows(cells, Diagram(sites, capacity=20_000).sites_with_cells().select(cells.columns).collect())
+
+
 def test_only_overfull_tiles_are_cut_and_no_tile_or_batch_outgrows_the_capacity(spark):
     tree = TileTree.build(at_root(spark.createDataFrame(SITES, SITE_SCHEMA)), ["layout"], capacity=20, per_spot=2)
     assert tree.sites.groupBy(tree.tile_key).count().agg(F.max("count")).first()[0] <= 20
