@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -19,7 +19,7 @@ from cityvane.operators import feeds, headlines
 from cityvane.session import run_together, scratch_folder
 from cityvane.sources import published
 from cityvane.sources.delimited import Dialect, MissingColumns
-from cityvane.sources.web import FileTransport, Retries, Transport, download_files, fetch_urls
+from cityvane.sources.web import FileTransport, Request, Retries, Transport, download_files, fetch_urls
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,11 @@ def fetch_published_archive(
     folder, by_feed = scratch_folder(spark, "downloads"), {feed: [] for feed, _ in urls}
     wanted = [(feed, stamp_of(day), url) for (feed, day), url in urls.items()]
     requests = spark.createDataFrame(wanted, "feed string, day string, url string")
-    outcomes = download_files(requests, transport, folder, ["feed", "day"], retries)
+
+    def divide(request: Request, blocks: Iterable[bytes]) -> Iterable[tuple[int, bytes]]:
+        return dialects[request["feed"]].in_parts(blocks)
+
+    outcomes = download_files(requests, transport, folder, ["feed", "day"], retries, divide)
     for feed, day, attempts, status, error in outcomes.collect():
         refusal = None if status == headlines.HTTP_OK else f"HTTP status {status}"
         by_feed[feed].append(Download(feed, date_in_name(day), attempts, status, error or refusal))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -22,6 +22,7 @@ from cityvane.sources.files import Files
 from cityvane.sources.tables import empty_table
 
 SOURCE_FILE = "source_file"
+PART_BYTES = 16 << 20
 
 _NONCHARACTER = "\uffff"
 _SPARK_WRITE = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
@@ -71,6 +72,25 @@ class Dialect:
         plain = header.strip().lower()
         return next((name for known, name in self.headers.items() if known.lower() == plain), plain)
 
+    def in_parts(self, blocks: Iterable[bytes], part_bytes: int = PART_BYTES) -> Iterator[tuple[int, bytes]]:
+        """Number a file's blocks of whole lines by parts of about ``part_bytes``, repeating the header in each.
+
+        A part never ends inside a quoted value, so each can be read as a file of its own.
+        """
+        # A quote opens a value only at the start of a field.
+        apart = re.escape(self.separator.encode(self.encoding)[-1:]) + rb"\n"
+        balanced = re.compile(rb'(?:[^"]++|(?<=[^%b])"|"(?:[^"]++|"")*+")*+' % apart)
+        part, size, header, in_quotes = 0, 0, b"", False
+        can_cut = "\n".encode(self.encoding) == b"\n"
+        for block in blocks:
+            if can_cut and header and size >= part_bytes and not in_quotes:
+                part, size = part + 1, 0
+                yield part, header
+            header = header or next((line for line in block.split(b"\n") if line.strip()), b"")
+            in_quotes = self.quoted_breaks and not balanced.fullmatch(b'"' * in_quotes + block)
+            size += len(block)
+            yield part, block
+
 
 def _files_by_header(files: Files, paths: Iterable[str], encoding: str) -> dict[str, list[str]]:
     """The parts of one Spark write share a header, so only one file per delivery is opened."""

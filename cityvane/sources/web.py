@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cityvane.session import materialize
+from cityvane.operators.joins import join_summary
+from cityvane.session import materialize, scratch_folder
 
 Request = Mapping[str, Any]
 """A row of the table of requests, which has at least ``url``, and the number of the ``attempt`` from 1."""
@@ -28,9 +29,13 @@ Transport = Callable[[Request], tuple[int, str | None]]
 FileTransport = Callable[[Request], tuple[int, Iterable[bytes]]]
 """Answers one request with a status and the file's bytes in pieces of any size; it may raise, also halfway."""
 
+Divider = Callable[[Request, Iterable[bytes]], Iterable[tuple[int, bytes]]]
+"""Turns a file's blocks of whole lines into those of several files, each block with the number of its part."""
+
 _OUTCOME = "attempts int, http_status int, body {}, error string"
 _RESPONSES_IN_MEMORY = 256
 _BLOCK_BYTES = 1 << 20
+_BLOCKS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -143,32 +148,43 @@ def fetch_urls(
 def _blocks_of_lines(pieces: Iterable[bytes]) -> Iterator[bytes]:
     """The same bytes in blocks of whole lines, each without its last line break."""
     held = bytearray()
-    for piece in pieces:
-        held += piece
-        if len(held) >= _BLOCK_BYTES and b"\n" in piece:
+    for piece in (whole[at : at + _BLOCK_BYTES] for whole in pieces for at in range(0, len(whole), _BLOCK_BYTES)):
+        if len(held) >= _BLOCK_BYTES and held.find(b"\n", -_BLOCK_BYTES) >= 0:
             block, _, held = held.rpartition(b"\n")
             yield bytes(block)
+        held += piece
     if held:
         yield bytes(held.removesuffix(b"\n"))
 
 
+def _undivided(request: Request, blocks: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
+    return ((0, block) for block in blocks)
+
+
 def download_files(
-    requests: DataFrame, transport: FileTransport, folder: str, key: Sequence[str], retries: Retries = Retries()
+    requests: DataFrame,
+    transport: FileTransport,
+    folder: str,
+    key: Sequence[str],
+    retries: Retries = Retries(),
+    divide: Divider | None = None,
 ) -> DataFrame:
     """Store the text file at each ``url``, undecoded, in a subfolder of the new ``folder`` named by its ``key``.
 
     A file passes through its task block by block, so it may be of any size, and only a complete one is stored.
+    With ``divide`` it is stored as several files, so that no later task has to take all of it.
     Returns the key and ``attempts, http_status, error`` of each request.
     """
-    result_type = _result_type(requests, key, _OUTCOME.format("binary") + ", block long")
+    result_type = _result_type(requests, key, _OUTCOME.format("binary") + ", part long, block long")
     schema = to_arrow_schema(result_type)
 
     def events(request: dict[str, Any]) -> Iterator[dict[str, Any]]:
         for attempt in retries.turns():
             try:
                 status, pieces = transport(request | {"attempt": attempt})
-                for number, block in enumerate(_blocks_of_lines(pieces if status == HTTPStatus.OK else ())):
-                    yield {"attempts": attempt, "block": number, "body": block}
+                blocks = _blocks_of_lines(pieces if status == HTTPStatus.OK else ())
+                for number, (part, block) in enumerate((divide or _undivided)(request, blocks)):
+                    yield {"attempts": attempt, "part": part, "block": number, "body": block}
             except Exception as error:
                 outcome = _failure(error)
                 continue
@@ -182,10 +198,18 @@ def download_files(
             for event in events(request):
                 yield pa.RecordBatch.from_pylist([{name: request[name] for name in key} | event], schema)
 
-    log = materialize(_spread(requests, key, None).mapInArrow(download, result_type))
-    outcomes = log.where(F.col("block").isNull()).drop("block", "body")
+    # Unlike a checkpoint, small files can be read by more tasks than wrote them.
+    spool, received = scratch_folder(requests.sparkSession, "rows"), _spread(requests, key, None)
+    writer = received.mapInArrow(download, result_type).write.option("maxRecordsPerFile", _BLOCKS_PER_TASK)
+    writer.parquet(spool, compression="zstd")
+    log = requests.sparkSession.read.schema(result_type).parquet(spool)
+    outcomes = log.where(F.col("block").isNull()).drop("part", "block", "body")
     complete = outcomes.where(F.col("http_status") == HTTPStatus.OK.value)
-    blocks = log.where(F.col("block").isNotNull()).join(complete, [*key, "attempts"], "left_semi")
-    in_order = blocks.repartition(*key).sortWithinPartitions(*key, "block")
+    blocks = join_summary(log.where(F.isnotnull("block")), complete, [*key, "attempts"], "left_semi", complete.count())
+    count, last_part = log.agg(F.count("block"), F.zeroifnull(F.max("part"))).first()
+    # The parts of one file go to different tasks, each of which writes a file of its own.
+    tasks = 1 + max(last_part, count // _BLOCKS_PER_TASK)
+    task = (F.pmod(F.xxhash64(*key), tasks) + F.col("part")) % tasks
+    in_order = blocks.repartitionById(tasks, task.cast("int")).sortWithinPartitions(*key, "block")
     in_order.select(*key, F.col("body").cast("string")).write.partitionBy(*key).text(folder)
     return outcomes

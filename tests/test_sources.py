@@ -209,6 +209,23 @@ def test_a_download_that_breaks_off_is_stored_whole_or_not_at_all(spark, tmp_pat
     assert stored.parent.name == "url=shaky" and stored.read_bytes() == b"".join(lines)
 
 
+def test_a_large_download_is_stored_in_parts_that_end_between_records(spark, tmp_path):
+    dialect, folder = Dialect(";", "ISO-8859-1", quoted_breaks=True), tmp_path / "files"
+    notes = ['5" of snow', *(["ñ" * 999] * 1000), 'a "b";\n' * 20_000, *(["ñ" * 999] * 4000)]
+    written = ['"' + note.replace('"', '""') + '"' if "\n" in note else note for note in notes]
+    body = "".join(["n;note\n", *(f"{n};{note}\n" for n, note in enumerate(written))]).encode(dialect.encoding)
+
+    def divide(request, blocks):
+        return dialect.in_parts(blocks, part_bytes=1)
+
+    requests = spark.createDataFrame([("notes",)], "url string")
+    download_files(requests, lambda request: (200, [body]), str(folder), ["url"], divide=divide)
+    parts = list(folder.glob("*/part-*"))
+    assert max(part.stat().st_size for part in parts) < len(body) / 2
+    found = read_by_header(spark, map(str, parts), text_schema("n", "note"), dialect)
+    assert_rows(found.select("n", "note"), [(str(n), note) for n, note in enumerate(notes)])
+
+
 def test_the_http_transport_does_not_open_local_files():
     with pytest.raises(ValueError):
         http_transport()({"url": f"file://{__file__}"})
