@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cityvane.functions.calendar import week_end
 from cityvane.functions.numeric import exact_mean, nan_to_null, rounded_ratio
 from cityvane.operators.facts import daily_values, is_metric
+from cityvane.operators.joins import deal
 from cityvane.schemas import MEASURE
 
 MetricColumns = Mapping[str, tuple[str, str]]
@@ -65,7 +66,7 @@ def station_days(facts: DataFrame, metrics: DataFrame, shown: MetricColumns) ->
     """One row per station and day: how many metrics it reported and the daily values of the ``shown`` ones."""
     flags = metrics.select("metric_id", *(is_metric(*metric).alias(f"is_{name}") for name, metric in shown.items()))
     return (
-        facts.join(flags, "metric_id", "left")
+        deal(facts.join(flags, "metric_id", "left"), facts.count(), "station_id", "measure_date")
         .groupBy("station_id", "measure_date")
         .agg(
             F.count_distinct("metric_id").cast("int").alias("metrics"),
