@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from cityvane.operators.joins import deal
 from cityvane.schemas import FACT_KEY, FACT_MEASURE
 
 
@@ -41,13 +42,17 @@ def _first_loaded(column: str) -> Column:
     return F.min_by(column, "measure_id").alias(column)
 
 
+def _by_fact_key(facts: DataFrame) -> GroupedData:
+    return deal(facts, facts.count(), *FACT_KEY).groupBy(*FACT_KEY)
+
+
 def daily_values(facts: DataFrame) -> DataFrame:
     """One ``measure`` per metric, station and day: that of the fact loaded first.
 
-    Repeats are combined before the shuffle. Afterwards a station's series has at most one row per
+    The facts are counted first, to size the tasks. Afterwards a station's series has at most one row per
     calendar day, so windows over it are small even if the station holds a large share of the facts.
     """
-    return facts.groupBy(*FACT_KEY).agg(_first_loaded("measure"))
+    return _by_fact_key(facts).agg(_first_loaded("measure"))
 
 
 def compact(facts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +60,7 @@ def compact(facts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     ``copies`` is the number of facts that it stands for, and ``conflicting`` tells if their measures differ.
     """
-    kept = facts.groupBy(*FACT_KEY).agg(
+    kept = _by_fact_key(facts).agg(
         F.min("measure_id").alias("measure_id"),
         *map(_first_loaded, ["measure", *carry]),
         F.count("*").alias("copies"),

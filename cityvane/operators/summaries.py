@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cityvane.functions.calendar import week_end
 from cityvane.functions.numeric import exact_mean, nan_to_null, rounded_ratio
 from cityvane.operators.facts import daily_values, is_metric
-from cityvane.operators.joins import deal
+from cityvane.operators.joins import BROADCAST_LIMIT, deal
 from cityvane.schemas import MEASURE
 
 MetricColumns = Mapping[str, tuple[str, str]]
@@ -56,7 +56,12 @@ def top_stations(facts: DataFrame, stations: DataFrame, places: int = 5) -> Data
     Spark applies the limit within each task before the shuffle, so no task ranks a whole map.
     """
     order = Window.partitionBy("metric_id", "measure_date").orderBy(F.desc("measure"), "station_id")
-    ranked = daily_values(facts).join(stations, "station_id").withColumn("place", F.row_number().over(order))
+    values = daily_values(facts)
+    if stations.count() <= BROADCAST_LIMIT:
+        stations = F.broadcast(stations)
+    else:
+        values = deal(values, facts.count(), "station_id")
+    ranked = values.join(stations, "station_id").withColumn("place", F.row_number().over(order))
     return ranked.where(F.col("place") <= places).select(
         "metric_id", "measure_date", "place", "station_id", "station_name", "district_name", "measure"
     )
