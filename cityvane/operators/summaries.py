@@ -20,10 +20,11 @@ MetricColumns = Mapping[str, tuple[str, str]]
 def district_rollup(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """Every metric by district and week, with subtotals per district, per week and overall.
 
-    Daily values are first summed per station and week, so the cube multiplies a seventh of the rows.
+    Daily values are first summed per station and week, so the cube multiplies a seventh of the rows. A station's
+    part of every subtotal is then summed in the same task, so counting distinct stations needs no shuffle of its own.
     """
     station_weeks = (
-        daily_values(facts)
+        deal(daily_values(facts), facts.count(), "station_id")
         .groupBy("metric_id", "station_id", week_end("measure_date").alias("week_end"))
         .agg(
             F.count("*").alias("days"),
@@ -33,21 +34,29 @@ def district_rollup(facts: DataFrame, stations: DataFrame) -> DataFrame:
         )
         .join(stations.select("station_id", "district_name"), "station_id")
     )
-    levels = {
-        "district_week": ["metric_id", "district_name", "week_end"],
-        "district": ["metric_id", "district_name"],
-        "week": ["metric_id", "week_end"],
-        "all": ["metric_id"],
-    }
-    totals = station_weeks.groupingSets(list(levels.values()), *levels["district_week"]).agg(
-        F.get(F.lit(list(levels)), F.grouping_id().cast("int")).alias("level"),
+    by = ["district_name", "week_end"]
+    levels = {"district_week": by, "district": ["district_name"], "week": ["week_end"], "all": []}
+    subtotals = [
+        F.struct(F.lit(level).alias("level"), *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in by))
+        for level, kept in levels.items()
+    ]
+    station_parts = (
+        station_weeks.select(*station_weeks.drop(*by).columns, F.inline(F.array(*subtotals)))
+        .groupBy("metric_id", "level", *by, "station_id")
+        .agg(
+            F.sum("days").alias("days"),
+            F.sum("total").alias("total"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
+    )
+    return station_parts.groupBy("metric_id", "level", *by).agg(
         F.sum("days").alias("value_count"),
-        F.count_distinct("station_id").alias("stations"),
+        F.count("*").alias("stations"),
         rounded_ratio(F.sum("total"), F.sum("days"), MEASURE).alias("mean_measure"),
         F.min("low").alias("min_measure"),
         F.max("high").alias("max_measure"),
     )
-    return totals.select("metric_id", "level", *totals.drop("metric_id", "level").columns)
 
 
 def top_stations(facts: DataFrame, stations: DataFrame, places: int = 5) -> DataFrame:
