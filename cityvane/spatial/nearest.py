@@ -102,17 +102,20 @@ class SiteIndex:
         """Replace each point's tiles by those of their children that can hold one of its nearest sites.
 
         Every child shows one real site, so the ``count``-th closest of those bounds the search. The bound
-        is applied within each parent before the shuffle, and across a point's parents after it.
+        is applied within each parent before the shuffle, and across a point's parents after it. At the root a point
+        has only one parent, so nothing is shuffled.
         """
         x, y = F.col("x"), F.col("y")
         shown = F.transform("children", lambda child: squared_length(child["x"] - x, child["y"] - y))
-        bound = F.coalesce(F.get(F.sort_array(shown), self._count - 1), F.lit(float("inf")))
+        last_needed = F.array_min(shown) if self._count == 1 else F.get(F.sort_array(shown), self._count - 1)
+        bound = F.coalesce(last_needed, F.lit(float("inf")))
 
         def within_bound(offered: DataFrame) -> DataFrame:
             options = offered.withColumn("bound", bound).withColumn("child", F.explode_outer("children"))
             return options.where(F.col("child").isNotNull() & (squared_gap(x, y, F.col("child.box")) <= F.col("bound")))
 
-        by_parent = within_bound(level.offer(visits))
-        by_point = in_bounded_groups(by_parent, point_columns, [F.xxhash64("child.tile")], MOST_POOLED)
-        pooled = by_point.agg(F.collect_list("child").alias("children"))
-        return within_bound(pooled).select(*point_columns, "child.tile", "child.leaf")
+        reached = within_bound(level.offer(visits))
+        if level is not self._tree.levels[0]:
+            by_point = in_bounded_groups(reached, point_columns, [F.xxhash64("child.tile")], MOST_POOLED)
+            reached = within_bound(by_point.agg(F.collect_list("child").alias("children")))
+        return reached.select(*point_columns, "child.tile", "child.leaf")

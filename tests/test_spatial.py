@@ -150,6 +150,13 @@ def test_nearest_sites_are_exact_with_ties_to_the_lowest_id(spark, count, capaci
     assert_rows(found.select("layout", "point", "id", "squared_distance"), expected)
 
 
+def test_points_are_not_regrouped_on_their_way_down_from_the_root(spark, monkeypatch):
+    monkeypatch.setattr("cityvane.spatial.nearest.in_bounded_groups", lambda *_: pytest.fail("regrouped"))
+    sites = spark.createDataFrame([site for site in SITES if site[0] == "even"], SITE_SCHEMA)
+    found = SiteIndex(sites, ["layout"], "id", capacity=300).nearest(sites.withColumnRenamed("id", "point"), "point")
+    assert_rows(found.select("point", "id"), [(number, number) for number in range(len(LAYOUTS["even"]))])
+
+
 @pytest.mark.parametrize("radius", [3, 500, 1000])
 def test_chained_groups_match_all_pairs(spark, radius):
     places = [place for layout in ("towns", "grid", "diagonal", "crowded spot", "outlier") for place in LAYOUTS[layout]]
