@@ -3,12 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 # Entries in a matrix of visitors by sites; small enough to stay in the processor's cache.
 BLOCK_ENTRIES = 1 << 16
+# List items that a worker unpacks and works on at a time.
+ITEMS_AT_ONCE = 1 << 13
+
+
+def in_portions(batches: Iterator[pa.RecordBatch], lists: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about `ITEMS_AT_ONCE` items in the column ``lists``.
+
+    Spark limits a batch by its rows, which is no limit when each row holds a whole tile.
+    """
+    for batch in batches:
+        sizes = batch[lists].value_lengths().to_numpy()
+        starts = np.unique((np.cumsum(sizes) - sizes) // ITEMS_AT_ONCE, return_index=True)[1].tolist()
+        yield from (batch[start:end] for start, end in pairwise([*starts, batch.num_rows]))
 
 
 def coordinates(points: pa.StructArray | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

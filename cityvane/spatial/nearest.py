@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cityvane.operators.joins import union_all
 from cityvane.session import materialize
-from cityvane.spatial.blocks import coordinates, row_blocks, spans
+from cityvane.spatial.blocks import coordinates, in_portions, row_blocks, spans
 from cityvane.spatial.tiles import (
     MOST_POOLED,
     TILE_CAPACITY,
@@ -31,7 +31,7 @@ _FARTHEST = 1e300
 
 
 def _closest_in_tiles(count: int, site_id: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_portions(batches, "visitors"):
         visitors, sites = batch["visitors"].flatten(), batch["sites"].flatten()
         (x, y), (site_x, site_y) = coordinates(visitors), coordinates(sites)
         ids = sites.field(site_id).to_numpy()

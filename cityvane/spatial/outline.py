@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from cityvane.spatial.blocks import coordinates, owners, row_blocks, spans
+from cityvane.spatial.blocks import coordinates, in_portions, owners, row_blocks, spans
 
 RING_FIELDS = ("x", "y", "dx", "dy", "length")
 
@@ -160,7 +160,7 @@ def trace_tiles(keys: Sequence[str], loose: bool, batches: Iterator[pa.RecordBat
     Members are cells, or plain sites if the tile has ``corners``. A cell is ``final`` if its tile is a ``whole`` map
     or no site outside the tile can change it. A ``loose`` ring only lists the neighbours, which `retrace` undoes.
     """
-    for tiles in batches:
+    for tiles in in_portions(batches, "members"):
         if "corners" in tiles.column_names:
             members, tile = _first_cells(tiles)
         else:
@@ -180,7 +180,7 @@ def trace_tiles(keys: Sequence[str], loose: bool, batches: Iterator[pa.RecordBat
 
 def clip_by_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow`` over ``visitors`` and ``sites``: one row per visiting cell, clipped by those sites."""
-    for batch in batches:
+    for batch in in_portions(batches, "visitors"):
         cells = _Cells(pa.RecordBatch.from_struct_array(batch["visitors"].flatten()))
         site_x, site_y = coordinates(batch["sites"].flatten())
         for visiting, tile in zip(spans(batch["visitors"]), spans(batch["sites"])):
@@ -190,7 +190,7 @@ def clip_by_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def retrace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow`` over cells whose ``ring`` is a loose list of sites: make it a proper ring again."""
-    for batch in batches:
+    for batch in in_portions(batches, "ring"):
         cells = _Cells(batch)
         cells.clip(slice(0, batch.num_rows), np.empty(0), np.empty(0))
         yield cells.with_new_rings()

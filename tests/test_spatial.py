@@ -10,12 +10,14 @@ from itertools import combinations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cityvane.session import shared_folder
 from cityvane.spatial.components import lowest_connected
 from cityvane.spatial.nearest import SiteIndex
+from cityvane.spatial.outline import clip_by_tiles
 from cityvane.spatial.proximity import chained_groups
 from cityvane.spatial.tiles import TileTree, at_root, in_bounded_groups
 from cityvane.spatial.voronoi import Diagram
@@ -107,6 +109,17 @@ def test_a_large_map_is_stored_compactly_and_its_polygons_are_not_shuffled(spark
     assert_rows(cells, Diagram(sites, capacity=20_000).sites_with_cells().select(cells.columns).collect())
 
 
+def test_a_batch_of_many_tiles_is_traced_a_few_at_a_time():
+    sites = [{"x": float(x), "y": float(y)} for x, y in LAYOUTS["even"]]
+    corners = [{"x": x, "y": y} for x in (-1e7, 2e7) for y in (-1e7, 2e7)]
+    visitors = [site | {"ring": corners} for site in sites]
+    tiles = pa.RecordBatch.from_pylist([{"visitors": visitors, "sites": sites}] * 40)
+    traced = list(clip_by_tiles(iter([tiles])))
+    assert max(map(len, traced)) < 10_000
+    (alone,) = clip_by_tiles(iter([tiles[:1]]))
+    assert pa.Table.from_batches(traced).equals(pa.Table.from_batches([alone] * 40))
+
+
 def test_only_overfull_tiles_are_cut_and_no_tile_or_batch_outgrows_the_capacity(spark):
     tree = TileTree.build(at_root(spark.createDataFrame(SITES, SITE_SCHEMA)), ["layout"], capacity=20, per_spot=2)
     assert tree.sites.groupBy(tree.tile_key).count().agg(F.max("count")).first()[0] <= 20
