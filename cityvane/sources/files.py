@@ -55,6 +55,12 @@ class Files:
                 found.append(entry.getPath().toString())
         return sorted(found)
 
+    def head(self, path: str, length: int) -> bytes:
+        """Up to ``length`` bytes from the start of a file, as they are stored."""
+        system, located = self._locate(path)
+        with closing(system.open(located)) as stream:
+            return bytes(stream.readNBytes(length))
+
     def first_line(self, path: str, encoding: str = "UTF-8") -> str | None:
         """The first line of a plain or compressed file that is not blank, or None if there is none."""
         system, located = self._locate(path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cityvane import schemas
 from cityvane.sources.delimited import SOURCE_FILE, Dialect, read_by_header
 from cityvane.sources.files import Files
+from cityvane.sources.xml import read_elements
 
 # Separators, encodings and headers of the published files.
 HOURLY_FILE = Dialect(separator=";")
@@ -50,8 +51,7 @@ def read_hourly_xml(spark: SparkSession, source: str) -> DataFrame:
 
     Every child is read as text, so that one bad value cannot cost the rest of its element.
     """
-    options = {"rowTag": XML_ROW_TAG, "ignoreNamespace": True, "ignoreSurroundingSpaces": False}
-    return spark.read.schema(_HOURLY_LINE).options(**options).format("xml").load(source)
+    return read_elements(spark, source, XML_ROW_TAG, _HOURLY_LINE)
 
 
 def read_noise(spark: SparkSession, source: str, dialect: Dialect = NOISE_FILE) -> DataFrame:
